@@ -1,0 +1,46 @@
+"""The folders of a table that batches are merged into.
+
+A merge never changes a stored file. It writes the partitions it touched to a new folder,
+``_versions/<number>-<batch>``, which counts once Spark has marked the write as complete. The
+folder names double as the record of which batches are in. Old versions are left in place.
+"""
+
+from urllib.parse import quote, unquote
+
+from aerolake.sources.storage import Storage
+
+WHOLE_TABLE = ""
+
+
+class Versions:
+    """The committed versions under a table's path.
+
+    Attributes:
+        batches: the ids of the merged batches.
+        current: the newest folder of each partition, keyed as ``column=value``; an unpartitioned
+            table has the one key :data:`WHOLE_TABLE`.
+    """
+
+    def __init__(self, storage: Storage, table_path: str) -> None:
+        self._storage = storage
+        self._root = f"{table_path}/_versions"
+        self.batches: set[str] = set()
+        self.current: dict[str, str] = {}
+        for version in storage.entries(self._root):
+            if storage.is_committed(version.path):
+                self.add(version.path)
+
+    def next_folder(self, batch: str) -> str:
+        """Where the merge of a new batch goes."""
+        return f"{self._root}/{len(self.batches):09d}-{quote(batch, safe='')}"
+
+    def add(self, folder: str) -> None:
+        """Make a committed folder the newest version."""
+        self.batches.add(unquote(folder.rsplit("/", 1)[1].split("-", 1)[1]))
+        for entry in self._storage.entries(folder):
+            if entry.is_hidden:
+                continue
+            if entry.is_folder:
+                self.current[entry.name] = entry.path
+            else:
+                self.current[WHOLE_TABLE] = folder
