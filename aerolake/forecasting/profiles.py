@@ -43,20 +43,22 @@ def profile_series(history: DataFrame, season: int) -> DataFrame:
     )
     points = _add(points, value="y / scale", slot=f"t % {season}")
     points = _with_differences(_with_season(points, season), season)
-    adjusted = "CASE WHEN NOT is_seasonal THEN value WHEN is_positive THEN value / factor"
-    adjusted += " ELSE value - effect END"
+    adjusted = "if(is_seasonal, if(is_positive, value / factor, value - effect), value)"
     constants = ("n", "scale", "is_positive", "is_seasonal", "seasonal_differences")
-    return points.groupBy("unique_id", *constants).agg(
+    profiles = points.groupBy("unique_id", *constants).agg(
         *named(
             y=_in_order("value"),
             effects=_in_order("effect", first=season),
             factors=_in_order("factor", first=season),
             intercept=f"regr_intercept({adjusted}, t)",
             slope=f"regr_slope({adjusted}, t)",
-            differences=f"if({_wanders('z')}, if({_wanders('dz')}, 2, 1), 0)",
             step_deviation="coalesce(sqrt(avg(step * step)), 1)",
+            z_walk=f"array_compact({_in_order('z_walk')})",
+            dz_walk=f"array_compact({_in_order('dz_walk')})",
         )
     )
+    differences = f"if({_wanders('z_walk')}, if({_wanders('dz_walk')}, 2, 1), 0) AS differences"
+    return profiles.selectExpr("* EXCEPT (z_walk, dz_walk)", differences)
 
 
 def _with_season(points: DataFrame, season: int) -> DataFrame:
@@ -91,26 +93,33 @@ def _with_season(points: DataFrame, season: int) -> DataFrame:
 
 
 def _with_differences(points: DataFrame, season: int) -> DataFrame:
-    """Add what the KPSS test needs of the seasonally differenced series ``z`` and its steps ``dz``."""
+    """Add the running deviations of the seasonally differenced series ``z`` and its steps ``dz``."""
     points = _add(
         points,
         step=f"value - lag(value) {_IN_TIME}",
         z=f"value - if(seasonal_differences = 1, lag(value, {season}) {_IN_TIME}, 0)",
     )
     points = _add(points, dz=f"z - lag(z) {_IN_TIME}")
-    tested = ("z", "dz")
-    points = _add(points, **{f"{x}_off": f"{x} - avg({x}) {_SERIES}" for x in tested})
-    return _add(
-        points,
-        **{f"{x}_walk": f"sum({x}_off) {_IN_TIME}" for x in tested},
-        **{f"{x}_before": f"lag({x}_off) {_IN_TIME}" for x in tested},
-    )
+    points = _add(points, z_off=f"z - avg(z) {_SERIES}", dz_off=f"dz - avg(dz) {_SERIES}")
+    return _add(points, z_walk=f"sum(z_off) {_IN_TIME}", dz_walk=f"sum(dz_off) {_IN_TIME}")
+
+
+def _wanders(walk: str) -> str:
+    """Whether the KPSS test rejects a stationary level, given the running sums of the deviations.
+
+    The long-run variance under a Bartlett window is the mean square of the moving sums of that
+    width, and those are differences of the running sums.
+    """
+    width = f"(1 + int(3 * sqrt(size({walk})) / 13))"
+    zeros = f"array_repeat(0D, {width})"
+    moving = f"zip_with({walk} || {zeros}, {zeros} || {walk}, (upto, before) -> upto - before)"
+    long_run = f"{_sum_of_squares(moving)} / {width}"
+    limit = f"{KPSS_CRITICAL} * size({walk}) * greatest({long_run}, 1e-12)"
+    return f"{_sum_of_squares(walk)} > {limit}"
 
 
-def _wanders(x: str) -> str:
-    """Whether the KPSS test, with a one-lag Bartlett window, rejects a stationary level."""
-    long_run = f"(sum({x}_off * {x}_off) + coalesce(sum({x}_off * {x}_before), 0))"
-    return f"{long_run} > 1e-12 AND avg({x}_walk * {x}_walk) > {KPSS_CRITICAL} * {long_run}"
+def _sum_of_squares(values: str) -> str:
+    return f"aggregate({values}, 0D, (total, x) -> total + x * x)"
 
 
 def _in_order(column: str, first: int | None = None) -> str:

@@ -12,7 +12,7 @@ from aerolake.forecasting.estimation import ESTIMATES, estimate
 from aerolake.forecasting.ets import ETS
 from aerolake.forecasting.family import Family
 from aerolake.forecasting.profiles import profile_series
-from aerolake.forecasting.series import Schedule, fill_gaps
+from aerolake.forecasting.series import Schedule, fill_gaps, without_spikes
 from aerolake.forecasting.theta import THETA
 from aerolake.functions.sql import ddl, double_literal, named, text_literal
 from aerolake.operators.stacking import stack
@@ -35,9 +35,10 @@ def select_models(
     and its ``deviations``. Where no form could be fitted, ``is_fallback`` marks a random walk from
     the last value. Series that start after the training months are absent.
     """
-    history = fill_gaps(counts, schedule.train_end)
-    profiles = materialize(profile_series(history, schedule.season), "series-profiles")
+    # The counts are few bytes but much work, which Spark would otherwise give to a single task.
     cores = counts.sparkSession.sparkContext.defaultParallelism
+    history = without_spikes(fill_gaps(counts.repartition(cores, "unique_id"), schedule.train_end))
+    profiles = materialize(profile_series(history, schedule.season), "series-profiles")
     tasks = max(1, min(cores, math.ceil(profiles.count() / SERIES_PER_TASK)))
     fitted = [_fitted_forms(profiles, family, schedule, tasks) for family in families]
     best_first = "PARTITION BY unique_id, model ORDER BY is_fallback, aicc, spec"

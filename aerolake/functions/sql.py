@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.schemas import Schema
@@ -38,6 +38,18 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def select_wide(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Select dozens of heavy expressions, each under its name.
+
+    Spark would generate them as one method, too large for the JVM to compile, which then runs at
+    a third of the speed. With a lambda anywhere in the projection it generates small methods, so
+    the first expression is passed through one that does nothing.
+    """
+    first = next(iter(expressions))
+    expressions = {**expressions, first: f"transform(array({expressions[first]}), x -> x)[0]"}
+    return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+
+
 def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns each input row into the given rows of named expressions."""
     structs = (

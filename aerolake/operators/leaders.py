@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.joins import lookup_join
+from aerolake.operators.joins import is_small, lookup_join
+from aerolake.sources.scratch import materialize
 
 
 def group_leaders(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -15,5 +16,8 @@ def group_leaders(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     shuffled, and the rows are filtered where they lie.
     """
     maxima = rows.groupBy(*keys).agg(F.max(value).alias(value))
+    bound = rows
+    if not is_small(rows):
+        bound = maxima = materialize(maxima, "maxima")
     on = {name: name for name in (*keys, value)}
-    return lookup_join(rows, maxima, on, "left_semi", match_nulls=True)
+    return lookup_join(rows, maxima, on, "left_semi", match_nulls=True, no_larger_than=bound)

@@ -61,10 +61,15 @@ def running_summary(lake: Lake, summary: Summary) -> MergedTable:
     """A Silver table, opened for merging.
 
     The first call after a build summarises Bronze flights once more, to store the sums behind the
-    ratios. Open the table before appending the same batches to Bronze, or they count twice.
+    ratios. Late batches that Bronze holds enter under their own numbers, so they count only once.
     """
     merged = MergedTable(lake.silver(summary.name), summary.merge)
-    merged.merge(summary.partial(lake.bronze("flights").read()), "bronze")
+    flights = lake.bronze("flights").read()
+    if "batch_no" not in flights.columns:
+        merged.merge(summary.partial(flights), "bronze")
+    else:
+        merged.merge(summary.partial(flights.where("batch_no IS NULL")), "bronze")
+        _merge_batches(merged, flights.where("batch_no IS NOT NULL"), summary)
     return merged
 
 
@@ -73,7 +78,10 @@ def merge_into_silver(lake: Lake, late: DataFrame, summary: Summary) -> list[int
 
     Only the batch and the stored summary are read, never earlier flights.
     """
-    merged = running_summary(lake, summary)
+    return _merge_batches(running_summary(lake, summary), late, summary)
+
+
+def _merge_batches(merged: MergedTable, late: DataFrame, summary: Summary) -> list[int]:
     return [
         number
         for number, batch in batches_of(late)

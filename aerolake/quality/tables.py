@@ -7,8 +7,8 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from aerolake.functions.cells import as_number, is_missing
-from aerolake.functions.sql import named, quoted, rows_of, text_literal
+from aerolake.functions.cells import as_type, is_missing, is_number
+from aerolake.functions.sql import named, quoted, rows_of, select_wide, text_literal
 from aerolake.operators.duplicates import repeated_keys
 from aerolake.operators.joins import lookup_join
 from aerolake.operators.stacking import stack
@@ -68,14 +68,14 @@ def check_types(raw: DataFrame, enforce: bool = False) -> DataFrame:
     Only a date part that is not a number fails the enforcing mode; other bad cells become null
     when they are loaded.
     """
-    numeric = {name: kind for name, kind in FLIGHT_MODEL.items() if kind != "string"}
     valid, missing, not_numeric, not_integer = range(4)
+    numeric = [name for name, kind in FLIGHT_MODEL.items() if kind != "string"]
 
-    def verdict(name: str, kind: str) -> str:
-        fits = f"{name} = try_cast({name} AS {kind})" if kind != "double" else "true"
+    def verdict(name: str) -> str:
         return (
-            f"CASE WHEN {name}_is_missing THEN {missing} WHEN {name} IS NULL THEN {not_numeric} "
-            f"WHEN {fits} THEN {valid} ELSE {not_integer} END"
+            f"CASE WHEN {is_missing(name)} THEN {missing} "
+            f"WHEN {as_type(name, FLIGHT_MODEL[name])} IS NOT NULL THEN {valid} "
+            f"WHEN {is_number(name)} THEN {not_integer} ELSE {not_numeric} END"
         )
 
     def measures(name: str) -> dict[str, str]:
@@ -84,21 +84,15 @@ def check_types(raw: DataFrame, enforce: bool = False) -> DataFrame:
             "valid_cells": f"count_if({name} = {valid})",
             "missing_cells": f"count_if({name} = {missing})",
             "not_numeric": f"count_if({name} = {not_numeric})",
-            "not_integer": f"count_if({name} = {not_integer})" if numeric[name] == "int" else "0L",
+            "not_integer": f"count_if({name} = {not_integer})",
             "first_bad_record_id": f"min(if({name} >= {not_numeric}, record_id, NULL))",
         }
 
-    report = (
-        raw.selectExpr(
-            "record_id",
-            *(f"{as_number(name)} AS {name}" for name in numeric),
-            *(f"{is_missing(name)} AS {name}_is_missing" for name in numeric),
-        )
-        .selectExpr("record_id", *(f"{verdict(*column)} AS {column[0]}" for column in numeric.items()))
-        .selectExpr(rows_of(map(measures, numeric)))
-    )
+    verdicts = {"record_id": "record_id"} | {name: verdict(name) for name in numeric}
+    report = select_wide(raw, verdicts).selectExpr(rows_of(map(measures, numeric)))
     if enforce:
-        fail_if_any(report, f"column_name IN {DATE_PARTS} AND not_numeric > 0", "dates are not numeric")
+        bad_dates = f"column_name IN {DATE_PARTS} AND not_numeric > 0"
+        fail_if_any(report, bad_dates, "date parts are not numeric")
     return report
 
 

@@ -108,7 +108,7 @@ def collinearity(model: Fit) -> DataFrame:
         {
             "feature": model.features[a],
             "other_feature": model.features[b],
-            "correlation": centred[min(a, b), max(a, b)] / np.sqrt(centred[a, a] * centred[b, b]),
+            "correlation": centred[a, b] / np.sqrt(centred[a, a] * centred[b, b]),
             "vif": inflations[a],
         }
         for a, b in permutations(places, 2)

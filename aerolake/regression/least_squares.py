@@ -6,7 +6,7 @@ collinear, which delay causes easily are. Here a singular design has its minimum
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 from typing import Self
 
@@ -43,11 +43,13 @@ class Moments:
     Attributes:
         products: the summed product of each pair among a column of ones and the variables.
         varies: for each variable, whether it takes more than one value.
+        centred: the summed products of the variables' deviations from their means.
     """
 
     n: int
     products: np.ndarray
     varies: np.ndarray
+    centred: np.ndarray
 
     @classmethod
     def of(cls, sums: Mapping) -> Self:
@@ -56,22 +58,30 @@ class Moments:
         upper = np.zeros((size, size))
         if sums["n_obs"]:
             upper[np.triu_indices(size)] = sums["products"]
-        return cls(sums["n_obs"], upper + np.triu(upper, 1).T, np.array(sums["varies"], dtype=bool))
+        products = upper + np.triu(upper, 1).T
+        return cls.from_products(sums["n_obs"], products, np.array(sums["varies"], dtype=bool))
+
+    @classmethod
+    def from_products(cls, n: int, products: np.ndarray, varies: np.ndarray) -> Self:
+        sums = products[0, 1:]
+        centred = products[1:, 1:] - np.outer(sums, sums) / (products[0, 0] or 1)
+        return cls(n, products, varies, centred * np.outer(varies, varies))
 
     @property
     def means(self) -> np.ndarray:
-        return self.products[0, 1:] / (self.products[0, 0] or 1)
+        return self.products[0, 1:] / self.products[0, 0]
 
     @property
-    def centred(self) -> np.ndarray:
-        """The summed products of the variables' deviations from their means."""
-        centred = self.products[1:, 1:] - np.outer(self.means, self.products[0, 1:])
-        return centred * np.outer(self.varies, self.varies)
+    def has_lost_digits(self) -> bool:
+        """Whether a variable lies so far from zero, for its spread, that centring was imprecise."""
+        tiny_spread = np.diag(self.centred) < 1e-4 * np.diag(self.products)[1:]
+        return bool((tiny_spread & self.varies).any())
 
     def pick(self, variables: Sequence[int]) -> Self:
         """The moments of some of the variables, in the given order."""
-        places = [0, *(variable + 1 for variable in variables)]
-        return Moments(self.n, self.products[np.ix_(places, places)], self.varies[list(variables)])
+        variables, places = list(variables), [0, *(variable + 1 for variable in variables)]
+        products, centred = self.products[places][:, places], self.centred[variables][:, variables]
+        return Moments(self.n, products, self.varies[variables], centred)
 
 
 @dataclass(frozen=True)
@@ -157,7 +167,14 @@ class Fit:
 
 def fit(rows: DataFrame, features: Sequence[str] = FEATURES, target: str = TARGET) -> Fit:
     """Fit ordinary least squares with an intercept, on rows that have no nulls."""
-    moments = Moments.of(rows.agg(*moment_sums([*features, target])).first())
+    variables = [*features, target]
+    sums = moment_sums(variables)
+    moments = Moments.of(rows.agg(*sums).first())
+    if moments.has_lost_digits:
+        means = zip(variables, moments.means, strict=True)
+        deviations = {name: f"{quoted(name)} - {double_literal(mean)}" for name, mean in means}
+        again = Moments.of(rows.select(*named(**deviations)).agg(*sums).first())
+        moments = replace(moments, centred=again.centred)
     return Fit(rows, features, target, moments, solve(moments))
 
 

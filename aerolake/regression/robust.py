@@ -55,7 +55,7 @@ def _minimise(base: Fit, delta: float) -> np.ndarray:
         products = point.inner + point.outer
         products[:-1, :-1] = (point.inner + caution * point.outer)[:-1, :-1]
         varies = np.append(base.moments.varies[:-1], True)
-        step = solve(Moments(base.n, products, varies)).coefficients
+        step = solve(Moments.from_products(base.n, products, varies)).coefficients
         if step @ design @ step <= base.n * (TOLERANCE * delta) ** 2:
             return point.coefficients + step
         trial = _measure(base, point.coefficients + step, delta)
@@ -76,7 +76,7 @@ def _measure(base: Fit, coefficients: np.ndarray, delta: float) -> _Point:
         .groupBy(*named(is_outer="weight < 1"))
         .agg(*moment_sums([*base.features, "residual"], "weight"))
     )
-    nothing = Moments(0, np.zeros_like(base.moments.products), base.moments.varies)
+    nothing = Moments.from_products(0, np.zeros_like(base.moments.products), base.moments.varies)
     found = {group.is_outer: Moments.of(group) for group in groups.collect()}
     inner, outer = found.get(False, nothing), found.get(True, nothing)
     loss = inner.products[-1, -1] / 2 + outer.products[-1, -1] - outer.n * delta**2 / 2

@@ -1,0 +1,43 @@
+"""The standard reports of a built lake, by name, each fed from the layer that suits it."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from aerolake.operators.summaries import MONTHLY
+from aerolake.plans.gold import GOLD_TABLE
+from aerolake.plans.refresh import reconcile
+from aerolake.reports import cancellations, delays, departures, network, routes, sketches, trends
+from aerolake.sources.lake import Lake
+
+Report = Callable[[Lake], DataFrame]
+
+
+def _of_flights(report: Callable[..., DataFrame], *lists: str) -> Report:
+    return lambda lake: report(*(lake.bronze(name).read() for name in ("flights", *lists)))
+
+
+REPORTS: dict[str, Report] = {
+    "row_counts": reconcile,
+    "top_routes": _of_flights(routes.top_routes),
+    "top_routes_per_airline": _of_flights(routes.top_routes_per_airline),
+    "busy_routes": _of_flights(routes.busy_routes),
+    "airline_routes": _of_flights(routes.airline_routes, "airlines"),
+    "top_cancellation_rates": _of_flights(cancellations.top_cancellation_rates, "airlines"),
+    "cancellations_by_cause": _of_flights(cancellations.cancellations_by_cause),
+    "labelled_cancellations": _of_flights(cancellations.labelled_cancellations),
+    "avg_delay_by_month": _of_flights(delays.avg_delay_by_month),
+    "top_weather_airports": _of_flights(delays.top_weather_airports),
+    "worst_arrival_per_airline": _of_flights(delays.worst_arrival_per_airline, "airlines"),
+    "airline_scorecard": _of_flights(delays.airline_scorecard, "airlines"),
+    "aircraft_delay_chains": _of_flights(delays.aircraft_delay_chains),
+    "state_delay_causes": lambda lake: delays.state_delay_causes(lake.gold(GOLD_TABLE).read()),
+    "first_departures_all_airports": _of_flights(departures.first_departures_all_airports),
+    "month_over_month": lambda lake: trends.month_over_month(lake.silver(MONTHLY.name).read()),
+    "route_month_over_month": _of_flights(trends.route_month_over_month),
+    "airport_rolling_punctuality": _of_flights(trends.airport_rolling_punctuality),
+    "delay_quantiles": _of_flights(sketches.delay_quantiles),
+    "distinct_counts": _of_flights(sketches.distinct_counts),
+    "route_min_legs": _of_flights(network.route_min_legs),
+    "airport_pagerank": _of_flights(network.airport_pagerank),
+}

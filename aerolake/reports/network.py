@@ -1,22 +1,23 @@
 """The flown route network: how far apart airports are, and which of them matter most.
 
-Flights are reduced to links once. The iterations then run on the links, several steps to a job,
-and each job's result is stored to cut the lineage.
+Flights are reduced to links once. The iterations then run on the links, many steps to a job, and
+each job's result is stored to cut the lineage.
 """
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from aerolake.functions.flights import IS_FLOWN
 from aerolake.functions.sql import double_literal, named, rows_of
 from aerolake.operators.joins import lookup_join
+from aerolake.operators.stacking import stack
 from aerolake.schemas import ROUTE
 from aerolake.sources.scratch import materialize
 
 LEGS_PER_JOB = 4
-PAGERANK_STEPS_PER_JOB = 12
-LINKS_PER_TASK = 500_000
 
 
 def route_min_legs(flights: DataFrame) -> DataFrame:
@@ -36,32 +37,38 @@ def route_min_legs(flights: DataFrame) -> DataFrame:
     links = flown.select("airline", *ROUTE).distinct().selectExpr("airline", moves).distinct()
     links = materialize(links, "links")
 
-    reached = links.where("cost = 1").toDF("airline", *ROUTE, "min_legs")
+    onward = {"airline": "airline", "destination_airport": "here"}
     tasks = flights.sparkSession.sparkContext.defaultParallelism
-    searched = longest = 1
-    while longest == searched:
+    reached = links.where("cost = 1").toDF("airline", *ROUTE, "min_legs")
+    reached = reached.selectExpr("*", "true AS is_new")
+    while not reached.where("is_new").isEmpty():
         reached = reached.repartition(tasks, "airline", "origin_airport")
-        for legs in range(searched, searched + LEGS_PER_JOB):
+        for _ in range(LEGS_PER_JOB):
             reached = (
-                lookup_join(reached, links, {"airline": "airline", ROUTE[1]: "here"}, "inner")
-                .where(f"cost = 0 OR (min_legs = {legs} AND there != origin_airport)")
+                lookup_join(reached, links, onward, "inner")
+                .where("cost = 0 OR (is_new AND there != origin_airport)")
                 .groupBy("airline", "origin_airport", *named(destination_airport="there"))
-                .agg(*named(min_legs="min(min_legs + cost)"))
+                .agg(*named(min_legs="min(min_legs + cost)", is_new="min(cost) = 1"))
             )
-        searched += LEGS_PER_JOB
         reached = materialize(reached, "reached")
-        (longest,) = reached.selectExpr("max(min_legs)").first()
-    return reached
+    return reached.drop("is_new")
 
 
 def airport_pagerank(
-    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    flights: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    links_per_block: int = 1_000_000,
 ) -> DataFrame:
     """Each airport's departures, arrivals and PageRank, with links weighted by their flights.
 
     The scores add up to 1, and their errors to less than ``tolerance``. An airport without
-    departures passes its score to all airports evenly. That only rescales the solution, so the
-    iteration lets such scores drain away and the result is scaled back up.
+    departures passes its score to all airports evenly. That only rescales the solution, so such
+    scores are left to drain away and the result is scaled back up.
+
+    Plain power iteration takes over a hundred jobs. Here airports are hashed into blocks of
+    bounded size, a task settles the flow within its block, and only the flow between blocks needs
+    further jobs.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
@@ -74,28 +81,52 @@ def airport_pagerank(
     )
     traffic = named(departures="sum(outward)", arrivals="sum(inward)")
     airports = materialize(routes.selectExpr(ends).groupBy("airport").agg(*traffic), "airports")
-    # The added link from each airport to itself passes nothing; it keeps the airport in the result.
-    links = (
-        lookup_join(routes, airports, {"origin_airport": "airport"}, "inner")
-        .selectExpr(*ROUTE, "count / departures AS share")
-        .union(airports.selectExpr("airport", "airport", "0D"))
-    )
-    links = materialize(links, "links")
-    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-
-    step = named(
-        score=f"{double_literal(1 - damping)} + {double_literal(damping)} * sum(share * score)",
-        previous="max(if(share = 0, score, NULL))",
+    links = lookup_join(routes, airports, {"origin_airport": "airport"}, "inner").selectExpr(
+        "origin_airport AS giver",
+        "destination_airport AS airport",
+        f"{double_literal(damping)} * count / departures AS share",
     )
-    scores, error, total = airports.selectExpr("airport", "1D AS score"), math.inf, 0.0
-    while error > tolerance * total:
-        scores = scores.repartition(tasks)
-        for _ in range(PAGERANK_STEPS_PER_JOB):
-            passed = lookup_join(scores, links, {"airport": "origin_airport"}, "inner")
-            scores = passed.groupBy(*named(airport="destination_airport")).agg(*step)
-        scores = materialize(scores, "scores")
-        total, change = scores.selectExpr("sum(score)", "sum(abs(score - previous))").first()
-        total, error = total or 0.0, 2 * (change or 0.0) * damping / (1 - damping)
-
+    blocks = max(1, math.ceil(routes.count() / links_per_block))
+    scores, total = _flow(airports, links, blocks, damping, tolerance)
     shares = scores.selectExpr("airport", f"score / {double_literal(total)} AS score")
     return lookup_join(airports, shares, {"airport": "airport"}, "inner")
+
+
+def _flow(
+    airports: DataFrame, links: DataFrame, blocks: int, damping: float, tolerance: float
+) -> tuple[DataFrame, float]:
+    """Solve ``score = 1 + the shares received``; return the scores and their sum.
+
+    Scores only ever rise, so the growth of the flow between blocks bounds the remaining error.
+    """
+    block = f"pmod(xxhash64(airport), {blocks})"
+    is_inner = f"pmod(xxhash64(giver), {blocks}) = {block}"
+    fixed = [links.where(is_inner), airports.selectExpr("airport", "1D AS income")]
+    margin = tolerance * (1 - damping) / 4
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        return _settle_block(rows, steps=math.ceil(math.log(margin, damping)))
+
+    inflow, received = [], 0.0
+    while True:
+        by_block = stack(fixed + inflow).groupBy(*named(block=block))
+        settled = by_block.applyInPandas(settle, "airport string, score double")
+        scores = materialize(settled, "scores")
+        passed = lookup_join(links.where(f"NOT {is_inner}"), scores, {"giver": "airport"}, "inner")
+        inflow = [passed.groupBy("airport").agg(*named(income="sum(share * score)"))]
+        sums = ("coalesce(sum(score), 0)", "coalesce(sum(income), 0)")
+        total, now_received = stack([scores, *inflow]).selectExpr(*sums).first()
+        if now_received - received <= margin * total:
+            return scores, total
+        received = now_received
+
+
+def _settle_block(rows: pd.DataFrame, steps: int) -> pd.DataFrame:
+    """Iterate within one block, whose rows are its inner links and its airports' outside income."""
+    income = rows.groupby("airport")["income"].sum()
+    links = rows.dropna(subset="giver")
+    givers, takers = (income.index.get_indexer(links[end]) for end in ("giver", "airport"))
+    shares, score = links["share"].to_numpy(), income.to_numpy()
+    for _ in range(steps):
+        score = income.to_numpy() + np.bincount(takers, shares * score[givers], len(income))
+    return pd.DataFrame({"airport": income.index, "score": score})

@@ -1,22 +1,38 @@
 """The lake: Parquet tables in three layers, registered in Spark's catalog.
 
 The files are the truth and the catalog only names them. All tables are external, so registering
-one again never removes data, and a session with an empty catalog finds the tables on first use.
-A table takes one writer at a time.
+one again never removes data. Each keeps its definition beside its files, so a session with an
+empty catalog finds it on first use. A table takes one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 from typing import Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.sql import ddl, quoted, text_literal
-from aerolake.schemas import Schema
 from aerolake.sources.scratch import scratch_path
 from aerolake.sources.storage import Storage, literal_path, parquet_writer
-from aerolake.sources.versions import WHOLE_TABLE, Versions
+
+LAYERS = ("bronze", "silver", "gold")
+
+
+@dataclass(frozen=True)
+class Definition:
+    """What the catalog needs to know of a table.
+
+    Attributes:
+        location: where the data lies, if not in the table's own folder.
+        partitions: the folder of each ``column=value``, if they are not all under the location.
+    """
+
+    schema: dict[str, str]
+    partition_by: str | None = None
+    location: str | None = None
+    partitions: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
@@ -30,33 +46,40 @@ class Table:
         self._database = quoted(f"{lake.prefix}_{layer}")
         self._database_path = f"{lake.root}/{layer}"
         self._sql_name = f"{self._database}.{quoted(name)}"
+        self._definition_path = f"{self.path}/_definition.json"
 
     def exists(self) -> bool:
-        """Whether the table can be read; stored files that the catalog lacks get registered."""
-        return self.spark.catalog.tableExists(self._sql_name) or self._register_stored_files()
+        """Whether the table can be read; a stored one that the catalog lacks gets registered."""
+        if self.spark.catalog.tableExists(self._sql_name):
+            return True
+        if stored := self._stored_definition():
+            self._enter_in_catalog(stored)
+        return stored is not None
 
     def read(self) -> DataFrame:
-        """The table, read through its registered name."""
+        """The table as it is stored now, read through its registered name."""
         if not self.exists():
             raise FileNotFoundError(f"{self.name} has not been built: nothing at {self.path}")
+        self.spark.catalog.refreshTable(self._sql_name)
         return self.spark.table(self._sql_name)
 
     def attach(self, path: str) -> None:
         """Register Parquet data that lies outside the lake, for reading, without copying it."""
-        self.register(dict(self.spark.read.parquet(literal_path(path)).dtypes), location=path)
+        schema = dict(self.spark.read.parquet(literal_path(path)).dtypes)
+        self.register(Definition(schema, location=Storage(self.spark, path).absolute(path)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         parquet_writer(rows).save(self.path)
-        self.register(dict(rows.dtypes))
+        self.register(Definition(dict(rows.dtypes)))
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Replace the partitions that ``rows`` has values of ``column`` for, and no others."""
-        schema = self._widened_schema(rows)
+        definition = self._widened(rows, column)
         # The option holds for writes to a path only; saveAsTable would drop the other partitions.
         writer = parquet_writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).save(self.path)
-        self.register(schema, partition_by=column)
+        self.register(definition)
 
     def append_batch(self, rows: DataFrame, batch: str) -> bool:
         """Append ``rows`` by column name, unless this batch is already in; say if it was new.
@@ -64,79 +87,61 @@ class Table:
         New columns widen the table. The batch is written aside and its files are moved in once it
         is complete, so offering it again after a stop at any point finishes the work.
         """
-        schema = self._widened_schema(rows)
+        definition = self._widened(rows)
         label = quote(batch, safe="")
         staged = f"{self.path}/_batches/batch-{label}"
         is_new = not self.storage.is_committed(staged)
         if is_new:
             parquet_writer(rows).save(staged)
         for file in self.storage.entries(staged):
-            if not file.is_hidden:
-                self.storage.move(file.path, f"{self.path}/batch-{label}-{file.name}")
-        self.register(schema)
+            self.storage.move(file.path, f"{self.path}/batch-{label}-{file.name}")
+        self.register(definition)
         return is_new
 
-    def register(
-        self, schema: Schema, partition_by: str | None = None, location: str | None = None
-    ) -> None:
+    def register(self, definition: Definition) -> None:
         """Point the table's name at its files, creating the layer's database if it is absent."""
-        self._create(schema, partition_by, location or self.path)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self._sql_name)
-
-    def register_versions(self, schema: Schema, folders: Mapping[str, str]) -> None:
-        """Point the table's name at :attr:`Versions.current`.
-
-        Columns that start with an underscore serve the next merge only and stay unregistered.
-        """
-        shown = {name: kind for name, kind in schema.items() if not name.startswith("_")}
-        if WHOLE_TABLE in folders or not folders:
-            self.register(shown, location=folders.get(WHOLE_TABLE))
-            return
-        column = next(iter(folders)).split("=")[0]
-        self._create({**shown, column: "int"}, column, self.path)
-        partitions = " ".join(
-            f"PARTITION ({partition}) LOCATION {text_literal(folder)}"
-            for partition, folder in folders.items()
-        )
-        self.spark.sql(f"ALTER TABLE {self._sql_name} ADD {partitions}")
-
-    def has_files(self) -> bool:
-        return any(not entry.is_hidden for entry in self.storage.entries(self.path))
-
-    def _create(self, schema: Schema, partition_by: str | None, location: str) -> None:
-        if self.spark.catalog.tableExists(self._sql_name):
-            if self.spark.catalog.getTable(self._sql_name).tableType != "EXTERNAL":
-                raise FileExistsError(f"{self.name} is taken by a table that the lake did not make")
-            self.spark.sql(f"DROP TABLE {self._sql_name}")
-        else:
+        self._enter_in_catalog(definition)
+        text = json.dumps(asdict(definition))
+        if text != self._stored_text():
+            self.storage.write_text(self._definition_path, text)
+
+    def _enter_in_catalog(self, definition: Definition) -> None:
+        sql, catalog, name = self.spark.sql, self.spark.catalog, self._sql_name
+        if not catalog.tableExists(name):
             where = text_literal(self._database_path)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {where}")
-        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self._sql_name} ({ddl(schema)}) USING parquet {layout} "
-            f"LOCATION {text_literal(location)}"
-        )
-
-    def _widened_schema(self, rows: DataFrame) -> Schema:
-        """The stored columns followed by those that only ``rows`` has."""
-        stored = dict(self.read().dtypes) if self.exists() else {}
-        changed = [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]
-        if changed:
+            sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {where}")
+        elif catalog.getTable(name).tableType == "EXTERNAL":
+            sql(f"DROP TABLE {name}")
+        else:
+            raise FileExistsError(f"{self.name} is taken by a table that the lake did not make")
+
+        column = definition.partition_by
+        layout = f"PARTITIONED BY ({quoted(column)})" if column else ""
+        where = text_literal(definition.location or self.path)
+        sql(f"CREATE TABLE {name} ({ddl(definition.schema)}) USING parquet {layout} LOCATION {where}")
+        if definition.partitions:
+            places = definition.partitions.items()
+            added = (f"PARTITION ({value}) LOCATION {text_literal(path)}" for value, path in places)
+            sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        elif column:
+            catalog.recoverPartitions(name)
+
+    def _widened(self, rows: DataFrame, partition_by: str | None = None) -> Definition:
+        """The definition once ``rows`` are added: the stored columns, then those that are new."""
+        stored = self._stored_definition() or Definition({}, partition_by)
+        if stored != Definition(stored.schema, partition_by):
+            raise ValueError(f"rows can't be added to {self.name} in this way, given its layout")
+        if changed := [name for name, kind in rows.dtypes if stored.schema.get(name, kind) != kind]:
             raise TypeError(f"{self.name} stores these columns with another type: {changed}")
-        return stored | dict(rows.dtypes)
+        return Definition(stored.schema | dict(rows.dtypes), partition_by)
 
-    def _register_stored_files(self) -> bool:
-        reader = self.spark.read.option("mergeSchema", True)
-        if folders := Versions(self.storage, self.path).current:
-            any_folder = literal_path(next(iter(folders.values())))
-            self.register_versions(dict(reader.parquet(any_folder).dtypes), folders)
-            return True
-        entries = [entry for entry in self.storage.entries(self.path) if not entry.is_hidden]
-        if entries:
-            partition_by = entries[0].name.split("=")[0] if entries[0].is_folder else None
-            self.register(dict(reader.parquet(literal_path(self.path)).dtypes), partition_by)
-        return bool(entries)
+    def _stored_definition(self) -> Definition | None:
+        text = self._stored_text()
+        return Definition(**json.loads(text)) if text else None
+
+    def _stored_text(self) -> str | None:
+        path = self._definition_path
+        return self.storage.first_line(path) if self.storage.exists(path) else None
 
 
 class Lake:
@@ -157,6 +162,14 @@ class Lake:
         """An empty lake in the shared working folder, whose names collide with no other."""
         return cls(spark, scratch_path(spark, "lake"), f"flights_{uuid.uuid4().hex[:8]}")
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL, with every stored table available under its registered name."""
+        for layer in LAYERS:
+            for entry in self.storage.entries(f"{self.root}/{layer}"):
+                if entry.is_folder:
+                    self.table(layer, entry.name).exists()
+        return self.spark.sql(query)
+
     def table(self, layer: str, name: str) -> Table:
         return Table(self, layer, name)
 

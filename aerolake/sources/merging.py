@@ -1,14 +1,21 @@
-"""Upserts on plain Parquet: folding batches into a stored table, each exactly once."""
+"""Upserts on plain Parquet: folding batches into a stored table, each exactly once.
+
+A merge never changes a stored file. It writes the partitions it touched to a new folder,
+``_versions/<number>-<batch>``, which counts once Spark has marked the write as complete, and then
+points the table at it. The folder names double as the record of which batches are in.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.sources.lake import Table
+from aerolake.sources.lake import Definition, Table
 from aerolake.sources.storage import literal_path, parquet_writer
-from aerolake.sources.versions import WHOLE_TABLE, Versions
+
+_WHOLE_TABLE = ""
 
 
 @dataclass(frozen=True)
@@ -22,6 +29,8 @@ class Partitioning:
 class MergedTable:
     """A table whose content is its earlier content combined with each new batch.
 
+    Columns that start with an underscore are stored for the next merge, but hidden from readers.
+
     Args:
         combine: takes stored rows stacked on a batch's rows and returns the rows to keep, with the
             same columns.
@@ -37,22 +46,27 @@ class MergedTable:
         self.table = table
         self._combine = combine
         self._partitioning = partitioning
-        self._versions = Versions(table.storage, table.path)
+        self._versions = f"{table.path}/_versions"
+        self._batches: set[str] = set()
+        self._newest: dict[str, str] = {}
+        for version in table.storage.entries(self._versions):
+            if table.storage.is_committed(version.path):
+                self._adopt(version.path)
 
     def merge(self, changes: DataFrame, batch: str) -> bool:
         """Fold in one batch, unless it is already in; say if it was new.
 
         Readers see the table as before or after the batch, never in between.
         """
-        is_new = batch not in self._versions.batches
+        is_new = batch not in self._batches
         if is_new:
-            folder = self._versions.next_folder(batch)
+            folder = f"{self._versions}/{len(self._batches):09d}-{quote(batch, safe='')}"
             if self._partitioning:
                 self._write_touched_partitions(changes, self._partitioning, folder)
             else:
-                parquet_writer(self._combined(changes, [WHOLE_TABLE])).save(folder)
-            self._versions.add(folder)
-        self.table.register_versions(dict(changes.dtypes), self._versions.current)
+                parquet_writer(self._combined(changes, [_WHOLE_TABLE])).save(folder)
+            self._adopt(folder)
+        self.table.register(self._definition(changes))
         return is_new
 
     def _write_touched_partitions(
@@ -61,15 +75,31 @@ class MergedTable:
         column, partition = partitioning.column, F.expr(partitioning.expression)
         changes.persist()
         try:
-            touched = [f"{column}={row[0]}" for row in changes.select(partition).distinct().collect()]
-            merged = self._combined(changes, touched).withColumn(column, partition)
-            parquet_writer(merged.hint("rebalance", column)).partitionBy(column).save(folder)
+            values = changes.select(partition).distinct().collect()
+            merged = self._combined(changes, [f"{column}={value}" for (value,) in values])
+            merged = merged.withColumn(column, partition).hint("rebalance", column)
+            parquet_writer(merged).partitionBy(column).save(folder)
         finally:
             changes.unpersist()
 
     def _combined(self, changes: DataFrame, partitions: list[str]) -> DataFrame:
-        current = self._versions.current
-        if folders := [literal_path(current[name]) for name in partitions if name in current]:
+        folders = [literal_path(self._newest[name]) for name in partitions if name in self._newest]
+        if folders:
             stored = changes.sparkSession.read.schema(changes.schema).parquet(*folders)
             changes = stored.unionByName(changes)
         return self._combine(changes)
+
+    def _adopt(self, folder: str) -> None:
+        """Make a committed folder the newest version of the partitions that it holds."""
+        self._batches.add(unquote(folder.rsplit("/", 1)[1].split("-", 1)[1]))
+        if self._partitioning:
+            self._newest |= {entry.name: entry.path for entry in self.table.storage.entries(folder)}
+        else:
+            self._newest[_WHOLE_TABLE] = folder
+
+    def _definition(self, rows: DataFrame) -> Definition:
+        shown = {name: kind for name, kind in rows.dtypes if not name.startswith("_")}
+        if not self._partitioning:
+            return Definition(shown, location=self._newest[_WHOLE_TABLE])
+        column = self._partitioning.column
+        return Definition(shown | {column: "int"}, column, partitions=dict(self._newest))

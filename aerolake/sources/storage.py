@@ -1,6 +1,7 @@
 """File metadata operations, through the Hadoop file system that Spark itself reads with."""
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,6 @@ class Entry:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
-    @property
-    def is_hidden(self) -> bool:
-        """Whether Spark passes over this name when it reads the folder around it."""
-        return self.name.startswith(("_", "."))
-
 
 class Storage:
     """The file system that holds ``location``: local, HDFS or an object store."""
@@ -51,24 +47,30 @@ class Storage:
         """Whether a :func:`parquet_writer` job ran to its end in this folder."""
         return self.exists(f"{folder}/{_COMMIT_MARKER}")
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What a folder holds, by name; nothing if there is no such folder."""
+    def entries(self, folder: str, hidden_too: bool = False) -> list[Entry]:
+        """What a folder holds, by name; nothing if there is no such folder.
+
+        Like Spark, this passes over names that start with an underscore or a dot, unless asked.
+        """
         if not self.exists(folder):
             return []
         found = (
             Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
             for status in self._files.listStatus(self._path(folder))
         )
-        return sorted(found, key=lambda entry: entry.name)
+        shown = (entry for entry in found if hidden_too or not entry.name.startswith(("_", ".")))
+        return sorted(shown, key=lambda entry: entry.name)
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file without its ending, or None if the file is empty."""
-        stream = self._files.open(self._path(path))
-        try:
+        with closing(self._files.open(self._path(path))) as stream:
             decoded = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
             return getattr(self._jvm, "java.io.BufferedReader")(decoded).readLine()
-        finally:
-            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a small file, and any folders above it."""
+        with closing(self._files.create(self._path(path))) as stream:
+            stream.write(text.encode())
 
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))

@@ -9,17 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from aerolake.sources.lake import Table
+from aerolake.sources.lake import Definition, Table
 
 
 def append_to(table: Table, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream to a table of its own, through Spark's transactional file sink."""
     # Readers of such a table see only the files in the sink's log, so others would vanish.
-    if table.has_files() and not table.storage.exists(f"{table.path}/_spark_metadata"):
+    storage = table.storage
+    if storage.entries(table.path) and not storage.exists(f"{table.path}/_spark_metadata"):
         raise FileExistsError(f"{table.name} holds rows that no stream wrote")
-    query = _writer(table, stream, every).format("parquet").start(table.path)
-    table.register(dict(stream.dtypes))
-    return query
+    table.register(Definition(dict(stream.dtypes)))
+    return _writer(table, stream, every).format("parquet").start(table.path)
 
 
 def for_each_batch(
