@@ -2,14 +2,18 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.schemas import AIRLINES, AIRPORTS, FLIGHTS, LATE_FLIGHTS, RAW_FLIGHTS
+from aerolake.session import settings
+from aerolake.sources.lake import Lake
 from aerolake.sources.tables import local_table
 
 PLAIN_FLIGHT = {
@@ -22,6 +26,29 @@ PLAIN_FLIGHT = {
     "cancelled": 0,
 }
 
+FLIGHT_HEADER = "YEAR,MONTH,DAY,AIRLINE,ORIGIN_AIRPORT,DESTINATION_AIRPORT,CANCELLED"
+SOUND_DELIVERY = {
+    "flights": f"{FLIGHT_HEADER}\n" + "2015,1,1,AA,LAX,JFK,0\n" * 2 + "2015,2,1,AA,JFK,LAX,1\n",
+    "airlines": "IATA_CODE,AIRLINE\nAA,Alpha Air\n",
+    "airports": "IATA_CODE,AIRPORT,CITY,STATE,COUNTRY\nLAX,West Field,,,\nJFK,East Field,,,\n",
+}
+
+_EDGE_COLUMNS = (
+    "month day airline flight_number origin_airport destination_airport scheduled_departure "
+    "departure_delay arrival_delay cancelled cancellation_reason weather_delay"
+).split()
+_EDGE_ROWS = [
+    (1, 1, "AA", "10", "LAX", "JFK", "5", 10, 15, 0, None, 0),
+    (1, 1, "AA", "11", "LAX", "JFK", "600", 30, 40, 0, None, 20),
+    (1, 1, "AA", "12", "LAX", "SFO", "1000", -5, 40, 0, None, 40),
+    (1, 1, "BB", "20", "LAX", "JFK", "45", 8, None, 1, "B", None),
+    (1, 2, "BB", "21", "SFO", "LAX", "700", 0, None, 0, None, None),
+    (1, 2, "BB", "22", "SFO", "LAX", "800", -3, 16, 0, None, 2.5),
+    (2, 1, "CC", "30", "JFK", "LAX", "900", None, None, 1, "A", None),
+    (2, 1, "BB", "23", "JFK", "LAX", "930", None, 10, 1, "E", None),
+    (4, 1, "ZZ", "40", "10397", "LAX", "1200", 4, -2, 0, None, None),
+]
+
 
 def data_folder(name: str) -> str:
     """One of the folders of generated tables, such as ``sf0.01``."""
@@ -58,6 +85,42 @@ def airports_of(spark: SparkSession, *codes: str) -> DataFrame:
     return local_table(spark, rows, AIRPORTS.schema)
 
 
+def edge_case_flights(spark: SparkSession) -> DataFrame:
+    """Nine flights, few enough to work results out by hand, that touch most rules' edges."""
+    return flights_of(spark, *(dict(zip(_EDGE_COLUMNS, row, strict=True)) for row in _EDGE_ROWS))
+
+
+def write_files(folder: Path, **contents: str | None) -> str:
+    """Write ``<name>.csv`` for each content that is not None; return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        if content is not None:
+            (folder / f"{name}.csv").write_bytes(content.encode())
+    return str(folder)
+
+
+def write_delivery(folder: Path, **changes: str | None) -> str:
+    """Write a sound delivery, but for the files given."""
+    return write_files(folder, **SOUND_DELIVERY | changes)
+
+
+def in_new_session(lake: Lake) -> Lake:
+    """The lake as a later application with an empty catalog finds it."""
+    return Lake(lake.spark, lake.root, f"later_{uuid.uuid4().hex[:8]}")
+
+
+def stop(*_args, **_options) -> None:
+    """Stands in for a step at which the application is stopped."""
+    raise KeyboardInterrupt
+
+
+def largest_task_share(table: DataFrame) -> float:
+    """The share of a table's rows that the busiest task of its last stage makes."""
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """A table's rows as tuples, sorted with nulls first."""
     return _sorted(map(tuple, table.selectExpr(*columns or "*").collect()))
