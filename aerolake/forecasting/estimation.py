@@ -101,6 +101,7 @@ def _minimise(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Levenberg-Marquardt within limits; returns the parameters and their sums of squares."""
     width, count = start.shape
+    low, high = np.where(free, low, start), np.where(free, high, start)
     point, damping, each = start, np.full(count, 0.1), np.arange(count)
     nudges = _NUDGE * np.eye(width, width + 1, 1)[..., None]
     for _ in range(ITERATIONS):
