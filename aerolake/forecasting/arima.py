@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 from aerolake.forecasting.family import Family, Parameter, Steps, with_choices
 from aerolake.functions.sql import named
 
+_ORDERS = {
+    "ar": (0, 1, 2),
+    "ma": (0, 1, 2),
+    "seasonal_ar": (0, 1),
+    "seasonal_ma": (0, 1),
+    "constant": (0, 1),
+}
 _LIMIT = 0.95
 
 
@@ -26,21 +33,22 @@ def _forms(profiles: DataFrame, season: int) -> DataFrame:
         unusable=f"differences + {season} * seasonal_differences",
         blank_season=f"array_repeat(0D, {season})",
     )
-    orders = with_choices(
-        profiles, ar=(0, 1, 2), ma=(0, 1, 2), seasonal_ar=(0, 1), seasonal_ma=(0, 1), constant=(0, 1)
-    )
     return (
-        orders.where(f"ar + ma <= 3 AND seasonal_ar + seasonal_ma <= int(n >= {2 * season})")
+        with_choices(profiles, **_ORDERS)
+        .where(f"ar + ma <= 3 AND seasonal_ar + seasonal_ma <= int(n >= {2 * season})")
         .where("constant = 0 OR differences + seasonal_differences <= 1")
         .select("*", *columns)
     )
 
 
 def _filter(p: SimpleNamespace, form: SimpleNamespace) -> Steps:
-    """Each factor of the model keeps the past of its own input and adds a term to the prediction."""
+    """Each factor of the model keeps the past of its input, and adds a term to the prediction."""
     ar1, ma1 = p.ar1 * (1 - p.ar2), p.ma1 * (1 + p.ma2)
     undo1, undo2 = form.differences, -(form.differences // 2)
-    errors, stationary, values = (deque(form.blank_season, len(form.blank_season)) for _ in range(3))
+    # These remember one season, so [0] is a season ago.
+    season = len(form.blank_season)
+    errors, stationary, values = (deque(form.blank_season, season) for _ in range(3))
+    # These remember two months, so [1] is last month and [0] the one before.
     moving, regressive, integrated = (deque([0, 0], 2) for _ in range(3))
     for month in count():
         seasonal_ma = p.seasonal_ma * errors[0]

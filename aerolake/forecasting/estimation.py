@@ -1,10 +1,11 @@
 """The part of forecasting that runs inside tasks: least squares for many short series at once.
 
-Arrays keep the candidates, each a series with one form, on their last axis. One NumPy call thus
-advances a thousand fits by a month, while no candidate's result depends on its neighbours.
+A candidate is one series with one form. Arrays are indexed by month or parameter, then by trial,
+then by candidate. One NumPy call thus advances a thousand fits by a month, while no candidate's
+result depends on its neighbours.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -22,105 +23,115 @@ ESTIMATES = {
 
 MONTHS_PER_CHUNK = 32_000
 ITERATIONS = 12
+
 _NUDGE = 1e-6
-_DAMPINGS = np.array([0.03, 1.0, 30.0])
+_DAMPING_TRIALS = np.array([[0.03], [1.0], [30.0]])
 
 
 def estimate(
     batches: Iterator[pd.DataFrame], family: Family, horizon: int, carried: list[str]
 ) -> Iterator[pd.DataFrame]:
     """Each candidate's ``carried`` columns and its :data:`ESTIMATES`; a failed fit has NaNs."""
+    for chunk in _chunks_of_similar_length(batches):
+        with np.errstate(all="ignore"):
+            candidates = _Candidates(chunk, family, horizon)
+            parameters, squared_errors = candidates.fit()
+            path, spread = candidates.project(parameters)
+        yield chunk[carried].assign(
+            estimates=list(parameters.T),
+            squared_errors=squared_errors,
+            path=list(path.T),
+            spread=list(spread.T),
+        )
+
+
+def _chunks_of_similar_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Series are padded to their chunk's longest, and a chunk should fit the processor's cache."""
     for batch in batches:
         for _, alike in batch.groupby(batch["n"] // 64):
             size = max(1, MONTHS_PER_CHUNK // alike["n"].max())
-            for start in range(0, len(alike), size):
-                chunk = alike.iloc[start : start + size]
-                with np.errstate(all="ignore"):
-                    yield chunk[carried].assign(**_estimate_chunk(chunk, family, horizon))
-
-
-def _estimate_chunk(chunk: pd.DataFrame, family: Family, horizon: int) -> dict:
-    def column(name: str) -> np.ndarray:
-        return np.ascontiguousarray(np.array(chunk[name].tolist()).T)
-
-    form = SimpleNamespace(**{name: column(name) for name in family.inputs})
-    n, relative = column("n"), column("relative_errors")
-    month = np.arange(n.max() + horizon)[:, None, None]
-    known = month < n
-    scored = (known & (month >= column("warm_up")))[: n.max()]
-    values = np.zeros((len(chunk), len(month)))
-    values[known[:, 0].T] = np.concatenate(chunk["y"].tolist())
-    values = np.ascontiguousarray(values.T)[:, None]
-
-    def predict(parameters: np.ndarray, later_errors: np.ndarray) -> np.ndarray:
-        """Predictions by month, trial and candidate. Past a series' end they are its forecasts."""
-        given = SimpleNamespace(**dict(zip(family.parameters, parameters, strict=True)))
-        steps, predictions, error = family.recursion(given, form), [], None
-        for value, is_known, later_error in zip(values, known, later_errors, strict=False):
-            predictions.append(steps.send(error))
-            error = np.where(is_known, value - predictions[-1], later_error)
-        return np.array(predictions)
-
-    def error_sizes(predictions: np.ndarray) -> np.ndarray | float:
+            yield from (alike.iloc[start : start + size] for start in range(0, len(alike), size))
+
+
+class _Candidates:
+    def __init__(self, chunk: pd.DataFrame, family: Family, horizon: int) -> None:
+        def column(name: str) -> np.ndarray:
+            return np.ascontiguousarray(np.array(chunk[name].tolist()).T)
+
+        self.family, self.horizon = family, horizon
+        self.form = SimpleNamespace(**{name: column(name) for name in family.inputs})
+        self.n, self.relative = column("n"), column("relative_errors")
+        self.start, self.free = column("start"), column("free")
+        self.low = np.where(self.free, [[p.low] for p in family.parameters.values()], self.start)
+        self.high = np.where(self.free, [[p.high] for p in family.parameters.values()], self.start)
+
+        self.month = np.arange(self.n.max() + horizon)[:, None, None]
+        self.known = self.month < self.n
+        self.scored = (self.known & (self.month >= column("warm_up")))[:-horizon]
+        self.values = np.zeros(self.known.shape)
+        self.values.T[self.known.T] = np.concatenate(chunk["y"].tolist())
+
+    def fit(self) -> tuple[np.ndarray, np.ndarray]:
+        """The parameters and their sums of squares, by Levenberg-Marquardt within the limits."""
+        point, damping, each = self.start, np.full(len(self.n), 0.1), np.arange(len(self.n))
+        for _ in range(ITERATIONS):
+            dampings = _DAMPING_TRIALS * damping
+            loss, trials = self._trial_steps(point, dampings)
+            losses = np.fmin((self._residuals(trials) ** 2).sum(0), np.inf)
+            best = losses.argmin(0)
+            improves = losses[best, each] < loss
+            point = np.where(improves, trials[:, best, each], point)
+            loss = np.where(improves, losses[best, each], loss)
+            damping = np.where(improves, dampings[best, each], 30 * dampings[-1]).clip(1e-8, 1e8)
+        return point, loss
+
+    def project(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The forecast for each month ahead, and its deviation per unit of error.
+
+        Trial 0 is the forecast. Trial j gives the j-th month ahead a small error, to see how far
+        that carries into later months; the variances of all those effects add up.
+        """
+        trial = np.arange(self.horizon + 1)[:, None]
+        nudges = _NUDGE * (self.month == self.n + trial - 1)
+        predictions = self._predict(np.repeat(parameters[:, None], len(trial), axis=1), nudges)
+        sizes = np.broadcast_to(self._error_sizes(predictions), predictions.shape)
+        ahead = (self.n + trial[:-1])[:, None]
+        paths, sizes = (np.take_along_axis(values, ahead, 0) for values in (predictions, sizes))
+        effects = (paths[:, 1:] - paths[:, :1]) / _NUDGE + np.eye(self.horizon)[..., None]
+        return paths[:, 0], np.linalg.norm(effects * sizes[:, 0], axis=1)
+
+    def _trial_steps(self, point: np.ndarray, dampings: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The loss at ``point``, and where a Gauss-Newton step leads under each damping."""
+        width = len(point)
+        probes = self._residuals(point[:, None] + _NUDGE * np.eye(width, width + 1, 1)[..., None])
+        residuals, slopes = probes[:, 0], (probes[:, 1:] - probes[:, :1]) / _NUDGE
+        downhill = -np.einsum("mpc,mc->pc", slopes, residuals)
+        can_move = np.where(downhill > 0, point < self.high, point > self.low)
+        unit = can_move / (np.linalg.norm(slopes, axis=0) + 1e-9)
+        curvature = np.nan_to_num(np.einsum("mpc,mqc->pqc", slopes, slopes) * unit * unit[:, None])
+        systems = curvature.T + dampings[..., None, None] * np.eye(width)
+        steps = np.linalg.solve(systems, (downhill * unit).T[..., None])[..., 0] * unit.T
+        trials = np.clip(point.T + steps, self.low.T, self.high.T)
+        return (residuals**2).sum(0), np.ascontiguousarray(trials.transpose(2, 0, 1))
+
+    def _residuals(self, parameters: np.ndarray) -> np.ndarray:
+        predictions = self._predict(parameters, np.zeros(len(self.scored)))
+        errors = self.values[: len(self.scored)] - predictions
+        return np.where(self.scored, errors / self._error_sizes(predictions), 0)
+
+    def _error_sizes(self, predictions: np.ndarray) -> np.ndarray | float:
         """Relative errors are rescaled by the geometric mean, so their likelihoods compare too."""
-        if not relative.any():
+        if not self.relative.any():
             return 1.0
-        logs = np.log(np.where(scored, predictions[: n.max()], 1)).sum(0) / scored.sum(0)
-        return np.where(relative, np.abs(predictions) / np.exp(logs), 1)
-
-    def residuals(parameters: np.ndarray) -> np.ndarray:
-        predictions = predict(parameters, np.zeros(n.max()))
-        return np.where(scored, (values[: n.max()] - predictions) / error_sizes(predictions), 0)
-
-    limits = np.array([(each.low, each.high) for each in family.parameters.values()]).T[..., None]
-    best, squared_errors = _minimise(residuals, column("start"), column("free"), *limits)
-
-    # Trial 0 is the forecast. Trial j gives the j-th month ahead a small error, to see how far
-    # that carries; the variances of all those effects add up.
-    trial = np.arange(horizon + 1)[:, None]
-    nudges = _NUDGE * (month == n + trial - 1)
-    paths = predict(np.repeat(best[:, None], horizon + 1, axis=1), nudges)
-    ahead = (n + np.arange(horizon)[:, None])[:, None]
-    sizes = np.take_along_axis(error_sizes(paths) * np.ones_like(paths), ahead, 0)[:, 0]
-    paths = np.take_along_axis(paths, ahead, 0)
-    effects = (paths[:, 1:] - paths[:, :1]) / _NUDGE + np.eye(horizon)[..., None]
-    return {
-        "estimates": list(best.T),
-        "squared_errors": squared_errors,
-        "path": list(paths[:, 0].T),
-        "spread": list(np.linalg.norm(effects * sizes, axis=1).T),
-    }
-
-
-def _minimise(
-    residuals: Callable[[np.ndarray], np.ndarray],
-    start: np.ndarray,
-    free: np.ndarray,
-    low: np.ndarray,
-    high: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt within limits; returns the parameters and their sums of squares."""
-    width, count = start.shape
-    low, high = np.where(free, low, start), np.where(free, high, start)
-    point, damping, each = start, np.full(count, 0.1), np.arange(count)
-    nudges = _NUDGE * np.eye(width, width + 1, 1)[..., None]
-    for _ in range(ITERATIONS):
-        probed = residuals(point[:, None] + nudges)
-        slopes = (probed[:, 1:] - probed[:, :1]) / _NUDGE
-        downhill = -np.einsum("tpc,tc->pc", slopes, probed[:, 0])
-        movable = free & np.where(downhill > 0, point < high, point > low)
-        unit = movable / (np.linalg.norm(slopes, axis=0) + 1e-9)
-        curvature = np.nan_to_num(np.einsum("tpc,tqc->pqc", slopes, slopes) * unit * unit[:, None])
-
-        tried = _DAMPINGS[:, None] * damping
-        systems = curvature.T + tried[..., None, None] * np.eye(width)
-        steps = np.linalg.solve(systems, (downhill * unit).T[..., None])[..., 0].transpose(2, 0, 1)
-        trials = np.clip(point[:, None] + steps * unit[:, None], low[:, None], high[:, None])
-        losses = np.nan_to_num((residuals(trials) ** 2).sum(0), nan=np.inf, posinf=np.inf)
-
-        pick, loss = losses.argmin(0), (probed[:, 0] ** 2).sum(0)
-        better = losses[pick, each] < loss
-        point = np.where(better, trials[:, pick, each], point)
-        loss = np.where(better, losses[pick, each], loss)
-        damping = np.where(better, tried[pick, each], 30 * tried[-1]).clip(1e-8, 1e8)
-    return point, loss
+        logs = np.log(np.where(self.scored, predictions[: len(self.scored)], 1))
+        typical = np.exp(logs.sum(0) / self.scored.sum(0))
+        return np.where(self.relative, np.abs(predictions) / typical, 1)
+
+    def _predict(self, parameters: np.ndarray, later_errors: np.ndarray) -> np.ndarray:
+        """One prediction per month of ``later_errors``, which stand in past a series' end."""
+        named = SimpleNamespace(**dict(zip(self.family.parameters, parameters, strict=True)))
+        steps, predictions, error = self.family.recursion(named, self.form), [], None
+        for month, later_error in enumerate(later_errors):
+            predictions.append(steps.send(error))
+            error = np.where(self.known[month], self.values[month] - predictions[-1], later_error)
+        return np.array(predictions)

@@ -12,12 +12,10 @@ from aerolake.functions.sql import named
 
 def _forms(profiles: DataFrame, season: int) -> DataFrame:
     """Error, trend and season are each None, Additive, Additive damped or Multiplicative."""
-    pattern = (
-        f"CASE season WHEN 'A' THEN effects WHEN 'M' THEN factors ELSE array_repeat(0D, {season}) END"
-    )
+    flat = f"array_repeat(0D, {season})"
     columns = named(
         spec="format_string('ETS(%s,%s,%s)', error, trend, season)",
-        pattern=pattern,
+        pattern=f"CASE season WHEN 'A' THEN effects WHEN 'M' THEN factors ELSE {flat} END",
         multiplies="season = 'M'",
     )
     return (

@@ -1,4 +1,4 @@
-"""Scoring forecasts on the held-out months, which only ever judge a model and never fit it."""
+"""Scoring forecasts on the held-out months, which may choose a model but never fit one."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.forecasting.series import Schedule
-from aerolake.functions.sql import named, rows_of, text_literal
+from aerolake.functions.sql import inline_rows, named, text_literal
 
 TIE_MARGIN = 1e-9
 """Baseline errors that differ by less than this are equal."""
 
+_SERIES = "OVER (PARTITION BY unique_id)"
+
 
 def score(forecasts: DataFrame, counts: DataFrame, schedule: Schedule) -> DataFrame:
     """Forecasts with each month's ``split`` and ``actual``, and each model's ``mae``.
@@ -21,7 +23,7 @@ def score(forecasts: DataFrame, counts: DataFrame, schedule: Schedule) -> DataFr
     is_test = f"horizon <= {schedule.test_months}"
     held_out = counts.where(f"{schedule.months_ahead} BETWEEN 1 AND {schedule.test_months}")
     error = "avg(abs(actual - forecast)) OVER (PARTITION BY unique_id, model)"
-    best = "min_by(model, struct(mae, model)) OVER (PARTITION BY unique_id)"
+    best = f"min_by(model, struct(mae, model)) {_SERIES}"
     return (
         forecasts.join(held_out, ["unique_id", "ds"], "left")
         .selectExpr(
@@ -61,9 +63,7 @@ def model_ranking(scored: DataFrame, schedule: Schedule) -> DataFrame:
 
 def best_outlook(scored: DataFrame, models: Sequence[str], schedule: Schedule) -> DataFrame:
     """The future months of each series' best model, beside the test errors of all the models."""
-    errors = {
-        f"mae_{model}": f"{_of_model(model, 'mae')} OVER (PARTITION BY unique_id)" for model in models
-    }
+    errors = {f"mae_{model}": f"{_of_model(model, 'mae')} {_SERIES}" for model in models}
     return (
         scored.select("*", *named(**errors))
         .where("is_best AND split = 'future'")
@@ -85,28 +85,27 @@ def baseline_errors(counts: DataFrame, schedule: Schedule) -> DataFrame:
         earlier = (ahead - 1) % schedule.season + 1 - schedule.season
         return f"if(min(ahead) <= {earlier}, {value(earlier)}, {value(0)})"
 
+    def mean_error(guesses: list[str]) -> str:
+        errors = (f"abs({value(ahead)} - {guess})" for ahead, guess in enumerate(guesses, start=1))
+        return f"({' + '.join(errors)}) / {len(guesses)}"
+
     length, months = "(1 - min(ahead))", range(1, schedule.test_months + 1)
     baselines = {
-        "last": lambda _: value(0),
-        "mean": lambda _: f"try_divide(sum(if(ahead <= 0, y, 0)), {length})",
-        "seasonal": season_before,
+        "last": [value(0)] * len(months),
+        "mean": [f"try_divide(sum(if(ahead <= 0, y, 0)), {length})"] * len(months),
+        "seasonal": [season_before(ahead) for ahead in months],
     }
-    per_baseline = rows_of(
-        {
-            "modelo": text_literal(name),
-            "train_months": length,
-            "mae": f"({' + '.join(f'abs({value(m)} - {guess(m)})' for m in months)}) / {len(months)}",
-        }
-        for name, guess in baselines.items()
+    per_baseline = inline_rows(
+        {"modelo": text_literal(name), "train_months": length, "mae": mean_error(guesses)}
+        for name, guesses in baselines.items()
     )
-    series = "OVER (PARTITION BY unique_id)"
     return (
         counts.selectExpr("*", f"{schedule.months_ahead} AS ahead")
         .groupBy("unique_id")
         .agg(F.expr(per_baseline))
         .where("train_months > 0")
-        .selectExpr("*", f"mae <= min(mae) {series} + {TIE_MARGIN} AS ties")
-        .selectExpr("* EXCEPT (ties)", f"modelo = min(if(ties, modelo, NULL)) {series} AS is_best")
+        .selectExpr("*", f"mae <= min(mae) {_SERIES} + {TIE_MARGIN} AS ties")
+        .selectExpr("* EXCEPT (ties)", f"modelo = min(if(ties, modelo, NULL)) {_SERIES} AS is_best")
     )
 
 

@@ -7,6 +7,8 @@ from types import SimpleNamespace
 import numpy as np
 from pyspark.sql import DataFrame
 
+from aerolake.functions.sql import array_literal
+
 Steps = Generator[np.ndarray, np.ndarray, None]
 """Yields the prediction of each month in turn, and is sent back that month's error."""
 
@@ -51,5 +53,5 @@ class Family:
 def with_choices(profiles: DataFrame, **choices: tuple) -> DataFrame:
     """Each profile once for every combination of a few fixed choices."""
     for name, values in choices.items():
-        profiles = profiles.selectExpr("*", f"explode(array{values}) AS {name}")
+        profiles = profiles.selectExpr("*", f"explode({array_literal(values)}) AS {name}")
     return profiles

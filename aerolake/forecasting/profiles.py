@@ -74,7 +74,8 @@ def _with_season(points: DataFrame, season: int) -> DataFrame:
         slot_value=f"avg(value) {_SLOT}",
         line_slope=f"regr_slope(value, t) {_SERIES}",
     )
-    points = _add(points, drift=f"coalesce(regr_slope(value - slot_value, t - slot_t) {_SERIES}, 0)")
+    slope_within_slots = f"regr_slope(value - slot_value, t - slot_t) {_SERIES}"
+    points = _add(points, drift=f"coalesce({slope_within_slots}, 0)")
     points = _add(points, slot_level="slot_value - drift * slot_t")
     points = _add(
         points,
@@ -93,7 +94,7 @@ def _with_season(points: DataFrame, season: int) -> DataFrame:
 
 
 def _with_differences(points: DataFrame, season: int) -> DataFrame:
-    """Add the running deviations of the seasonally differenced series ``z`` and its steps ``dz``."""
+    """Add running deviations of the seasonally differenced series ``z`` and its steps ``dz``."""
     points = _add(
         points,
         step=f"value - lag(value) {_IN_TIME}",

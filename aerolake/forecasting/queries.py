@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.forecasting import evaluation
 from aerolake.forecasting.arima import ARIMA
+from aerolake.forecasting.backtest import backtest
 from aerolake.forecasting.demand import forecast_total_demand
 from aerolake.forecasting.ets import ETS
 from aerolake.forecasting.family import Family
@@ -29,9 +30,8 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total monthly flights from Silver, forecast by three models and scored to pick the best."""
     lake = Lake.temporary(spark)
     silver.publish(lake, DAILY, DAILY.of(read_table(spark, data_dir, "flights")))
-    return forecast_total_demand(lake, SCHEDULE).selectExpr(
-        "unique_id", "model", "ds", "split", "actual", "forecast", *SCHEDULE.bounds, "mae", "is_best"
-    )
+    month = ("unique_id", "model", "ds", "split", "actual", "forecast", *SCHEDULE.bounds)
+    return forecast_total_demand(lake, SCHEDULE).selectExpr(*month, "mae", "is_best")
 
 
 def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,11 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_outlook(_scored(spark, data_dir, "origin_airport"), _MODELS, SCHEDULE)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's error, bias and coverage per airline, refitted for each of four quarters."""
+    return backtest(_stored_counts(spark, data_dir, "airline"), SCHEDULE)
+
+
 def forecast_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form and the parameters, as JSON, that each model selected for each airline."""
     counts = monthly_counts(read_table(spark, data_dir, "flights"), "airline")

@@ -14,7 +14,7 @@ from aerolake.forecasting.family import Family
 from aerolake.forecasting.profiles import profile_series
 from aerolake.forecasting.series import Schedule, fill_gaps, without_spikes
 from aerolake.forecasting.theta import THETA
-from aerolake.functions.sql import ddl, double_literal, named, text_literal
+from aerolake.functions.sql import array_literal, ddl, double_literal, named, text_literal
 from aerolake.operators.stacking import stack
 from aerolake.sources.scratch import materialize
 
@@ -84,8 +84,9 @@ def _fitted_forms(profiles: DataFrame, family: Family, schedule: Schedule, tasks
     # All exact fits get the same likelihood, so that the simplest of them wins.
     variance = "greatest(squared_errors / scored, 1e-12) * scale * scale"
     penalty = "2 * (size + 1) * scored / (scored - size - 2)"
-    by_name = f"map_from_arrays(array{tuple(family.parameters)}, estimates)"
-    is_used = f"free[array_position(array{tuple(family.parameters)}, name) - 1]"
+    names = array_literal(family.parameters)
+    by_name = f"map_from_arrays({names}, estimates)"
+    is_used = f"element_at(free, int(array_position({names}, name)))"
     figures = "concat(array(squared_errors), path, spread)"
     return estimated.where(f"forall({figures}, x -> abs(x) < double('inf'))").select(
         *named(
@@ -122,12 +123,11 @@ def _candidates(profiles: DataFrame, family: Family, season: int) -> DataFrame:
 
 
 def _fallbacks(profiles: DataFrame, families: Sequence[Family], schedule: Schedule) -> DataFrame:
-    names = ", ".join(text_literal(family.name) for family in families)
     steps = f"sequence(1, {schedule.horizon})"
     return profiles.select(
         *named(
             unique_id="unique_id",
-            model=f"explode(array({names}))",
+            model=f"explode({array_literal(family.name for family in families)})",
             spec="'last value'",
             train_months="int(n)",
             is_fallback="true",

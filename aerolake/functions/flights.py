@@ -31,9 +31,9 @@ IS_REAL_MONTH = "(year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12)"
 
 MONTH_START = f"if({IS_REAL_MONTH}, make_date(year, month, 1), NULL)"
 
-FLIGHT_DATE = (
-    f"if(day >= 1 AND day <= dayofmonth(last_day({MONTH_START})), make_date(year, month, day), NULL)"
-)
+_DAYS_IN_MONTH = f"dayofmonth(last_day({MONTH_START}))"
+
+FLIGHT_DATE = f"if(day >= 1 AND day <= {_DAYS_IN_MONTH}, make_date(year, month, day), NULL)"
 """The flight's date, or null for one that does not exist, such as 30 February."""
 
 ROUTE_LABEL = "concat(origin_airport, ' -> ', destination_airport)"

@@ -23,6 +23,12 @@ def double_literal(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def array_literal(values: Iterable[str | int | float]) -> str:
+    """A short array constant."""
+    elements = (text_literal(value) if isinstance(value, str) else repr(value) for value in values)
+    return f"array({', '.join(elements)})"
+
+
 def any_of(conditions: Iterable[str]) -> str:
     """True if one of the conditions is; false if there are none."""
     return "(" + (" OR ".join(conditions) or "false") + ")"
@@ -43,14 +49,16 @@ def select_wide(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
 
     Spark would generate them as one method, too large for the JVM to compile, which then runs at
     a third of the speed. With a lambda anywhere in the projection it generates small methods, so
-    the first expression is passed through one that does nothing.
+    every tenth expression is passed through one that does nothing; a single one could be pruned.
     """
-    first = next(iter(expressions))
-    expressions = {**expressions, first: f"transform(array({expressions[first]}), x -> x)[0]"}
+    expressions = {
+        name: sql if place % 10 else f"transform(array({sql}), x -> x)[0]"
+        for place, (name, sql) in enumerate(expressions.items())
+    }
     return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
 
 
-def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
+def inline_rows(rows: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns each input row into the given rows of named expressions."""
     structs = (
         "struct(" + ", ".join(f"{sql} AS {quoted(name)}" for name, sql in row.items()) + ")"

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from aerolake.functions.sql import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.aerolake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 SALTS = 32
-"""How many tasks share one key's facts when the lookup is too large to broadcast."""
+"""How many tasks share one key's facts when the lookup is too large to broadcast.
+
+Adaptive execution splits a share further if it is still far larger than the others.
+"""
 
 
 def is_small(table: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aerolake.functions.sql import any_of, double_literal, named, quoted, rows_of
+from aerolake.functions.sql import any_of, double_literal, inline_rows, named, quoted
 from aerolake.operators.ordering import with_running_total
 from aerolake.sources.scratch import materialize
 from aerolake.sources.tables import local_table
@@ -52,7 +52,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = rows_of(
+    values = inline_rows(
         {"position": str(position), "value": f"double({quoted(name)})"}
         for position, name in enumerate(columns)
     )

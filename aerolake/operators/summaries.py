@@ -133,7 +133,7 @@ def totals_together(
         return " AND ".join(f"grouping({key}) = {int(key not in summary.keys)}" for key in keys)
 
     owners = " ".join(
-        f"WHEN {is_grouped_like(summary)} THEN {text_literal(summary.name)}" for summary in summaries
+        f"WHEN {is_grouped_like(each)} THEN {text_literal(each.name)}" for each in summaries
     )
     return flights.groupingSets([list(summary.keys) for summary in summaries], *keys).agg(
         *named(table_name=f"CASE {owners} END", **totals, **further_totals)

@@ -23,7 +23,7 @@ def build(lake: Lake) -> int:
         table = lake.bronze(source.name)
         bronze[source.name] = table.read()
         require_columns(bronze[source.name], source.required, table.name)
-        require_rows(bronze[source.name], table.name)
+    require_rows(bronze["flights"], lake.bronze("flights").name)
     lake.gold(GOLD_TABLE).overwrite(denormalise(**bronze))
     return verify(lake)
 

@@ -46,9 +46,9 @@ def refresh_daily(lake: Lake, late: DataFrame) -> list[int]:
     replaced partition are marked ``refreshed``; the files of other months are not touched.
     """
     has_keys = all_present(SILVER_KEYS)
-    offered = late.groupBy(*named(accepted=has_keys), "month").agg(*named(rows="count(*)")).collect()
+    offered = late.groupBy(*named(accepted=has_keys), "month").count().collect()
     months = sorted(group.month for group in offered if group.accepted)
-    refused = sum(group.rows for group in offered if not group.accepted)
+    refused = sum(group["count"] for group in offered if not group.accepted)
     log.info("refreshing months %s; refused %d late flights with a null key", months, refused)
     if months:
         flights = stack([lake.bronze("flights").read(), late.where(has_keys)])

@@ -13,7 +13,8 @@ WITH cells AS (
         bool_or(text IS NULL AND name IN (
             'year', 'month', 'day', 'airline', 'origin_airport', 'destination_airport', 'cancelled'
         )) AS null_key,
-        bool_or(name IN ('year', 'month', 'day') AND text IS NOT NULL AND number IS NULL) AS bad_type,
+        bool_or(name IN ('year', 'month', 'day') AND text IS NOT NULL AND number IS NULL)
+            AS bad_type,
         bool_or(text IS NOT NULL AND (
             (name = 'airline' AND text NOT IN (SELECT iata_code FROM airlines))
             OR (name LIKE '%airport' AND text NOT IN (SELECT iata_code FROM airports))

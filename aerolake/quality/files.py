@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from aerolake.functions.cells import is_missing, is_number, split_record
-from aerolake.functions.sql import any_of, named, text_literal
+from aerolake.functions.sql import any_of, array_literal, named, text_literal
 from aerolake.operators.stacking import stack
 from aerolake.quality.enforcement import fail_if_any
 from aerolake.schemas import DATE_PARTS, FILE_HEADERS, FLIGHTS, SOURCE_TABLES, SourceTable
@@ -32,7 +32,7 @@ def check_sources(
     enforce: bool = False,
     multiline: bool = False,
 ) -> DataFrame:
-    """For each delivery and expected file: is it there, does it have records, and how large is it?"""
+    """For each delivery and expected file: whether it is there and has records, and its size."""
     counts = [
         read_cells(spark, files_of(deliveries, table), [], multiline)
         .groupBy(*_file_key(table))
@@ -105,7 +105,8 @@ def check_columns(headers: DataFrame, enforce: bool = False) -> DataFrame:
     ``status`` is ``missing``, ``repeated``, ``required`` or ``extra``; extra columns are no fault.
     """
     required = " ".join(
-        f"WHEN {text_literal(table.file_name)} THEN array{table.required}" for table in SOURCE_TABLES
+        f"WHEN {text_literal(table.file_name)} THEN {array_literal(table.required)}"
+        for table in SOURCE_TABLES
     )
     names = f"transform({split_record('header_line')}, name -> lower(trim(name)))"
     status = (
@@ -129,7 +130,7 @@ def check_columns(headers: DataFrame, enforce: bool = False) -> DataFrame:
     return report
 
 
-def _file_key(table: SourceTable) -> list:
+def _file_key(table: SourceTable) -> list[Column]:
     return named(folder=FOLDER, file_name=text_literal(table.file_name))
 
 

@@ -1,7 +1,8 @@
 -- Each name that is in a file's header or required of it, with its place and status.
 WITH expected (file_name, keys, others) AS (
     VALUES
-        ('flights.csv', ['year', 'month', 'day', 'airline', 'origin_airport', 'destination_airport'], []),
+        ('flights.csv',
+            ['year', 'month', 'day', 'airline', 'origin_airport', 'destination_airport'], []),
         ('airlines.csv', ['iata_code', 'airline'], []),
         ('airports.csv', ['iata_code', 'airport'], ['city', 'state', 'country'])
 ), headers AS (
@@ -14,7 +15,8 @@ WITH expected (file_name, keys, others) AS (
     FROM source_files
 ), header_names AS (
     SELECT file_id, lower(trim(name, ' ')) AS name, min(place) AS place, count(*) AS times
-    FROM (SELECT file_id, unnest(names) AS name, generate_subscripts(names, 1) AS place FROM headers)
+    FROM (SELECT file_id, unnest(names) AS name,
+        generate_subscripts(names, 1) AS place FROM headers)
     GROUP BY ALL
 ), required AS (
     SELECT file_id, unnest(keys || others) AS name, true AS is_required

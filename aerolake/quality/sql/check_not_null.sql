@@ -6,7 +6,8 @@ WITH cells AS (
     ))
     UNION ALL
     SELECT 'late_flights' AS table_name, column_name, cell
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM late_flights) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM late_flights)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         year, month, day, airline, origin_airport, destination_airport, cancelled
     ))
     UNION ALL

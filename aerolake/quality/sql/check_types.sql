@@ -7,7 +7,7 @@ WITH cells AS (
             AND isfinite(TRY_CAST(cell AS DOUBLE))) THEN TRY_CAST(cell AS DOUBLE) END AS number,
         CASE WHEN number = floor(number) THEN TRY_CAST(number AS INTEGER) END AS whole
     FROM flights_raw UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE record_id)))
-), judged AS (
+), classified AS (
     SELECT
         record_id, name,
         CASE
@@ -30,5 +30,5 @@ SELECT
     count(*) FILTER (verdict = 'not_numeric') AS not_numeric,
     count(*) FILTER (verdict = 'not_integer') AS not_integer,
     min(record_id) FILTER (verdict LIKE 'not%') AS first_bad_record_id
-FROM judged
+FROM classified
 GROUP BY name

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from aerolake.functions.cells import as_type, is_missing, is_number
-from aerolake.functions.sql import named, quoted, rows_of, select_wide, text_literal
+from aerolake.functions.sql import inline_rows, named, quoted, select_wide, text_literal
 from aerolake.operators.duplicates import repeated_keys
 from aerolake.operators.joins import lookup_join
 from aerolake.operators.stacking import stack
@@ -89,7 +89,7 @@ def check_types(raw: DataFrame, enforce: bool = False) -> DataFrame:
         }
 
     verdicts = {"record_id": "record_id"} | {name: verdict(name) for name in numeric}
-    report = select_wide(raw, verdicts).selectExpr(rows_of(map(measures, numeric)))
+    report = select_wide(raw, verdicts).selectExpr(inline_rows(map(measures, numeric)))
     if enforce:
         bad_dates = f"column_name IN {DATE_PARTS} AND not_numeric > 0"
         fail_if_any(report, bad_dates, "date parts are not numeric")
@@ -130,7 +130,7 @@ def check_foreign_keys(flight_tables: Tables, lists: Tables, enforce: bool = Fal
 
     Flights are counted per combination of codes first, so only those counts meet the lists.
     """
-    uses = rows_of(
+    uses = inline_rows(
         {"column_name": text_literal(column), "list_name": text_literal(name), "code": column}
         for column, name in FLIGHTS.lookups.items()
     )
@@ -156,4 +156,4 @@ def check_foreign_keys(flight_tables: Tables, lists: Tables, enforce: bool = Fal
 
 def _report(name: str, table: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
     """Several report rows, each a set of named aggregates, from one aggregation of a table."""
-    return table.selectExpr(rows_of({"table_name": text_literal(name), **row} for row in rows))
+    return table.selectExpr(inline_rows({"table_name": text_literal(name), **row} for row in rows))

@@ -21,7 +21,8 @@ _FEATURES = {
 def labelled_flights(flights: DataFrame) -> DataFrame:
     """The operated flights whose outcome and inputs are known, with ``is_late`` as 1 or 0."""
     known = all_present(["arrival_delay", "departure_delay", "distance"])
-    return flights.where(f"{IS_OPERATED} AND {known}").selectExpr("*", f"{flag(IS_LATE)} AS is_late")
+    usable = flights.where(f"{IS_OPERATED} AND {known}")
+    return usable.selectExpr("*", f"{flag(IS_LATE)} AS is_late")
 
 
 def train_late_arrival(labelled: DataFrame) -> str:

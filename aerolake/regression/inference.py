@@ -34,8 +34,8 @@ def t_tests(model: Fit, covariance: np.ndarray, confidence: float) -> list[dict]
     df = model.n - model.solution.rank
     reach = t_critical(confidence, df) if df else np.nan
     rows = []
-    for (feature, coef), variance in zip(model.coefficients.items(), np.diag(covariance), strict=True):
-        std_err = np.sqrt(variance)
+    for place, (feature, coef) in enumerate(model.coefficients.items()):
+        std_err = np.sqrt(covariance[place, place])
         t_value = coef / std_err
         rows.append(
             {
@@ -67,7 +67,7 @@ def coefficient_table(model: Fit, confidence: float = 0.95) -> DataFrame:
 
 @np.errstate(all="ignore")
 def fit_summary(model: Fit) -> DataFrame:
-    """One row: R², the overall F test, the likelihood criteria and the design's condition number."""
+    """One row: R², the overall F test, the likelihood criteria and the condition number."""
     n, rank, rss, tss = model.n, model.solution.rank, model.solution.rss, model.solution.tss
     df_model, df_resid = rank - 1, n - rank
     f_stat = ((tss - rss) / df_model) / (rss / df_resid)

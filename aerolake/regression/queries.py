@@ -33,8 +33,8 @@ def delay_model(spark: SparkSession, data_dir: str) -> Fit:
 
 def describe_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics with exact quartiles for the model's columns, over arrived flights."""
-    arrived = read_table(spark, data_dir, "flights").where(f"{IS_OPERATED} AND {TARGET} IS NOT NULL")
-    return describe(arrived, [TARGET, *FEATURES])
+    flights = read_table(spark, data_dir, "flights")
+    return describe(flights.where(f"{IS_OPERATED} AND {TARGET} IS NOT NULL"), [TARGET, *FEATURES])
 
 
 def delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:

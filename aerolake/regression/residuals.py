@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.distributions import normal_quantile
-from aerolake.functions.sql import named, quoted, rows_of
+from aerolake.functions.sql import inline_rows, named, quoted
 from aerolake.operators.ordering import RANGE, in_ranges, with_row_number
 from aerolake.regression.inference import result_table, t_tests
 from aerolake.regression.least_squares import Fit, Moments, fit, moment_sums
@@ -33,7 +33,7 @@ def holdout_errors(rows: DataFrame, is_training: str) -> DataFrame:
     """Fit on the rows that meet a condition, and score that model on them and on the others."""
     model = fit(rows.where(is_training))
     splits = {"train": is_training, "test": f"NOT {is_training}"}
-    per_split = rows_of(
+    per_split = inline_rows(
         {"split": f"'{name}'", **_errors(quoted(model.target), among)}
         for name, among in splits.items()
     )
@@ -73,7 +73,8 @@ def normal_plot(model: Fit, key: str = "record_id") -> DataFrame:
         f"CASE position WHEN {n} THEN pow(0.5, 1 / {n}) WHEN 1 THEN 1 - pow(0.5, 1 / {n}) "
         f"ELSE (position - 0.3175D) / ({n} + 0.365D) END"
     )
-    ranked = with_row_number(model.residuals(), ["residual", key], "position", model.n)
+    stored = materialize(model.residuals().select("residual", key), "residuals")
+    ranked = with_row_number(stored, ["residual", key], "position", model.n)
     points = ranked.selectExpr("position", "residual", f"{level} AS level").selectExpr(
         "position", f"{normal_quantile('level')} AS theoretical", "residual"
     )

@@ -1,4 +1,4 @@
--- Summary statistics of the model's columns, over the flights that arrived.
+-- Summary statistics of the model's columns, over the flights that arrived, if there are any.
 SELECT
     column_name,
     count(value) AS n_values,

@@ -11,13 +11,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from aerolake.functions.flights import IS_FLOWN
-from aerolake.functions.sql import double_literal, named, rows_of
+from aerolake.functions.sql import double_literal, inline_rows, named
 from aerolake.operators.joins import lookup_join
 from aerolake.operators.stacking import stack
 from aerolake.schemas import ROUTE
 from aerolake.sources.scratch import materialize
 
 LEGS_PER_JOB = 4
+PAIRS_PER_TASK = 100_000
 
 
 def route_min_legs(flights: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def route_min_legs(flights: DataFrame) -> DataFrame:
     searches are spread by airline and start, so a large airline is shared by many tasks.
     """
     # Every airport also gets a free link to itself, through which a step keeps what is known.
-    moves = rows_of(
+    moves = inline_rows(
         [
             {"here": "origin_airport", "there": "destination_airport", "cost": "1"},
             {"here": "destination_airport", "there": "destination_airport", "cost": "0"},
@@ -38,10 +39,11 @@ def route_min_legs(flights: DataFrame) -> DataFrame:
     links = materialize(links, "links")
 
     onward = {"airline": "airline", "destination_airport": "here"}
-    tasks = flights.sparkSession.sparkContext.defaultParallelism
+    cores = flights.sparkSession.sparkContext.defaultParallelism
     reached = links.where("cost = 1").toDF("airline", *ROUTE, "min_legs")
     reached = reached.selectExpr("*", "true AS is_new")
-    while not reached.where("is_new").isEmpty():
+    while (progress := reached.selectExpr("any(is_new) AS grew", "count(*) AS pairs").first()).grew:
+        tasks = max(cores, progress.pairs // PAIRS_PER_TASK)
         reached = reached.repartition(tasks, "airline", "origin_airport")
         for _ in range(LEGS_PER_JOB):
             reached = (
@@ -73,7 +75,7 @@ def airport_pagerank(
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     routes = materialize(flights.where(IS_FLOWN).groupBy(*ROUTE).count(), "routes")
-    ends = rows_of(
+    ends = inline_rows(
         [
             {"airport": "origin_airport", "outward": "count", "inward": "0L"},
             {"airport": "destination_airport", "outward": "0L", "inward": "count"},

@@ -87,6 +87,11 @@ def first_departures_all_airports(spark: SparkSession, data_dir: str) -> DataFra
     return departures.first_departures_all_airports(read_table(spark, data_dir, "flights"))
 
 
+def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per month of the year, rolled up from the stored Silver table."""
+    return trends.monthly_demand(flights_monthly(spark, data_dir)).orderBy("month")
+
+
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals from the stored Silver table, and their change from the month before."""
     return trends.month_over_month(flights_monthly(spark, data_dir))

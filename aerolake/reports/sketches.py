@@ -7,7 +7,7 @@ the task that finishes it no more than a small airport does.
 from pyspark.sql import DataFrame
 
 from aerolake.functions.flights import IS_FLOWN, IS_OPERATED
-from aerolake.functions.sql import named, rows_of, text_literal
+from aerolake.functions.sql import array_literal, inline_rows, named, text_literal
 
 DELAY_LEVELS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
@@ -18,12 +18,12 @@ def delay_quantiles(flights: DataFrame, rank_error: float = 0.001) -> DataFrame:
     Each is a value of the data whose rank is off by at most ``rank_error`` of the values.
     """
     delays = ("departure_delay", "arrival_delay")
-    levels, accuracy = f"array{tuple(DELAY_LEVELS.values())}", round(1 / rank_error)
+    levels, accuracy = array_literal(DELAY_LEVELS.values()), round(1 / rank_error)
     measures = named(
         **{f"{name}_count": f"count({name})" for name in delays},
         **{name: f"percentile_approx({name}, {levels}, {accuracy})" for name in delays},
     )
-    per_column = rows_of(
+    per_column = inline_rows(
         {
             "column_name": text_literal(name),
             "n_values": f"{name}_count",

@@ -1,6 +1,7 @@
 -- Each airport's figures over the seven days that end on each of its dates.
 WITH dated AS (
-    SELECT *, try(make_date(year, month, day)) AS flight_date FROM flights WHERE flight_date IS NOT NULL
+    SELECT *, try(make_date(year, month, day)) AS flight_date
+    FROM flights WHERE flight_date IS NOT NULL
 )
 SELECT DISTINCT ON (origin_airport, flight_date)
     origin_airport, flight_date,

@@ -14,6 +14,6 @@ SELECT
     *,
     total_vuelos - vuelos_mes_anterior AS variacion_absoluta,
     sign(variacion_absoluta)
-        * ((20000 * abs(variacion_absoluta) + vuelos_mes_anterior) // (2 * vuelos_mes_anterior)) / 100
-        AS variacion_pct
+        * ((20000 * abs(variacion_absoluta) + vuelos_mes_anterior) // (2 * vuelos_mes_anterior))
+        / 100 AS variacion_pct
 FROM months

@@ -18,5 +18,6 @@ WITH operated AS (
 )
 SELECT
     *,
-    100 * minutes / nullif(sum(minutes) OVER (PARTITION BY origin_state, airline_name), 0) AS share_pct
+    100 * minutes / nullif(sum(minutes) OVER (PARTITION BY origin_state, airline_name), 0)
+        AS share_pct
 FROM per_cause

@@ -8,9 +8,10 @@ from aerolake.functions.sql import named
 from aerolake.operators.summaries import TOTALS
 from aerolake.schemas import DATE_PARTS, ROUTE
 
+_DIFFERENCE = "total_vuelos - vuelos_mes_anterior"
 _CHANGE = (
-    "total_vuelos - vuelos_mes_anterior AS variacion_absoluta",
-    f"{rounded_percent('total_vuelos - vuelos_mes_anterior', 'vuelos_mes_anterior')} AS variacion_pct",
+    f"{_DIFFERENCE} AS variacion_absoluta",
+    f"{rounded_percent(_DIFFERENCE, 'vuelos_mes_anterior')} AS variacion_pct",
 )
 
 

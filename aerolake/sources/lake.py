@@ -117,8 +117,8 @@ class Table:
 
         column = definition.partition_by
         layout = f"PARTITIONED BY ({quoted(column)})" if column else ""
-        where = text_literal(definition.location or self.path)
-        sql(f"CREATE TABLE {name} ({ddl(definition.schema)}) USING parquet {layout} LOCATION {where}")
+        columns, where = ddl(definition.schema), text_literal(definition.location or self.path)
+        sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {where}")
         if definition.partitions:
             places = definition.partitions.items()
             added = (f"PARTITION ({value}) LOCATION {text_literal(path)}" for value, path in places)

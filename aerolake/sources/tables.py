@@ -1,7 +1,6 @@
 """Reading a folder of Parquet tables, and turning small results into DataFrames."""
 
 from collections.abc import Iterable, Mapping
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: Schema) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: Schema) -> DataFrame:
     """A DataFrame of a few rows given as dicts; absent keys are null.
 
     Going through Arrow gives a relation of known size that needs no Python worker to be read.

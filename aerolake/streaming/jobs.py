@@ -1,5 +1,9 @@
 """The streaming jobs. Each takes a streaming DataFrame and returns its running query."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,9 +28,11 @@ WORST_ARRIVALS_TABLE = "worst_arrivals"
 STREAMED_GOLD_TABLE = "vuelos_analitica_stream"
 SCORES_TABLE = "delay_scores"
 
-WORST_ARRIVAL_GROUP = ("airline", "year", "month")
-WORST_ARRIVAL_COLUMNS = ("record_id", *WORST_ARRIVAL_GROUP, "flight_number", *ROUTE, "arrival_delay")
+AIRLINE_MONTH = ("airline", "year", "month")
+WORST_ARRIVAL_COLUMNS = ("record_id", *AIRLINE_MONTH, "flight_number", *ROUTE, "arrival_delay")
 
+# Every state partition costs a file per batch, even if it is empty.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,10 +65,18 @@ def drop_resent(lake: Lake, late: DataFrame, every: str | None = None) -> Stream
     """Append the first sighting of each ``record_id`` to :data:`DISTINCT_LATE_TABLE`.
 
     A copy may come at any later time, so every id is remembered. That state is spread over the
-    shuffle partitions and kept on disk, not on the heap.
+    shuffle partitions and kept on disk, not on the heap. Spark would shuffle every copy of a record
+    to the one task that holds its id, so tasks first drop the copies among their own rows.
     """
+    distinct = late.mapInArrow(_first_of_each_id, late.schema).dropDuplicates(["record_id"])
     with settings(lake.spark, _STATE_ON_DISK):
-        return append_to(lake.bronze(DISTINCT_LATE_TABLE), late.dropDuplicates(["record_id"]), every)
+        return append_to(lake.bronze(DISTINCT_LATE_TABLE), distinct, every)
+
+
+def _first_of_each_id(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        _, firsts = np.unique(chunk["record_id"].to_numpy(), return_index=True)
+        yield chunk.take(firsts)
 
 
 def maintain_daily(lake: Lake, flights: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -74,7 +88,8 @@ def maintain_daily(lake: Lake, flights: DataFrame, every: str | None = None) ->
     def store(days: DataFrame, _batch_id: str) -> None:
         silver.publish(lake, DAILY, days)
 
-    return for_each_batch(lake.silver(DAILY.name), DAILY.of(flights), store, every, "complete")
+    with settings(lake.spark, _SMALL_STATE):
+        return for_each_batch(lake.silver(DAILY.name), DAILY.of(flights), store, every, "complete")
 
 
 def upsert_airports(lake: Lake, late: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -101,11 +116,13 @@ def maintain_hourly(lake: Lake, flights: DataFrame, every: str | None = None) ->
     return for_each_batch(merged.table, with_scheduled_hour(flights), store, every)
 
 
-def track_worst_arrivals(lake: Lake, flights: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_worst_arrivals(
+    lake: Lake, flights: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each airline's flights with the longest arrival delay of every month, ties included."""
     merged = MergedTable(
         lake.silver(WORST_ARRIVALS_TABLE),
-        lambda rows: group_leaders(rows, WORST_ARRIVAL_GROUP, "arrival_delay"),
+        lambda rows: group_leaders(rows, AIRLINE_MONTH, "arrival_delay"),
     )
     arrivals = flights.where("arrival_delay IS NOT NULL").selectExpr(*WORST_ARRIVAL_COLUMNS)
     return for_each_batch(merged.table, arrivals, merged.merge, every)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from aerolake.forecasting import queries
+from aerolake.forecasting.backtest import backtest
 from aerolake.forecasting.ets import ETS
 from aerolake.forecasting.profiles import profile_series
 from aerolake.forecasting.selection import forecast, select_models
@@ -49,13 +50,10 @@ SERIES = {
 
 
 def counts_of(spark, series):
-    rows = (
-        {"unique_id": name, "ds": month.date(), "y": value}
-        for name, values in series.items()
-        for month, value in zip(
-            pd.date_range(end=SCHEDULE.train_end, periods=len(values), freq="MS"), values, strict=True
-        )
-    )
+    rows = []
+    for name, values in series.items():
+        months = pd.date_range(end=SCHEDULE.train_end, periods=len(values), freq="MS").date
+        rows += pd.DataFrame({"unique_id": name, "ds": months, "y": values}).to_dict("records")
     return local_table(spark, rows, {"unique_id": "string", "ds": "date", "y": "double"})
 
 
@@ -178,6 +176,15 @@ def test_a_series_that_cannot_be_fitted_does_not_fail_the_others(spark):
     assert rows_of(found, "unique_id", "is_fallback") == [("broken", True), ("line", False)]
 
 
+def test_a_backtest_refits_at_each_earlier_cut_off(spark):
+    # So short a series is forecast by its last value: 30 for the first fold, 12 for the second.
+    counts = counts_of(spark, {"short": [10, 12, 20, 8, 30, 31, 32, 27]})
+    errors = np.array([12 - 20, 12 - 8, 12 - 30, 30 - 31, 30 - 32, 30 - 27])
+    found = backtest(counts, Schedule(datetime.date(2015, 6, 1)), folds=5)
+    found = found.where("model = 'ets'").first()
+    assert found[:5] == pytest.approx(("short", "ets", 6, abs(errors).mean(), errors.mean()))
+
+
 def held_out(data_dir, series_id):
     """Each series' test months, with the error of repeating the last training month."""
     sql = f"""

@@ -31,8 +31,9 @@ NUMBERS = {
     "12345678901": 12345678901,
     "1e308": 1e308,
 }
-NOT_NUMBERS = [None, "", " ", "NA", "NaN", "Infinity", "inf", "1e999", "9" * 400, "3d", "3f", "0x10"]
-NOT_NUMBERS += ["1,204", "--", "-", ".", "1e", "1 2", "\t12", "12\n", "\u221212", "\u0661\u0662"]
+NOT_NUMBERS = [None, "", " ", "NA", "NaN", "Infinity", "inf", "1e999", "9" * 400]
+NOT_NUMBERS += ["3d", "3f", "0x10", "1,204", "--", "-", ".", "1e", "1 2"]
+NOT_NUMBERS += ["\t12", "12\n", "\u221212", "\u0661\u0662"]
 
 
 @pytest.fixture(params=["true", "false"])
@@ -50,7 +51,8 @@ def test_only_finite_ascii_decimals_are_numbers(spark):
 
 @pytest.mark.usefixtures("any_ansi_mode")
 def test_whole_numbers_are_neither_truncated_nor_wrapped(spark):
-    expected = {"1.0": 1, " +7 ": 7, "1e3": 1000, "-2147483648": -(2**31), "2147483647.0": 2**31 - 1}
+    expected = {"1.0": 1, " +7 ": 7, "1e3": 1000}
+    expected |= {"-2147483648": -(2**31), "2147483647.0": 2**31 - 1}
     expected |= dict.fromkeys(["1.5", "2147483648", "2.147483648e9", *NOT_NUMBERS])
     assert evaluate(spark, cells.as_whole_number("x"), expected) == list(expected.values())
     assert evaluate(spark, cells.as_whole_number("x", "tinyint"), ["127", "300"]) == [127, None]
@@ -81,7 +83,8 @@ def test_ratios_are_rounded_exactly_with_halves_away_from_zero(spark):
     totals = range(-2010, 2011, 5)
     exact = [float((Decimal(x) / 1000).quantize(Decimal("0.01"), ROUND_HALF_UP)) for x in totals]
     assert evaluate(spark, ratios.rounded_ratio("x", "1000"), totals, "bigint") == exact
-    assert evaluate(spark, ratios.rounded_ratio("x", "1"), [1.005, 1e300], "double") == [1.01, 1e300]
+    fractional = evaluate(spark, ratios.rounded_ratio("x", "1"), [1.005, 1e300], "double")
+    assert fractional == [1.01, 1e300]
 
 
 def test_a_zero_divisor_gives_null(spark):

@@ -24,7 +24,8 @@ from tests.support import (
 
 
 def test_ingest_types_known_columns_and_keeps_extra_ones(lake, tmp_path, caplog):
-    flights = f'{FLIGHT_HEADER},FLIGHT_NUMBER,DISTANCE,Gate.No\n2015.0,1,1,AA,LAX,JFK,0,007,NA," a,b"\n'
+    flights = f"{FLIGHT_HEADER},FLIGHT_NUMBER,DISTANCE,Gate.No\n"
+    flights += '2015.0,1,1,AA,LAX,JFK,0,007,NA," a,b"\n'
     counts = bronze.ingest(lake, write_delivery(tmp_path, flights=flights))
     assert counts == {"flights": 1, "airlines": 1, "airports": 2}
     columns = ("year", "flight_number", "distance", "air_time", "`gate.no`")
@@ -113,7 +114,8 @@ def test_deliveries_land_whole_once_and_after_their_repair(lake, tmp_path, monke
     reasons = lake.bronze(deliveries.LEDGER_TABLE).read().where("status != 'ok'")
     assert rows_of(reasons, "file_name", "status") == [("airports.csv", "missing_file")]
 
-    write_delivery(tmp_path / "february", flights=f"{FLIGHT_HEADER},FOLDER\n2015,2,1,AA,A,B,0,blue\n")
+    repaired = f"{FLIGHT_HEADER},FOLDER\n2015,2,1,AA,A,B,0,blue\n"
+    write_delivery(tmp_path / "february", flights=repaired)
     assert deliveries.ingest_deliveries(lake, str(tmp_path)) == ["february"]
     assert deliveries.ingest_deliveries(lake, str(tmp_path)) == []
     stored = rows_of(lake.bronze("flights").read(), "folder", "source_folder")
@@ -135,7 +137,8 @@ def test_replayed_late_batches_add_nothing_to_bronze(spark, bronze_lake, caplog)
     assert late_batches.append_to_bronze(bronze_lake, late) == [1, 2]
     assert late_batches.append_to_bronze(in_new_session(bronze_lake), late) == []
     stored = bronze_lake.bronze("flights").read()
-    assert rows_of(stored, "batch_no", "diverted") == [*[(None, None)] * 9, (1, 1), (1, 1), (2, None)]
+    expected = [(None, None)] * 9 + [(1, 1), (1, 1), (2, None)]
+    assert rows_of(stored, "batch_no", "diverted") == expected
     assert first_load < set(stored.inputFiles())
     assert "12 rows after batch 2" in caplog.text
 
@@ -147,14 +150,16 @@ def test_refreshing_a_month_keeps_its_other_years_and_other_months(spark, bronze
     late = late_flights_of(spark, {"year": 2014, "month": 2}, {"month": 4, "cancelled": None})
     for _ in range(2):
         assert late_batches.refresh_daily(bronze_lake, late) == [2]
-        found = rows_of(daily.read().where("month > 1"), "year", "month", "total_flights", "refreshed")
+        after_january = daily.read().where("month > 1")
+        found = rows_of(after_january, "year", "month", "total_flights", "refreshed")
         assert found == [(2014, 2, 1, True), (2015, 2, 2, True), (2015, 4, 1, None)]
     assert untouched < set(daily.read().inputFiles())
     assert "refused 1 late flights" in caplog.text
 
 
 def test_merging_reads_neither_earlier_flights_nor_a_batch_twice(spark, bronze_lake):
-    late = late_flights_of(spark, {"airline": None}, {"batch_no": 2, "airline": None}, {"batch_no": 2})
+    rows = [{"airline": None}, {"batch_no": 2, "airline": None}, {"batch_no": 2}]
+    late = late_flights_of(spark, *rows)
     assert late_batches.merge_into_silver(bronze_lake, late.where("batch_no = 1"), MONTHLY) == [1]
     lake = in_new_session(bronze_lake)
     lake.bronze("flights").overwrite(flights_of(spark))

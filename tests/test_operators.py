@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from aerolake.operators import ordering
 from aerolake.operators.conform import coerce_flights, conform, prepare_for_silver
@@ -47,8 +46,8 @@ def test_a_missing_cancelled_loses_the_record_but_an_unreadable_one_is_zero(spar
         {"cancelled": "Y", "departure_delay": "-3"},
         {"cancelled": "1.0", "departure_delay": "8", "month": "300"},
     )
-    columns = ("month", "cancelled", "is_delayed", "flown_departure_delay", "positive_departure_delay")
-    found = rows_of(prepare_for_silver(raw), *columns)
+    delays = ("is_delayed", "flown_departure_delay", "positive_departure_delay")
+    found = rows_of(prepare_for_silver(raw), "month", "cancelled", *delays)
     assert found == [(None, 1, 1, None, 8), (1, 0, 0, -3, 0)]
     assert "left out 1 " in caplog.text
 
@@ -120,7 +119,8 @@ def test_lookup_join_gives_what_a_plain_join_gives(spark, how):
     facts = local_table(spark, ({"k": k} for k in [1, 1, 1, 2, 3, None]), {"k": "int"})
     pairs = ({"k": k, "v": v} for v, k in enumerate([1, 2, 2, 4, None]))
     lookup = local_table(spark, pairs, {"k": "int", "v": "int"})
-    assert rows_of(lookup_join(facts, lookup, {"k": "k"}, how)) == rows_of(facts.join(lookup, "k", how))
+    joined = lookup_join(facts, lookup, {"k": "k"}, how)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "k", how))
 
 
 @pytest.mark.usefixtures("without_broadcasts")

@@ -1,4 +1,4 @@
-"""Each kind of bad input gives its own finding. All faulty values here are made up for the tests."""
+"""Each kind of bad input gives its own finding. The faulty values are made up for the tests."""
 
 import pytest
 
@@ -25,7 +25,7 @@ FAULTY_DELIVERIES = {
     "header_only": ("flights", "YEAR,YEAR\n\n", "no_rows", 0),
     "name_twice": ("airlines", "IATA_CODE,AIRLINE, airline\nAA,,\n", "repeated_column", 0),
     "no_city": ("airports", "IATA_CODE,AIRPORT\nLAX,\n", "missing_column", 0),
-    "null_keys": ("flights", f"{FLIGHT_HEADER}\nx,1,1,NA,A,B\n2015,1\nx,1,1,A,A,B\n", "null_key", 2),
+    "null_keys": ("flights", f"{FLIGHT_HEADER}\nx,1,1,NA,A,B\n15,1\nx,1,1,A,A,B\n", "null_key", 2),
     "bad_year": ("flights", f"{FLIGHT_HEADER}\nx,1,1,AA,A,B\n1.5,1,1,AA,A,B\n", "bad_type", 1),
     "numeric_codes": ("airlines", "IATA_CODE,AIRLINE\n1,One\n2e0,Two\n", "bad_type", 2),
 }
@@ -106,7 +106,7 @@ def test_only_unreadable_date_parts_fail_the_type_check(spark):
 
 @pytest.mark.usefixtures("either_join_strategy")
 def test_primary_key_copies_are_told_from_conflicts(spark):
-    rows = [("AA", "A"), ("AA", "A"), ("AA", "A"), ("BB", "B"), ("BB", None), (None, "x"), (None, "y")]
+    rows = [("AA", "A")] * 3 + [("BB", "B"), ("BB", None), (None, "x"), (None, "y")]
     listed = local_table(spark, ({"iata_code": c, "airline": n} for c, n in rows), AIRLINES.schema)
     checked = {"listed": listed, "empty": listed.limit(0)}
     keys = dict.fromkeys(checked, "iata_code")
@@ -118,9 +118,15 @@ def test_primary_key_copies_are_told_from_conflicts(spark):
         tables.check_primary_keys(checked, keys, enforce=True)
 
 
-def test_foreign_keys_match_exactly_and_in_their_own_list(spark):
-    lists = {"airlines": airlines_of(spark, "AA", "AA"), "airports": airports_of(spark, "LAX", "JFK")}
-    flights = flights_of(spark, {"airline": None}, {"airline": "LAX"}, *[{"origin_airport": "lax"}] * 2)
+@pytest.fixture
+def lists(spark):
+    airlines, airports = airlines_of(spark, "AA", "AA"), airports_of(spark, "LAX", "JFK")
+    return {"airlines": airlines, "airports": airports}
+
+
+def test_foreign_keys_match_exactly_and_in_their_own_list(spark, lists):
+    lower_case = {"origin_airport": "lax"}
+    flights = flights_of(spark, {"airline": None}, {"airline": "LAX"}, lower_case, lower_case)
     assert rows_of(tables.check_foreign_keys({"flights": flights}, lists).drop("table_name")) == [
         ("airline", "LAX", 1, 2),
         ("origin_airport", "lax", 2, 3),
@@ -131,8 +137,7 @@ def test_foreign_keys_match_exactly_and_in_their_own_list(spark):
 
 
 @pytest.mark.usefixtures("either_join_strategy")
-def test_a_missing_cell_breaks_only_the_key_rule(spark):
-    lists = {"airlines": airlines_of(spark, "AA", "AA"), "airports": airports_of(spark, "LAX", "JFK")}
+def test_a_missing_cell_breaks_only_the_key_rule(spark, lists):
     raw = raw_flights_of(
         spark,
         {"day": "1.5"},
@@ -141,5 +146,6 @@ def test_a_missing_cell_breaks_only_the_key_rule(spark):
         {"destination_airport": "JFK "},
         {"cancellation_reason": "WEATHER"},
     )
-    flags = rows_of(with_faults(raw, lists), "record_id", *(f"int({fault})" for fault in FAULTS))
-    assert flags == [(1, 0, 0, 0, 0), (2, 1, 0, 0, 0), (3, 0, 1, 0, 0), (4, 0, 0, 1, 0), (5, 0, 0, 0, 1)]
+    flagged = with_faults(raw, lists).orderBy("record_id").collect()
+    broken = [[fault for fault in FAULTS if row[fault] is not False] for row in flagged]
+    assert broken == [[], ["null_key"], ["bad_type"], ["unknown_code"], ["too_long"]]

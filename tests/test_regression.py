@@ -51,7 +51,8 @@ def model_of(spark, cases):
 
 @pytest.fixture(scope="module")
 def truth(data_dir):
-    return brute_force(run_sql(f"FROM flights WHERE {COMPLETE} ORDER BY record_id", data_dir).to_pandas())
+    cases = run_sql(f"FROM flights WHERE {COMPLETE} ORDER BY record_id", data_dir)
+    return brute_force(cases.to_pandas())
 
 
 @pytest.fixture
@@ -64,7 +65,7 @@ ODD_DESIGNS = {
     "zero_feature": {"security_delay": 0.0},
     "constant_feature": {"distance": 733.1},
     "copied_feature": {"weather_delay": lambda cases: cases.airline_delay},
-    "summed_features": {"departure_delay": lambda cases: cases.airline_delay + cases.distance / 9 + 2},
+    "summed_features": {"departure_delay": lambda c: c.airline_delay + c.distance / 9 + 2},
 }
 
 
@@ -83,8 +84,8 @@ def test_singular_designs_take_the_minimum_norm_solution(spark, design):
 
 
 def test_a_large_offset_costs_no_precision(spark):
-    plain, shifted = made_up_cases(), made_up_cases(weather_delay=lambda cases: cases.weather_delay + 1e8)
-    assert list(model_of(spark, shifted).solution.coefficients[1:]) == close(brute_force(plain).coef[1:])
+    shifted = model_of(spark, made_up_cases(weather_delay=lambda cases: cases.weather_delay + 1e8))
+    assert list(shifted.solution.coefficients[1:]) == close(brute_force(made_up_cases()).coef[1:])
 
 
 def test_inference_agrees_with_mllib(spark):
@@ -109,15 +110,17 @@ def test_the_gold_regression_counts_multiplied_flights_twice(spark, data_dir):
     expected = brute_force(run_sql(gold, data_dir).to_pandas())
     table = queries.delay_regression(spark, data_dir).toPandas()
     assert list(table.coef) == close(expected.coef)
-    assert list(table.loc[0, ["n_obs", "r2", "rmse"]]) == close([expected.n, expected.r2, expected.e.std()])
+    overall = list(table.loc[0, ["n_obs", "r2", "rmse"]])
+    assert overall == close([expected.n, expected.r2, expected.e.std()])
 
 
 def test_summary_and_metrics(spark, data_dir, truth):
-    log_likelihood = np.log([NormalDist(0, truth.e.std()).pdf(0)])[0] * truth.n - truth.n / 2
+    log_likelihood = truth.n * (np.log(NormalDist(0, truth.e.std()).pdf(0)) - 0.5)
     summary = queries.ols_summary(spark, data_dir).first()
     assert summary[:4] == close((truth.n, 7, truth.n - 8, truth.r2))
     assert summary.f_stat == close(truth.r2 / (1 - truth.r2) * (truth.n - 8) / 7)
-    assert (summary.aic, summary.bic) == close(8 * np.array([2, np.log(truth.n)]) - 2 * log_likelihood)
+    assert summary.aic == close(16 - 2 * log_likelihood)
+    assert summary.bic == close(8 * np.log(truth.n) - 2 * log_likelihood)
     assert summary.condition_number == close(np.linalg.cond(truth.x))
     both = np.concatenate([truth.y, truth.y - truth.e])
     expected = (truth.n, truth.e.std(), truth.r2, both.min(), both.max())
@@ -219,8 +222,8 @@ def test_held_out_months_never_reach_the_fit(spark, data_dir, truth):
     for row in queries.ols_holdout(spark, data_dir).collect():
         own = is_test == (row.split == "test")
         squared = np.mean(errors[own] ** 2)
-        expected = (own.sum(), squared**0.5, abs(errors[own]).mean(), 1 - squared / truth.y[own].var())
-        assert row[1:] == close(expected)
+        r2 = 1 - squared / truth.y[own].var()
+        assert row[1:] == close((own.sum(), squared**0.5, abs(errors[own]).mean(), r2))
 
 
 def reweighted_huber(base):
@@ -234,7 +237,8 @@ def reweighted_huber(base):
 def test_huber_regression_agrees_with_plain_reweighting(spark, data_dir, truth):
     table = queries.robust_delay_regression(spark, data_dir).toPandas()
     assert list(table.coef) == close(reweighted_huber(truth))
-    assert (list(table.ols_coef), table.delta[0]) == (close(truth.coef), close(1.345 * truth.e.std()))
+    assert list(table.ols_coef) == close(truth.coef)
+    assert table.delta[0] == close(1.345 * truth.e.std())
 
 
 def test_huber_regression_copes_with_a_feature_that_only_outliers_have(spark):

@@ -43,7 +43,8 @@ def test_cancellation_rates_leave_out_unknown_carriers(flights, airlines):
 
 def test_a_repeated_list_row_multiplies_counts_but_not_the_scorecard(spark):
     flights, twice = flights_of(spark, {"cancelled": 2}, {}, {}), airlines_of(spark, "AA", "AA")
-    assert rows_of(cancellations.top_cancellation_rates(flights, twice)) == [("AA", "AA Air", 6, 4, 66.67)]
+    rates = cancellations.top_cancellation_rates(flights, twice)
+    assert rows_of(rates) == [("AA", "AA Air", 6, 4, 66.67)]
     assert rows_of(delays.airline_scorecard(flights, twice), "total_flights") == [(3,)]
 
 
@@ -91,9 +92,16 @@ def test_departures_go_by_clock_time_with_unreadable_times_last(spark):
     assert found == list(enumerate(["0005", "5", "600", "1000", "TBD"], start=1))
 
 
-def test_a_punctual_or_unreported_leg_ends_a_chain_and_repeats_count_once(spark):
+def test_departures_can_be_ordered_as_text(flights):
+    day = datetime.date(2015, 1, 1)
+    report = departures.first_departures(flights, "LAX", day, time="scheduled_departure")
+    assert in_order(report, "scheduled_departure") == [("1000",), ("5",), ("600",)]
+
+
+@pytest.mark.parametrize("repeats", [1, 10_000])
+def test_a_punctual_or_unreported_leg_ends_a_chain_and_repeats_count_once(spark, repeats):
     legs = [("600", 20), ("0600", 0), ("900", 30), ("1000", None), ("1100", 16), ("1200", 15)]
-    legs += [("1300", 16), ("TBD", 0), ("1400", 17), ("1500", 18)]
+    legs += [("1300", 16), ("TBD", 0), ("1400", 17)] + [("1500", 18)] * repeats
     rows = ({"tail_number": "N1", "scheduled_departure": t, "arrival_delay": d} for t, d in legs)
     chains = delays.aircraft_delay_chains(flights_of(spark, *rows))
     found = rows_of(chains, "first_record_id", "legs", "total_arrival_delay")
@@ -104,7 +112,7 @@ def test_a_punctual_or_unreported_leg_ends_a_chain_and_repeats_count_once(spark)
 def test_fewest_legs_have_no_upper_limit_and_stay_on_one_airline(spark):
     size = 2 * network.LEGS_PER_JOB + 3
     ring = links_of(spark, *((str(i), str((i + 1) % size)) for i in range(size)), ("3", "3"))
-    shortcuts = links_of(spark, ("0", "5"), cancelled=1).union(links_of(spark, ("0", "6"), airline="BB"))
+    shortcuts = links_of(spark, "05", cancelled=1).union(links_of(spark, "06", airline="BB"))
     expected = [
         ("AA", str(a), str(b), (b - a) % size) for a in range(size) for b in range(size) if a != b
     ]
@@ -150,9 +158,9 @@ def many_flights(spark, data_dir):
 
 def test_approximate_quantiles_are_within_their_rank_error(many_flights):
     values = defaultdict(list)
-    delays = ("departure_delay", "arrival_delay")
-    for airport, *minutes in rows_of(many_flights.where("cancelled = 0"), "origin_airport", *delays):
-        for name, value in zip(delays, minutes, strict=True):
+    operated, names = many_flights.where("cancelled = 0"), ("departure_delay", "arrival_delay")
+    for airport, *minutes in rows_of(operated, "origin_airport", *names):
+        for name, value in zip(names, minutes, strict=True):
             if value is not None:
                 values[airport, name].append(value)
     report = sketches.delay_quantiles(many_flights).collect()

@@ -111,8 +111,9 @@ def add_up(rows):
 def test_merges_count_once_and_a_failed_one_leaves_no_trace(spark, lake, partitioning):
     merged = MergedTable(lake.silver("sums"), add_up, partitioning)
     assert merged.merge(pairs(spark, (1, 1), (11, 1)), "first")
+    failing = spark.range(1).selectExpr("1 AS key", "int(raise_error('stopped')) AS value")
     with pytest.raises(Exception, match="stopped"):
-        merged.merge(spark.range(1).selectExpr("1 AS key", "int(raise_error('stopped')) value"), "second")
+        merged.merge(failing, "second")
 
     resumed = MergedTable(in_new_session(lake).silver("sums"), add_up, partitioning)
     assert resumed.merge(pairs(spark, (11, 5), (21, 1)), "second")

@@ -45,8 +45,10 @@ def run_with_a_stop(spark, lake, tmp_path):
 
 
 def test_raw_records_land_once_in_one_of_two_tables(spark, run_with_a_stop):
-    raw = raw_flights_of(spark, {"day": "2.0"}, {"day": "2.5"}, {"airline": "NA"}, {"cancelled": "Y"})
-    lake = run_with_a_stop(jobs.ingest_bronze, raw.where("record_id < 3"), raw.where("record_id > 2"))
+    records = [{"day": "2.0"}, {"day": "2.5"}, {"airline": "NA"}, {"cancelled": "Y"}]
+    raw = raw_flights_of(spark, *records)
+    batches = raw.where("record_id <= 2"), raw.where("record_id > 2")
+    lake = run_with_a_stop(jobs.ingest_bronze, *batches)
     landed = rows_of(lake.bronze("flights").read(), "record_id", "day", "cancelled")
     assert landed == [(1, 2, 0), (4, 1, None)]
     refused = rows_of(lake.bronze(jobs.REFUSED_TABLE).read(), "record_id", "day", "airline")
@@ -54,9 +56,8 @@ def test_raw_records_land_once_in_one_of_two_tables(spark, run_with_a_stop):
 
 
 def test_copies_are_recognised_across_batches_and_restarts(spark, run_with_a_stop):
-    first, second = (
-        late_flights_of(spark, *({"record_id": key} for key in keys)) for keys in ([1, 1, 2], [2, 3])
-    )
+    first = late_flights_of(spark, {"record_id": 1}, {"record_id": 1}, {"record_id": 2})
+    second = late_flights_of(spark, {"record_id": 2}, {"record_id": 3})
     lake = run_with_a_stop(jobs.drop_resent, first, second)
     assert rows_of(lake.bronze(jobs.DISTINCT_LATE_TABLE).read(), "record_id") == [(1,), (2,), (3,)]
 
@@ -70,8 +71,9 @@ def test_the_daily_table_equals_a_batch_run(spark, run_with_a_stop):
 
 def test_airports_are_updated_and_inserted(spark, lake, run_with_a_stop):
     lake.bronze("flights").overwrite(flights_of(spark, {"departure_delay": 10}))
-    first = late_flights_of(spark, {"departure_delay": 20, "cancelled": None}, {"origin_airport": None})
-    second = late_flights_of(spark, {"origin_airport": None}, {"origin_airport": "NEW"})
+    nowhere = {"origin_airport": None}
+    first = late_flights_of(spark, nowhere, {"departure_delay": 20, "cancelled": None})
+    second = late_flights_of(spark, nowhere, {"origin_airport": "NEW"})
     airports = run_with_a_stop(jobs.upsert_airports, first, second).silver(BY_AIRPORT.name).read()
     assert rows_of(airports) == [
         (None, 2, 0, 0, None, 0),
@@ -81,7 +83,8 @@ def test_airports_are_updated_and_inserted(spark, lake, run_with_a_stop):
 
 
 def test_a_late_flight_corrects_an_hour_that_was_written(spark, run_with_a_stop):
-    first = flights_of(spark, {"scheduled_departure": "905"}, {"scheduled_departure": "5", "month": 7})
+    in_july = {"scheduled_departure": "5", "month": 7}
+    first = flights_of(spark, {"scheduled_departure": "905"}, in_july)
     second = flights_of(spark, {"scheduled_departure": "0959", "cancelled": 1})
     hourly = run_with_a_stop(jobs.maintain_hourly, first, second).silver(HOURLY.name).read()
     found = rows_of(hourly, "flight_month", "hour", "total_flights", "total_cancelled")
