@@ -47,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aerolake").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"aerolake {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"aerolake {args.command}")
+    spark = builder.config("spark.ui.enabled", args.ui).getOrCreate()
     try:
         result = args.run(Lake(spark, args.lake, args.prefix), args)
     except (DataQualityError, FileNotFoundError) as error:
@@ -146,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, parents=parents)
         command.add_argument("--lake", required=True, help="the lake's root folder")
         command.add_argument("--prefix", default="flights", help="the start of its database names")
+        command.add_argument("--ui", action="store_true", help="serve Spark's web page meanwhile")
         command.set_defaults(run=run)
         return command
 

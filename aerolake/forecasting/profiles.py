@@ -16,6 +16,9 @@ DIFFERENCE_ABOVE = 0.64
 KPSS_CRITICAL = 0.463
 """The 5% critical value of the KPSS test for a stationary level."""
 
+NO_VARIANCE = 1e-20
+"""A variance of scaled values below this is only the noise of the arithmetic."""
+
 _SERIES = "OVER (PARTITION BY unique_id)"
 _SLOT = "OVER (PARTITION BY unique_id, slot)"
 _IN_TIME = "OVER (PARTITION BY unique_id ORDER BY ds)"
@@ -84,7 +87,7 @@ def _with_season(points: DataFrame, season: int) -> DataFrame:
         about_season=f"var_pop(value - drift * t - slot_level) {_SERIES}",
     )
     unexplained = f"(about_season / (n - {season} - 1)) / (about_line / (n - 2))"
-    strength = f"if(n >= {2 * season} AND about_line > 1e-12, 1 - {unexplained}, 0)"
+    strength = f"if(n >= {2 * season} AND about_line > {NO_VARIANCE}, 1 - {unexplained}, 0)"
     return _add(
         points,
         factor="greatest(1 + effect, 0.05D)",
@@ -115,7 +118,7 @@ def _wanders(walk: str) -> str:
     zeros = f"array_repeat(0D, {width})"
     moving = f"zip_with({walk} || {zeros}, {zeros} || {walk}, (upto, before) -> upto - before)"
     long_run = f"{_sum_of_squares(moving)} / {width}"
-    limit = f"{KPSS_CRITICAL} * size({walk}) * greatest({long_run}, 1e-12)"
+    limit = f"{KPSS_CRITICAL} * size({walk}) * greatest({long_run}, {NO_VARIANCE})"
     return f"{_sum_of_squares(walk)} > {limit}"
 
 

@@ -11,7 +11,7 @@ from aerolake.forecasting.arima import ARIMA
 from aerolake.forecasting.estimation import ESTIMATES, estimate
 from aerolake.forecasting.ets import ETS
 from aerolake.forecasting.family import Family
-from aerolake.forecasting.profiles import profile_series
+from aerolake.forecasting.profiles import NO_VARIANCE, profile_series
 from aerolake.forecasting.series import Schedule, fill_gaps, without_spikes
 from aerolake.forecasting.theta import THETA
 from aerolake.functions.sql import array_literal, ddl, double_literal, named, text_literal
@@ -82,7 +82,7 @@ def _fitted_forms(profiles: DataFrame, family: Family, schedule: Schedule, tasks
         ddl({name: types[name] for name in carried} | ESTIMATES),
     )
     # All exact fits get the same likelihood, so that the simplest of them wins.
-    variance = "greatest(squared_errors / scored, 1e-12) * scale * scale"
+    variance = f"greatest(squared_errors / scored, {NO_VARIANCE}) * scale * scale"
     penalty = "2 * (size + 1) * scored / (scored - size - 2)"
     names = array_literal(family.parameters)
     by_name = f"map_from_arrays({names}, estimates)"

@@ -33,13 +33,23 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], row_id: str | None = Non
 
 
 def _possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose key is certainly unique, by shuffling eight bytes of each, not all of it.
+    """Drop rows whose key is certainly unique, shuffling a few bytes of each instead of all of it.
 
-    A hash collision lets a row too many through, which the exact grouping then drops.
+    Rows that get through by a collision are dropped by the exact grouping.
     """
     if is_small(rows):
         return rows
-    hashed = rows.withColumn("_hash", F.expr(f"xxhash64({', '.join(map(quoted, keys))})"))
-    shared = hashed.groupBy("_hash").count().where("count > 1").drop("count")
-    shared = materialize(shared, "repeated-keys")
-    return lookup_join(hashed, shared, {"_hash": "_hash"}, "left_semi").drop("_hash")
+    key = ", ".join(map(quoted, keys))
+    if [dict(rows.dtypes)[name] for name in keys] == ["bigint"]:
+        # Serial numbers lie close together, so one bit mask stands for dozens of rows.
+        different_keys = f"bit_count(bit_or(shiftleft(1L, int({key} & 63))))"
+        rows = _in_buckets_with(rows, f"shiftright({key}, 6)", f"count(*) > {different_keys}")
+    return _in_buckets_with(rows, f"xxhash64({key})", "count(*) > 1")
+
+
+def _in_buckets_with(rows: DataFrame, bucket: str, condition: str) -> DataFrame:
+    """The rows of those buckets that meet a condition on their aggregates."""
+    rows = rows.withColumn("_bucket", F.expr(bucket))
+    wanted = rows.groupBy("_bucket").agg(*named(wanted=condition)).where("wanted").drop("wanted")
+    wanted = materialize(wanted, "repeated-keys")
+    return lookup_join(rows, wanted, {"_bucket": "_bucket"}, "left_semi").drop("_bucket")

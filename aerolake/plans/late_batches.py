@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,25 +17,33 @@ from aerolake.sources.merging import MergedTable
 log = logging.getLogger(__name__)
 
 
-def batches_of(late: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each ``batch_no`` in ascending order, with its rows."""
-    for (number,) in sorted(late.select("batch_no").distinct().collect()):
-        yield number, late.where(f"batch_no = {number}")
+class Batch(NamedTuple):
+    number: int
+    size: int
+    rows: DataFrame
+
+
+def batches_of(late: DataFrame) -> Iterator[Batch]:
+    """The batches of late flights, by ascending ``batch_no``."""
+    for number, size in sorted(late.groupBy("batch_no").count().collect()):
+        yield Batch(number, size, late.where(f"batch_no = {number}"))
 
 
 def append_to_bronze(lake: Lake, late: DataFrame) -> list[int]:
     """Append each batch that Bronze flights does not hold yet; return the numbers of those.
 
-    Columns match by name, and the files of earlier loads are left as they are.
+    Columns match by name, and the files of earlier loads are left as they are. The running total
+    of rows is logged.
     """
     table = lake.bronze("flights")
-    appended = []
-    for number, batch in batches_of(late):
-        if table.append_batch(batch, str(number)):
-            appended.append(number)
-            log.info("%s: %d rows after batch %d", table.name, table.read().count(), number)
+    appended, total = [], table.read().count()
+    for batch in batches_of(late):
+        if table.append_batch(batch.rows, str(batch.number)):
+            appended.append(batch.number)
+            total += batch.size
+            log.info("%s: %d rows after batch %d", table.name, total, batch.number)
         else:
-            log.info("%s already holds batch %d", table.name, number)
+            log.info("%s already holds batch %d", table.name, batch.number)
     return appended
 
 
@@ -83,7 +92,7 @@ def merge_into_silver(lake: Lake, late: DataFrame, summary: Summary) -> list[int
 
 def _merge_batches(merged: MergedTable, late: DataFrame, summary: Summary) -> list[int]:
     return [
-        number
-        for number, batch in batches_of(late)
-        if merged.merge(summary.partial(batch), f"late-{number}")
+        batch.number
+        for batch in batches_of(late)
+        if merged.merge(summary.partial(batch.rows), f"late-{batch.number}")
     ]

@@ -34,7 +34,8 @@ class MergedTable:
     Args:
         combine: takes stored rows stacked on a batch's rows and returns the rows to keep, with the
             same columns.
-        partitioning: for a large table; a batch then rewrites only the partitions it has rows for.
+        partitioning: for a large table; a batch then rewrites only the partitions it has rows for,
+            each in one task.
     """
 
     def __init__(
@@ -77,7 +78,7 @@ class MergedTable:
         try:
             values = changes.select(partition).distinct().collect()
             merged = self._combined(changes, [f"{column}={value}" for (value,) in values])
-            merged = merged.withColumn(column, partition).hint("rebalance", column)
+            merged = merged.withColumn(column, partition).repartition(len(values) or 1, column)
             parquet_writer(merged).partitionBy(column).save(folder)
         finally:
             changes.unpersist()

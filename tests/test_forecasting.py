@@ -37,6 +37,7 @@ SERIES = {
     "long_constant": np.full(33, 1.0),
     "line": 10 + 3 * np.arange(9.0),
     "long_line": 1 + np.arange(33.0),
+    "faint_line": 1e7 + np.arange(12.0),
     "seasonal": seasonal(np.arange(57)) + 3 * _NOISE[:57],
     "young_seasonal": seasonal(np.arange(23)),
     "noise": 100 + 5 * _NOISE,
@@ -131,7 +132,7 @@ class TestKnownSeries:
             assert list(forecasts.forecast[name, model]) == pytest.approx([SERIES[name][0]] * 9)
 
     def test_lines_keep_rising(self, forecasts, model):
-        for name in ("line", "long_line"):
+        for name in ("line", "long_line", "faint_line"):
             assert (np.diff([SERIES[name][-1], *forecasts.forecast[name, model]]) > 0).all()
 
     def test_a_season_is_continued(self, forecasts, model):

@@ -199,6 +199,14 @@ def test_repeated_keys_treat_null_as_a_value_and_count_versions(spark):
     assert rows_of(found) == [(None, None, 2, 1, 5, 6), ("7", None, 3, 2, 1, 3)]
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_repeated_serial_numbers_are_found_among_their_neighbours(spark):
+    repeated = [-(2**63), -1, 63, 64, 2**63 - 1]
+    keys = [*{*range(-200, 200), *repeated}, *repeated]
+    table = local_table(spark, ({"key": key} for key in keys), {"key": "bigint"})
+    assert rows_of(repeated_keys(table, ["key"])) == [(key, 2, 1) for key in repeated]
+
+
 @pytest.mark.usefixtures("either_join_strategy")
 def test_group_leaders_keep_ties_and_null_groups(spark):
     delays = [("AA", 5), ("AA", 9), ("AA", 9), ("BB", -3), (None, 1), (None, 0)]
