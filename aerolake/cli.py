@@ -93,10 +93,10 @@ def _refresh(lake: Lake, args: Arguments) -> DataFrame:
 
 
 def _relational(lake: Lake, args: Arguments) -> None:
-    """load the three CSV files into a database; refused rows go to LAKE/rejects"""
+    """load the three CSV files into a database; refused rows are kept in the lake"""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     database = Database(lake.spark, args.url, properties)
-    relational.load(database, args.source, f"{lake.root}/rejects", args.max_flights, args.multiline)
+    relational.load(database, args.source, lake, args.max_flights, args.multiline)
 
 
 def _report(lake: Lake, args: Arguments) -> DataFrame:
