@@ -13,12 +13,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake.catalogue import REPORTS, bronze_flights
 from aerolake.errors import DataQualityError
 from aerolake.forecasting.demand import forecast_total_demand
 from aerolake.forecasting.series import Schedule
 from aerolake.plans import bronze, deliveries, gold, late_batches, refresh, relational, silver
 from aerolake.regression.scoring import MODEL_TABLE, fit_on_gold, store_model
-from aerolake.reports.catalogue import REPORTS
+from aerolake.reports.departures import first_departures
 from aerolake.schemas import FLIGHTS, LATE_FLIGHTS, RAW_FLIGHTS
 from aerolake.sources.database import Database
 from aerolake.sources.lake import Lake
@@ -104,6 +105,11 @@ def _report(lake: Lake, args: Arguments) -> DataFrame:
     return REPORTS[args.name](lake)
 
 
+def _departures(lake: Lake, args: Arguments) -> DataFrame:
+    """list the first five departures from one airport on one day"""
+    return first_departures(bronze_flights(lake), args.airport, args.date)
+
+
 def _sql(lake: Lake, args: Arguments) -> DataFrame:
     """run Spark SQL over the lake's tables, such as flights_silver.flights_monthly"""
     return lake.sql(args.query)
@@ -163,6 +169,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--properties", type=Path, help="a JSON file with user and password")
     command.add_argument("--max-flights", type=int, help="load only the first so many flights")
 
+    command = add(_departures, has_result)
+    command.add_argument("airport")
+    command.add_argument("date", type=datetime.date.fromisoformat, metavar="YYYY-MM-DD")
+
     add(_report, has_result).add_argument("name", choices=REPORTS)
     add(_sql, has_result).add_argument("query")
     add(_regression, has_result)

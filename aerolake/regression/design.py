@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from aerolake.functions.flights import IS_OPERATED
 from aerolake.functions.sql import all_present
+from aerolake.operators.quantiles import describe
 from aerolake.schemas import CAUSES
 
 TARGET = "arrival_delay"
@@ -23,6 +24,11 @@ def complete_cases(flights: DataFrame, *keep: str) -> DataFrame:
     return usable.selectExpr(*keep, *variables)
 
 
+def describe_variables(flights: DataFrame) -> DataFrame:
+    """Summary statistics of the target and each feature, over the operated flights that arrived."""
+    return describe(flights.where(f"{IS_OPERATED} AND {TARGET} IS NOT NULL"), [TARGET, *FEATURES])
+
+
 def is_through(month: datetime.date) -> str:
     """True for the flights of this month and all earlier ones."""
     return f"(year < {month.year} OR (year = {month.year} AND month <= {month.month}))"

@@ -4,13 +4,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.functions.flights import IS_OPERATED
-from aerolake.operators.quantiles import describe
 from aerolake.plans import gold
 from aerolake.plans.queries import lake_over
 from aerolake.regression import design, inference, residuals
 from aerolake.regression.classifier import labelled_flights, train_late_arrival
-from aerolake.regression.design import FEATURES, TARGET
+from aerolake.regression.design import FEATURES
 from aerolake.regression.grouped import fit_per_group
 from aerolake.regression.least_squares import Fit, fit
 from aerolake.regression.robust import huber_table
@@ -33,8 +31,7 @@ def delay_model(spark: SparkSession, data_dir: str) -> Fit:
 
 def describe_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics with exact quartiles for the model's columns, over arrived flights."""
-    flights = read_table(spark, data_dir, "flights")
-    return describe(flights.where(f"{IS_OPERATED} AND {TARGET} IS NOT NULL"), [TARGET, *FEATURES])
+    return design.describe_variables(read_table(spark, data_dir, "flights"))
 
 
 def delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:

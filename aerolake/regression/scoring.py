@@ -11,7 +11,7 @@ from aerolake.plans.gold import GOLD_TABLE
 from aerolake.regression.design import FEATURES, TARGET, complete_cases
 from aerolake.regression.inference import coefficient_table
 from aerolake.regression.least_squares import Fit, fit, prediction
-from aerolake.sources.lake import Lake
+from aerolake.sources.lake import STORED_PLACE, Lake
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +19,13 @@ MODEL_TABLE = "delay_model"
 
 
 def fit_on_gold(lake: Lake) -> Fit:
-    """Fit the delay model on the stored Gold table, and log how many of its rows could be used."""
+    """Fit the delay model on the stored Gold table, and log how many of its rows could be used.
+
+    Gold has no key, so the diagnostics that need one go by where a row is stored.
+    """
     table = lake.gold(GOLD_TABLE)
     gold = table.read()
-    model = fit(complete_cases(gold))
+    model = fit(complete_cases(gold, f"{STORED_PLACE} AS record_id"))
     log.info("%s: %d rows read, %d used", table.name, gold.count(), model.n)
     return model
 

@@ -19,6 +19,9 @@ from aerolake.sources.storage import Storage, literal_path, parquet_writer
 
 LAYERS = ("bronze", "silver", "gold")
 
+STORED_PLACE = "shiftright(xxhash64(_metadata.file_path), 1) + _metadata.row_index"
+"""SQL for a stand-in ``record_id`` of a stored row: stable, and rising within each file."""
+
 
 @dataclass(frozen=True)
 class Definition:

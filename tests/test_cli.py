@@ -4,9 +4,10 @@ import uuid
 
 import pytest
 
+from aerolake.catalogue import REPORTS, bronze_flights
 from aerolake.cli import main
-from aerolake.reports.catalogue import REPORTS
-from tests.support import late_flights_of, rows_of, write_delivery
+from aerolake.sources.lake import Lake
+from tests.support import in_new_session, late_flights_of, rows_of, write_delivery
 
 
 def run(root, *arguments):
@@ -27,9 +28,17 @@ def test_every_report_runs_on_a_lake_built_from_plain_files(built, name):
     assert run(built, "report", name) == 0
 
 
+def test_flights_without_ids_get_stand_ins_in_file_order(spark, built):
+    flights = bronze_flights(in_new_session(Lake(spark, str(built / "lake"))))
+    ids, months = zip(*rows_of(flights, "record_id", "month"), strict=True)
+    assert (len(set(ids)), months) == (3, (1, 1, 2))
+
+
 def test_results_are_shown_or_stored(spark, built, capsys):
     assert run(built, "report", "top_routes", "--rows", 1) == 0
     assert "LAX -> JFK" in capsys.readouterr().out
+    assert run(built, "departures", "LAX", "2015-01-01") == 0
+    assert capsys.readouterr().out.count("JFK") == 2
     assert run(built, "forecast", "--train-end", "2015-01", "--output", built / "forecast") == 0
     stored = spark.read.parquet(str(built / "forecast")).where("is_best AND horizon = 1")
     assert rows_of(stored, "forecast", "actual") == [(2, 1)]
