@@ -27,6 +27,8 @@ class Schedule:
     def __post_init__(self) -> None:
         if self.train_end.day != 1:
             raise ValueError(f"train_end must be the first day of a month, not {self.train_end}")
+        if self.test_months < 1 or self.future_months < 0:
+            raise ValueError("there must be a test month, and future_months can't be negative")
 
     @property
     def horizon(self) -> int:

@@ -34,12 +34,22 @@ TOTALS = {
 
 @dataclass(frozen=True)
 class Summary:
-    """A table with one row per value of ``keys``: some :data:`TOTALS`, and ratios of them."""
+    """A table with one row per value of ``keys``.
+
+    Use ``dataclasses.replace`` for a variant, say with the year among the keys or another limit
+    for being on time.
+
+    Attributes:
+        totals: SQL for each additive measure, as in :data:`TOTALS`.
+        ratios: SQL for each figure that follows from the totals.
+        partition_by: the key that the stored table is partitioned by, if any.
+    """
 
     name: str
     keys: tuple[str, ...]
-    totals: tuple[str, ...]
+    totals: Mapping[str, str]
     ratios: Mapping[str, str]
+    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -53,8 +63,7 @@ class Summary:
 
     def partial(self, flights: DataFrame) -> DataFrame:
         """The summary with all its totals, so that it can be merged with others."""
-        totals = named(**{name: TOTALS[name] for name in self.totals})
-        return self.with_ratios(flights.groupBy(*self.keys).agg(*totals))
+        return self.with_ratios(flights.groupBy(*self.keys).agg(*named(**self.totals)))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         """Stacked partial summaries as one. Null is a key like any other."""
@@ -65,6 +74,10 @@ class Summary:
         return totals.select("*", *named(**self.ratios))
 
 
+def _totals(*names: str) -> dict[str, str]:
+    return {name: TOTALS[name] for name in names}
+
+
 _OUTCOMES = ("total_delayed", "total_cancelled")
 _FLOWN_DEPARTURES = ("_flown_departure_minutes", "_flown_departures")
 _FLOWN_ARRIVALS = ("_flown_arrival_minutes", "_flown_arrivals")
@@ -74,18 +87,19 @@ _WEATHER = ("_weather_minutes", "_late_departure_minutes")
 DAILY = Summary(
     name="flights_daily",
     keys=DATE_PARTS,
-    totals=("total_flights", *_OUTCOMES, *_FLOWN_DEPARTURES, *_FLOWN_ARRIVALS),
+    totals=_totals("total_flights", *_OUTCOMES, *_FLOWN_DEPARTURES, *_FLOWN_ARRIVALS),
     ratios={
         "avg_departure_delay": ratio(*_FLOWN_DEPARTURES),
         "avg_arrival_delay": ratio(*_FLOWN_ARRIVALS),
     },
+    partition_by="month",
 )
 """Per day. Cancelled flights count, and may count as delayed, but stay out of the means."""
 
 MONTHLY = Summary(
     name="flights_monthly",
     keys=("month", "airline"),
-    totals=("total_flights", *_OUTCOMES, *_ALL_ARRIVALS, "_on_time"),
+    totals=_totals("total_flights", *_OUTCOMES, *_ALL_ARRIVALS, "_on_time"),
     ratios={
         "avg_arrival_delay": ratio(*_ALL_ARRIVALS),
         "on_time_pct": percent("_on_time", "total_flights"),
@@ -96,7 +110,7 @@ MONTHLY = Summary(
 BY_AIRPORT = Summary(
     name="flights_by_airport",
     keys=("origin_airport",),
-    totals=("total_departures", *_OUTCOMES, *_FLOWN_DEPARTURES, *_WEATHER),
+    totals=_totals("total_departures", *_OUTCOMES, *_FLOWN_DEPARTURES, *_WEATHER),
     ratios={
         "avg_departure_delay": ratio(*_FLOWN_DEPARTURES),
         "pct_weather_delay": f"coalesce({percent(*_WEATHER)}, 0)",
@@ -107,7 +121,7 @@ BY_AIRPORT = Summary(
 HOURLY = Summary(
     name="flights_hourly",
     keys=("origin_airport", "flight_date", "hour"),
-    totals=("total_flights", *_OUTCOMES),
+    totals=_totals("total_flights", *_OUTCOMES),
     ratios={},
 )
 """Per origin and scheduled hour, of flights that went through :func:`with_scheduled_hour`."""
@@ -127,7 +141,9 @@ def totals_together(
 ) -> DataFrame:
     """The totals of several summaries from one scan; ``table_name`` says whose each row is."""
     keys = list(dict.fromkeys(key for summary in summaries for key in summary.keys))
-    totals = {name: TOTALS[name] for summary in summaries for name in summary.totals}
+    totals = {name: sql for summary in summaries for name, sql in summary.totals.items()}
+    if any(not summary.totals.items() <= totals.items() for summary in summaries):
+        raise ValueError("summaries that are built together must agree on what a total means")
 
     def is_grouped_like(summary: Summary) -> str:
         return " AND ".join(f"grouping({key}) = {int(key not in summary.keys)}" for key in keys)

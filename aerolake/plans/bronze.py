@@ -1,25 +1,16 @@
 """Bronze: the source files as typed, checked Parquet tables."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from aerolake.errors import DataQualityError
 from aerolake.functions.sql import any_of
-from aerolake.operators.conform import conform
 from aerolake.quality.files import check_deliveries
 from aerolake.quality.records import FAULTS, with_faults
 from aerolake.schemas import SOURCE_TABLES, SourceTable
 from aerolake.session import side_by_side
-from aerolake.sources.csv_files import (
-    FOLDER,
-    Delivery,
-    files_of,
-    header_columns,
-    open_delivery,
-    read_cells,
-)
+from aerolake.sources.csv_files import FOLDER, open_delivery, read_typed
 from aerolake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -50,19 +41,6 @@ def ingest(lake: Lake, source: str, multiline: bool = False) -> dict[str, int]:
     return dict(side_by_side(lake.spark, load, SOURCE_TABLES))
 
 
-def read_typed(
-    spark: SparkSession, deliveries: Sequence[Delivery], table: SourceTable, multiline: bool = False
-) -> DataFrame:
-    """One table's records from any number of deliveries, unchecked.
-
-    The columns are :data:`FOLDER`, the table's own with their types, and any others as text.
-    """
-    files = files_of(deliveries, table)
-    columns = [name for name in header_columns(files) if name]
-    extra = {name: "string" for name in columns if name not in table.schema}
-    return conform(read_cells(spark, files, columns, multiline), {**table.schema, **extra}, FOLDER)
-
-
 def quarantine(lake: Lake, raw: DataFrame) -> None:
     """Store raw flights as two tables: those that pass every record rule, and the rest.
 

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 
 from aerolake.functions.sql import named
 from aerolake.operators.stacking import stack
-from aerolake.plans.bronze import read_typed
 from aerolake.quality.files import check_deliveries
 from aerolake.schemas import SOURCE_TABLES, SourceTable
 from aerolake.session import side_by_side
-from aerolake.sources.csv_files import FOLDER, Delivery, find_deliveries
+from aerolake.sources.csv_files import FOLDER, Delivery, find_deliveries, read_typed
 from aerolake.sources.lake import Lake
 from aerolake.sources.tables import local_table
 

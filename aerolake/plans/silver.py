@@ -55,12 +55,12 @@ def build(lake: Lake, summaries: Sequence[Summary] = SUMMARIES) -> dict[str, int
 
 
 def publish(lake: Lake, summary: Summary, rows: DataFrame) -> None:
-    """Store a summary. The daily table is kept by month, and only the months in ``rows`` change.
+    """Store a summary. Of a partitioned one, only the partitions that ``rows`` has change.
 
-    A month's partition holds that month of every year, so ``rows`` must too.
+    A month of the daily table holds that month of every year, so ``rows`` must too.
     """
     table = lake.silver(summary.name)
-    if summary is DAILY:
-        table.replace_partitions(rows.repartition("month"), "month")
+    if column := summary.partition_by:
+        table.replace_partitions(rows.repartition(column), column)
     else:
         table.overwrite(rows)

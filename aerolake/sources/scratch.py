@@ -36,10 +36,7 @@ def _application_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared)
     with _lock:
         if key not in _application_folders:
-            storage = Storage(spark, shared)
-            folder = storage.absolute(f"{shared}/aerolake-{uuid.uuid4().hex[:12]}")
-            storage.make_temporary_folder(folder)
-            _application_folders[key] = folder
+            _application_folders[key] = Storage(spark, shared).make_temporary_folder(shared)
         return _application_folders[key]
 
 

@@ -1,6 +1,7 @@
 """File metadata operations, through the Hadoop file system that Spark itself reads with."""
 
 import re
+import uuid
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -75,12 +76,12 @@ class Storage:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a new folder that is removed again when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def make_temporary_folder(self, parent: str) -> str:
+        """Make a folder with a new name in ``parent``; it is removed when the application ends."""
+        folder = self.absolute(f"{parent}/aerolake-{uuid.uuid4().hex}")
         self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
+        return folder
 
     def move(self, source: str, target: str) -> None:
         if not self._files.rename(self._path(source), self._path(target)):

@@ -1,5 +1,7 @@
 """The Bronze, Silver and Gold jobs: what they store, what they refuse, and how they restart."""
 
+from dataclasses import replace
+
 import pytest
 
 from aerolake.errors import DataQualityError
@@ -81,6 +83,16 @@ def bronze_lake(spark, lake):
     return lake
 
 
+def test_a_summary_can_take_other_keys_and_limits(bronze_lake):
+    lenient = MONTHLY.totals | {"_on_time": "count_if(arrival_delay <= 40)"}
+    yearly = replace(MONTHLY, name="yearly", keys=("year",), totals=lenient, partition_by="year")
+    assert silver.build(bronze_lake, [yearly, DAILY]) == {"yearly": 1, DAILY.name: 4}
+    stored = rows_of(bronze_lake.silver("yearly").read(), "year", "on_time_pct")
+    assert_same_rows(stored, [(2015, 600 / 9)])
+    with pytest.raises(ValueError, match="must agree"):
+        silver.build(bronze_lake, [yearly, MONTHLY])
+
+
 def test_gold_survives_a_rebuild_from_bad_input(spark, bronze_lake):
     assert gold.build(bronze_lake) == gold.build(bronze_lake) == 9
     bronze_lake.bronze("flights").overwrite(flights_of(spark))
