@@ -8,6 +8,9 @@ from aerolake.operators import queries as operators
 from aerolake.quality import queries as quality
 from aerolake.regression import queries as regression
 from aerolake.reports import queries as reports
+from aerolake.schemas import FLIGHTS
+from aerolake.sources.csv_files import open_delivery, read_typed
+from tests.support import write_delivery
 
 
 @pytest.fixture
@@ -54,6 +57,13 @@ def test_flights_never_meet_in_one_task(plan_of, query):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(query))
 
 
+def test_one_delivery_is_read_without_a_join(plan_of, tmp_path):
+    def read(spark, _data_dir):
+        return read_typed(spark, [open_delivery(spark, write_delivery(tmp_path))], FLIGHTS)
+
+    assert not re.search("Join|Exchange", plan_of(read))
+
+
 def test_each_task_limits_its_groups_before_the_shuffle(plan_of):
     assert "row_number(), 5, Partial" in plan_of(reports.first_departures_all_airports)
 

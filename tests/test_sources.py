@@ -38,6 +38,11 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_the_parts_of_one_file_may_have_different_headers(spark, tmp_path):
+    write_files(tmp_path / "one" / "flights.csv", first="A,B\n1,2\n", second="B\n3\n", _hidden="x")
+    assert rows_of(flight_cells(spark, tmp_path, ["a", "b"]), "a", "b") == [(None, "3"), ("1", "2")]
+
+
 def test_folder_names_may_hold_any_character(spark, tmp_path):
     names = sorted(["a b", "100%", "x=1", "[a]*{b}", "_ñ+#?"])
     for name in names:
