@@ -6,6 +6,7 @@ empty catalog finds it on first use. A table takes one writer at a time.
 """
 
 import json
+import threading
 import uuid
 from dataclasses import asdict, dataclass, field
 from typing import Self
@@ -22,6 +23,9 @@ LAYERS = ("bronze", "silver", "gold")
 STORED_PLACE = "shiftright(xxhash64(_metadata.file_path), 1) + _metadata.row_index"
 """SQL for a stand-in ``record_id`` of a stored row: stable, and rising within each file."""
 
+# A stream registers its table anew after each batch; readers in other threads wait for that.
+_table_locks: dict[str, threading.RLock] = {}
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -50,21 +54,24 @@ class Table:
         self._database_path = f"{lake.root}/{layer}"
         self._sql_name = f"{self._database}.{quoted(name)}"
         self._definition_path = f"{self.path}/_definition.json"
+        self._lock = _table_locks.setdefault(self.name, threading.RLock())
 
     def exists(self) -> bool:
         """Whether the table can be read; a stored one that the catalog lacks gets registered."""
-        if self.spark.catalog.tableExists(self._sql_name):
-            return True
-        if stored := self._stored_definition():
-            self._enter_in_catalog(stored)
-        return stored is not None
+        with self._lock:
+            if self.spark.catalog.tableExists(self._sql_name):
+                return True
+            if stored := self._stored_definition():
+                self._enter_in_catalog(stored)
+            return stored is not None
 
     def read(self) -> DataFrame:
         """The table as it is stored now, read through its registered name."""
-        if not self.exists():
-            raise FileNotFoundError(f"{self.name} has not been built: nothing at {self.path}")
-        self.spark.catalog.refreshTable(self._sql_name)
-        return self.spark.table(self._sql_name)
+        with self._lock:
+            if not self.exists():
+                raise FileNotFoundError(f"{self.name} has not been built: nothing at {self.path}")
+            self.spark.catalog.refreshTable(self._sql_name)
+            return self.spark.table(self._sql_name)
 
     def attach(self, path: str) -> None:
         """Register Parquet data that lies outside the lake, for reading, without copying it."""
@@ -73,6 +80,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self._require_own_name()
         parquet_writer(rows).save(self.path)
         self.register(Definition(dict(rows.dtypes)))
 
@@ -103,34 +111,40 @@ class Table:
 
     def register(self, definition: Definition) -> None:
         """Point the table's name at its files, creating the layer's database if it is absent."""
-        self._enter_in_catalog(definition)
+        self._require_own_name()
         text = json.dumps(asdict(definition))
-        if text != self._stored_text():
-            self.storage.write_text(self._definition_path, text)
+        with self._lock:
+            if text != self._stored_text():
+                self.storage.write_text(self._definition_path, text)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
+            self._enter_in_catalog(definition)
 
     def _enter_in_catalog(self, definition: Definition) -> None:
-        sql, catalog, name = self.spark.sql, self.spark.catalog, self._sql_name
-        if not catalog.tableExists(name):
-            where = text_literal(self._database_path)
-            sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {where}")
-        elif catalog.getTable(name).tableType == "EXTERNAL":
-            sql(f"DROP TABLE {name}")
-        else:
-            raise FileExistsError(f"{self.name} is taken by a table that the lake did not make")
-
-        column = definition.partition_by
+        """Another application that shares the catalog may be doing the same, hence the IFs."""
+        sql, name, column = self.spark.sql, self._sql_name, definition.partition_by
+        where = text_literal(self._database_path)
+        sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {where}")
         layout = f"PARTITIONED BY ({quoted(column)})" if column else ""
-        columns, where = ddl(definition.schema), text_literal(definition.location or self.path)
-        sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {where}")
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(definition.schema)}) USING parquet {layout} "
+            f"LOCATION {text_literal(definition.location or self.path)}"
+        )
         if definition.partitions:
             places = definition.partitions.items()
             added = (f"PARTITION ({value}) LOCATION {text_literal(path)}" for value, path in places)
-            sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+            sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
         elif column:
-            catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(name)
+
+    def _require_own_name(self) -> None:
+        """A managed table is someone else's, and dropping it would remove its data."""
+        catalog, name = self.spark.catalog, self._sql_name
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{self.name} is taken by a table that the lake did not make")
 
     def _widened(self, rows: DataFrame, partition_by: str | None = None) -> Definition:
         """The definition once ``rows`` are added: the stored columns, then those that are new."""
+        self._require_own_name()
         stored = self._stored_definition() or Definition({}, partition_by)
         if stored != Definition(stored.schema, partition_by):
             raise ValueError(f"rows can't be added to {self.name} in this way, given its layout")

@@ -57,7 +57,7 @@ class MergedTable:
     def merge(self, changes: DataFrame, batch: str) -> bool:
         """Fold in one batch, unless it is already in; say if it was new.
 
-        Readers see the table as before or after the batch, never in between.
+        Readers never see part of a batch.
         """
         is_new = batch not in self._batches
         if is_new:

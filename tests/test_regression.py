@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -18,7 +19,7 @@ from aerolake.regression.design import FEATURES, TARGET, complete_cases, is_thro
 from aerolake.regression.grouped import fit_per_group
 from aerolake.regression.least_squares import fit
 from aerolake.regression.robust import huber_table
-from tests.support import flights_of, rows_of, run_sql
+from tests.support import airlines_of, airports_of, data_folder, flights_of, rows_of, run_sql
 
 COMPLETE = "cancelled = 0 AND COLUMNS('_delay$|^distance$') IS NOT NULL"
 
@@ -49,6 +50,35 @@ def model_of(spark, cases):
     return fit(complete_cases(flights_of(spark, *cases.to_dict("records")), "record_id"))
 
 
+@pytest.fixture(scope="module", params=["generated", "odd_rows"])
+def data_dir(request, spark, tmp_path_factory):
+    """The generated tables, and a small folder with repeats, gaps and impossible values."""
+    if request.param == "generated":
+        return data_folder("sf0.01")
+    usual = made_up_cases(1200, month=np.arange(1200) % 13 + 1).to_dict("records")
+    oddities = [
+        {"cancelled": 1},
+        {"cancelled": 2},
+        {"weather_delay": None},
+        {"arrival_delay": None},
+        {"origin_airport": "lax "},
+        {"departure_delay": -900, "arrival_delay": -700},
+    ]
+    punctual = [{"month": n % 13, "departure_delay": -n % 9 - 8} for n in range(600)]
+    flights = flights_of(
+        spark,
+        *usual,
+        *[usual[0]] * 600,
+        *(usual[1] | odd for odd in oddities),
+        *(flight | {"arrival_delay": 0, "distance": 500} for flight in punctual),
+    )
+    folder = tmp_path_factory.mktemp("odd-rows")
+    pq.write_table(flights.toArrow(), folder / "flights.parquet")
+    pq.write_table(airlines_of(spark, "AA", "AA").toArrow(), folder / "airlines.parquet")
+    pq.write_table(airports_of(spark, "LAX").toArrow(), folder / "airports.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def truth(data_dir):
     cases = run_sql(f"FROM flights WHERE {COMPLETE} ORDER BY record_id", data_dir)
@@ -185,7 +215,8 @@ def test_the_sample_is_even_exact_and_independent_of_partitioning(spark, data_di
     assert set(first.record_id) == set(second.record_id)
     assert first.record_id.nunique() == len(first) == 1000
     assert np.mean(first.record_id < truth.cases.record_id.median()) == pytest.approx(0.5, abs=0.05)
-    assert np.mean(first.residual < np.median(truth.e)) == pytest.approx(0.5, abs=0.05)
+    lower_residuals = truth.cases.record_id[np.argsort(truth.e, kind="stable")[: truth.n // 2]]
+    assert first.record_id.isin(lower_residuals).mean() == pytest.approx(0.5, abs=0.05)
     assert queries.residual_sample(spark, data_dir).count() == min(5000, truth.n)
 
 
@@ -226,6 +257,12 @@ def test_held_out_months_never_reach_the_fit(spark, data_dir, truth):
         assert row[1:] == close((own.sum(), squared**0.5, abs(errors[own]).mean(), r2))
 
 
+def test_a_split_without_rows_still_has_its_row(spark):
+    cases = complete_cases(flights_of(spark, *made_up_cases().to_dict("records")), "year")
+    errors = residuals.holdout_errors(cases, "(year <= 2015)")
+    assert rows_of(errors.where("split = 'test'")) == [("test", 0, None, None, None)]
+
+
 def reweighted_huber(base):
     delta, coef = 1.345 * base.e.std(), base.coef
     for _ in range(500):

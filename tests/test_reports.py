@@ -153,7 +153,11 @@ def test_an_empty_network_gives_empty_reports(spark):
 @pytest.fixture
 def many_flights(spark, data_dir):
     odd = {"origin_airport": "ODD", "tail_number": "", "departure_delay": 3}
-    return read_table(spark, data_dir, "flights").union(flights_of(spark, odd, odd))
+    hub = (
+        {"origin_airport": "HUB", "tail_number": f"N{n}", "arrival_delay": n**1.5 % 977}
+        for n in range(20_000)
+    )
+    return read_table(spark, data_dir, "flights").union(flights_of(spark, odd, odd, *hub))
 
 
 def test_approximate_quantiles_are_within_their_rank_error(many_flights):

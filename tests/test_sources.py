@@ -1,5 +1,7 @@
 """CSV files, lake tables, merged tables and working storage."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from aerolake.schemas import FLIGHTS
@@ -136,6 +138,17 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, lake):
     assert folders == {("000000000-first", "tens=0"), ("000000001-second", "tens=1")}
 
 
+def test_a_table_can_be_read_while_it_is_registered_anew(spark, lake):
+    merged = MergedTable(lake.silver("sums"), add_up)
+    batch = pairs(spark, (1, 1))
+    merged.merge(batch, "only")
+    with ThreadPoolExecutor(1) as pool:
+        replays = pool.submit(lambda: [merged.merge(batch, "only") for _ in range(40)])
+        while not replays.done():
+            assert lake.silver("sums").read().inputFiles()
+        assert not any(replays.result())
+
+
 def test_sql_finds_the_tables_of_an_earlier_session(spark, lake):
     lake.gold("numbers").overwrite(pairs(spark, (1, 10)))
     later = in_new_session(lake)
@@ -144,11 +157,13 @@ def test_sql_finds_the_tables_of_an_earlier_session(spark, lake):
         later.gold("other").read()
 
 
-def test_a_managed_table_of_the_same_name_is_never_dropped(spark, lake):
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
     lake.gold("ours").overwrite(pairs(spark, (1, 10)))
     pairs(spark, (2, 20)).write.saveAsTable(lake.gold("theirs").name)
     with pytest.raises(FileExistsError):
         lake.gold("theirs").attach(lake.gold("ours").path)
+    with pytest.raises(FileExistsError):
+        lake.gold("theirs").overwrite(pairs(spark, (3, 30)))
     assert rows_of(lake.gold("theirs").read()) == [(2, 20)]
 
 
