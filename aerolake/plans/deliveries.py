@@ -16,7 +16,7 @@ from aerolake.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-LEDGER_TABLE = "delivery_checks"
+LEDGER_TABLE = "delivery_ledger"
 """Every check of every file: its ``attempt``, ``status``, and whether its delivery ``landed``."""
 
 

@@ -52,6 +52,17 @@ def test_models_streams_and_databases_take_the_lake_from_there(spark, built):
     assert run(built, "relational", "--source", built / "source", "--url", url) == 0
 
 
+def test_deliveries_and_late_batches_reach_bronze(spark, tmp_path):
+    source = write_delivery(tmp_path / "drops" / "january")
+    assert run(tmp_path / "many", "deliveries", "--source", tmp_path / "drops") == 0
+    late_flights_of(spark, {}).write.parquet(str(tmp_path / "late"))
+    assert run(tmp_path / "one", "bronze", "--source", source) == 0
+    assert run(tmp_path / "one", "append", tmp_path / "late") == 0
+    for name, rows in {"many": 3, "one": 4}.items():
+        lake = in_new_session(Lake(spark, str(tmp_path / name / "lake")))
+        assert lake.bronze("flights").read().count() == rows
+
+
 @pytest.mark.usefixtures("spark")
 def test_bad_or_absent_input_ends_with_status_one(tmp_path, caplog):
     assert run(tmp_path, "refresh", "--source", write_delivery(tmp_path, airports=None)) == 1
