@@ -186,6 +186,13 @@ def test_a_backtest_refits_at_each_earlier_cut_off(spark):
     assert found[:5] == pytest.approx(("short", "ets", 6, abs(errors).mean(), errors.mean()))
 
 
+def test_bounds_cover_most_months_of_a_whole_backtested_year(spark, data_dir):
+    found = queries.forecast_backtest(spark, data_dir).toPandas()
+    assert found.test_months.max() == 12
+    assert (found.bias.abs() <= found.mae + 1e-9).all()
+    assert (found.groupby("model").coverage_pct.mean() > 75).all()
+
+
 def held_out(data_dir, series_id):
     """Each series' test months, with the error of repeating the last training month."""
     sql = f"""
