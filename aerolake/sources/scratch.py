@@ -3,13 +3,19 @@
 import tempfile
 import threading
 import uuid
+from contextlib import ExitStack
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from aerolake.functions.sql import named
+from aerolake.session import settings
 from aerolake.sources.storage import Storage, literal_path, parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -24,10 +30,51 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the result a known size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """Shared storage for the steps of one job, freed when the ``with`` block ends.
+
+    Inside the block, the shuffle files of a step go as soon as it is stored, so a job of many
+    steps needs the disk of its largest one. Use :func:`materialize` for what must outlive it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = scratch_path(spark, purpose)
+        self._storage = Storage(spark, self._folder)
+        self._paths: dict[DataFrame, str] = {}
+        self._on_exit = ExitStack()
+
+    def __enter__(self) -> Self:
+        self._on_exit.enter_context(settings(self._spark, _FREE_SHUFFLES_EARLY))
+        self._on_exit.callback(self._storage.remove, self._folder)
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._on_exit.close()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return the stored copy, as :func:`materialize` does."""
+        path = f"{self._folder}/{uuid.uuid4().hex[:12]}"
+        stored = _write_and_read(rows, path)
+        self._paths[stored] = path
+        return stored
+
+    def store_measured(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+        """Store ``rows``, and in the same pass compute named SQL aggregates over all of them."""
+        observation = Observation()
+        return self.store(rows.observe(observation, *named(**aggregates))), observation.get
+
+    def release(self, stored: DataFrame) -> None:
+        """Free a table that :meth:`store` returned and that nothing will read again."""
+        self._storage.remove(self._paths.pop(stored))
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     parquet_writer(rows).save(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -87,6 +87,10 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a working folder that this run made, with all that it holds."""
+        self._files.delete(self._path(folder), True)
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a glob pattern."""
