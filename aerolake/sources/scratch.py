@@ -62,7 +62,7 @@ class Workspace:
         self._paths[stored] = path
         return stored
 
-    def store_measured(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    def store_measured(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
         """Store ``rows``, and in the same pass compute named SQL aggregates over all of them."""
         observation = Observation()
         return self.store(rows.observe(observation, *named(**aggregates))), observation.get
