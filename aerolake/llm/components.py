@@ -19,7 +19,7 @@ TILE = 2048
 PAIRS_PER_MEMBER = 64
 """With no more undecided pairs than this, filtering them is cheaper than another round of hubs."""
 
-type Verifier = Callable[[DataFrame], DataFrame]
+Verifier = Callable[[DataFrame], DataFrame]
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.sql import named
 
 _DRAW_STEPS = 1 << 53
+_SPARE_ROWS = 64
 
 
 def private_name() -> str:
@@ -43,5 +44,5 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     The rows are thinned before they are ranked, so the ranking task's work is bounded as well.
     """
     draw = uniform_draw(*rows.columns)
-    thinned = rows.where(draw < 2 * max_rows / max(rows.count(), 1))
+    thinned = rows.where(draw < (2 * max_rows + _SPARE_ROWS) / max(rows.count(), 1))
     return thinned.distinct().orderBy(draw).limit(max_rows)
