@@ -28,8 +28,10 @@ _FULL_WEIGHT_BYTES = 8
 _DOCUMENT = "struct(doc_id, xxhash64(text) AS text_hash)"
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, max_bits: int = 3) -> DataFrame:
-    """Remove repeated lines from ``text``, and add ``n_lines_removed``.
+def drop_repeated_lines(
+    docs: DataFrame, similarity: float = 0.8, max_bits: int = 3, count_as: str = "n_lines_removed"
+) -> DataFrame:
+    """Remove repeated lines from ``text``, and add their number as the column ``count_as``.
 
     Lines end at ``\\n``. The occurrence that stays is the earliest in the document with the
     smallest ``doc_id``, a null id being the smallest. Lines without a word always stay, and what
@@ -48,7 +50,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, max_bits: int
         occurrences = work.store(fingerprint_lines(docs))
         groups = _similar_lines(docs, occurrences, Fraction(str(similarity)), max_bits, work)
         repeats = materialize(_later_occurrences(occurrences, groups), "repeated-lines")
-    return _without_lines(docs, repeats)
+    return _without_lines(docs, repeats, count_as)
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def _later_occurrences(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
     return later.groupBy("document").agg(*named(line_nos="collect_list(line_no)"))
 
 
-def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+def _without_lines(docs: DataFrame, repeats: DataFrame, count_as: str) -> DataFrame:
     document, line_nos, lines = private_name(), private_name(), private_name()
     keyed = docs.withColumn(document, F.expr(_DOCUMENT))
     joined = keyed.join(repeats.toDF(document, line_nos), document, "left")
@@ -180,7 +182,7 @@ def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     shortened = F.array_join(F.transform(staying, line), "\n")
     results = {
         "text": F.when(loses_lines, shortened).otherwise(F.col("text")),
-        "n_lines_removed": F.coalesce(F.array_size(line_nos), F.lit(0)).cast("long"),
+        count_as: F.coalesce(F.array_size(line_nos), F.lit(0)).cast("long"),
     }
     split = joined.withColumn(lines, F.when(loses_lines, F.split("text", "\n")))
     return split.withColumns(results).drop(document, line_nos, lines)

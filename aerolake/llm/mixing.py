@@ -55,8 +55,9 @@ def mix(
     keep_share: float,
     tokens: str = WORDS,
     seed: int = 0,
+    rate_as: str = "probability",
 ) -> DataFrame:
-    """Sample documents at the rates of :func:`calibrate`, and add each one's ``probability``.
+    """Sample documents at the rates of :func:`calibrate`, added as the column ``rate_as``.
 
     The draw depends on ``doc_id`` and the seed alone, so a rerun gives the same sample and no
     document is drawn twice. Rows that share an id, or lack one, share a draw. Null and empty texts
@@ -70,8 +71,8 @@ def mix(
     on = {key: key for key in keys.values()}
     rated = lookup_join(packed, lookup, on, "inner", match_nulls=True)
     drawn = rated.where(uniform_draw(F.col(row)["doc_id"], F.lit(seed)) < F.col("probability"))
-    others = (name for name in docs.columns if name.lower() != "probability")
-    return drawn.select(*(F.col(row)[name].alias(name) for name in others), "probability")
+    others = (F.col(row)[n].alias(n) for n in docs.columns if n.lower() != rate_as.lower())
+    return drawn.select(*others, F.col("probability").alias(rate_as))
 
 
 def calibrate(

@@ -2,19 +2,29 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.llm import bpe
 from aerolake.llm.exact_dedup import DigestIndex
+from aerolake.llm.graph_search import nearest_neighbours
 from aerolake.llm.jaccard import near_duplicate_groups
 from aerolake.llm.line_dedup import drop_repeated_lines
 from aerolake.llm.mixing import WORDS, Tempered, mix, topic_by_keywords
+from aerolake.llm.neighbour_graph import build_graph
+from aerolake.llm.quality import fit_quality, score_quality
 from aerolake.llm.token_counts import count_tokens
+from aerolake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from aerolake.llm.training import in_fold
 from aerolake.sources.scratch import scratch_path
 from aerolake.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+SCORE_THRESHOLD = 0.3
+QUALITY_HOLDOUT = {"fold": 0, "folds": 5}
+TOXICITY_HOLDOUT = {"fold": 2, "folds": 4}
+QUERY_EVERY = 50
 
 # Words that mark a document's topic; one without any of them is general prose.
 TOPIC_KEYWORDS = {
@@ -22,7 +32,8 @@ TOPIC_KEYWORDS = {
     "technical": ("token", "password", "_key", "://"),
     "contact": ("@", "phone"),
 }
-MIX_TARGETS = {"topic": Tempered(0.9), "lang": Tempered(0.7), "source": Tempered(0.3)}
+TOPIC_TARGET = Tempered(0.9)
+ORIGIN_TARGETS = {"lang": Tempered(0.7), "source": Tempered(0.3)}
 MIX_KEEP_SHARE = 0.6
 
 
@@ -36,10 +47,18 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def training_mix(docs: DataFrame) -> DataFrame:
-    """Add a ``topic``, and sample so that large sources, languages and topics dominate less."""
-    with_topics = docs.withColumn("topic", topic_by_keywords(TOPIC_KEYWORDS, otherwise="general"))
-    return mix(with_topics, MIX_TARGETS, MIX_KEEP_SHARE)
+def training_mix(
+    docs: DataFrame, topic_as: str = "topic", rate_as: str = "probability"
+) -> DataFrame:
+    """Sample so that large sources, languages and topics dominate less; add topic and rate."""
+    tagged = docs.withColumn(topic_as, topic_by_keywords(TOPIC_KEYWORDS, otherwise="general"))
+    return mix(tagged, {topic_as: TOPIC_TARGET} | ORIGIN_TARGETS, MIX_KEEP_SHARE, rate_as=rate_as)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier trained on the labelled documents outside the held-out fold."""
+    labels = _training_labels(spark, data_dir, "toxic", in_fold(**TOXICITY_HOLDOUT))
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +70,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a model that never saw the held-out labels."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(**QUALITY_HOLDOUT)
+    model = fit_quality(docs, _training_labels(spark, data_dir, "quality", held_out))
+    return _predictions(score_quality(docs, model), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by a model that never saw the held-out labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, data_dir))
+    return _predictions(scored, in_fold(**TOXICITY_HOLDOUT))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that came before, exactly or nearly."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -69,6 +102,12 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one, by cosine."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(vectors), vectors.where(f"vec_id % {QUERY_EVERY} = 0"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the documents into a new digest index, and say which of them stay."""
     index = DigestIndex(spark, scratch_path(spark, "digest-index"))
@@ -84,3 +123,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(packed_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
