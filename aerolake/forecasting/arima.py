@@ -1,87 +1,147 @@
 """Seasonal ARIMA, with differencing by tests and orders by AICc (Hyndman and Khandakar 2008).
 
-All low orders are fitted side by side instead of searched stepwise. They are estimated by
-conditional least squares, on the same months, so that their AICc values compare.
+The search starts from a few small forms and moves to a neighbouring order for as long as that
+lowers the AICc; only the length of the series limits the orders. All series of a task take each
+step together. Forms are estimated by conditional least squares, on the same months, so that their
+AICc values compare.
 """
 
-from collections import deque
-from itertools import count
+from collections.abc import Iterator
+from dataclasses import replace
+from itertools import count, product
 from types import SimpleNamespace
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from aerolake.forecasting.family import Family, Parameter, Steps, with_choices
+from aerolake.forecasting.family import Estimator, Family, Parameter, Steps
 from aerolake.functions.sql import named
 
-_ORDERS = {
-    "ar": (0, 1, 2),
-    "ma": (0, 1, 2),
-    "seasonal_ar": (0, 1),
-    "seasonal_ma": (0, 1),
-    "constant": (0, 1),
-}
-_LIMIT = 0.95
+# AR and MA terms are estimated as partial autocorrelations: any values inside these limits give a
+# stationary, invertible model.
+_PARTIAL = Parameter("0", -0.99, 0.99)
+_FACTORS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
+_FIRST_ORDERS = ((0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1), (2, 2, 1, 1))
+
+
+class _Orders(NamedTuple):
+    ar: int
+    ma: int
+    seasonal_ar: int
+    seasonal_ma: int
+    constant: int
+
+    def neighbours(self) -> Iterator["_Orders"]:
+        """The forms one step away in the plain orders, the seasonal ones, or the constant."""
+        yield self._replace(constant=1 - self.constant)
+        for ar, ma in product((-1, 0, 1), repeat=2):
+            yield self._replace(ar=self.ar + ar, ma=self.ma + ma)
+            yield _Orders(*self[:2], self.seasonal_ar + ar, self.seasonal_ma + ma, self.constant)
+
+    def suits(self, series: tuple) -> bool:
+        """Whether the series is long enough for this form and its AICc."""
+        seasons = max(self.seasonal_ar, self.seasonal_ma)
+        return (
+            min(self) >= 0
+            and (not seasons or series.n >= (seasons + 1) * series.season)
+            and (not self.constant or _may_have_constant(series))
+            and series.scored > sum(self) + 2
+        )
+
+    def spec(self, series: tuple) -> str:
+        plain = f"({self.ar},{series.differences},{self.ma})"
+        seasonal = f"({self.seasonal_ar},{series.seasonal_differences},{self.seasonal_ma})"
+        return f"ARIMA{plain}{seasonal}[{series.season}]{' with constant' * self.constant}"
+
+
+def _may_have_constant(series: tuple) -> bool:
+    return series.differences + series.seasonal_differences <= 1
 
 
 def _forms(profiles: DataFrame, season: int) -> DataFrame:
-    spec = (
-        f"format_string('ARIMA(%d,%d,%d)(%d,%d,%d)[{season}]%s', ar, differences, ma, "
-        "seasonal_ar, seasonal_differences, seasonal_ma, if(constant = 1, ' with constant', ''))"
-    )
-    columns = named(
-        spec=spec,
-        unusable=f"differences + {season} * seasonal_differences",
-        blank_season=f"array_repeat(0D, {season})",
-    )
-    return (
-        with_choices(profiles, **_ORDERS)
-        .where(f"ar + ma <= 3 AND seasonal_ar + seasonal_ma <= int(n >= {2 * season})")
-        .where("constant = 0 OR differences + seasonal_differences <= 1")
-        .select("*", *columns)
+    unusable = f"differences + {season} * seasonal_differences"
+    return profiles.select("*", *named(spec="'ARIMA'", season=str(season), unusable=unusable))
+
+
+def _search(profiles: pd.DataFrame, estimate: Estimator) -> pd.DataFrame:
+    """Each series' best form, which none of its neighbours improves on."""
+    series = list(profiles.itertuples())
+    wanted = {
+        (place, _Orders(p, q, *seasonal, int(_may_have_constant(each))))
+        for place, each in enumerate(series)
+        for p, q, *given in _FIRST_ORDERS
+        for seasonal in (given, (0, 0))
+    }
+    tried, best = set(), None
+    while fresh := sorted((at, form) for at, form in wanted - tried if form.suits(series[at])):
+        tried |= wanted
+        specs = [orders.spec(series[place]) for place, orders in fresh]
+        candidates, family = _candidates(profiles, fresh)
+        fitted = pd.concat([best, estimate(candidates.assign(spec=specs), family)])
+        best = fitted.sort_values(["aicc", "spec"]).drop_duplicates("place")
+        leaders = zip(best["place"], best["orders"], strict=True)
+        wanted = {(place, other) for place, orders in leaders for other in orders.neighbours()}
+    return best
+
+
+def _candidates(
+    profiles: pd.DataFrame, forms: list[tuple[int, _Orders]]
+) -> tuple[pd.DataFrame, Family]:
+    """Rows for some series' forms, and a family with enough parameters for the largest of them."""
+    places, orders = map(list, zip(*forms, strict=True))
+    table = pd.DataFrame(orders)
+    terms = [(factor, lag) for factor in _FACTORS for lag in range(1, table[factor].max() + 1)]
+    free = np.array([table["constant"] > 0, *(table[factor] >= lag for factor, lag in terms)]).T
+    rows = profiles.iloc[places].reset_index(drop=True)
+    start = np.pad(np.stack(rows["start"]), [(0, 0), (0, len(terms))]) * free
+    rows = rows.assign(
+        place=places, orders=orders, free=list(free), start=list(start), size=free.sum(axis=1)
     )
+    parameters = {**ARIMA.parameters, **{f"{factor}{lag}": _PARTIAL for factor, lag in terms}}
+    return rows, replace(ARIMA, parameters=parameters)
+
+
+def _coefficients(p: SimpleNamespace, factor: str) -> list[np.ndarray]:
+    """A factor's coefficients from its partial autocorrelations (Durbin-Levinson)."""
+    sign, found = 1 if factor.endswith("ma") else -1, []
+    while (last := getattr(p, f"{factor}{len(found) + 1}", None)) is not None:
+        found = [a + sign * last * b for a, b in zip(found, found[::-1], strict=True)] + [last]
+    return found
 
 
 def _filter(p: SimpleNamespace, form: SimpleNamespace) -> Steps:
     """Each factor of the model keeps the past of its input, and adds a term to the prediction."""
-    ar1, ma1 = p.ar1 * (1 - p.ar2), p.ma1 * (1 + p.ma2)
-    undo1, undo2 = form.differences, -(form.differences // 2)
-    # These remember one season, so [0] is a season ago.
-    season = len(form.blank_season)
-    errors, stationary, values = (deque(form.blank_season, season) for _ in range(3))
-    # These remember two months, so [1] is last month and [0] the one before.
-    moving, regressive, integrated = (deque([0, 0], 2) for _ in range(3))
+
+    def term(coefficients: list[np.ndarray], past: list[np.ndarray], step: int) -> np.ndarray:
+        return sum(map(np.multiply, coefficients, past[-step::-step]))
+
+    ars, mas, seasonal_ars, seasonal_mas = (_coefficients(p, factor) for factor in _FACTORS)
+    undo, season = [form.differences, -(form.differences // 2)], form.season[0]
+    errors, moving, regressive, stationary, values, integrated = ([] for _ in range(6))
     for month in count():
-        seasonal_ma = p.seasonal_ma * errors[0]
-        ma = ma1 * moving[1] + p.ma2 * moving[0]
-        ar = ar1 * regressive[1] + p.ar2 * regressive[0]
-        seasonal_ar = p.seasonal_ar * stationary[0]
-        last_season = form.seasonal_differences * values[0]
-        carried = undo1 * integrated[1] + undo2 * integrated[0] + last_season
-        prediction = seasonal_ma + ma + ar + seasonal_ar + p.mean + carried
+        seasonal_ma = term(seasonal_mas, errors, season)
+        plain = term(mas, moving, 1) + term(ars, regressive, 1)
+        seasonal_ar = term(seasonal_ars, stationary, season)
+        last_season = term([form.seasonal_differences], values, season)
+        carried = term(undo, integrated, 1) + last_season
+        prediction = seasonal_ma + plain + seasonal_ar + p.mean + carried
         error = yield prediction
         errors.append(error * (month >= form.unusable))
         moving.append(errors[-1] + seasonal_ma)
-        regressive.append(moving[-1] + ma + ar)
+        regressive.append(moving[-1] + plain)
         stationary.append(regressive[-1] + seasonal_ar)
         values.append(prediction + error)
         integrated.append(values[-1] - last_season)
 
 
-# AR and MA terms are estimated as partial autocorrelations: any values inside the limits give a
-# stationary, invertible model.
 ARIMA = Family(
     name="arima",
     forms=_forms,
-    parameters={
-        "ar1": Parameter("0", -_LIMIT, _LIMIT, used="ar >= 1"),
-        "ar2": Parameter("0", -_LIMIT, _LIMIT, used="ar >= 2"),
-        "ma1": Parameter("0", -_LIMIT, _LIMIT, used="ma >= 1"),
-        "ma2": Parameter("0", -_LIMIT, _LIMIT, used="ma >= 2"),
-        "seasonal_ar": Parameter("0", -_LIMIT, _LIMIT, used="seasonal_ar = 1"),
-        "seasonal_ma": Parameter("0", -_LIMIT, _LIMIT, used="seasonal_ma = 1"),
-        "mean": Parameter("int(unusable = 0)", used="constant = 1"),
-    },
-    inputs=("differences", "seasonal_differences", "unusable", "blank_season"),
+    parameters={"mean": Parameter("int(unusable = 0)")},
+    inputs=("differences", "seasonal_differences", "unusable", "season"),
     recursion=_filter,
     warm_up="unusable",
+    search=_search,
 )

@@ -4,10 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from aerolake.forecasting.evaluation import score
-from aerolake.forecasting.selection import forecast
-from aerolake.forecasting.series import Schedule, monthly_counts
+from aerolake.forecasting.evaluation import models_side_by_side, score
+from aerolake.forecasting.selection import FAMILIES, forecast
+from aerolake.forecasting.series import Schedule, fill_gaps, monthly_counts
+from aerolake.functions.flights import IS_REAL_MONTH
 from aerolake.functions.sql import text_literal
+from aerolake.operators.stacking import stack
 from aerolake.operators.summaries import DAILY
 from aerolake.sources.lake import Lake
 
@@ -16,18 +18,35 @@ log = logging.getLogger(__name__)
 SERIES_NAME = "vuelos_mensuales"
 FORECAST_TABLE = "demand_forecast"
 
+_FLIGHTS = "sum(total_flights)"
+
 
 def forecast_total_demand(lake: Lake, schedule: Schedule) -> DataFrame:
     """Forecast all flights per month with every model family; store and return the scored result.
 
     The totals come from the daily Silver table, because the monthly one pools the years. The form
-    that each family selected is logged, and stored as ``spec``.
+    that each family selected is logged, as is the number of flights in impossible months.
     """
     daily = lake.silver(DAILY.name).read()
-    counts = monthly_counts(daily, text_literal(SERIES_NAME), "sum(total_flights)")
+    (ignored,) = daily.where(f"{IS_REAL_MONTH} IS NOT TRUE").selectExpr(_FLIGHTS).first()
+    log.info("%d flights have an impossible year or month and are in no series", ignored or 0)
+    counts = monthly_counts(daily, text_literal(SERIES_NAME), _FLIGHTS)
     table = lake.gold(FORECAST_TABLE)
     table.overwrite(score(forecast(counts, schedule), counts, schedule))
     scored = table.read()
     for row in scored.where("horizon = 1").collect():
         log.info("%s selected %s, with a test error of %s", row.model, row.spec, row.mae)
     return scored
+
+
+def total_demand_outlook(lake: Lake, schedule: Schedule) -> DataFrame:
+    """One row per month from the first: its ``split``, its ``actual``, and each model's forecast.
+
+    This is what a chart of history and outlook needs. Training months have no forecasts.
+    """
+    counts = monthly_counts(lake.silver(DAILY.name).read(), text_literal(SERIES_NAME), _FLIGHTS)
+    history = fill_gaps(counts, schedule.train_end)
+    models = [family.name for family in FAMILIES]
+    ahead = models_side_by_side(forecast_total_demand(lake, schedule), models, schedule)
+    trained = history.selectExpr("ds", "'train' AS split", "y AS actual")
+    return stack([trained, ahead.drop("unique_id", "horizon")])

@@ -5,52 +5,75 @@ then by candidate. One NumPy call thus advances a thousand fits by a month, whil
 result depends on its neighbours.
 """
 
+import copy
 from collections.abc import Iterator
 from types import SimpleNamespace
+from typing import Self
 
 import numpy as np
 import pandas as pd
 
 from aerolake.forecasting.family import Family
+from aerolake.forecasting.profiles import NO_VARIANCE
 
 ESTIMATES = {
-    "estimates": "array<double>",
-    "squared_errors": "double",
+    "parameters": "map<string,double>",
+    "aicc": "double",
     "path": "array<double>",
-    "spread": "array<double>",
+    "deviations": "array<double>",
 }
-"""What estimation adds: ``path`` is the forecast, ``spread`` its deviation per unit of error."""
+"""What estimation adds: ``path`` is the forecast, and ``deviations`` are its standard errors."""
 
-MONTHS_PER_CHUNK = 32_000
-ITERATIONS = 12
+TOLERANCE = 1e-7
+"""A fit has converged once its sum of squares falls by less than this share, time after time."""
 
+MONTHS_PER_CHUNK = 100_000
+
+_QUIET_STEPS = 3
+_STEPS_BEFORE_FAILING = 500
 _NUDGE = 1e-6
-_DAMPING_TRIALS = np.array([[0.03], [1.0], [30.0]])
+_DAMPING_TRIALS = np.array([[0.03], [0.3], [3.0], [30.0]])
 
 
 def estimate(
-    batches: Iterator[pd.DataFrame], family: Family, horizon: int, carried: list[str]
-) -> Iterator[pd.DataFrame]:
-    """Each candidate's ``carried`` columns and its :data:`ESTIMATES`; a failed fit has NaNs."""
-    for chunk in _chunks_of_similar_length(batches):
-        with np.errstate(all="ignore"):
-            candidates = _Candidates(chunk, family, horizon)
-            parameters, squared_errors = candidates.fit()
-            path, spread = candidates.project(parameters)
-        yield chunk[carried].assign(
-            estimates=list(parameters.T),
-            squared_errors=squared_errors,
-            path=list(path.T),
-            spread=list(spread.T),
-        )
-
-
-def _chunks_of_similar_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Series are padded to their chunk's longest, and a chunk should fit the processor's cache."""
-    for batch in batches:
-        for _, alike in batch.groupby(batch["n"] // 64):
-            size = max(1, MONTHS_PER_CHUNK // alike["n"].max())
-            yield from (alike.iloc[start : start + size] for start in range(0, len(alike), size))
+    candidates: pd.DataFrame, family: Family, horizon: int, tolerance: float = TOLERANCE
+) -> pd.DataFrame:
+    """One or more candidates with their :data:`ESTIMATES`.
+
+    A fit that does not converge, or whose forecast is not finite, has failed; its ``aicc`` is NaN.
+    """
+    with np.errstate(all="ignore"):
+        chunks = _chunks_of_similar_length(candidates)
+        return pd.concat(_estimate_chunk(chunk, family, horizon, tolerance) for chunk in chunks)
+
+
+def _estimate_chunk(
+    chunk: pd.DataFrame, family: Family, horizon: int, tolerance: float
+) -> pd.DataFrame:
+    candidates = _Candidates(chunk, family, horizon)
+    parameters, squared_errors = candidates.fit(tolerance)
+    path, spread = candidates.project(parameters)
+    scale, scored, size = (chunk[name].to_numpy() for name in ("scale", "scored", "size"))
+    # All exact fits get the same likelihood, so that the simplest of them wins.
+    variance = np.maximum(squared_errors / scored, NO_VARIANCE) * scale**2
+    penalty = 2 * (size + 1) * scored / (scored - size - 2)
+    aicc = scored * (np.log(2 * np.pi * variance) + 1) + penalty
+    return chunk.assign(
+        parameters=[
+            {name: value for name, value, used in zip(family.parameters, values, free) if used}
+            for values, free in zip(parameters.T.tolist(), chunk["free"], strict=True)
+        ],
+        aicc=np.where(np.isfinite(aicc + path + spread).all(0), aicc, np.nan),
+        path=list((path * scale).T),
+        deviations=list((spread * scale * np.sqrt(squared_errors / (scored - size))).T),
+    )
+
+
+def _chunks_of_similar_length(candidates: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Series are padded to their chunk's longest, and a chunk's size bounds a task's memory."""
+    for _, alike in candidates.groupby(candidates["n"].to_numpy() // 64):
+        size = max(1, MONTHS_PER_CHUNK // alike["n"].max())
+        yield from (alike.iloc[start : start + size] for start in range(0, len(alike), size))
 
 
 class _Candidates:
@@ -71,19 +94,25 @@ class _Candidates:
         self.values = np.zeros(self.known.shape)
         self.values.T[self.known.T] = np.concatenate(chunk["y"].tolist())
 
-    def fit(self) -> tuple[np.ndarray, np.ndarray]:
-        """The parameters and their sums of squares, by Levenberg-Marquardt within the limits."""
-        point, damping, each = self.start, np.full(len(self.n), 0.1), np.arange(len(self.n))
-        for _ in range(ITERATIONS):
-            dampings = _DAMPING_TRIALS * damping
-            loss, trials = self._trial_steps(point, dampings)
-            losses = np.fmin((self._residuals(trials) ** 2).sum(0), np.inf)
-            best = losses.argmin(0)
-            improves = losses[best, each] < loss
-            point = np.where(improves, trials[:, best, each], point)
-            loss = np.where(improves, losses[best, each], loss)
-            damping = np.where(improves, dampings[best, each], 30 * dampings[-1]).clip(1e-8, 1e8)
-        return point, loss
+    def fit(self, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+        """The parameters and their sums of squares, by Levenberg-Marquardt within the limits.
+
+        A candidate leaves the working set once it has converged; one that never does has NaN.
+        """
+        points, sums = self.start.copy(), np.full(len(self.n), np.nan)
+        working, places = self, np.arange(len(self.n))
+        damping, quiet = np.full(len(places), 0.1), np.zeros(len(places), int)
+        for _ in range(_STEPS_BEFORE_FAILING):
+            points[:, places], damping, before, after = working._step(points[:, places], damping)
+            has_gained = before - after > tolerance * (before + NO_VARIANCE)
+            quiet = np.where(has_gained, 0, quiet + 1)
+            if not (goes_on := quiet < _QUIET_STEPS).all():
+                sums[places[~goes_on]] = after[~goes_on]
+                places, damping, quiet = places[goes_on], damping[goes_on], quiet[goes_on]
+                working = working._only(goes_on)
+            if not len(places):
+                break
+        return points, sums
 
     def project(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The forecast for each month ahead, and its deviation per unit of error.
@@ -100,6 +129,28 @@ class _Candidates:
         effects = (paths[:, 1:] - paths[:, :1]) / _NUDGE + np.eye(self.horizon)[..., None]
         return paths[:, 0], np.linalg.norm(effects * sizes[:, 0], axis=1)
 
+    def _only(self, chosen: np.ndarray) -> Self:
+        subset = copy.copy(self)
+        for name in ("n", "relative", "low", "high", "known", "scored", "values"):
+            setattr(subset, name, getattr(self, name).compress(chosen, axis=-1))
+        inputs = vars(self.form).items()
+        subset.form = SimpleNamespace(**{name: x.compress(chosen, axis=-1) for name, x in inputs})
+        return subset
+
+    def _step(self, point: np.ndarray, damping: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next point and damping, and the loss before and after."""
+        dampings, each = _DAMPING_TRIALS * damping, np.arange(len(damping))
+        loss, trials = self._trial_steps(point, dampings)
+        losses = np.fmin((self._residuals(trials) ** 2).sum(0), np.inf)
+        best = losses.argmin(0)
+        improves = losses[best, each] < loss
+        return (
+            np.where(improves, trials[:, best, each], point),
+            np.where(improves, dampings[best, each], 100 * dampings[-1]).clip(1e-8, 1e8),
+            loss,
+            np.where(improves, losses[best, each], loss),
+        )
+
     def _trial_steps(self, point: np.ndarray, dampings: np.ndarray) -> tuple[np.ndarray, ...]:
         """The loss at ``point``, and where a Gauss-Newton step leads under each damping."""
         width = len(point)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from aerolake.functions.sql import array_literal
@@ -38,6 +39,8 @@ class Family:
         relative_errors: SQL for whether errors grow in proportion to the prediction.
         warm_up: SQL for how many first values only start the recursion, and are not scored.
         preset: SQL for how many further values were estimated from the series beforehand.
+        search: for a family with too many forms to list. It takes each series' first form and a
+            function that estimates candidates of a family, and returns the forms that it fitted.
     """
 
     name: str
@@ -48,6 +51,10 @@ class Family:
     relative_errors: str = "false"
     warm_up: str = "0"
     preset: str = "0"
+    search: Callable[[pd.DataFrame, "Estimator"], pd.DataFrame] | None = None
+
+
+Estimator = Callable[[pd.DataFrame, Family], pd.DataFrame]
 
 
 def with_choices(profiles: DataFrame, **choices: tuple) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.forecasting import evaluation
 from aerolake.forecasting.arima import ARIMA
 from aerolake.forecasting.backtest import backtest
-from aerolake.forecasting.demand import forecast_total_demand
+from aerolake.forecasting.demand import forecast_total_demand, total_demand_outlook
 from aerolake.forecasting.ets import ETS
 from aerolake.forecasting.family import Family
 from aerolake.forecasting.selection import FAMILIES, forecast, select_models
@@ -28,12 +28,16 @@ _MODELS = [family.name for family in FAMILIES]
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total monthly flights from Silver, forecast by three models and scored to pick the best."""
-    lake = Lake.temporary(spark)
-    silver.publish(lake, DAILY, DAILY.of(read_table(spark, data_dir, "flights")))
+    lake = _lake_with_daily_table(spark, data_dir)
     month = ("unique_id", "model", "ds", "split", "actual", "forecast", *SCHEDULE.bounds)
     return forecast_total_demand(lake, SCHEDULE).selectExpr(*month, "mae", "is_best")
 
 
+def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of total monthly flights, beside the three models' forecasts."""
+    return total_demand_outlook(_lake_with_daily_table(spark, data_dir), SCHEDULE)
+
+
 def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free monthly series for every route, split into training and test months."""
     return split_series(_stored_counts(spark, data_dir, ROUTE_LABEL), SCHEDULE)
@@ -94,6 +98,12 @@ def forecast_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _lake_with_daily_table(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.temporary(spark)
+    silver.publish(lake, DAILY, DAILY.of(read_table(spark, data_dir, "flights")))
+    return lake
+
+
 def _stored_counts(spark: SparkSession, data_dir: str, series_id: str) -> DataFrame:
     """Monthly counts for a job that reads them twice, so that flights are read once."""
     return materialize(monthly_counts(read_table(spark, data_dir, "flights"), series_id), "counts")

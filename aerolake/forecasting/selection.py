@@ -1,18 +1,19 @@
 """Fitting every form to every series, choosing among them, and laying out the forecasts."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from statistics import NormalDist
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from aerolake.forecasting.arima import ARIMA
-from aerolake.forecasting.estimation import ESTIMATES, estimate
+from aerolake.forecasting.estimation import ESTIMATES, TOLERANCE, estimate
 from aerolake.forecasting.ets import ETS
 from aerolake.forecasting.family import Family
-from aerolake.forecasting.profiles import NO_VARIANCE, profile_series
-from aerolake.forecasting.series import Schedule, fill_gaps, without_spikes
+from aerolake.forecasting.profiles import profile_series
+from aerolake.forecasting.series import Schedule, fill_gaps
 from aerolake.forecasting.theta import THETA
 from aerolake.functions.sql import array_literal, ddl, double_literal, named, text_literal
 from aerolake.operators.stacking import stack
@@ -27,20 +28,26 @@ SERIES_PER_TASK = 50
 
 
 def select_models(
-    counts: DataFrame, schedule: Schedule, families: Sequence[Family] = FAMILIES
+    counts: DataFrame,
+    schedule: Schedule,
+    families: Sequence[Family] = FAMILIES,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """For each series and family, the form with the lowest AICc on the training months.
 
+    The counts are used as they are, peaks included.
+
     Besides ``spec``, ``parameters``, ``aicc`` and ``train_months``, a row has the forecast ``path``
     and its ``deviations``. Where no form could be fitted, ``is_fallback`` marks a random walk from
     the last value. Series that start after the training months are absent.
     """
     # The counts are few bytes but much work, which Spark would otherwise give to a single task.
     cores = counts.sparkSession.sparkContext.defaultParallelism
-    history = without_spikes(fill_gaps(counts.repartition(cores, "unique_id"), schedule.train_end))
+    history = fill_gaps(counts.repartition(cores, "unique_id"), schedule.train_end)
     profiles = materialize(profile_series(history, schedule.season), "series-profiles")
     tasks = max(1, min(cores, math.ceil(profiles.count() / SERIES_PER_TASK)))
-    fitted = [_fitted_forms(profiles, family, schedule, tasks) for family in families]
+    spread = profiles.repartition(tasks, "unique_id")
+    fitted = [_fitted_forms(spread, family, schedule, tolerance) for family in families]
     best_first = "PARTITION BY unique_id, model ORDER BY is_fallback, aicc, spec"
     return (
         stack([*fitted, _fallbacks(profiles, families, schedule)])
@@ -72,35 +79,30 @@ def forecast(
     )
 
 
-def _fitted_forms(profiles: DataFrame, family: Family, schedule: Schedule, tasks: int) -> DataFrame:
-    """Every form of a family that could be fitted to a series, with its AICc."""
-    carried = ["unique_id", "spec", "n", "scale", "free", "scored", "size"]
-    candidates = _candidates(profiles.repartition(tasks, "unique_id"), family, schedule.season)
+def _fitted_forms(
+    profiles: DataFrame, family: Family, schedule: Schedule, tolerance: float
+) -> DataFrame:
+    """The forms of a family that could be fitted to a series, with their AICc."""
+    candidates = _candidates(profiles, family, schedule.season)
     types = dict(candidates.dtypes)
-    estimated = candidates.mapInPandas(
-        partial(estimate, family=family, horizon=schedule.horizon, carried=carried),
-        ddl({name: types[name] for name in carried} | ESTIMATES),
-    )
-    # All exact fits get the same likelihood, so that the simplest of them wins.
-    variance = f"greatest(squared_errors / scored, {NO_VARIANCE}) * scale * scale"
-    penalty = "2 * (size + 1) * scored / (scored - size - 2)"
-    names = array_literal(family.parameters)
-    by_name = f"map_from_arrays({names}, estimates)"
-    is_used = f"element_at(free, int(array_position({names}, name)))"
-    figures = "concat(array(squared_errors), path, spread)"
-    return estimated.where(f"forall({figures}, x -> abs(x) < double('inf'))").select(
-        *named(
-            unique_id="unique_id",
-            model=text_literal(family.name),
-            spec="spec",
-            parameters=f"map_filter({by_name}, (name, value) -> {is_used})",
-            aicc=f"scored * (ln(2 * pi() * {variance}) + 1) + {penalty}",
-            train_months="int(n)",
-            is_fallback="false",
-            path="transform(path, x -> x * scale)",
-            deviations="transform(spread, x -> x * scale * sqrt(squared_errors / (scored - size)))",
-        )
+    schema = {name: types[name] for name in ("unique_id", "spec", "n")} | ESTIMATES
+    estimator = partial(estimate, horizon=schedule.horizon, tolerance=tolerance)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            fitted = family.search(batch, estimator) if family.search else estimator(batch, family)
+            yield fitted.dropna(subset="aicc")[list(schema)]
+
+    columns = named(
+        unique_id="unique_id",
+        model=text_literal(family.name),
+        spec="spec",
+        parameters="parameters",
+        aicc="aicc",
+        train_months="int(n)",
+        is_fallback="false",
     )
+    return candidates.mapInPandas(fit, ddl(schema)).select(*columns, "path", "deviations")
 
 
 def _candidates(profiles: DataFrame, family: Family, season: int) -> DataFrame:

@@ -73,23 +73,6 @@ def fill_gaps(counts: DataFrame, last_month: datetime.date) -> DataFrame:
     )
 
 
-def without_spikes(history: DataFrame, times: float = 3, plus: float = 20) -> DataFrame:
-    """Series to train on, with a month that dwarfs all others replaced by its neighbours' mean.
-
-    A month above ``times`` the runner-up ``plus`` a margin is a loading accident, such as a file
-    sent many times, and would drag every forecast up. The last month is always kept, because it
-    may be the start of a new level.
-    """
-    series = "PARTITION BY unique_id"
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    runner_up = f"nth_value(y, 2) OVER ({series} ORDER BY y DESC {whole})"
-    before, after = (f"{shift}(y) OVER ({series} ORDER BY ds)" for shift in ("lag", "lead"))
-    usual = f"coalesce(({before} + {after}) / 2, {after}, y)"
-    return history.selectExpr(
-        "unique_id", "ds", f"if(y > {times} * {runner_up} + {plus}, {usual}, y) AS y"
-    )
-
-
 def split_series(counts: DataFrame, schedule: Schedule) -> DataFrame:
     """Gap-free series through the last month of any of them, marked ``train`` or ``test``."""
     (last_month,) = counts.selectExpr("max(ds)").first()

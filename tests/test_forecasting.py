@@ -2,18 +2,20 @@
 
 import datetime
 import json
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from aerolake.forecasting import queries
+from aerolake.forecasting import estimation, queries, selection
+from aerolake.forecasting.arima import ARIMA
 from aerolake.forecasting.backtest import backtest
 from aerolake.forecasting.ets import ETS
 from aerolake.forecasting.profiles import profile_series
 from aerolake.forecasting.selection import forecast, select_models
 from aerolake.forecasting.series import Schedule, fill_gaps, monthly_counts
-from aerolake.sources.tables import local_table
+from aerolake.sources.tables import local_table, read_table
 from tests.support import flights_of, rows_of, run_sql
 
 SCHEDULE = Schedule(datetime.date(2015, 9, 1))
@@ -144,8 +146,7 @@ class TestKnownSeries:
         assert list(reach["noise", model]) == pytest.approx(np.ones(9), rel=0.15)
         assert list(reach["walk", model]) == pytest.approx(np.sqrt(np.arange(1, 10)), rel=0.15)
 
-    def test_neither_a_spike_nor_a_closed_route_lingers(self, forecasts, model):
-        assert list(forecasts.forecast["spike", model]) == pytest.approx([50] * 9, abs=3)
+    def test_a_closed_route_does_not_linger(self, forecasts, model):
         assert list(forecasts.forecast["closed", model]) == pytest.approx([0] * 9, abs=0.1)
 
     def test_only_short_series_fall_back_on_their_last_value(self, forecasts, chosen, model):
@@ -177,6 +178,55 @@ def test_a_series_that_cannot_be_fitted_does_not_fail_the_others(spark):
     assert rows_of(found, "unique_id", "is_fallback") == [("broken", True), ("line", False)]
 
 
+def test_models_are_fitted_to_the_counts_as_they_are_peaks_included(spark, monkeypatch):
+    histories = []
+
+    def recording(history, season):
+        histories.append(rows_of(history, "ds", "y"))
+        return profile_series(history, season)
+
+    monkeypatch.setattr(selection, "profile_series", recording)
+    counts = counts_of(spark, {"spike": SERIES["spike"]}).where("month(ds) != 3")
+    select_models(counts, SCHEDULE, [ETS])
+    assert histories == [rows_of(fill_gaps(counts, SCHEDULE.train_end), "ds", "y")]
+    assert max(y for _, y in histories[0]) == 1e6
+
+
+def test_one_more_flight_in_a_peak_hardly_moves_a_forecast(spark):
+    series = {str(peak): np.r_[np.full(31, 100.0), peak, 100] for peak in (320, 321)}
+    found = by_series(forecast(counts_of(spark, series), SCHEDULE), "horizon")
+    assert list(found.hi_90["321"]) == pytest.approx(list(found.hi_90["320"]), rel=0.01)
+
+
+def test_a_tighter_tolerance_changes_no_selected_form(spark, data_dir):
+    counts = monthly_counts(read_table(spark, data_dir, "flights"), "origin_airport")
+    usual, tighter = (
+        by_series(select_models(counts, SCHEDULE, tolerance=estimation.TOLERANCE / divisor))
+        for divisor in (1, 100)
+    )
+    assert list(usual.spec) == list(tighter.spec)
+    assert list(usual.aicc.dropna()) == pytest.approx(list(tighter.aicc.dropna()), abs=0.01)
+
+
+def test_a_fit_that_does_not_converge_counts_as_failed(spark, monkeypatch):
+    monkeypatch.setattr(estimation, "_STEPS_BEFORE_FAILING", 2)
+    found = select_models(counts_of(spark, {"walk": SERIES["walk"]}), SCHEDULE)
+    assert rows_of(found, "is_fallback") == [(True,)] * 3
+
+
+@pytest.mark.parametrize(
+    ("ar", "ma"), [((0.6, -0.7), (0.7, 0.6)), ((0.2, -0.5, -0.5), ())], ids=["2,2", "3,0"]
+)
+def test_high_orders_can_win(spark, ar, ma):
+    noise, values = np.random.default_rng(1).normal(size=(200, 8)), np.zeros((200, 8))
+    for t in range(3, len(values)):
+        past, shocks = values[t - 1 :: -1][: len(ar)], noise[t - 1 :: -1][: len(ma)]
+        values[t] = np.dot(ar, past) + np.dot(ma, shocks) + noise[t]
+    counts = counts_of(spark, {str(draw): 100 + series for draw, series in enumerate(values.T)})
+    found = Counter(row.spec[:12] for row in select_models(counts, SCHEDULE, [ARIMA]).collect())
+    assert found.most_common()[0][0] == f"ARIMA({len(ar)},0,{len(ma)})"
+
+
 def test_a_backtest_refits_at_each_earlier_cut_off(spark):
     # So short a series is forecast by its last value: 30 for the first fold, 12 for the second.
     counts = counts_of(spark, {"short": [10, 12, 20, 8, 30, 31, 32, 27]})
@@ -230,8 +280,13 @@ def test_airline_reports_agree_with_each_other_and_with_the_counts(spark, data_d
     assert (wide.actual.isna() == (wide.split == "future")).all()
     tested = wide.merge(held_out(data_dir, "airline"))
     assert list(tested.actual) == list(tested.flown_then)
+    for model in MODELS:
+        assert abs(tested[model] - tested.actual).sum() <= 1.5 * tested.naive_error.sum()
+        covered = tested.actual.between(tested[f"{model}_lo_90"], tested[f"{model}_hi_90"])
+        assert covered.mean() >= 0.6
 
     ranking = queries.forecast_mae(spark, data_dir).toPandas()
+    assert (ranking.groupby("modelo").mae.sum() <= 1.5 * tested.naive_error.sum() / 3).all()
     for name, models in ranking.sort_values(["mae", "modelo"]).groupby("unique_id"):
         own = tested[tested.unique_id == name]
         errors = [abs(own[model] - own.actual).mean() for model in models.modelo]
@@ -249,6 +304,9 @@ def test_the_outlook_comes_from_the_model_with_the_lowest_error(spark, data_dir)
     assert list("mae_" + outlook.best_model) == list(lowest)
     assert set(outlook.groupby("unique_id").size()) == {6}
     assert outlook.ds.min() == datetime.date(2016, 1, 1)
+    best = outlook.groupby("unique_id")[[f"mae_{model}" for model in MODELS]].min().min(axis=1)
+    naive = held_out(data_dir, "origin_airport").groupby("unique_id").naive_error.mean()
+    assert best.sum() < naive[best.index].sum()
 
 
 def test_total_demand_is_forecast_within_five_percent(spark, data_dir, caplog):
@@ -258,3 +316,17 @@ def test_total_demand_is_forecast_within_five_percent(spark, data_dir, caplog):
     assert list(tested.actual) == list(tested.flown_then)
     assert found.mae[found.is_best].max() == found.mae.min() < 0.05 * found.actual.mean()
     assert "arima selected ARIMA(" in caplog.text
+
+
+def test_the_outlook_shows_the_true_history_beside_the_forecasts(spark, data_dir):
+    found = queries.demand_outlook(spark, data_dir).toPandas().sort_values("ds")
+    sql = "SELECT count(*) FROM flights WHERE month BETWEEN 1 AND 12 GROUP BY year, month"
+    counts = run_sql(f"{sql} ORDER BY year, month", data_dir).column(0).to_pylist()
+    assert list(found.split) == ["train"] * 33 + ["test"] * 3 + ["future"] * 6
+    assert list(found.actual.dropna()) == counts
+    tested = found[found.split == "test"]
+    for model in MODELS:
+        is_bounded = found[model].between(found[f"{model}_lo_90"], found[f"{model}_hi_90"])
+        assert list(is_bounded) == list(found.split != "train")
+    errors = [abs(tested[model] - tested.actual).mean() for model in MODELS]
+    assert min(errors) < 0.15 * tested.actual.mean()
