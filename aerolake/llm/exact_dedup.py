@@ -5,8 +5,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.functions.sql import named, text_literal
+from aerolake.llm.frames import private_name
 from aerolake.session import settings
 from aerolake.sources.scratch import Workspace, materialize
 from aerolake.sources.storage import Storage
@@ -16,6 +18,7 @@ DIGEST = r"unhex(sha2(regexp_replace(coalesce(text, ''), r'[\x20\x09-\x0D]+', '
 
 _USE_STORED_LAYOUT = {
     "spark.sql.sources.bucketing.enabled": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
@@ -82,6 +85,7 @@ class DigestIndex:
             groups = work.store(hashed.groupBy("digest").agg(*measures))
             unseen = self.merge_join(groups, table, "left_anti")
             unseen.select("digest", "first_id").write.insertInto(table)
+            self.spark.catalog.refreshTable(table)
             keepers = materialize(self.merge_join(groups, table, "inner"), "keepers")
         return hashed.join(keepers, "digest").selectExpr(
             "doc_id",
@@ -105,6 +109,8 @@ class DigestIndex:
 
 
 def drop_seen(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """Add ``docs`` to the index, and return the rows whose id is kept, with all their columns."""
-    kept = index.add(docs).where("kept")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Add ``docs`` to the index, and return the rows that are kept, with all their columns."""
+    key = private_name()
+    kept = index.add(docs).where("kept").selectExpr("struct(doc_id, unhex(text_sha256) AS digest)")
+    keyed = docs.withColumn(key, F.expr(f"struct(doc_id, {DIGEST} AS digest)"))
+    return keyed.join(kept.toDF(key), key, "left_semi").drop(key)
