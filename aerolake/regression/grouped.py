@@ -1,14 +1,17 @@
 """One regression per group, without bringing any group's rows together."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from aerolake.functions.sql import ddl
+from aerolake.functions.sql import ddl, named, quoted
+from aerolake.operators.joins import lookup_join
 from aerolake.regression.design import FEATURES, INTERCEPT, TARGET
 from aerolake.regression.least_squares import Moments, moment_sums, solve
+from aerolake.schemas import Schema
+from aerolake.sources.scratch import materialize
 
 
 def fit_per_group(
@@ -21,22 +24,52 @@ def fit_per_group(
     """Each group's row count, coefficients, RMSE and R²; only the count below ``min_rows``.
 
     Spark reduces a group to its sums on the map side, so a hub with a third of all flights reaches
-    the solver as one short row, like every other group.
+    the solver as one short row, like every other group. A first pass finds each group's means and
+    rough slopes. A second regresses what those leave over on the centred features, which keeps the
+    digits that a large offset or a nearly exact fit would cost.
     """
+    variables = [*features, target]
     figures = [*(f"coef_{name}" for name in (INTERCEPT, *features)), "rmse", "r2"]
 
-    def figures_of(sums: dict) -> list[float]:
+    def draft(sums: dict) -> list:
+        moments = Moments.of(sums)
+        return [moments.means, solve(moments).coefficients[1:], moments.varies[-1]]
+
+    def refined(sums: dict) -> list:
         if sums["n_obs"] < min_rows:
-            return [np.nan] * len(figures)
-        found = solve(Moments.of(sums))
-        r2 = 1 - found.rss / found.tss if found.tss else np.nan
-        return [*found.coefficients, np.sqrt(found.rss / sums["n_obs"]), r2]
+            return [sums["n_obs"], *[np.nan] * len(figures)]
+        shifted = Moments.of(sums)
+        to_target = np.eye(len(variables))
+        to_target[-1, :-1] = sums["_slopes"]
+        found = solve(shifted.transformed(to_target, sums["_means"]))
+        rss = solve(shifted).unexplained
+        r2 = 1 - rss / found.tss if sums["_varies"] else np.nan
+        return [sums["n_obs"], *found.coefficients, np.sqrt(rss / sums["n_obs"]), r2]
+
+    carried = {"_means": "array<double>", "_slopes": "array<double>", "_varies": "boolean"}
+    plain_sums = rows.groupBy(key).agg(*moment_sums(variables))
+    drafts = materialize(_per_group(plain_sums, key, draft, carried), "draft-fits")
+    centred = {name: f"({quoted(name)} - _means[{place}])" for place, name in enumerate(variables)}
+    explained = (f"_slopes[{place}] * {centred[name]}" for place, name in enumerate(features))
+    centred[target] = " - ".join([centred[target], *explained])
+    centred_sums = (
+        lookup_join(rows, drafts, {key: key}, "inner", match_nulls=True)
+        .select(key, *named(**centred))
+        .groupBy(key)
+        .agg(*moment_sums(variables))
+    )
+    both = lookup_join(centred_sums, drafts, {key: key}, "inner", match_nulls=True)
+    return _per_group(both, key, refined, {"n_obs": "bigint", **dict.fromkeys(figures, "double")})
+
+
+def _per_group(
+    sums: DataFrame, key: str, compute: Callable[[dict], list], columns: Schema
+) -> DataFrame:
+    """The key of each row of sums, with the ``columns`` computed from that row."""
 
-    def solve_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups in batches:
-            solved = pd.DataFrame(map(figures_of, groups.to_dict("records")), columns=figures)
-            yield groups[[key, "n_obs"]].join(solved)
+            computed = pd.DataFrame(map(compute, groups.to_dict("records")), columns=list(columns))
+            yield groups[[key]].join(computed)
 
-    schema = {key: dict(rows.dtypes)[key], "n_obs": "bigint", **dict.fromkeys(figures, "double")}
-    sums = rows.groupBy(key).agg(*moment_sums([*features, target]))
-    return sums.mapInPandas(solve_groups, ddl(schema))
+    return sums.mapInPandas(apply, ddl({key: dict(sums.dtypes)[key], **columns}))

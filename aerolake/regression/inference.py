@@ -55,11 +55,11 @@ def t_tests(model: Fit, covariance: np.ndarray, confidence: float) -> list[dict]
 def coefficient_table(model: Fit, confidence: float = 0.95) -> DataFrame:
     """One row per coefficient with its classical inference; all repeat ``n_obs``, R² and RMSE."""
     solution = model.solution
-    covariance = solution.inverse * solution.rss / (model.n - solution.rank or np.nan)
+    covariance = solution.inverse * model.rss / (model.n - solution.rank or np.nan)
     overall = {
         "n_obs": model.n,
-        "r2": 1 - solution.rss / solution.tss,
-        "rmse": np.sqrt(solution.rss / model.n),
+        "r2": 1 - model.rss / solution.tss,
+        "rmse": np.sqrt(model.rss / model.n),
     }
     rows = (row | overall for row in t_tests(model, covariance, confidence))
     return result_table(model, rows, {"feature": "string", "n_obs": "bigint"})
@@ -68,9 +68,9 @@ def coefficient_table(model: Fit, confidence: float = 0.95) -> DataFrame:
 @np.errstate(all="ignore")
 def fit_summary(model: Fit) -> DataFrame:
     """One row: R², the overall F test, the likelihood criteria and the condition number."""
-    n, rank, rss, tss = model.n, model.solution.rank, model.solution.rss, model.solution.tss
+    n, rank, rss, tss = model.n, model.solution.rank, model.rss, model.solution.tss
     df_model, df_resid = rank - 1, n - rank
-    f_stat = ((tss - rss) / df_model) / (rss / df_resid)
+    f_stat = ((tss - rss) / df_model) / (rss / (df_resid or np.nan))
     log_likelihood = -n / 2 * (np.log(2 * np.pi * rss / n) + 1)
     condition_number = None
     if rank == len(model.coefficients):
@@ -100,7 +100,7 @@ def collinearity(model: Fit) -> DataFrame:
     def inflation(place: int) -> float | None:
         others = [other for other in places if other != place]
         explained = solve(model.moments.pick([*others, place]))
-        own_share = explained.rss / explained.tss
+        own_share = explained.unexplained / explained.tss
         return 1 / own_share if own_share >= UNEXPLAINED_FLOOR else None
 
     inflations = [inflation(place) for place in places]

@@ -1,4 +1,4 @@
-"""Least squares from one pass over the rows.
+"""Least squares from sums over the rows.
 
 Spark adds up the products of every pair of variables, and the coefficients follow from those sums.
 MLlib does the same, but gives no standard errors, and arbitrary coefficients, once features are
@@ -7,6 +7,7 @@ collinear, which delay causes easily are. Here a singular design has its minimum
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import combinations_with_replacement
 from typing import Self
 
@@ -19,8 +20,7 @@ from aerolake.regression.design import FEATURES, INTERCEPT, TARGET
 COLLINEAR_BELOW = 1e-11
 """An eigenvalue of the features' correlation matrix under this counts as zero."""
 
-EXACT_FIT_BELOW = 1e-13
-"""An unexplained share of the variance under this is the noise of subtracting sums."""
+_ROUNDING = 64 * np.finfo(float).eps
 
 
 def moment_sums(variables: Sequence[str], weight: str | None = None) -> list[Column]:
@@ -77,6 +77,13 @@ class Moments:
         tiny_spread = np.diag(self.centred) < 1e-4 * np.diag(self.products)[1:]
         return bool((tiny_spread & self.varies).any())
 
+    def transformed(self, matrix: np.ndarray, offsets: np.ndarray) -> Self:
+        """The moments of ``matrix @ variables + offsets``."""
+        affine = np.eye(len(offsets) + 1)
+        affine[1:] = np.column_stack([offsets, matrix])
+        centred = matrix @ self.centred @ matrix.T
+        return Moments(self.n, affine @ self.products @ affine.T, np.diag(centred) > 0, centred)
+
     def pick(self, variables: Sequence[int]) -> Self:
         """The moments of some of the variables, in the given order."""
         variables, places = list(variables), [0, *(variable + 1 for variable in variables)]
@@ -90,13 +97,15 @@ class Solution:
 
     Attributes:
         inverse: the pseudo-inverse of the design's product matrix.
-        rss, tss: the residual and the centred total sum of squares.
+        tss: the centred total sum of squares.
+        unexplained: ``tss`` less what the features explain. As a difference of sums it is good
+            only to about 1e-13 of ``tss``; :attr:`Fit.rss` is the precise figure.
     """
 
     coefficients: np.ndarray
     inverse: np.ndarray
     rank: int
-    rss: np.float64
+    unexplained: np.float64
     tss: np.float64
 
 
@@ -130,12 +139,11 @@ def solve(moments: Moments) -> Solution:
     projection = np.eye(width) - idle @ np.linalg.solve(idle.T @ idle, idle.T)
 
     tss = centred[-1, -1]
-    rss = tss - slopes @ centred[:-1, -1]
     return Solution(
         coefficients=projection @ coefficients,
         inverse=projection @ inverse @ projection,
         rank=1 + int(kept.sum()),
-        rss=rss if rss > EXACT_FIT_BELOW * tss else np.float64(0),
+        unexplained=np.maximum(tss - slopes @ centred[:-1, -1], 0),
         tss=tss,
     )
 
@@ -158,6 +166,20 @@ class Fit:
     def coefficients(self) -> dict[str, float]:
         return dict(zip((INTERCEPT, *self.features), self.solution.coefficients, strict=True))
 
+    @cached_property
+    def rss(self) -> np.float64:
+        """The sum of the squared residuals, from a further pass; NaN without rows."""
+        if 0 < self.n == self.solution.rank:
+            return np.float64(0)
+        (total,) = self.residuals().selectExpr("sum(residual * residual)").first()
+        return np.float64(total)
+
+    @property
+    def has_residuals(self) -> bool:
+        """Whether the residuals are more than the rounding of the terms that they are made of."""
+        terms = np.append(self.solution.coefficients, 1) ** 2 @ np.diag(self.moments.products)
+        return bool(self.n > self.solution.rank and self.rss > _ROUNDING**2 * terms)
+
     def residuals(self, rows: DataFrame | None = None) -> DataFrame:
         """Its own rows, or others, with ``fitted`` and ``residual`` added."""
         rows = self.rows if rows is None else rows

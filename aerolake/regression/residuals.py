@@ -121,7 +121,7 @@ def residual_tests(model: Fit, key: str = "record_id") -> DataFrame:
     powers, squared_steps = _power_sums_and_steps(model, key)
     n = np.float64(model.n)
     # Residuals average zero, so their plain moments are central. An exact fit leaves only noise.
-    m2, m3, m4 = powers / n if model.solution.rss > 0 else np.full(3, np.nan)
+    m2, m3, m4 = powers / n if model.has_residuals else np.full(3, np.nan)
     skew, kurtosis = m3 / m2**1.5, m4 / m2**2
     jarque_bera = n / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4)
     omnibus = _skew_score(skew, n) ** 2 + _kurtosis_score(kurtosis, n) ** 2 if n >= 8 else np.nan

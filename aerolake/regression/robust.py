@@ -21,8 +21,8 @@ def huber_table(base: Fit, tuning: float = 1.345) -> DataFrame:
     The loss is quadratic up to ``delta``, which is ``tuning`` times the base RMSE, and linear
     beyond. The rows are read several times, so they should be stored.
     """
-    delta = tuning * np.sqrt(base.solution.rss / max(base.n, 1))
-    robust = _minimise(base, delta) if delta > 0 else base.solution.coefficients
+    delta = tuning * np.sqrt(base.rss / max(base.n, 1))
+    robust = _minimise(base, delta) if base.has_residuals else base.solution.coefficients
     rows = (
         {"feature": name, "coef": coef, "ols_coef": ols_coef, "delta": delta, "n_obs": base.n}
         for (name, ols_coef), coef in zip(base.coefficients.items(), robust, strict=True)

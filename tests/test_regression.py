@@ -118,6 +118,28 @@ def test_a_large_offset_costs_no_precision(spark):
     assert list(shifted.solution.coefficients[1:]) == close(brute_force(made_up_cases()).coef[1:])
 
 
+def nearly_exact(cases):
+    noise = 1e-5 * np.random.default_rng(4).normal(size=len(cases))
+    return 4 + cases[list(FEATURES)].sum(axis=1) + noise
+
+
+def test_a_nearly_exact_fit_keeps_its_small_errors(spark):
+    cases = made_up_cases(**{TARGET: nearly_exact})
+    rmse, model = brute_force(cases).e.std(), model_of(spark, cases)
+    table = inference.coefficient_table(model).toPandas()
+    assert table.rmse[0] == pytest.approx(rmse, rel=1e-6)
+    assert (table.std_err > 0).all() and table.t_value.notna().all()
+    grouped = fit_per_group(model.rows.withColumn("group", F.lit(1)), "group")
+    assert grouped.first().rmse == pytest.approx(rmse, rel=1e-6)
+
+
+def test_a_large_offset_costs_a_group_no_precision(spark):
+    shifted = model_of(spark, made_up_cases(weather_delay=lambda cases: cases.weather_delay + 1e8))
+    found = fit_per_group(shifted.rows.withColumn("group", F.lit(1)), "group").first()
+    expected = brute_force(made_up_cases())
+    assert found[3:] == close((*expected.coef[1:], expected.e.std(), expected.r2))
+
+
 def test_inference_agrees_with_mllib(spark):
     model = model_of(spark, made_up_cases(40))
     vectors = model.rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
