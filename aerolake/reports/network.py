@@ -4,10 +4,6 @@ Flights are reduced to links once. The iterations then run on the links, many st
 each job's result is stored to cut the lineage.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from aerolake.functions.flights import IS_FLOWN
@@ -15,9 +11,10 @@ from aerolake.functions.sql import double_literal, inline_rows, named
 from aerolake.operators.joins import lookup_join
 from aerolake.operators.stacking import stack
 from aerolake.schemas import ROUTE
-from aerolake.sources.scratch import materialize
+from aerolake.sources.scratch import Workspace, materialize
 
 LEGS_PER_JOB = 4
+RANK_STEPS_PER_JOB = 8
 PAIRS_PER_TASK = 100_000
 
 
@@ -57,20 +54,13 @@ def route_min_legs(flights: DataFrame) -> DataFrame:
 
 
 def airport_pagerank(
-    flights: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    links_per_block: int = 1_000_000,
+    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Each airport's departures, arrivals and PageRank, with links weighted by their flights.
 
     The scores add up to 1, and their errors to less than ``tolerance``. An airport without
     departures passes its score to all airports evenly. That only rescales the solution, so such
     scores are left to drain away and the result is scaled back up.
-
-    Plain power iteration takes over a hundred jobs. Here airports are hashed into blocks of
-    bounded size, a task settles the flow within its block, and only the flow between blocks needs
-    further jobs.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
@@ -88,47 +78,43 @@ def airport_pagerank(
         "destination_airport AS airport",
         f"{double_literal(damping)} * count / departures AS share",
     )
-    blocks = max(1, math.ceil(routes.count() / links_per_block))
-    scores, total = _flow(airports, links, blocks, damping, tolerance)
-    shares = scores.selectExpr("airport", f"score / {double_literal(total)} AS score")
+    with Workspace(flights.sparkSession, "pagerank") as work:
+        shares = materialize(_flow(airports, links, damping, tolerance, work), "scores")
     return lookup_join(airports, shares, {"airport": "airport"}, "inner")
 
 
 def _flow(
-    airports: DataFrame, links: DataFrame, blocks: int, damping: float, tolerance: float
-) -> tuple[DataFrame, float]:
-    """Solve ``score = 1 + the shares received``; return the scores and their sum.
+    airports: DataFrame, links: DataFrame, damping: float, tolerance: float, work: Workspace
+) -> DataFrame:
+    """Iterate ``score = 1 + the shares received`` to its fixed point, and scale that to sum to 1.
 
-    Scores only ever rise, so the growth of the flow between blocks bounds the remaining error.
+    Each job starts by rescaling the scores so that as much drains away as is put in, which removes
+    the error that would be slowest to fade. Every step shrinks the rest by ``damping`` at least,
+    so the change over a job bounds what remains.
     """
-    block = f"pmod(xxhash64(airport), {blocks})"
-    is_inner = f"pmod(xxhash64(giver), {blocks}) = {block}"
-    fixed = [links.where(is_inner), airports.selectExpr("airport", "1D AS income")]
-    margin = tolerance * (1 - damping) / 4
-
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        return _settle_block(rows, steps=math.ceil(math.log(margin, damping)))
-
-    inflow, received = [], 0.0
+    # Through a link to itself, an airport keeps its row and what else is known of it.
+    drain = f"if(departures = 0, 1, {double_literal(1 - damping)}) AS own_drain"
+    links = work.store(stack([links, airports.selectExpr("airport AS giver", "airport", drain)]))
+    step = named(
+        score="1 + coalesce(sum(share * score), 0)",
+        start="max(if(own_drain IS NULL, NULL, start))",
+        drain="max(own_drain)",
+    )
+    shrinkage = damping**RANK_STEPS_PER_JOB
+    scores, scale = airports.selectExpr("airport", "1D AS score"), 1 / (1 - damping)
     while True:
-        by_block = stack(fixed + inflow).groupBy(*named(block=block))
-        settled = by_block.applyInPandas(settle, "airport string, score double")
-        scores = materialize(settled, "scores")
-        passed = lookup_join(links.where(f"NOT {is_inner}"), scores, {"giver": "airport"}, "inner")
-        inflow = [passed.groupBy("airport").agg(*named(income="sum(share * score)"))]
-        sums = ("coalesce(sum(score), 0)", "coalesce(sum(income), 0)")
-        total, now_received = stack([scores, *inflow]).selectExpr(*sums).first()
-        if now_received - received <= margin * total:
-            return scores, total
-        received = now_received
-
-
-def _settle_block(rows: pd.DataFrame, steps: int) -> pd.DataFrame:
-    """Iterate within one block, whose rows are its inner links and its airports' outside income."""
-    income = rows.groupby("airport")["income"].sum()
-    links = rows.dropna(subset="giver")
-    givers, takers = (income.index.get_indexer(links[end]) for end in ("giver", "airport"))
-    shares, score = links["share"].to_numpy(), income.to_numpy()
-    for _ in range(steps):
-        score = income.to_numpy() + np.bincount(takers, shares * score[givers], len(income))
-    return pd.DataFrame({"airport": income.index, "score": score})
+        rescaled = f"score * {double_literal(scale)}"
+        scores = scores.select("airport", *named(score=rescaled, start=rescaled))
+        for _ in range(RANK_STEPS_PER_JOB):
+            givers = scores.withColumnRenamed("airport", "here")
+            passed = lookup_join(givers, links, {"here": "giver"}, "inner")
+            scores = passed.groupBy("airport").agg(*step)
+        scores, seen = work.store_measured(
+            scores,
+            total="coalesce(sum(score), 1)",
+            change="coalesce(sum(abs(score - start)), 0)",
+            scale="count(*) / sum(drain * score)",
+        )
+        if 2 * seen["change"] * shrinkage / (1 - shrinkage) <= tolerance * seen["total"]:
+            return scores.selectExpr("airport", f"score / {double_literal(seen['total'])} AS score")
+        scale = seen["scale"]

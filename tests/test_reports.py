@@ -138,10 +138,10 @@ def test_pagerank_solves_its_linear_system(spark, data_dir):
     assert_same_rows(network.airport_pagerank(flights).collect(), exact_pagerank(links, 0.85))
 
 
-def test_pagerank_in_several_blocks_handles_loops_dead_ends_and_islands(spark):
+def test_pagerank_handles_loops_dead_ends_and_islands(spark):
     links = ["AB", "AB", "AC", "BC", "CA", "CC", "CD", "EA", "XY", "YX"]
-    ranked = network.airport_pagerank(links_of(spark, *links), damping=0.1, links_per_block=4)
-    assert_same_rows(ranked.collect(), exact_pagerank(list(map(tuple, links)), 0.1))
+    ranked = network.airport_pagerank(links_of(spark, *links))
+    assert_same_rows(ranked.collect(), exact_pagerank(list(map(tuple, links)), 0.85))
 
 
 def test_an_empty_network_gives_empty_reports(spark):
