@@ -48,8 +48,14 @@ def _possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _in_buckets_with(rows: DataFrame, bucket: str, condition: str) -> DataFrame:
-    """The rows of those buckets that meet a condition on their aggregates."""
-    rows = rows.withColumn("_bucket", F.expr(bucket))
-    wanted = rows.groupBy("_bucket").agg(*named(wanted=condition)).where("wanted").drop("wanted")
-    wanted = materialize(wanted, "repeated-keys")
-    return lookup_join(rows, wanted, {"_bucket": "_bucket"}, "left_semi").drop("_bucket")
+    """The rows of those buckets that meet a condition on their aggregates.
+
+    If those are too many to broadcast, all rows stay: a join would shuffle them whole, which is
+    what this was to save.
+    """
+    bucketed = rows.withColumn("_bucket", F.expr(bucket))
+    judged = bucketed.groupBy("_bucket").agg(*named(wanted=condition))
+    wanted = materialize(judged.where("wanted").drop("wanted"), "repeated-keys")
+    if not is_small(wanted):
+        return rows
+    return lookup_join(bucketed, wanted, {"_bucket": "_bucket"}, "left_semi").drop("_bucket")

@@ -72,3 +72,13 @@ def test_lists_are_broadcast_only_while_they_are_small(plan_of, request):
     assert steps(plan_of(reports.state_delay_causes), "BroadcastHashJoin") == 3
     request.getfixturevalue("without_broadcasts")
     assert steps(plan_of(reports.state_delay_causes), "BroadcastHashJoin") == 0
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_many_repeated_keys_are_grouped_without_a_join(plan_of):
+    assert not re.search("Join|Generate", plan_of(quality.duplicate_flights))
+
+
+def test_a_wide_projection_is_not_generated_as_one_method(plan_of):
+    # A step inside whole-stage code generation would have "[codegen id : n]" after its name.
+    assert steps(plan_of(operators.coerce_numeric), "Project") == 1
