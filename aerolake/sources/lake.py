@@ -3,26 +3,36 @@
 The files are the truth and the catalog only names them. All tables are external, so registering
 one again never removes data. Each keeps its definition beside its files, so a session with an
 empty catalog finds it on first use. A table takes one writer at a time.
+
+A table is replaced by writing to the one of its two load folders that is not in use, and then
+pointing the definition at it. Until then, and if the write fails, readers see the old rows.
 """
 
+import hashlib
 import json
 import threading
 import uuid
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
 from typing import Self
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.sql import ddl, quoted, text_literal
+from aerolake.operators.stacking import stack
+from aerolake.schemas import Schema
+from aerolake.session import side_by_side
 from aerolake.sources.scratch import scratch_path
-from aerolake.sources.storage import Storage, literal_path, parquet_writer
+from aerolake.sources.storage import Entry, Storage, literal_path, parquet_writer
 
 LAYERS = ("bronze", "silver", "gold")
 
 STORED_PLACE = "shiftright(xxhash64(_metadata.file_path), 1) + _metadata.row_index"
 """SQL for a stand-in ``record_id`` of a stored row: stable, and rising within each file."""
 
+_LOAD_FOLDERS = ("load-a", "load-b")
+
 # A stream registers its table anew after each batch; readers in other threads wait for that.
 _table_locks: dict[str, threading.RLock] = {}
 
@@ -34,12 +44,16 @@ class Definition:
     Attributes:
         location: where the data lies, if not in the table's own folder.
         partitions: the folder of each ``column=value``, if they are not all under the location.
+        load: the subfolder that is the table's own since it was last replaced, if it ever was.
+        undelivered: the columns that are null throughout because the source did not have them.
     """
 
     schema: dict[str, str]
     partition_by: str | None = None
     location: str | None = None
     partitions: dict[str, str] = field(default_factory=dict)
+    load: str | None = None
+    undelivered: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -56,14 +70,23 @@ class Table:
         self._definition_path = f"{self.path}/_definition.json"
         self._lock = _table_locks.setdefault(self.name, threading.RLock())
 
+    @property
+    def folder(self) -> str:
+        """Where rows and records of progress are added. Replacing the table starts a fresh one."""
+        return self._folder_of(self._stored_definition() or Definition({}))
+
+    @property
+    def undelivered(self) -> list[str]:
+        """The columns that no source file had."""
+        return (self._stored_definition() or Definition({})).undelivered
+
     def exists(self) -> bool:
-        """Whether the table can be read; a stored one that the catalog lacks gets registered."""
+        """Whether the table can be read; a stored one gets registered as it now stands."""
         with self._lock:
-            if self.spark.catalog.tableExists(self._sql_name):
-                return True
-            if stored := self._stored_definition():
-                self._enter_in_catalog(stored)
-            return stored is not None
+            stamp, text = self._own_stamp(), self._stored_text()
+            if text and stamp != self._stamp(text):
+                self._enter_in_catalog(text)
+            return bool(text)
 
     def read(self) -> DataFrame:
         """The table as it is stored now, read through its registered name."""
@@ -78,19 +101,50 @@ class Table:
         schema = dict(self.spark.read.parquet(literal_path(path)).dtypes)
         self.register(Definition(schema, location=Storage(self.spark, path).absolute(path)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._require_own_name()
-        parquet_writer(rows).save(self.path)
-        self.register(Definition(dict(rows.dtypes)))
+    def overwrite(
+        self, rows: DataFrame, partition_by: str | None = None, batches: Collection[str] = ()
+    ) -> None:
+        """Replace the whole table. ``batches`` names those that ``rows`` already include."""
+        definition = Definition(dict(rows.dtypes), partition_by, load=self._spare_load())
+        folder, writer = self._folder_of(definition), parquet_writer(rows)
+        writer.save(folder, partitionBy=partition_by)
+        for batch in batches:
+            self.storage.mark_committed(f"{folder}/_batches/{_label(batch)}")
+        self._publish(definition)
+
+    def take_over(self, staged: str, schema: Schema, undelivered: Collection[str] = ()) -> None:
+        """Replace the whole table with the Parquet files that this run wrote to ``staged``.
+
+        They are moved if they lie on the lake's file system, and copied otherwise.
+        """
+        definition = Definition(dict(schema), load=self._spare_load(), undelivered=[*undelivered])
+        folder, can_move = self._folder_of(definition), self.storage.holds(staged)
+
+        def move(file: Entry) -> None:
+            self.storage.move(file.path, f"{folder}/{file.name}")
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+        rows = self.spark.read.schema(ddl(schema)).parquet(literal_path(staged))
+        parquet_writer(rows.limit(0) if can_move else rows).save(folder)
+        side_by_side(self.spark, move, self.storage.entries(staged) if can_move else [])
+        self._publish(definition)
+
+    def replace_partitions(
+        self, rows: DataFrame, column: str, undelivered: Collection[str] = ()
+    ) -> None:
         """Replace the partitions that ``rows`` has values of ``column`` for, and no others."""
+        stored = self._stored_definition()
+        if stored and (stored.location or "").startswith(f"{self.path}/"):
+            # Merges have given the table a layout of their own, so it is laid out afresh.
+            merged, new = self.read(), rows.select(column)
+            others = merged.join(new, merged[column].eqNullSafe(new[column]), "left_anti")
+            self.overwrite(stack([rows, others]), column)
+            return
         definition = self._widened(rows, column)
+        lacking = [name for name in undelivered if not stored or name in stored.undelivered]
         # The option holds for writes to a path only; saveAsTable would drop the other partitions.
         writer = parquet_writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).save(self.path)
-        self.register(definition)
+        writer.partitionBy(column).save(self._folder_of(definition))
+        self._publish(replace(definition, undelivered=lacking))
 
     def append_batch(self, rows: DataFrame, batch: str) -> bool:
         """Append ``rows`` by column name, unless this batch is already in; say if it was new.
@@ -98,36 +152,48 @@ class Table:
         New columns widen the table. The batch is written aside and its files are moved in once it
         is complete, so offering it again after a stop at any point finishes the work.
         """
-        definition = self._widened(rows)
-        label = quote(batch, safe="")
-        staged = f"{self.path}/_batches/batch-{label}"
+        definition, label = self._widened(rows), _label(batch)
+        folder = self._folder_of(definition)
+        staged = f"{folder}/_batches/{label}"
         is_new = not self.storage.is_committed(staged)
         if is_new:
             parquet_writer(rows).save(staged)
         for file in self.storage.entries(staged):
-            self.storage.move(file.path, f"{self.path}/batch-{label}-{file.name}")
-        self.register(definition)
+            self.storage.move(file.path, f"{folder}/{label}-{file.name}")
+        self._publish(definition)
         return is_new
 
+    def batches(self) -> list[str]:
+        """The batches that the table holds."""
+        staged = self.storage.entries(f"{self.folder}/_batches")
+        labels = (entry.name for entry in staged if self.storage.is_committed(entry.path))
+        return [unquote(label.removeprefix(_label(""))) for label in labels]
+
     def register(self, definition: Definition) -> None:
         """Point the table's name at its files, creating the layer's database if it is absent."""
-        self._require_own_name()
+        stored = self._stored_definition()
+        self._publish(replace(definition, load=stored and stored.load))
+
+    def _publish(self, definition: Definition) -> None:
         text = json.dumps(asdict(definition))
         with self._lock:
+            self._own_stamp()
             if text != self._stored_text():
                 self.storage.write_text(self._definition_path, text)
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
-            self._enter_in_catalog(definition)
+            self._enter_in_catalog(text)
 
-    def _enter_in_catalog(self, definition: Definition) -> None:
+    def _enter_in_catalog(self, text: str) -> None:
         """Another application that shares the catalog may be doing the same, hence the IFs."""
+        definition = Definition(**json.loads(text))
         sql, name, column = self.spark.sql, self._sql_name, definition.partition_by
         where = text_literal(self._database_path)
         sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {where}")
+        sql(f"DROP TABLE IF EXISTS {name}")
         layout = f"PARTITIONED BY ({quoted(column)})" if column else ""
         sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(definition.schema)}) USING parquet {layout} "
-            f"LOCATION {text_literal(definition.location or self.path)}"
+            f"LOCATION {text_literal(definition.location or self._folder_of(definition))} "
+            f"COMMENT {text_literal(self._stamp(text))}"
         )
         if definition.partitions:
             places = definition.partitions.items()
@@ -136,21 +202,37 @@ class Table:
         elif column:
             self.spark.catalog.recoverPartitions(name)
 
-    def _require_own_name(self) -> None:
-        """A managed table is someone else's, and dropping it would remove its data."""
-        catalog, name = self.spark.catalog, self._sql_name
-        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
-            raise FileExistsError(f"{self.name} is taken by a table that the lake did not make")
+    def _stamp(self, text: str) -> str:
+        """What a catalog entry records: whose it is, and which definition it follows."""
+        return f"{self.path} {hashlib.sha256(text.encode()).hexdigest()[:16]}"
+
+    def _own_stamp(self) -> str | None:
+        """The stamp of the catalog's table of this name, if any; it must be this lake's."""
+        with self._lock:
+            if not self.spark.catalog.tableExists(self._sql_name):
+                return None
+            stamp = self.spark.catalog.getTable(self._sql_name).description or ""
+        if stamp.rpartition(" ")[0] != self.path:
+            raise FileExistsError(f"{self.name} is taken by a table that is not at {self.path}")
+        return stamp
+
+    def _spare_load(self) -> str:
+        self._own_stamp()
+        in_use = (self._stored_definition() or Definition({})).load
+        return next(name for name in _LOAD_FOLDERS if name != in_use)
+
+    def _folder_of(self, definition: Definition) -> str:
+        return f"{self.path}/{definition.load}" if definition.load else self.path
 
     def _widened(self, rows: DataFrame, partition_by: str | None = None) -> Definition:
         """The definition once ``rows`` are added: the stored columns, then those that are new."""
-        self._require_own_name()
+        self._own_stamp()
         stored = self._stored_definition() or Definition({}, partition_by)
-        if stored != Definition(stored.schema, partition_by):
+        if stored.location or stored.partitions or stored.partition_by != partition_by:
             raise ValueError(f"rows can't be added to {self.name} in this way, given its layout")
         if changed := [name for name, kind in rows.dtypes if stored.schema.get(name, kind) != kind]:
             raise TypeError(f"{self.name} stores these columns with another type: {changed}")
-        return Definition(stored.schema | dict(rows.dtypes), partition_by)
+        return replace(stored, schema=stored.schema | dict(rows.dtypes))
 
     def _stored_definition(self) -> Definition | None:
         text = self._stored_text()
@@ -161,11 +243,15 @@ class Table:
         return self.storage.first_line(path) if self.storage.exists(path) else None
 
 
+def _label(batch: str) -> str:
+    return f"batch-{quote(batch, safe='')}"
+
+
 class Lake:
     """The Bronze, Silver and Gold layers under one root, at any location Spark can reach.
 
     Their databases are ``<prefix>_bronze``, ``<prefix>_silver`` and ``<prefix>_gold``. Lakes that
-    share a catalog need different prefixes.
+    share a catalog need different prefixes; a name that another lake holds is an error.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "flights") -> None:

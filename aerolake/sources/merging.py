@@ -1,10 +1,12 @@
 """Upserts on plain Parquet: folding batches into a stored table, each exactly once.
 
-A merge never changes a stored file. It writes the partitions it touched to a new folder,
-``_versions/<number>-<batch>``, which counts once Spark has marked the write as complete, and then
-points the table at it. The folder names double as the record of which batches are in.
+A merge never changes a file that the table points at. Each partition has a ring of a few version
+folders. A merge writes the partitions it touches to their next one, and takes effect by adding an
+entry to a log, which names the batch and every partition's version. Storage therefore stays within
+a fixed multiple of the table, and a reader has a few merges' time to finish.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -15,7 +17,9 @@ from pyspark.sql import functions as F
 from aerolake.sources.lake import Definition, Table
 from aerolake.sources.storage import literal_path, parquet_writer
 
-_WHOLE_TABLE = ""
+VERSIONS_KEPT = 4
+
+_WHOLE_TABLE = "all"
 
 
 @dataclass(frozen=True)
@@ -47,60 +51,75 @@ class MergedTable:
         self.table = table
         self._combine = combine
         self._partitioning = partitioning
-        self._versions = f"{table.path}/_versions"
-        self._batches: set[str] = set()
-        self._newest: dict[str, str] = {}
-        for version in table.storage.entries(self._versions):
-            if table.storage.is_committed(version.path):
-                self._adopt(version.path)
+        self._versions, self._log = f"{table.folder}/_versions", f"{table.folder}/_merges"
+        entries = [entry for entry in table.storage.entries(self._log) if entry.size]
+        self._batches = {unquote(entry.name.split("-", 1)[1]) for entry in entries}
+        self._newest: dict[str, int] = {}
+        if entries:
+            self._newest = json.loads(table.storage.first_line(entries[-1].path))
+
+    def holds(self, batch: str) -> bool:
+        """Whether a batch has been folded in."""
+        return batch in self._batches
 
     def merge(self, changes: DataFrame, batch: str) -> bool:
         """Fold in one batch, unless it is already in; say if it was new.
 
         Readers never see part of a batch.
         """
-        is_new = batch not in self._batches
+        is_new = not self.holds(batch)
         if is_new:
-            folder = f"{self._versions}/{len(self._batches):09d}-{quote(batch, safe='')}"
             if self._partitioning:
-                self._write_touched_partitions(changes, self._partitioning, folder)
+                touched = self._write_touched_partitions(changes, self._partitioning)
             else:
-                parquet_writer(self._combined(changes, [_WHOLE_TABLE])).save(folder)
-            self._adopt(folder)
+                touched = [_WHOLE_TABLE]
+                folder = self._folder(_WHOLE_TABLE, self._next_version(_WHOLE_TABLE))
+                parquet_writer(self._combined(changes, touched)).save(folder)
+            newest = self._newest | {name: self._next_version(name) for name in touched}
+            entry = f"{self._log}/{len(self._batches):09d}-{quote(batch, safe='')}"
+            self.table.storage.write_text(entry, json.dumps(newest))
+            self._newest = newest
+            self._batches.add(batch)
         self.table.register(self._definition(changes))
         return is_new
 
-    def _write_touched_partitions(
-        self, changes: DataFrame, partitioning: Partitioning, folder: str
-    ) -> None:
-        column, partition = partitioning.column, F.expr(partitioning.expression)
+    def _write_touched_partitions(self, changes: DataFrame, by: Partitioning) -> list[str]:
+        column, partition = by.column, F.expr(by.expression)
         changes.persist()
         try:
-            values = changes.select(partition).distinct().collect()
-            merged = self._combined(changes, [f"{column}={value}" for (value,) in values])
-            merged = merged.withColumn(column, partition).repartition(len(values) or 1, column)
-            parquet_writer(merged).partitionBy(column).save(folder)
+            values = [value for (value,) in changes.select(partition).distinct().collect()]
+            touched = [f"{column}={value}" for value in values]
+            if values:
+                pairs = zip(values, map(self._next_version, touched), strict=True)
+                version = F.create_map(*(F.lit(x) for pair in pairs for x in pair))[partition]
+                merged = self._combined(changes, touched)
+                merged = merged.withColumns({"version": version, column: partition})
+                writer = parquet_writer(merged.repartition(len(values), column))
+                writer = writer.option("partitionOverwriteMode", "dynamic")
+                writer.partitionBy("version", column).save(self._versions)
+            return touched
         finally:
             changes.unpersist()
 
     def _combined(self, changes: DataFrame, partitions: list[str]) -> DataFrame:
-        folders = [literal_path(self._newest[name]) for name in partitions if name in self._newest]
-        if folders:
+        current = self._current_folders()
+        if folders := [literal_path(current[name]) for name in partitions if name in current]:
             stored = changes.sparkSession.read.schema(changes.schema).parquet(*folders)
             changes = stored.unionByName(changes)
         return self._combine(changes)
 
-    def _adopt(self, folder: str) -> None:
-        """Make a committed folder the newest version of the partitions that it holds."""
-        self._batches.add(unquote(folder.rsplit("/", 1)[1].split("-", 1)[1]))
-        if self._partitioning:
-            self._newest |= {entry.name: entry.path for entry in self.table.storage.entries(folder)}
-        else:
-            self._newest[_WHOLE_TABLE] = folder
+    def _next_version(self, partition: str) -> int:
+        return (self._newest.get(partition, -1) + 1) % VERSIONS_KEPT
+
+    def _folder(self, partition: str, version: int) -> str:
+        return f"{self._versions}/version={version}/{partition}"
+
+    def _current_folders(self) -> dict[str, str]:
+        return {name: self._folder(name, version) for name, version in self._newest.items()}
 
     def _definition(self, rows: DataFrame) -> Definition:
         shown = {name: kind for name, kind in rows.dtypes if not name.startswith("_")}
         if not self._partitioning:
-            return Definition(shown, location=self._newest[_WHOLE_TABLE])
+            return Definition(shown, location=self._current_folders()[_WHOLE_TABLE])
         column = self._partitioning.column
-        return Definition(shown | {column: "int"}, column, partitions=dict(self._newest))
+        return Definition(shown | {column: "int"}, column, partitions=self._current_folders())

@@ -67,6 +67,10 @@ class Workspace:
         observation = Observation()
         return self.store(rows.observe(observation, *named(**aggregates))), observation.get
 
+    def path_of(self, stored: DataFrame) -> str:
+        """The folder of a table that :meth:`store` returned."""
+        return self._paths[stored]
+
     def release(self, stored: DataFrame) -> None:
         """Free a table that :meth:`store` returned and that nothing will read again."""
         self._storage.remove(self._paths.pop(stored))

@@ -48,6 +48,15 @@ class Storage:
         """Whether a :func:`parquet_writer` job ran to its end in this folder."""
         return self.exists(f"{folder}/{_COMMIT_MARKER}")
 
+    def mark_committed(self, folder: str) -> None:
+        """Make a folder count as written in full."""
+        self.write_text(f"{folder}/{_COMMIT_MARKER}", "")
+
+    def holds(self, path: str) -> bool:
+        """Whether a path lies on this file system, so that files can be moved from it."""
+        other = self._path(path).getFileSystem(self._files.getConf())
+        return other.getUri().equals(self._files.getUri())
+
     def entries(self, folder: str, hidden_too: bool = False) -> list[Entry]:
         """What a folder holds, by name; nothing if there is no such folder.
 

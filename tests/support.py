@@ -27,8 +27,12 @@ PLAIN_FLIGHT = {
 }
 
 FLIGHT_HEADER = "YEAR,MONTH,DAY,AIRLINE,ORIGIN_AIRPORT,DESTINATION_AIRPORT,CANCELLED"
+DELAY_HEADER = "DEPARTURE_DELAY,ARRIVAL_DELAY,WEATHER_DELAY"
 SOUND_DELIVERY = {
-    "flights": f"{FLIGHT_HEADER}\n" + "2015,1,1,AA,LAX,JFK,0\n" * 2 + "2015,2,1,AA,JFK,LAX,1\n",
+    "flights": (
+        f"{FLIGHT_HEADER},{DELAY_HEADER}\n"
+        "2015,1,1,AA,LAX,JFK,0,10,5,\n2015,1,1,AA,LAX,JFK,0,30,40,20\n2015,2,1,AA,JFK,LAX,1,,,\n"
+    ),
     "airlines": "IATA_CODE,AIRLINE\nAA,Alpha Air\n",
     "airports": "IATA_CODE,AIRPORT,CITY,STATE,COUNTRY\nLAX,West Field,,,\nJFK,East Field,,,\n",
 }
@@ -52,6 +56,8 @@ _EDGE_ROWS = [
 
 def data_folder(name: str) -> str:
     """One of the folders of generated tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.01 and its siblings")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

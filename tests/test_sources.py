@@ -1,6 +1,7 @@
 """CSV files, lake tables, merged tables and working storage."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -13,9 +14,12 @@ from aerolake.sources.csv_files import (
     find_deliveries,
     open_delivery,
     read_cells,
+    read_first_cells,
+    with_record_number,
 )
-from aerolake.sources.merging import MergedTable, Partitioning
-from aerolake.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
+from aerolake.sources.lake import Lake
+from aerolake.sources.merging import VERSIONS_KEPT, MergedTable, Partitioning
+from aerolake.sources.scratch import SHARED_FOLDER_SETTING, Workspace, materialize, scratch_path
 from aerolake.sources.storage import Storage
 from tests.support import in_new_session, rows_of, write_files
 
@@ -71,6 +75,21 @@ def test_source_order_holds_across_parts_and_splits(spark, tmp_path):
     assert file.size_bytes == sum(map(len, parts.values())) - 2 * len("A\n")
 
 
+def test_a_file_with_blank_lines_is_split_and_still_numbered_in_line_order(spark, tmp_path):
+    lines = "".join(f"{number}\n \t\n\n" for number in range(1, 601))
+    write_files(tmp_path / "one" / "flights.csv", a=f"A\n{lines}", b="A\n601\n602\n")
+    write_files(tmp_path / "two", flights="A\n1\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        cells = flight_cells(spark, tmp_path, ["a"])
+        assert len(set(rows_of(cells.where("_part = 'a.csv'"), "spark_partition_id()"))) > 5
+        numbered = rows_of(with_record_number(cells, "n"), "n", "int(a)")
+        file = open_delivery(spark, str(tmp_path / "one")).files["flights.csv"]
+        for n in (0, 450, 601):
+            first = read_first_cells(spark, file, ["a"], n)
+            assert rows_of(first, "int(a)") == [(number,) for number in range(1, n + 1)]
+    assert numbered == [(number, number) for number in (1, *range(1, 603))]
+
+
 def pairs(spark, *rows):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, rows))} AS t(key, value)")
 
@@ -85,6 +104,34 @@ def test_replacing_a_partition_leaves_the_files_of_others_alone(spark, lake):
         assert rows_of(view.silver("numbers").read(), "key", "value") == [(1, 10), (2, 21), (3, 30)]
 
 
+def test_a_failed_overwrite_leaves_the_old_rows(spark, lake):
+    table = lake.gold("numbers")
+    for value in (10, 11, 12):
+        table.overwrite(pairs(spark, (1, value)))
+        with pytest.raises(Exception, match="stopped"):
+            table.overwrite(spark.range(1).selectExpr("int(raise_error('stopped')) AS key"))
+        for view in (lake, in_new_session(lake)):
+            assert rows_of(view.gold("numbers").read()) == [(1, value)]
+    assert len(lake.storage.entries(table.path)) == 2
+
+
+def test_a_name_that_another_lake_holds_is_an_error(spark, lake):
+    lake.gold("numbers").overwrite(pairs(spark, (1, 10)))
+    other = Lake(spark, scratch_path(spark, "other"), lake.prefix).gold("numbers")
+    with pytest.raises(FileExistsError, match="is taken"):
+        other.read()
+    with pytest.raises(FileExistsError, match="is taken"):
+        other.overwrite(pairs(spark, (2, 20)))
+
+
+def test_staged_files_are_copied_where_they_cannot_be_moved(spark, lake, monkeypatch):
+    monkeypatch.setattr(Storage, "holds", lambda _storage, _path: False)
+    with Workspace(spark, "staging") as work:
+        staged = work.store(pairs(spark, (1, 10)))
+        lake.gold("numbers").take_over(work.path_of(staged), dict(staged.dtypes))
+    assert rows_of(lake.gold("numbers").read()) == [(1, 10)]
+
+
 def test_appended_batches_match_by_name_and_count_once(spark, lake):
     lake.bronze("numbers").overwrite(pairs(spark, (1, 10)))
     batch = spark.sql("SELECT 'new' AS note, 2 AS key")
@@ -135,7 +182,17 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, lake):
     merged.merge(pairs(spark, (1, 1), (11, 1)), "first")
     merged.merge(pairs(spark, (12, 1)), "second")
     folders = {tuple(path.split("/")[-3:-1]) for path in merged.table.read().inputFiles()}
-    assert folders == {("000000000-first", "tens=0"), ("000000001-second", "tens=1")}
+    assert folders == {("version=0", "tens=0"), ("version=1", "tens=1")}
+
+
+@pytest.mark.parametrize("partitioning", [None, Partitioning("tens", "int(key div 10)")])
+def test_many_merges_do_not_pile_up_versions(spark, lake, partitioning):
+    for batch in range(VERSIONS_KEPT + 3):
+        merged = MergedTable(lake.silver("sums"), add_up, partitioning)
+        merged.merge(pairs(spark, (1, 1)), str(batch))
+    assert rows_of(merged.table.read(), "value") == [(VERSIONS_KEPT + 3,)]
+    files = Path(merged.table.path.removeprefix("file:")).rglob("*.parquet")
+    assert len(list(files)) == VERSIONS_KEPT
 
 
 def test_a_table_can_be_read_while_it_is_registered_anew(spark, lake):
@@ -161,7 +218,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
     lake.gold("ours").overwrite(pairs(spark, (1, 10)))
     pairs(spark, (2, 20)).write.saveAsTable(lake.gold("theirs").name)
     with pytest.raises(FileExistsError):
-        lake.gold("theirs").attach(lake.gold("ours").path)
+        lake.gold("theirs").attach(lake.gold("ours").folder)
     with pytest.raises(FileExistsError):
         lake.gold("theirs").overwrite(pairs(spark, (3, 30)))
     assert rows_of(lake.gold("theirs").read()) == [(2, 20)]
@@ -173,6 +230,17 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_workspace_measures_what_it_stores_and_frees_only_that(spark):
+    kept = materialize(spark.range(3), "numbers")
+    with Workspace(spark, "numbers") as work:
+        stored, seen = work.store_measured(kept, total="sum(id)")
+        _, unseen = work.store_measured(kept.where("id < 0").distinct(), rows="count(*)")
+        path = work.path_of(stored)
+        assert (seen, unseen, stored.count()) == ({"total": 3}, {"rows": 0}, 3)
+    assert not Storage(spark, path).exists(path)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr("aerolake.sources.scratch.SHARED_FOLDER_SETTING", "spark.not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
