@@ -2,16 +2,24 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from aerolake.errors import DataQualityError
-from aerolake.functions.sql import any_of
-from aerolake.quality.files import check_deliveries
+from aerolake.functions.cells import is_missing, is_number
+from aerolake.functions.sql import all_present, any_of, named
+from aerolake.quality.files import file_statuses
 from aerolake.quality.records import FAULTS, with_faults
-from aerolake.schemas import SOURCE_TABLES, SourceTable
+from aerolake.schemas import DATE_PARTS, FLIGHTS, SOURCE_TABLES, SourceTable
 from aerolake.session import side_by_side
-from aerolake.sources.csv_files import FOLDER, open_delivery, read_typed
+from aerolake.sources.csv_files import (
+    FOLDER,
+    Delivery,
+    open_delivery,
+    read_typed,
+    undelivered_columns,
+)
 from aerolake.sources.lake import Lake
+from aerolake.sources.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -22,23 +30,45 @@ QUARANTINE_TABLE = "flights_quarantine"
 def ingest(lake: Lake, source: str, multiline: bool = False) -> dict[str, int]:
     """Replace the three Bronze tables with the CSV files in ``source``; return their row counts.
 
-    Nothing is written unless all three files pass :func:`check_deliveries`.
+    Each file is parsed once, into working storage, while its faults are counted. The lake is not
+    touched unless all three pass the rules of :func:`~aerolake.quality.files.check_deliveries`.
+    Here a date part must moreover be a whole number, as any other would be stored as a null key.
     """
-    deliveries = [open_delivery(lake.spark, source)]
-    checks = check_deliveries(lake.spark, deliveries, multiline=multiline).collect()
-    for file in checks:
-        log.info("%s: %s, %s bytes", file.file_name, file.status, file.size_bytes)
-    if faults := {file.file_name: file.status for file in checks if file.status != "ok"}:
-        raise DataQualityError(f"{source} can't be loaded: {faults}")
-
-    def load(source_table: SourceTable) -> tuple[str, int]:
-        table = lake.bronze(source_table.name)
-        table.overwrite(read_typed(lake.spark, deliveries, source_table, multiline).drop(FOLDER))
-        rows = table.read().count()
-        log.info("%s: %d rows loaded", table.name, rows)
-        return source_table.name, rows
-
-    return dict(side_by_side(lake.spark, load, SOURCE_TABLES))
+    spark, delivery = lake.spark, open_delivery(lake.spark, source)
+    with Workspace(spark, "ingest") as work:
+
+        def parse(table: SourceTable) -> tuple[DataFrame, dict]:
+            return _parse(spark, delivery, table, multiline, work)
+
+        parsed = side_by_side(spark, parse, SOURCE_TABLES)
+        counts = {table.file_name: seen for table, (_, seen) in zip(SOURCE_TABLES, parsed)}
+        checks = file_statuses(spark, delivery, counts).collect()
+        for file in checks:
+            log.info("%s: %s, %s bytes", file.file_name, file.status, file.size_bytes)
+        if faults := {file.file_name: file.status for file in checks if file.status != "ok"}:
+            raise DataQualityError(f"{source} can't be loaded: {faults}")
+
+        for source_table, (rows, seen) in zip(SOURCE_TABLES, parsed):
+            table = lake.bronze(source_table.name)
+            lacking = undelivered_columns([delivery], source_table)
+            table.take_over(work.path_of(rows), dict(rows.dtypes), lacking)
+            log.info("%s: %d rows loaded", table.name, seen["records"])
+    return {table.name: counts[table.file_name]["records"] for table in SOURCE_TABLES}
+
+
+def _parse(
+    spark: SparkSession, delivery: Delivery, table: SourceTable, multiline: bool, work: Workspace
+) -> tuple[DataFrame, dict]:
+    """A file's typed records, stored, and the counts that its status depends on."""
+    lacking = undelivered_columns([delivery], table)
+    lacks_key = any_of(is_missing(key) for key in table.keys if key not in lacking)
+    is_mistyped = f"NOT {all_present(DATE_PARTS)}" if table is FLIGHTS else is_number("iata_code")
+    counts = named(
+        records="count(*)", null_keys="count_if(_lacks_key)", mistyped=f"count_if({is_mistyped})"
+    )
+    typed = read_typed(spark, [delivery], table, multiline, _lacks_key=lacks_key)
+    seen = Observation()
+    return work.store(typed.observe(seen, *counts).drop(FOLDER, "_lacks_key")), seen.get
 
 
 def quarantine(lake: Lake, raw: DataFrame) -> None:

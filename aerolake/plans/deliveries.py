@@ -10,7 +10,13 @@ from aerolake.operators.stacking import stack
 from aerolake.quality.files import check_deliveries
 from aerolake.schemas import SOURCE_TABLES, SourceTable
 from aerolake.session import side_by_side
-from aerolake.sources.csv_files import FOLDER, Delivery, find_deliveries, read_typed
+from aerolake.sources.csv_files import (
+    FOLDER,
+    Delivery,
+    find_deliveries,
+    read_typed,
+    undelivered_columns,
+)
 from aerolake.sources.lake import Lake
 from aerolake.sources.tables import local_table
 
@@ -76,4 +82,5 @@ def _land(lake: Lake, deliveries: Sequence[Delivery], table: SourceTable, multil
         .withColumnRenamed("folder", "source_folder")
         .withColumnRenamed(FOLDER, "folder")
     )
-    lake.bronze(table.name).replace_partitions(records, "folder")
+    lacking = undelivered_columns(deliveries, table)
+    lake.bronze(table.name).replace_partitions(records, "folder", lacking)

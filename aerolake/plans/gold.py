@@ -24,7 +24,7 @@ def build(lake: Lake) -> int:
         bronze[source.name] = table.read()
         require_columns(bronze[source.name], source.required, table.name)
     require_rows(bronze["flights"], lake.bronze("flights").name)
-    lake.gold(GOLD_TABLE).overwrite(denormalise(**bronze))
+    lake.gold(GOLD_TABLE).overwrite(denormalise(**bronze), batches=lake.bronze("flights").batches())
     return verify(lake)
 
 

@@ -1,21 +1,32 @@
 """Bringing late flights into a lake that is already built, without rebuilding it."""
 
 import logging
+import operator
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from aerolake.functions.sql import all_present, named
+from aerolake.operators.enrich import GOLD_COLUMNS, denormalise
 from aerolake.operators.stacking import stack
 from aerolake.operators.summaries import DAILY, Summary
 from aerolake.plans import silver
-from aerolake.schemas import SILVER_KEYS
+from aerolake.plans.gold import GOLD_TABLE
+from aerolake.quality.enforcement import require_columns
+from aerolake.schemas import ALL_KEYS, FLIGHT_MODEL, SILVER_KEYS
+from aerolake.session import side_by_side
 from aerolake.sources.lake import Lake
 from aerolake.sources.merging import MergedTable
+from aerolake.sources.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
+REFUSED_TABLE = "late_refused"
+
+_COLUMNS_USED = [name for name in FLIGHT_MODEL if name in (*GOLD_COLUMNS, *silver.INPUT_COLUMNS)]
+
 
 class Batch(NamedTuple):
     number: int
@@ -71,9 +82,12 @@ def running_summary(lake: Lake, summary: Summary) -> MergedTable:
 
     The first call after a build summarises Bronze flights once more, to store the sums behind the
     ratios. Late batches that Bronze holds enter under their own numbers, so they count only once.
+    Without a Bronze layer, the table starts empty.
     """
-    merged = MergedTable(lake.silver(summary.name), summary.merge)
-    flights = lake.bronze("flights").read()
+    merged, bronze = MergedTable(lake.silver(summary.name), summary.merge), lake.bronze("flights")
+    if not bronze.exists():
+        return merged
+    flights = bronze.read()
     if "batch_no" not in flights.columns:
         merged.merge(summary.partial(flights), "bronze")
     else:
@@ -90,9 +104,36 @@ def merge_into_silver(lake: Lake, late: DataFrame, summary: Summary) -> list[int
     return _merge_batches(running_summary(lake, summary), late, summary)
 
 
+def catch_up(lake: Lake, late: DataFrame) -> None:
+    """Carry one or more batches through a built lake, leaving each layer as a rebuild would.
+
+    Copies of a record, which share its batch, count once. Records with a null key go to Bronze
+    :data:`REFUSED_TABLE`. Every table records the batches that it holds, so a batch that is offered
+    again changes nothing, or finishes what a stop left undone. No earlier row is rewritten.
+    """
+    require_columns(late, ("record_id", "batch_no", *_COLUMNS_USED), "the late flights")
+    bronze, wide = lake.bronze("flights"), lake.gold(GOLD_TABLE)
+    require_columns(wide.read(), GOLD_COLUMNS, wide.name)
+    lists = {name: lake.bronze(name).read() for name in ("airlines", "airports")}
+    opened = side_by_side(lake.spark, partial(running_summary, lake), silver.SUMMARIES)
+    for batch in batches_of(late):
+        with Workspace(lake.spark, "catch-up") as work:
+            records, label = work.store(batch.rows.distinct()), str(batch.number)
+            accepted = batch._replace(rows=records.where(all_present(ALL_KEYS)))
+            refused = records.where(f"NOT {all_present(ALL_KEYS)}")
+            bronze.append_batch(accepted.rows, label)
+            steps = [
+                partial(lake.bronze(REFUSED_TABLE).append_batch, refused, label),
+                partial(wide.append_batch, denormalise(accepted.rows, **lists), label),
+                *(partial(_merge_batch, accepted, *pair) for pair in zip(opened, silver.SUMMARIES)),
+            ]
+            side_by_side(lake.spark, operator.call, steps)
+        log.info("all layers hold batch %d", batch.number)
+
+
 def _merge_batches(merged: MergedTable, late: DataFrame, summary: Summary) -> list[int]:
-    return [
-        batch.number
-        for batch in batches_of(late)
-        if merged.merge(summary.partial(batch.rows), f"late-{batch.number}")
-    ]
+    return [batch.number for batch in batches_of(late) if _merge_batch(batch, merged, summary)]
+
+
+def _merge_batch(batch: Batch, merged: MergedTable, summary: Summary) -> bool:
+    return merged.merge(summary.partial(batch.rows), f"late-{batch.number}")

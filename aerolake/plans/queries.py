@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.functions.sql import text_literal
 from aerolake.operators.stacking import stack
 from aerolake.operators.summaries import BY_AIRPORT, DAILY, MONTHLY, Summary
-from aerolake.plans import bronze, gold, late_batches, silver
+from aerolake.plans import airport_codes, bronze, gold, late_batches, refresh, silver
 from aerolake.quality.records import FAULTS
+from aerolake.session import side_by_side
 from aerolake.sources.lake import Lake
 from aerolake.sources.tables import read_table, table_path
 
@@ -89,3 +90,20 @@ def merge_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_over(spark, data_dir, "flights")
     late_batches.merge_into_silver(lake, read_table(spark, data_dir, "late_flights"), MONTHLY)
     return lake.silver(MONTHLY.name).read()
+
+
+def lake_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each layer's counts per month after the late batches have gone through a built lake."""
+    lake = lake_over(spark, data_dir, "airlines", "airports")
+    lake.bronze("flights").overwrite(read_table(spark, data_dir, "flights"))
+    side_by_side(spark, lambda layer: layer.build(lake), (silver, gold))
+    late_batches.catch_up(lake, read_table(spark, data_dir, "late_flights"))
+    return refresh.reconcile_by_month(lake)
+
+
+def repair_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's airports, with unknown codes replaced where their meaning is clear."""
+    lake = lake_over(spark, data_dir, "flights", "airports")
+    airport_codes.repair(lake)
+    ends = ("origin_airport", "origin_status", "destination_airport", "destination_status")
+    return lake.silver(airport_codes.REPAIRED_TABLE).read().select("record_id", *ends)

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from aerolake.functions.flights import IS_CANCELLED
 from aerolake.functions.sql import named, text_literal
 from aerolake.operators.stacking import stack
-from aerolake.plans import bronze, gold, silver
-from aerolake.sources.lake import Lake
+from aerolake.operators.summaries import TOTALS
+from aerolake.plans import bronze, gold, late_batches, silver
+from aerolake.sources.lake import Lake, Table
 
+_COUNTS = ("total_flights", "total_delayed", "total_cancelled")
 _FLIGHT_ROWS = ("count(*)", f"count_if({IS_CANCELLED})")
 _NO_FLIGHTS = ("bigint(NULL)", "bigint(NULL)")
 
@@ -53,3 +55,22 @@ def reconcile(lake: Lake) -> DataFrame:
         return lake.table(layer, name).read().select(*figures)
 
     return stack(measure(layer, name) for layer, name in _FLIGHTS_HELD)
+
+
+def reconcile_by_month(lake: Lake) -> DataFrame:
+    """Per stored table of flights and month: its rows, and the flights that they stand for.
+
+    This shows in which month a layer is out of step. The per-airport table has a null month.
+    """
+
+    def measure(table: Table) -> DataFrame:
+        rows = table.read().withColumnRenamed("total_departures", "total_flights")
+        is_summary = "total_flights" in rows.columns
+        month = "month" if "month" in rows.columns else "int(NULL)"
+        keys = named(table_name=text_literal(table.name.rpartition(".")[2]), month=month)
+        totals = {name: f"sum({name})" if is_summary else TOTALS[name] for name in _COUNTS}
+        return rows.groupBy(*keys).agg(*named(row_count="count(*)", **totals))
+
+    tables = [lake.table(*key) for key, held in _FLIGHTS_HELD.items() if held != _NO_FLIGHTS]
+    refused = lake.bronze(late_batches.REFUSED_TABLE)
+    return stack(map(measure, [*tables, refused] if refused.exists() else tables))

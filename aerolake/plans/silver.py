@@ -28,7 +28,7 @@ def build(lake: Lake, summaries: Sequence[Summary] = SUMMARIES) -> dict[str, int
     """
     source = lake.bronze("flights")
     flights = source.read()
-    require_columns(flights, INPUT_COLUMNS, source.name)
+    require_columns(flights.drop(*source.undelivered), INPUT_COLUMNS, source.name)
     flights = flights.selectExpr("*", f"NOT {all_present(SILVER_KEYS)} AS _lacks_key")
     totals = totals_together(flights, summaries, _keyless="count_if(_lacks_key)")
     totals = materialize(totals, "silver-totals")

@@ -1,6 +1,9 @@
-"""Checks of delivered CSV files, before any of them is loaded."""
+"""Checks of delivered CSV files, before any of them is loaded.
 
-from collections.abc import Sequence
+These checks count every non-empty line as a record, so a line of blanks is one without keys.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,7 +12,7 @@ from aerolake.functions.sql import any_of, array_literal, named, text_literal
 from aerolake.operators.stacking import stack
 from aerolake.quality.enforcement import fail_if_any
 from aerolake.schemas import DATE_PARTS, FILE_HEADERS, FLIGHTS, SOURCE_TABLES, SourceTable
-from aerolake.sources.csv_files import FOLDER, Delivery, files_of, read_cells
+from aerolake.sources.csv_files import FOLDER, Delivery, count_blank_lines, files_of, read_cells
 from aerolake.sources.tables import local_table
 
 _PRESENCE_RULES = {
@@ -39,6 +42,7 @@ def check_sources(
         .agg(*named(records="count(*)"))
         for table in SOURCE_TABLES
     ]
+    counts += [] if multiline else _blank_records(spark, deliveries)
     report = _per_file(spark, deliveries, counts).selectExpr(
         "folder", "file_name", _first_broken(_PRESENCE_RULES), "size_bytes", "records"
     )
@@ -70,6 +74,7 @@ def check_deliveries(
         )
         for table in SOURCE_TABLES
     ]
+    counts += [] if multiline else _blank_records(spark, deliveries)
     bad_records = "CASE status WHEN 'null_key' THEN null_keys WHEN 'bad_type' THEN mistyped END"
     report = (
         _per_file(spark, deliveries, counts)
@@ -88,6 +93,21 @@ def check_deliveries(
     return report
 
 
+def file_statuses(
+    spark: SparkSession, delivery: Delivery, counts: Mapping[str, Mapping[str, int]]
+) -> DataFrame:
+    """Each file's ``status`` and ``size_bytes``, for a job that has read the files itself.
+
+    Args:
+        counts: by file name, its ``records`` and those with ``null_keys`` and ``mistyped`` ones.
+    """
+    rows = ({"folder": delivery.folder, "file_name": name, **counts[name]} for name in counts)
+    figures = dict.fromkeys(("records", "null_keys", "mistyped"), "bigint")
+    counted = local_table(spark, rows, {"folder": "string", "file_name": "string", **figures})
+    status = _first_broken(_PRESENCE_RULES | _CONTENT_RULES)
+    return _per_file(spark, [delivery], [counted]).selectExpr("file_name", status, "size_bytes")
+
+
 def header_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     """The first line of each delivered file, as :func:`check_columns` takes them."""
     rows = (
@@ -130,6 +150,17 @@ def check_columns(headers: DataFrame, enforce: bool = False) -> DataFrame:
     return report
 
 
+def _blank_records(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[DataFrame]:
+    figures = named(records="blank_lines", null_keys="blank_lines")
+    return [
+        count_blank_lines(spark, files).select(
+            "folder", *named(file_name=text_literal(table.file_name)), *figures
+        )
+        for table in SOURCE_TABLES
+        if (files := [file for file in files_of(deliveries, table) if file.parts])
+    ]
+
+
 def _file_key(table: SourceTable) -> list[Column]:
     return named(folder=FOLDER, file_name=text_literal(table.file_name))
 
@@ -170,5 +201,6 @@ def _per_file(
         "records": "bigint",
     }
     facts = stack([local_table(spark, listed, schema), *counts])
-    known = {name: f"max({name})" for name in facts.columns if name not in ("folder", "file_name")}
+    how = {"bigint": "sum", "boolean": "max"}
+    known = {name: f"{how[kind]}({name})" for name, kind in facts.dtypes if kind in how}
     return facts.groupBy("folder", "file_name").agg(*named(**known))

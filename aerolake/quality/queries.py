@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators.duplicates import repeated_keys
-from aerolake.quality import files, tables
+from aerolake.quality import consistency, files, tables
 from aerolake.schemas import AIRLINES, AIRPORTS, ALL_KEYS, DATE_PARTS, SOURCE_TABLES
 from aerolake.sources.tables import read_table, read_tables
 
@@ -55,6 +55,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, enforce: bool = False
     return tables.check_foreign_keys(flights, lists, enforce)
 
 
+def check_consistency(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """Per airline, the impossible and contradictory flights that pass the load checks."""
+    return consistency.check_consistency(read_table(spark, data_dir, "flights"), enforce)
+
+
 def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that were loaded more than once; one version means pure copies."""
     return repeated_keys(read_table(spark, data_dir, "flights"), FLIGHT_IDENTITY, "record_id")

@@ -5,11 +5,13 @@ from dataclasses import replace
 import pytest
 
 from aerolake.errors import DataQualityError
+from aerolake.operators.enrich import denormalise
 from aerolake.operators.stacking import stack
 from aerolake.operators.summaries import DAILY, MONTHLY
-from aerolake.plans import bronze, deliveries, gold, late_batches, refresh, silver
+from aerolake.plans import airport_codes, bronze, deliveries, gold, late_batches, refresh, silver
 from aerolake.sources.lake import Table
 from tests.support import (
+    DELAY_HEADER,
     FLIGHT_HEADER,
     airlines_of,
     airports_of,
@@ -41,6 +43,31 @@ def test_one_bad_file_keeps_all_three_out(lake, tmp_path):
     assert not lake.storage.exists(lake.root)
 
 
+@pytest.mark.parametrize(
+    ("changes", "status"),
+    [
+        ({"flights": f"{FLIGHT_HEADER}\n2015,1,1.5,AA,LAX,JFK,0\n"}, "bad_type"),
+        ({"flights": f"{FLIGHT_HEADER}\n2015,Jan,1,AA,LAX,JFK,0\n"}, "bad_type"),
+        ({"airlines": "IATA_CODE,AIRLINE\n12,Alpha\n"}, "bad_type"),
+        ({"flights": "YEAR,MONTH\n2015,1\n"}, "missing_column"),
+        ({"flights": f"{FLIGHT_HEADER}\n"}, "no_rows"),
+        ({"airports": ""}, "empty_file"),
+        ({"airports": None}, "missing_file"),
+    ],
+)
+def test_ingest_names_the_rule_that_a_file_breaks(lake, tmp_path, changes, status):
+    with pytest.raises(DataQualityError, match=status):
+        bronze.ingest(lake, write_delivery(tmp_path, **changes))
+
+
+def test_a_column_that_was_never_delivered_stops_the_refresh_before_silver(lake, tmp_path):
+    flights = f"{FLIGHT_HEADER},DEPARTURE_DELAY,WEATHER_DELAY\n2015,1,1,AA,LAX,JFK,0,1,1\n"
+    with pytest.raises(DataQualityError, match=r"lacks the columns \['arrival_delay'\]"):
+        refresh.refresh(lake, write_delivery(tmp_path, flights=flights))
+    assert not lake.silver(DAILY.name).exists()
+    assert refresh.refresh(lake, write_delivery(tmp_path)).count() == 7
+
+
 def test_a_stopped_refresh_ends_like_an_undisturbed_one(lake, tmp_path, monkeypatch):
     source = write_delivery(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -58,7 +85,8 @@ def test_a_stopped_refresh_ends_like_an_undisturbed_one(lake, tmp_path, monkeypa
 
 
 def test_a_failed_layer_stops_the_later_ones(lake, tmp_path):
-    source = write_delivery(tmp_path, flights=f"{FLIGHT_HEADER}\n2015,1,1,AA,LAX,JFK,\n")
+    flights = f"{FLIGHT_HEADER},{DELAY_HEADER}\n2015,1,1,AA,LAX,JFK,\n"
+    source = write_delivery(tmp_path, flights=flights)
     with pytest.raises(DataQualityError, match="1 rows of .* lack one of"):
         refresh.refresh(lake, source)
     assert lake.bronze("flights").exists()
@@ -121,7 +149,7 @@ def test_deliveries_land_whole_once_and_after_their_repair(lake, tmp_path, monke
     assert deliveries.ingest_deliveries(lake, str(tmp_path)) == ["january"]
     assert rows_of(deliveries.delivery_totals(lake)) == [
         ("february", False, 0, 0, 0, 0),
-        ("january", True, 3, 1, 2, 0),
+        ("january", True, 3, 1, 2, 40),
     ]
     reasons = lake.bronze(deliveries.LEDGER_TABLE).read().where("status != 'ok'")
     assert rows_of(reasons, "file_name", "status") == [("airports.csv", "missing_file")]
@@ -185,3 +213,55 @@ def test_a_batch_that_bronze_already_held_is_not_merged_again(spark, bronze_lake
     late_batches.append_to_bronze(bronze_lake, late.where("batch_no = 1"))
     late_batches.merge_into_silver(bronze_lake, late, MONTHLY)
     assert rows_of(bronze_lake.silver(MONTHLY.name).read(), "sum(total_flights)") == [(11,)]
+
+
+def test_catching_up_equals_a_rebuild_despite_stops_replays_and_rebuilds(
+    spark, bronze_lake, monkeypatch
+):
+    silver.build(bronze_lake)
+    gold.build(bronze_lake)
+    sound = {"record_id": 1, "departure_delay": 50, "weather_delay": 5}
+    late = late_flights_of(spark, sound, sound, {"day": None}, {"batch_no": 2, "month": 9})
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(late_batches, "_merge_batch", stop)
+        late_batches.catch_up(bronze_lake, late)
+
+    lake = in_new_session(bronze_lake)
+    flights = stack([edge_case_flights(spark), late.where("day IS NOT NULL").distinct()])
+    wide = denormalise(flights, *(lake.bronze(name).read() for name in ("airlines", "airports")))
+    for rebuilds in ([], [silver.build, gold.build]):
+        for rebuild in rebuilds:
+            rebuild(lake)
+        late_batches.catch_up(lake, late)
+        assert lake.bronze("flights").read().count() == 11
+        assert rows_of(lake.bronze(late_batches.REFUSED_TABLE).read(), "record_id") == [(3,)]
+        assert rows_of(lake.gold(gold.GOLD_TABLE).read()) == rows_of(wide)
+        for summary in silver.SUMMARIES:
+            stored = rows_of(lake.silver(summary.name).read(), *summary.columns)
+            assert_same_rows(stored, summary.of(flights).collect())
+
+
+def test_a_batch_that_lacks_a_column_changes_nothing(spark, bronze_lake):
+    with pytest.raises(DataQualityError, match="arrival_delay"):
+        late_batches.catch_up(bronze_lake, late_flights_of(spark, {}).drop("arrival_delay"))
+    assert bronze_lake.bronze("flights").read().count() == 9
+
+
+def test_an_unknown_code_needs_a_majority_of_the_votes_from_both_ends(spark):
+    legs = [
+        ("1", "LAX", "JFK"),
+        ("1", "lax", "tie"),
+        ("2", "JFK", "LAX"),
+        ("2", "SFO", "tie"),
+        ("2", "jfk", "lax"),
+        ("3", "new", "JFK"),
+        (None, "lax", "jfk"),
+    ]
+    names = ("flight_number", "origin_airport", "destination_airport")
+    flights = flights_of(spark, *(dict(zip(names, leg, strict=True)) for leg in legs))
+    airports = airports_of(spark, "LAX", "LAX", "JFK", "SFO")
+    repairs = airport_codes.resolve_codes(flights, airports)
+    assert rows_of(repairs) == [("jfk", "JFK", 1, 1), ("lax", "LAX", 2, 2)]
+    repaired = airport_codes.with_repaired_codes(flights, airports, repairs).where("record_id > 5")
+    found = rows_of(repaired, "origin_airport", "origin_status", "destination_status")
+    assert found == [("LAX", "repaired", "repaired"), ("new", "unknown", "listed")]
