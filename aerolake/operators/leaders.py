@@ -5,19 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.joins import is_small, lookup_join
-from aerolake.sources.scratch import materialize
+from aerolake.operators.joins import lookup_join
 
 
 def group_leaders(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Every row whose ``value`` is the largest of its group; ties all stay.
 
-    A ``rank`` window would send all of a group's ties to one task. Here only the maxima are
-    shuffled, and the rows are filtered where they lie.
+    A ``rank`` window would send all of a group's ties to one task. Here the rows are joined with
+    the maxima instead, which spreads a large group. Nothing is stored, so streams can call this.
     """
     maxima = rows.groupBy(*keys).agg(F.max(value).alias(value))
-    bound = rows
-    if not is_small(rows):
-        bound = maxima = materialize(maxima, "maxima")
     on = {name: name for name in (*keys, value)}
-    return lookup_join(rows, maxima, on, "left_semi", match_nulls=True, no_larger_than=bound)
+    return lookup_join(rows, maxima, on, "left_semi", match_nulls=True, no_larger_than=rows)

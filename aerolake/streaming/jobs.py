@@ -1,10 +1,9 @@
 """The streaming jobs. Each takes a streaming DataFrame and returns its running query."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions.cells import as_whole_number, is_missing
@@ -12,15 +11,14 @@ from aerolake.functions.sql import any_of
 from aerolake.operators.conform import conform
 from aerolake.operators.enrich import denormalise
 from aerolake.operators.leaders import group_leaders
-from aerolake.operators.summaries import BY_AIRPORT, DAILY, HOURLY, with_scheduled_hour
-from aerolake.plans import silver
+from aerolake.operators.summaries import BY_AIRPORT, DAILY, HOURLY, Summary, with_scheduled_hour
 from aerolake.plans.late_batches import running_summary
 from aerolake.regression.scoring import load_model, score_flights
 from aerolake.schemas import BRONZE_KEYS, DATE_PARTS, FLIGHT_MODEL, ROUTE
 from aerolake.session import settings
 from aerolake.sources.lake import Lake
 from aerolake.sources.merging import MergedTable, Partitioning
-from aerolake.streaming.sinks import append_to, for_each_batch
+from aerolake.streaming.sinks import append_to, for_each_batch, has_started
 
 REFUSED_TABLE = "flights_refused"
 DISTINCT_LATE_TABLE = "late_flights"
@@ -31,8 +29,6 @@ SCORES_TABLE = "delay_scores"
 AIRLINE_MONTH = ("airline", "year", "month")
 WORST_ARRIVAL_COLUMNS = ("record_id", *AIRLINE_MONTH, "flight_number", *ROUTE, "arrival_delay")
 
-# Every state partition costs a file per batch, even if it is empty.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,9 +41,12 @@ def ingest_bronze(lake: Lake, raw: DataFrame, every: str | None = None) -> Strea
     """Append raw records to Bronze flights, typed.
 
     A record with a missing key or a date part that is no whole number goes to
-    :data:`REFUSED_TABLE` instead, with its original cells.
+    :data:`REFUSED_TABLE` instead, with its original cells. After Bronze has been reloaded, the
+    stream reads its feed from the start, and the refused records start afresh with it.
     """
     flights, refused = lake.bronze("flights"), lake.bronze(REFUSED_TABLE)
+    if refused.exists() and not has_started(flights):
+        refused.overwrite(refused.read().limit(0))
     is_refused = any_of(
         f"{as_whole_number(key)} IS NULL" if key in DATE_PARTS else is_missing(key)
         for key in BRONZE_KEYS
@@ -66,40 +65,43 @@ def drop_resent(lake: Lake, late: DataFrame, every: str | None = None) -> Stream
 
     A copy may come at any later time, so every id is remembered. That state is spread over the
     shuffle partitions and kept on disk, not on the heap. Spark would shuffle every copy of a record
-    to the one task that holds its id, so tasks first drop the copies among their own rows.
+    to the one task that holds its id, so tasks first drop the copies among their own rows; only
+    the ids leave the JVM for that.
     """
-    distinct = late.mapInArrow(_first_of_each_id, late.schema).dropDuplicates(["record_id"])
+    is_first = F.arrow_udf(_is_first_in_chunk, "boolean").asNondeterministic()
+    distinct = late.where(is_first("record_id")).dropDuplicates(["record_id"])
     with settings(lake.spark, _STATE_ON_DISK):
         return append_to(lake.bronze(DISTINCT_LATE_TABLE), distinct, every)
 
 
-def _first_of_each_id(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        _, firsts = np.unique(chunk["record_id"].to_numpy(), return_index=True)
-        yield chunk.take(firsts)
+def _is_first_in_chunk(ids: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(ids), bool)
+    is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+    return pa.array(is_first)
 
 
 def maintain_daily(lake: Lake, flights: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the daily Silver table equal to the summary of all flights streamed so far.
+    """Fold flights that Bronze does not hold into the daily Silver table, however late they are.
 
-    The state is one row per day, however many flights there are.
+    The table equals a batch run over Bronze, if there is one, and all flights streamed so far.
     """
-
-    def store(days: DataFrame, _batch_id: str) -> None:
-        silver.publish(lake, DAILY, days)
-
-    with settings(lake.spark, _SMALL_STATE):
-        return for_each_batch(lake.silver(DAILY.name), DAILY.of(flights), store, every, "complete")
+    return _fold_into(lake, DAILY, flights, every)
 
 
 def upsert_airports(lake: Lake, late: DataFrame, every: str | None = None) -> StreamingQuery:
     """Fold flights that Bronze does not hold into the per-airport Silver table."""
-    merged = running_summary(lake, BY_AIRPORT)
+    return _fold_into(lake, BY_AIRPORT, late, every)
+
+
+def _fold_into(
+    lake: Lake, summary: Summary, flights: DataFrame, every: str | None
+) -> StreamingQuery:
+    merged = running_summary(lake, summary)
 
     def store(batch: DataFrame, batch_id: str) -> None:
-        merged.merge(BY_AIRPORT.partial(batch), batch_id)
+        merged.merge(summary.partial(batch), batch_id)
 
-    return for_each_batch(merged.table, late, store, every)
+    return for_each_batch(merged.table, flights, store, every)
 
 
 def maintain_hourly(lake: Lake, flights: DataFrame, every: str | None = None) -> StreamingQuery:

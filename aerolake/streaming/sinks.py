@@ -4,6 +4,7 @@
 has arrived and then ends, which suits a scheduler.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,11 @@ from aerolake.sources.lake import Definition, Table
 def append_to(table: Table, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream to a table of its own, through Spark's transactional file sink."""
     # Readers of such a table see only the files in the sink's log, so others would vanish.
-    storage = table.storage
-    if storage.entries(table.path) and not storage.exists(f"{table.path}/_spark_metadata"):
+    storage, folder = table.storage, table.folder
+    if storage.entries(folder) and not storage.exists(f"{folder}/_spark_metadata"):
         raise FileExistsError(f"{table.name} holds rows that no stream wrote")
     table.register(Definition(dict(stream.dtypes)))
-    return _writer(table, stream, every).format("parquet").start(table.path)
+    return _writer(table, stream, every).format("parquet").start(folder)
 
 
 def for_each_batch(
@@ -27,14 +28,28 @@ def for_each_batch(
     stream: DataFrame,
     store: Callable[[DataFrame, str], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``store`` with each batch and its id. After a stop, the last batch may come again."""
-    writer = _writer(table, stream, every).outputMode(output_mode)
-    return writer.foreachBatch(lambda batch, number: store(batch, f"stream-{number}")).start()
+    """Call ``store`` with each batch and its id. After a stop, the last batch may come again.
+
+    The id names the checkpoint too, so a stream that starts anew never reuses an earlier one's.
+    """
+    identity = f"{_checkpoint(table)}/metadata"
+
+    def store_by_id(batch: DataFrame, number: int) -> None:
+        store(batch, f"stream-{json.loads(table.storage.first_line(identity))['id']}-{number}")
+
+    return _writer(table, stream, every).foreachBatch(store_by_id).start()
+
+
+def has_started(table: Table) -> bool:
+    """Whether a stream into the table would resume. Replacing the table makes it start anew."""
+    return table.storage.exists(_checkpoint(table))
+
+
+def _checkpoint(table: Table) -> str:
+    return f"{table.folder}/_checkpoint"
 
 
 def _writer(table: Table, stream: DataFrame, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{table.path}/_checkpoint"
-    return stream.writeStream.trigger(**trigger).option("checkpointLocation", progress)
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", _checkpoint(table))

@@ -3,6 +3,7 @@
 import pytest
 
 from aerolake.operators.summaries import BY_AIRPORT, DAILY, HOURLY
+from aerolake.plans import bronze, silver
 from aerolake.regression.design import FEATURES, complete_cases
 from aerolake.regression.least_squares import fit
 from aerolake.regression.scoring import store_model
@@ -19,6 +20,7 @@ from tests.support import (
     late_flights_of,
     raw_flights_of,
     rows_of,
+    write_delivery,
 )
 
 
@@ -34,7 +36,7 @@ def run_with_a_stop(spark, lake, tmp_path):
     def run(job, *batches):
         feed = str(tmp_path / "feed")
         for batch in batches:
-            for progress in tmp_path.glob("lake/*/*/_checkpoint/commits/*"):
+            for progress in tmp_path.glob("lake/**/_checkpoint/commits/*"):
                 progress.unlink()
             batch.coalesce(1).write.parquet(feed, mode="append")
             stream = read_feed(spark, feed, dict(batch.dtypes), files_per_batch=1)
@@ -55,6 +57,15 @@ def test_raw_records_land_once_in_one_of_two_tables(spark, run_with_a_stop):
     assert refused == [(2, "2.5", "AA"), (3, "1", "NA")]
 
 
+def test_after_a_reload_every_record_is_in_exactly_one_table(spark, run_with_a_stop, tmp_path):
+    raw = raw_flights_of(spark, {}, {"day": "x"}, {"year": "x"}, {})
+    lake = run_with_a_stop(jobs.ingest_bronze, raw.where("record_id <= 2"))
+    bronze.ingest(lake, write_delivery(tmp_path / "source"))
+    lake = run_with_a_stop(jobs.ingest_bronze, raw.where("record_id > 2"))
+    assert rows_of(lake.bronze("flights").read(), "record_id") == [(None,)] * 3 + [(1,), (4,)]
+    assert rows_of(lake.bronze(jobs.REFUSED_TABLE).read(), "record_id") == [(2,), (3,)]
+
+
 def test_copies_are_recognised_across_batches_and_restarts(spark, run_with_a_stop):
     first = late_flights_of(spark, {"record_id": 1}, {"record_id": 1}, {"record_id": 2})
     second = late_flights_of(spark, {"record_id": 2}, {"record_id": 3})
@@ -69,6 +80,18 @@ def test_the_daily_table_equals_a_batch_run(spark, run_with_a_stop):
     assert_same_rows(rows_of(daily, *DAILY.columns), DAILY.of(flights).collect())
 
 
+def test_streaming_into_a_built_daily_table_keeps_what_it_held(spark, lake, run_with_a_stop):
+    flights = edge_case_flights(spark)
+    lake.bronze("flights").overwrite(flights.where("record_id > 2"))
+    silver.build(lake)
+    batches = flights.where("record_id = 1"), flights.where("record_id = 2")
+    run_with_a_stop(jobs.maintain_daily, *batches)
+    daily = lake.silver(DAILY.name)
+    assert_same_rows(rows_of(daily.read(), *DAILY.columns), DAILY.of(flights).collect())
+    silver.build(lake)
+    assert rows_of(daily.read(), "sum(total_flights)") == [(7,)]
+
+
 def test_airports_are_updated_and_inserted(spark, lake, run_with_a_stop):
     lake.bronze("flights").overwrite(flights_of(spark, {"departure_delay": 10}))
     nowhere = {"origin_airport": None}
