@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolake.operators.summaries import MONTHLY
 from aerolake.plans.gold import GOLD_TABLE
 from aerolake.plans.refresh import reconcile
+from aerolake.quality.consistency import check_consistency
 from aerolake.regression import inference, residuals
 from aerolake.regression.design import describe_variables
 from aerolake.regression.least_squares import Fit
@@ -39,6 +40,7 @@ def _of_delay_model(report: Callable[[Fit], DataFrame]) -> Report:
 
 REPORTS: dict[str, Report] = {
     "row_counts": reconcile,
+    "check_consistency": _of_flights(check_consistency),
     "top_routes": _of_flights(routes.top_routes),
     "top_routes_per_airline": _of_flights(routes.top_routes_per_airline),
     "approx_busy_routes": _of_flights(routes.busy_routes),

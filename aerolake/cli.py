@@ -15,11 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.catalogue import REPORTS, bronze_flights
 from aerolake.errors import DataQualityError
-from aerolake.forecasting.demand import forecast_total_demand
+from aerolake.forecasting.demand import forecast_total_demand, total_demand_outlook
 from aerolake.forecasting.series import Schedule
-from aerolake.plans import bronze, deliveries, gold, late_batches, refresh, relational, silver
+from aerolake.plans import (
+    airport_codes,
+    bronze,
+    deliveries,
+    gold,
+    late_batches,
+    refresh,
+    relational,
+    silver,
+)
 from aerolake.regression.scoring import MODEL_TABLE, fit_on_gold, store_model
 from aerolake.reports.departures import first_departures
+from aerolake.reports.relational import QUESTIONS, RelationalReports
 from aerolake.schemas import FLIGHTS, LATE_FLIGHTS, RAW_FLIGHTS
 from aerolake.sources.database import Database
 from aerolake.sources.lake import Lake
@@ -45,7 +55,10 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; return the exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "report" and args.url and args.name not in QUESTIONS:
+        parser.error(f"with --url, choose one of {', '.join(QUESTIONS)}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aerolake").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"aerolake {args.command}")
@@ -78,6 +91,18 @@ def _append(lake: Lake, args: Arguments) -> None:
     late_batches.append_to_bronze(lake, lake.spark.read.parquet(args.late_flights))
 
 
+def _catchup(lake: Lake, args: Arguments) -> DataFrame:
+    """carry the new batches of a Parquet table of late flights through all three layers"""
+    late_batches.catch_up(lake, lake.spark.read.parquet(args.late_flights))
+    return refresh.reconcile_by_month(lake).orderBy("month", "table_name")
+
+
+def _repair(lake: Lake, _args: Arguments) -> DataFrame:
+    """work out what unknown airport codes stand for, and store the repaired flights"""
+    airport_codes.repair(lake)
+    return lake.silver(airport_codes.REPAIRS_TABLE).read()
+
+
 def _silver(lake: Lake, _args: Arguments) -> None:
     """build the three Silver tables from Bronze"""
     silver.build(lake)
@@ -95,18 +120,22 @@ def _refresh(lake: Lake, args: Arguments) -> DataFrame:
 
 def _relational(lake: Lake, args: Arguments) -> None:
     """load the three CSV files into a database; refused rows are kept in the lake"""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(lake.spark, args.url, properties)
-    relational.load(database, args.source, lake, args.max_flights, args.multiline)
+    options = ("max_flights", "multiline", "by_record_id", "omit_confused_keys")
+    chosen = {name: getattr(args, name) for name in options}
+    relational.load(_database(lake, args), args.source, lake, **chosen)
 
 
 def _report(lake: Lake, args: Arguments) -> DataFrame:
-    """answer a standard question from the lake"""
+    """answer a standard question from the lake, or from the relational copy"""
+    if args.url:
+        return getattr(RelationalReports(_database(lake, args)), args.name)()
     return REPORTS[args.name](lake)
 
 
 def _departures(lake: Lake, args: Arguments) -> DataFrame:
     """list the first five departures from one airport on one day"""
+    if args.url:
+        return RelationalReports(_database(lake, args)).first_departures(args.airport, args.date)
     return first_departures(bronze_flights(lake), args.airport, args.date)
 
 
@@ -124,6 +153,8 @@ def _regression(lake: Lake, _args: Arguments) -> DataFrame:
 def _forecast(lake: Lake, args: Arguments) -> DataFrame:
     """forecast total monthly flights from Silver, and score the models"""
     schedule = Schedule(args.train_end, args.test_months, args.future_months)
+    if args.history:
+        return total_demand_outlook(lake, schedule).orderBy("ds")
     return forecast_total_demand(lake, schedule).orderBy("model", "ds")
 
 
@@ -133,6 +164,16 @@ def _stream(lake: Lake, args: Arguments) -> None:
     job(lake, read_feed(lake.spark, args.feed, schema), args.every).awaitTermination()
 
 
+def _database(lake: Lake, args: Arguments) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(lake.spark, args.url, properties)
+
+
+def _add_database(command: argparse.ArgumentParser, required: bool = False) -> None:
+    command.add_argument("--url", required=required, help="the JDBC URL of the relational copy")
+    command.add_argument("--properties", type=Path, help="a JSON file with user and password")
+
+
 def _month(text: str) -> datetime.date:
     return datetime.date.fromisoformat(f"{text}-01")
 
@@ -160,20 +201,29 @@ def _parser() -> argparse.ArgumentParser:
     add(_bronze, reads_csv)
     add(_deliveries, reads_csv, has_result)
     add(_append).add_argument("late_flights")
+    add(_catchup, has_result).add_argument("late_flights")
+    add(_repair, has_result)
     add(_silver)
     add(_gold)
     add(_refresh, reads_csv, has_result)
 
     command = add(_relational, reads_csv)
-    command.add_argument("--url", required=True, help="the JDBC URL")
-    command.add_argument("--properties", type=Path, help="a JSON file with user and password")
+    _add_database(command, required=True)
     command.add_argument("--max-flights", type=int, help="load only the first so many flights")
+    command.add_argument("--by-record-id", action="store_true", help="order by id, not by line")
+    command.add_argument(
+        "--omit-confused-keys", action="store_true", help="if the database confuses two codes"
+    )
 
     command = add(_departures, has_result)
+    _add_database(command)
     command.add_argument("airport")
     command.add_argument("date", type=datetime.date.fromisoformat, metavar="YYYY-MM-DD")
 
-    add(_report, has_result).add_argument("name", choices=REPORTS)
+    command = add(_report, has_result)
+    _add_database(command)
+    command.add_argument("name", choices=REPORTS)
+
     add(_sql, has_result).add_argument("query")
     add(_regression, has_result)
 
@@ -181,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--train-end", required=True, type=_month, metavar="YYYY-MM")
     command.add_argument("--test-months", type=int, default=Schedule.test_months)
     command.add_argument("--future-months", type=int, default=Schedule.future_months)
+    command.add_argument("--history", action="store_true", help="one row per month, past ones too")
 
     command = add(_stream)
     command.add_argument("name", choices=STREAMS)
