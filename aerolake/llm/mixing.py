@@ -86,8 +86,8 @@ def calibrate(
 
     Null is a level like any other. A level that has fewer tokens than its target is taken whole,
     and the others of its margin make up the rest in proportion. Cells that have no tokens, or a
-    level without weight, are left out. If the margins contradict each other, the last one is met
-    and a warning gives the largest miss.
+    level without weight, are left out. If the margins contradict each other, the last one is
+    favoured and a warning gives the largest miss.
 
     Args:
         targets: for each column, the weight of each of its levels, or a :class:`Tempered` rule.
