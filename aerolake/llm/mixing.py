@@ -6,6 +6,7 @@ other until all are met. Everything is Spark SQL, and the documents are never gr
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.sql import double_literal, named, quoted
 from aerolake.llm.frames import private_name, uniform_draw
-from aerolake.operators.joins import lookup_join
+from aerolake.operators.joins import is_small, lookup_join
 from aerolake.sources.scratch import Workspace, materialize
 
 WORDS = r"bigint(regexp_count(coalesce(text, ''), r'[^\x20\x09-\x0D]+'))"
 """SQL for the default measure of a document's tokens: its words."""
 
 _SWEEPS_PER_JOB = 3
+_LEAST_PROGRESS = 0.05
 _PROBABILITY = "least(rate, 1)"
 
 _log = logging.getLogger(__name__)
@@ -86,14 +88,14 @@ def calibrate(
 
     Null is a level like any other. A level that has fewer tokens than its target is taken whole,
     and the others of its margin make up the rest in proportion. Cells that have no tokens, or a
-    level without weight, are left out. If the margins contradict each other, the last one is
-    favoured and a warning gives the largest miss.
+    level without weight, are left out. If the margins contradict each other, the last one is met
+    and a warning gives the largest miss.
 
     Args:
         targets: for each column, the weight of each of its levels, or a :class:`Tempered` rule.
         keep_share: the share of all tokens to sample.
         tokens: SQL for a document's tokens, such as a column of exact counts.
-        tolerance: the relative miss of a target, or change in a rate, at which fitting ends.
+        tolerance: the relative miss at which a target counts as met.
     """
     if not (targets and 0 < keep_share <= 1):
         raise ValueError("give at least one target, and a keep_share above 0 and at most 1")
@@ -105,7 +107,8 @@ def calibrate(
         weighted = work.store(_with_weights(cells, dict(zip(levels, targets.values()))))
         aimed = _with_goals(weighted, levels, keep_share * seen["tokens"])
         raked = _rake(aimed, levels, tolerance, work)
-        rates = raked.selectExpr(*levels, "tokens", f"{_PROBABILITY} AS probability")
+        probability = f"if(rate >= {double_literal(1 - tolerance)}, 1, rate) AS probability"
+        rates = raked.selectExpr(*levels, "tokens", probability)
         return materialize(rates, "sampling-rates").toDF(*targets, "tokens", "probability")
 
 
@@ -154,27 +157,38 @@ def _with_goals(cells: DataFrame, levels: list[str], budget: float) -> DataFrame
         f"{level}_goal": f"least({level}_weight * {double_literal(scale)}, {level}_supply)"
         for level, scale in scales.items()
     }
-    rate = f"if({' OR '.join(map(is_whole, levels))}, double('inf'), 1)"
-    return cells.select(*levels, "tokens", *named(**goals, rate=rate))
+    return cells.select(*levels, "tokens", *named(**goals, rate="1D"))
 
 
 def _rake(cells: DataFrame, levels: list[str], tolerance: float, work: Workspace) -> DataFrame:
-    """Sweep over the margins until they are met or the probabilities no longer move."""
+    """Sweep over the margins until they are met, or the largest miss has stopped shrinking."""
+    cells, miss = work.store(cells), math.inf
+    misses = ", ".join(f"{level}_miss" for level in levels)
     while True:
-        cells = cells.withColumn("before", F.expr(_PROBABILITY))
-        for level in levels * _SWEEPS_PER_JOB:
-            sampled = f"sum(tokens * {_PROBABILITY}) OVER (PARTITION BY {level})"
-            factor = F.expr(f"coalesce(try_divide({level}_goal, {sampled}), 1)")
-            cells = cells.withColumn(f"{level}_factor", factor)
-            cells = cells.withColumn("rate", F.expr(f"rate * {level}_factor"))
-        misses = ", ".join(f"abs({level}_factor - 1)" for level in levels)
-        cells, seen = work.store_measured(
-            cells,
-            miss=f"coalesce(max(greatest(0, {misses})), 0)",
-            change=f"coalesce(max(abs({_PROBABILITY} - before)) / max({_PROBABILITY}), 0)",
-        )
-        if seen["miss"] <= tolerance:
+        # Few cells are not worth a shuffle per margin.
+        placed = cells.coalesce(1) if is_small(cells) else cells
+        swept = reduce(_meet_margin, levels * _SWEEPS_PER_JOB, placed)
+        cells, seen = work.store_measured(swept, miss=f"coalesce(max(greatest(0, {misses})), 0)")
+        before, miss = miss, seen["miss"]
+        if miss <= tolerance:
             return cells
-        if seen["change"] <= tolerance:
-            _log.warning("the targets can't all be met; one is off by %.2f%%", 100 * seen["miss"])
+        if miss > (1 - _LEAST_PROGRESS) * before:
+            _log.warning("the targets can't all be met; one is off by %.2f%%", 100 * miss)
             return cells
+
+
+def _meet_margin(cells: DataFrame, level: str) -> DataFrame:
+    """Scale each level's rates so that it meets its goal, given that a cell can't exceed 100%.
+
+    Supposing that the cells with the k highest rates are full gives a factor for the others. Any
+    wrong k counts too many tokens, so the largest of those factors is the true one.
+    """
+    whole = f"OVER (PARTITION BY {level})"
+    upwards = f"OVER (PARTITION BY {level} ORDER BY rate)"
+    full = f"sum(tokens) {whole} - sum(tokens) {upwards}"
+    supposed = {
+        f"{level}_miss": f"abs(sum(tokens * {_PROBABILITY}) {whole} / {level}_goal - 1)",
+        "factor": f"try_divide({level}_goal - ({full}), sum(tokens * rate) {upwards})",
+    }
+    factors = cells.withColumns({name: F.expr(sql) for name, sql in supposed.items()})
+    return factors.withColumn("rate", F.expr(f"rate * coalesce(max(factor) {whole}, 1)"))
