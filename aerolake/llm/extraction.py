@@ -72,8 +72,10 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 def _marked_article(html: str | None) -> str | None:
     page = parse_page(html)
     roles = element_roles(page)
-    inside = (block for block in page.blocks if {"article"} <= roles[block.element] <= MAIN_ROLES)
-    return "\n".join(block.text for block in inside) or None
+    unmarked = [block for block in page.blocks if roles[block.element] <= MAIN_ROLES]
+    article = "\n".join(block.text for block in unmarked if "article" in roles[block.element])
+    # With most of the text outside it, the marked part is a title or a teaser, not the article.
+    return article if 2 * len(article) > sum(len(block.text) for block in unmarked) else None
 
 
 def _labelled_chains(htmls: pa.Array, main_texts: pa.Array) -> pa.Array:

@@ -62,8 +62,8 @@ def test_held_out_labels_and_other_columns_have_no_effect(spark, name, tmp_path)
     flipped = F.when(in_fold(**holdout), 1 - F.col(name)).otherwise(F.col(name))
     labels.withColumn(name, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs.select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    given, changed = (rows_of(query(spark, each), "doc_id", "score") for each in (folder, str(tmp_path)))
-    assert dict(changed) == pytest.approx(dict(given))
+    expected = dict(rows_of(query(spark, folder), "doc_id", "score"))
+    assert dict(rows_of(query(spark, str(tmp_path)), "doc_id", "score")) == pytest.approx(expected)
 
 
 def test_misspellings_that_were_never_seen_are_caught(spark):
@@ -95,7 +95,8 @@ def test_backpropagation_agrees_with_finite_differences():
     features, sizes, labels = random.random((9, FEATURES)), np.array([1, 5, 3]), np.array([1, 0, 1])
 
     def loss(parameters):
-        return -np.log(abs(quality._forward(parameters, features, sizes).scores + labels - 1)).mean()
+        scores = quality._forward(parameters, features, sizes).scores
+        return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for name, slope in quality._gradient(now, features, sizes, labels).items():
         step = 1e-6 * random.normal(size=slope.shape)

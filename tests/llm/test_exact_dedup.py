@@ -10,7 +10,7 @@ from aerolake.llm.exact_dedup import DIGEST, DigestIndex, drop_seen
 from tests.llm.support import docs_of, docs_with_ids, prose, with_clashing_columns
 from tests.support import assert_matches_sql, rows_of
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+OUTCOME = ("doc_id", "keep_id", "group_size", "kept")
 
 
 @pytest.fixture
@@ -39,7 +39,7 @@ def test_a_later_load_is_held_against_the_earlier_ones_and_may_be_replayed(spark
     later = docs_with_ids(spark, [(1, "old"), (3, "new"), (2, "new")])
     for _ in range(2):
         found = DigestIndex(spark.newSession(), index.path).add(later)
-        assert rows_of(found, *VERDICT) == [(1, 10, 1, False), (2, 2, 2, True), (3, 2, 2, False)]
+        assert rows_of(found, *OUTCOME) == [(1, 10, 1, False), (2, 2, 2, True), (3, 2, 2, False)]
         assert entries(index) == [(2,), (10,), (11,)]
     with pytest.raises(ValueError, match="has 4 buckets"):
         DigestIndex(spark, index.path, buckets=8)

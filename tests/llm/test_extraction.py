@@ -23,7 +23,7 @@ from tests.support import rows_of
         ("<p> a\n\t<b>b</b>c <p><b>d<br><p>e</b> f</p>g", ["a bc", "d", "e f", "g"]),
         ("<div>a<br>b<br> <br/>c<hr>d</div>", ["a b", "c", "d"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
-        ("<p>a<span hidden>b</span> c<button>d</button><div style='display: none'>e</div>", ["a c"]),
+        ("<p>a<span hidden>b</span> c<button>d</button><div style='display: none'>e", ["a c"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul></div></b>e", ["a", "b", "c", "d", "e"]),
         ("<table><tr><td>a<td><p>b<tr><th>c</table><![odd]>d", ["a", "b", "c", "d"]),
         ("<div>" * 5000 + "deep", ["deep"]),
@@ -45,7 +45,8 @@ def test_viterbi_and_forward_backward_agree_with_trying_every_labelling():
                 counts[step] += 1
         odds = np.exp(labellings @ gains + (steps * transitions).sum(axis=(1, 2)))
 
-        model = ChainModel({str(n): gain for n, gain in enumerate(gains.tolist())}, transitions.tolist())
+        weights = {str(n): gain for n, gain in enumerate(gains.tolist())}
+        model = ChainModel(weights, transitions.tolist())
         assert model.decode([[str(n)] for n in range(length)]) == list(labellings[odds.argmax()])
         padded, present = np.pad(gains, (0, 2))[None], np.arange(length + 2)[None] < length
         chances, expected_steps = marginals(padded, present, transitions)
@@ -54,7 +55,7 @@ def test_viterbi_and_forward_backward_agree_with_trying_every_labelling():
 
 
 def test_neighbours_decide_where_features_cannot():
-    chains = [[([name], label), (["unclear"], label)] for name, label in (("a", True), ("b", False))]
+    chains = [[(["a"], True), (["unclear"], True)], [(["b"], False), (["unclear"], False)]]
     model = fit_chains(chains * 10)
     assert model.decode([["a"], ["unclear"], ["a"]]) == [True] * 3
     assert model.decode([["b"], ["unclear"], ["b"]]) == [False] * 3

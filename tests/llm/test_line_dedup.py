@@ -54,7 +54,7 @@ def test_any_three_changed_bits_leave_one_key_intact(lines):
 @pytest.mark.parametrize("keys_per_line", [8, 10**7], ids=["four_tables", "many_tables"])
 def test_the_first_occurrence_of_each_connected_group_stays(spark, monkeypatch, keys_per_line):
     monkeypatch.setattr(line_dedup, "_KEYS_PER_LINE", keys_per_line)
-    lines = [edited(prose(size, size), copy % 3, copy) for copy in range(30) for size in (6, 40, 90)]
+    lines = [edited(prose(size, size), n % 3, n) for n in range(30) for size in (6, 40, 90)]
     lines += [" ".join(words(40, 40)[::-1]), *(prose(20, number) for number in range(29))]
     docs = docs_of(spark, ("\n".join(lines[start : start + 4]) for start in range(0, 120, 4)))
     bits = [row[-1] % 2**64 for row in rows_of(fingerprint_lines(docs), "place", "simhash")]

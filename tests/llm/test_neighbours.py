@@ -69,7 +69,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [np.nan, 1], [np.inf, 1], [1, 2, 3]]
     rows = [*enumerate(unusable), (None, [1, 0]), (10, [0, 2]), (10, [0, 2]), (11, [3, 4])]
     vectors = with_clashing_columns(vectors_of(spark, rows + [(n, [1, 0]) for n in range(20, 320)]))
-    found = nearest_neighbours(build_graph(vectors), vectors.where("vec_id <= 10 OR vec_id = 21"), 3)
+    asked = vectors.where("vec_id <= 10 OR vec_id = 21")
+    found = nearest_neighbours(build_graph(vectors), asked, k=3)
     expected = [(10, 1, 11, 0.8), (10, 2, 20, 0), (10, 3, 21, 0)]
     assert_same_rows(found.collect(), [*expected, (21, 1, 20, 1), (21, 2, 22, 1), (21, 3, 23, 1)])
 
