@@ -16,6 +16,9 @@ SALTS = 32
 Adaptive execution splits a share further if it is still far larger than the others.
 """
 
+MAX_COPIED_BYTES = 32 << 30
+"""A lookup too large to be copied for every salt within this gets fewer salts, down to one."""
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether Spark's size estimate, which for files is their length, allows a broadcast.
@@ -23,7 +26,11 @@ def is_small(table: DataFrame) -> bool:
     A table of unknown size counts as large.
     """
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
+    return _estimated_bytes(table) <= int(limit)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def lookup_join(
@@ -55,8 +62,10 @@ def lookup_join(
     if small:
         lookup = F.broadcast(lookup)
     else:
-        facts = facts.withColumn("_salt", F.expr(f"spark_partition_id() % {SALTS}"))
-        lookup = lookup.withColumn("_copy", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        size = _estimated_bytes(lookup) if no_larger_than is None else 0
+        salts = max(min(SALTS, MAX_COPIED_BYTES // max(size, 1)), 1)
+        facts = facts.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
+        lookup = lookup.withColumn("_copy", F.expr(f"explode(sequence(0, {salts - 1}))"))
         conditions.append("_salt = _copy")
     joined = facts.join(lookup, F.expr(" AND ".join(conditions)), how)
     return joined.drop(*keys.values(), "_salt", "_copy")

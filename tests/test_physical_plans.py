@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from aerolake.operators import joins
 from aerolake.operators import queries as operators
 from aerolake.quality import queries as quality
 from aerolake.regression import queries as regression
@@ -82,3 +83,10 @@ def test_many_repeated_keys_are_grouped_without_a_join(plan_of):
 def test_a_wide_projection_is_not_generated_as_one_method(plan_of):
     # A step inside whole-stage code generation would have "[codegen id : n]" after its name.
     assert steps(plan_of(operators.coerce_numeric), "Project") == 1
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_huge_lookup_is_not_copied_for_every_salt(plan_of, monkeypatch):
+    assert plan_of(reports.state_delay_causes).count(f"PARTITION_ID() % {joins.SALTS})") == 3
+    monkeypatch.setattr(joins, "MAX_COPIED_BYTES", 1)
+    assert plan_of(reports.state_delay_causes).count("PARTITION_ID() % 1)") == 3
