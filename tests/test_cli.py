@@ -6,8 +6,17 @@ import pytest
 
 from aerolake.catalogue import REPORTS, bronze_flights
 from aerolake.cli import main
+from aerolake.definitions import defined_queries, sql_definition
+from aerolake.reports import queries
 from aerolake.sources.lake import Lake
-from tests.support import in_new_session, late_flights_of, rows_of, write_delivery
+from tests.support import (
+    assert_matches_sql,
+    data_folder,
+    in_new_session,
+    late_flights_of,
+    rows_of,
+    write_delivery,
+)
 
 
 def run(root, *arguments):
@@ -28,6 +37,23 @@ def test_every_report_runs_on_a_lake_built_from_plain_files(built, name):
     assert run(built, "report", name) == 0
 
 
+@pytest.fixture(scope="module")
+def generated(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("generated")
+    lake = in_new_session(Lake(spark, str(root / "lake")))
+    for name in ("flights", "airlines", "airports"):
+        lake.bronze(name).attach(f"{data_folder('sf0.001')}/{name}.parquet")
+    assert run(root, "silver") == run(root, "gold") == 0
+    return root
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS.keys() & defined_queries(queries)))
+def test_stored_reports_match_their_sql(spark, generated, name):
+    assert run(generated, "report", name, "--output", generated / name) == 0
+    stored = spark.read.parquet(str(generated / name))
+    assert_matches_sql(stored, sql_definition(queries, name), data_folder("sf0.001"))
+
+
 def test_flights_without_ids_get_stand_ins_in_file_order(spark, built):
     flights = bronze_flights(in_new_session(Lake(spark, str(built / "lake"))))
     ids, months = zip(*rows_of(flights, "record_id", "month"), strict=True)
@@ -42,14 +68,20 @@ def test_results_are_shown_or_stored(spark, built, capsys):
     assert run(built, "forecast", "--train-end", "2015-01", "--output", built / "forecast") == 0
     stored = spark.read.parquet(str(built / "forecast")).where("is_best AND horizon = 1")
     assert rows_of(stored, "forecast", "actual") == [(2, 1)]
+    assert run(built, "forecast", "--train-end", "2015-01", "--history") == 0
+    assert "|2015-01-01|train |2.0 " in capsys.readouterr().out
 
 
-def test_models_streams_and_databases_take_the_lake_from_there(spark, built):
+def test_models_streams_and_databases_take_the_lake_from_there(spark, built, capsys):
     late_flights_of(spark, {}).write.parquet(str(built / "feed"))
     assert run(built, "regression") == 0
     assert run(built, "stream", "scores", "--feed", built / "feed") == 0
     url = "jdbc:derby:memory:commands;create=true"
     assert run(built, "relational", "--source", built / "source", "--url", url) == 0
+    assert run(built / "no lake", "report", "top_routes", "--url", url) == 0
+    assert "LAX -> JFK" in capsys.readouterr().out
+    assert run(built / "no lake", "departures", "LAX", "2015-01-01", "--url", url) == 0
+    assert capsys.readouterr().out.count("JFK") == 2
 
 
 def test_deliveries_and_late_batches_reach_bronze(spark, tmp_path):
@@ -63,6 +95,17 @@ def test_deliveries_and_late_batches_reach_bronze(spark, tmp_path):
         assert lake.bronze("flights").read().count() == rows
 
 
+def test_a_built_lake_catches_up_and_has_its_codes_repaired(spark, tmp_path):
+    assert run(tmp_path, "refresh", "--source", write_delivery(tmp_path / "source")) == 0
+    rows = ({"flight_number": "7", "origin_airport": code} for code in ("LAX", "lax"))
+    late_flights_of(spark, *rows).write.parquet(str(tmp_path / "late"))
+    assert run(tmp_path, "catchup", tmp_path / "late", "--output", tmp_path / "counts") == 0
+    january = spark.read.parquet(str(tmp_path / "counts")).where("month = 1")
+    assert rows_of(january, "total_flights") == [(4,)] * 4
+    assert run(tmp_path, "repair", "--output", tmp_path / "codes") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "codes"))) == [("lax", "LAX", 1, 1)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_bad_or_absent_input_ends_with_status_one(tmp_path, caplog):
     assert run(tmp_path, "refresh", "--source", write_delivery(tmp_path, airports=None)) == 1
