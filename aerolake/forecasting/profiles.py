@@ -1,11 +1,11 @@
 """What the models need to know of a series before fitting: its season, trend and differencing.
 
-All of it comes from window functions over the long table, behind one shuffle by series.
+A series has one value per month, so it is gathered into an array, and the rest is array functions.
 """
 
 from pyspark.sql import DataFrame
 
-from aerolake.functions.sql import named
+from aerolake.functions.sql import inline_rows, named
 
 ADJUST_ABOVE = 0.5
 """The seasonal strength above which a series is seasonally adjusted."""
@@ -19,10 +19,6 @@ KPSS_CRITICAL = 0.463
 NO_VARIANCE = 1e-20
 """A variance of scaled values below this is only the noise of the arithmetic."""
 
-_SERIES = "OVER (PARTITION BY unique_id)"
-_SLOT = "OVER (PARTITION BY unique_id, slot)"
-_IN_TIME = "OVER (PARTITION BY unique_id ORDER BY ds)"
-
 
 def profile_series(history: DataFrame, season: int) -> DataFrame:
     """One row per gap-free series, with values in units of its mean size ``scale``.
@@ -37,77 +33,66 @@ def profile_series(history: DataFrame, season: int) -> DataFrame:
         seasonal_differences, differences: how often to difference for a stationary series.
         step_deviation: the root mean square change from one month to the next.
     """
-    points = _add(
-        history,
-        t=f"row_number() {_IN_TIME}",
-        n=f"count(*) {_SERIES}",
-        scale=f"coalesce(nullif(avg(abs(y)) {_SERIES}, 0), 1)",
-        is_positive=f"min(y) {_SERIES} > 0",
+    in_time = "sort_array(collect_list(struct(ds, y))).y"
+    scale = "coalesce(nullif(avg(abs(y)), 0), 1)"
+    gathered = named(n="count(*)", counts=in_time, scale=scale, is_positive="min(y) > 0")
+    series = _add(history.groupBy("unique_id").agg(*gathered), y=_each("counts", "x / scale"))
+    series = _with_season(series, season)
+    adjusted = f"if(is_positive, x / factors[i % {season}], x - effects[i % {season}])"
+    series = _add(
+        series,
+        adjusted=f"if(is_seasonal, {_each('y', adjusted)}, y)",
+        z=f"if(seasonal_differences = 1, {_changes('y', season)}, y)",
     )
-    points = _add(points, value="y / scale", slot=f"t % {season}")
-    points = _with_differences(_with_season(points, season), season)
-    adjusted = "if(is_seasonal, if(is_positive, value / factor, value - effect), value)"
-    constants = ("n", "scale", "is_positive", "is_seasonal", "seasonal_differences")
-    profiles = points.groupBy("unique_id", *constants).agg(
-        *named(
-            y=_in_order("value"),
-            effects=_in_order("effect", first=season),
-            factors=_in_order("factor", first=season),
-            intercept=f"regr_intercept({adjusted}, t)",
-            slope=f"regr_slope({adjusted}, t)",
-            step_deviation="coalesce(sqrt(avg(step * step)), 1)",
-            z_walk=f"array_compact({_in_order('z_walk')})",
-            dz_walk=f"array_compact({_in_order('dz_walk')})",
-        )
+    series = _add(series, dz=_changes("z", 1), slope=_slope("adjusted"))
+    series = _add(series, z_mean=_mean("z"), dz_mean=_mean("dz"))
+    series = _add(series, z_walk=_walk("z", "z_mean"), dz_walk=_walk("dz", "dz_mean"))
+    results = named(
+        intercept=f"{_mean('adjusted')} - slope * (n + 1) / 2",
+        differences=f"if({_wanders('z_walk')}, if({_wanders('dz_walk')}, 2, 1), 0)",
+        step_deviation=f"if(n > 1, sqrt({_sum_of_squares(_changes('y', 1))} / (n - 1)), 1)",
     )
-    differences = f"if({_wanders('z_walk')}, if({_wanders('dz_walk')}, 2, 1), 0) AS differences"
-    return profiles.selectExpr("* EXCEPT (z_walk, dz_walk)", differences)
+    kept = "unique_id n y scale is_positive effects factors is_seasonal seasonal_differences slope"
+    return series.select(*kept.split(), *results)
 
 
-def _with_season(points: DataFrame, season: int) -> DataFrame:
+def _with_season(series: DataFrame, season: int) -> DataFrame:
     """Regress each series on a line plus one effect per slot.
 
     Unlike a centred moving average this uses the first and last half year too, which are a third
     of a three-year series. The strength is the share of the variance about a plain line that the
     effects explain, corrected for their number.
     """
-    points = _add(
-        points,
-        slot_t=f"avg(t) {_SLOT}",
-        slot_value=f"avg(value) {_SLOT}",
-        line_slope=f"regr_slope(value, t) {_SERIES}",
+    slots, own = f"sequence(0, least(n, {season}) - 1)", f"[i % {season}]"
+    in_slot = f"filter(y, (value, place) -> place % {season} = slot)"
+    series = _add(
+        series,
+        slot_places=f"transform({slots}, slot -> (slot + n - 1 - (n - 1 - slot) % {season}) / 2)",
+        slot_means=f"transform({slots}, slot -> {_mean(in_slot)})",
+        mean=_mean("y"),
+        line_slope=_slope("y"),
     )
-    slope_within_slots = f"regr_slope(value - slot_value, t - slot_t) {_SERIES}"
-    points = _add(points, drift=f"coalesce({slope_within_slots}, 0)")
-    points = _add(points, slot_level="slot_value - drift * slot_t")
-    points = _add(
-        points,
-        effect=f"slot_level - avg(if(t <= {season}, slot_level, NULL)) {_SERIES}",
-        about_line=f"var_pop(value - line_slope * t) {_SERIES}",
-        about_season=f"var_pop(value - drift * t - slot_level) {_SERIES}",
+    later, higher = f"(i - slot_places{own})", f"(x - slot_means{own})"
+    covariation, variation = (_sum(_each("y", f"{later} * {other}")) for other in (higher, later))
+    series = _add(series, drift=f"coalesce(try_divide({covariation}, {variation}), 0)")
+    series = _add(
+        series,
+        levels="zip_with(slot_means, slot_places, (level, place) -> level - drift * place)",
+        about_line=_sum_of_squares(_each("y", "x - mean - line_slope * (i - (n - 1) / 2)")),
+        about_season=_sum_of_squares(_each("y", f"{higher} - drift * {later}")),
     )
     unexplained = f"(about_season / (n - {season} - 1)) / (about_line / (n - 2))"
-    strength = f"if(n >= {2 * season} AND about_line > {NO_VARIANCE}, 1 - {unexplained}, 0)"
+    strength = f"if(n >= {2 * season} AND about_line > {NO_VARIANCE} * n, 1 - {unexplained}, 0)"
+    effect = f"coalesce(get(levels, slot) - {_mean('levels')}, 0)"
+    series = _add(series, effects=f"transform(sequence(0, {season - 1}), slot -> {effect})")
     return _add(
-        points,
-        factor="greatest(1 + effect, 0.05D)",
+        series,
+        factors=_each("effects", "greatest(1 + x, 0.05D)"),
         is_seasonal=f"{strength} > {ADJUST_ABOVE}",
         seasonal_differences=f"int({strength} > {DIFFERENCE_ABOVE})",
     )
 
 
-def _with_differences(points: DataFrame, season: int) -> DataFrame:
-    """Add running deviations of the seasonally differenced series ``z`` and its steps ``dz``."""
-    points = _add(
-        points,
-        step=f"value - lag(value) {_IN_TIME}",
-        z=f"value - if(seasonal_differences = 1, lag(value, {season}) {_IN_TIME}, 0)",
-    )
-    points = _add(points, dz=f"z - lag(z) {_IN_TIME}")
-    points = _add(points, z_off=f"z - avg(z) {_SERIES}", dz_off=f"dz - avg(dz) {_SERIES}")
-    return _add(points, z_walk=f"sum(z_off) {_IN_TIME}", dz_walk=f"sum(dz_off) {_IN_TIME}")
-
-
 def _wanders(walk: str) -> str:
     """Whether the KPSS test rejects a stationary level, given the running sums of the deviations.
 
@@ -126,13 +111,35 @@ def _sum_of_squares(values: str) -> str:
     return f"aggregate({values}, 0D, (total, x) -> total + x * x)"
 
 
-def _in_order(column: str, first: int | None = None) -> str:
-    """A column's values by time; a series has one per month, so the array stays short."""
-    ordered = f"sort_array(collect_list(struct(t, {column}))).{column}"
-    if first is None:
-        return ordered
-    return f"slice(concat({ordered}, array_repeat(0D, {first})), 1, {first})"
+def _sum(values: str) -> str:
+    return f"aggregate({values}, 0D, (total, x) -> total + x)"
+
+
+def _mean(values: str) -> str:
+    return f"try_divide({_sum(values)}, size({values}))"
+
+
+def _each(values: str, expression: str) -> str:
+    """An expression of each value ``x`` and its place ``i``, counted from 0."""
+    return f"transform({values}, (x, i) -> {expression})"
+
+
+def _changes(values: str, lag: int) -> str:
+    return _each(f"slice({values}, {lag + 1}, size({values}))", f"x - {values}[i]")
+
+
+def _slope(values: str) -> str:
+    """The least-squares slope of ``n`` values over time; null for a single one."""
+    covariation = _sum(_each(values, f"(x - {values}[0]) * (i - (n - 1) / 2)"))
+    return f"try_divide({covariation}, n * (n * n - 1) / 12)"
+
+
+def _walk(values: str, mean: str) -> str:
+    """The running sums of the deviations from the mean."""
+    step = f"array_append(sums, coalesce(try_element_at(sums, -1), 0) + (x - {mean}))"
+    return f"aggregate({values}, array_repeat(double(NULL), 0), (sums, x) -> {step})"
 
 
 def _add(rows: DataFrame, **expressions: str) -> DataFrame:
-    return rows.select("*", *named(**expressions))
+    """Add columns through a generator, so that a later lambda doesn't redo them per element."""
+    return rows.selectExpr("*", inline_rows([expressions]))
