@@ -109,8 +109,11 @@ class DigestIndex:
 
 
 def drop_seen(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """Add ``docs`` to the index, and return the rows that are kept, with all their columns."""
+    """Add ``docs`` to the index, and return the rows that are kept, with all their columns.
+
+    Of rows that are equal in id and text, one is returned.
+    """
     key = private_name()
     kept = index.add(docs).where("kept").selectExpr("struct(doc_id, unhex(text_sha256) AS digest)")
     keyed = docs.withColumn(key, F.expr(f"struct(doc_id, {DIGEST} AS digest)"))
-    return keyed.join(kept.toDF(key), key, "left_semi").drop(key)
+    return keyed.join(kept.toDF(key), key, "left_semi").dropDuplicates([key]).drop(key)

@@ -72,5 +72,5 @@ def test_odd_rows_have_a_defined_fate(spark, index):
     docs = with_clashing_columns(docs_with_ids(spark, rows))
     assert index.add(docs.limit(0)).collect() == []
     kept = rows_of(drop_seen(docs, index), "doc_id", "left(text, 5)", "kept")
-    expected = [(None, "alone"), (1, "x"), (1, "x"), (2, long[:5]), (4, long[:5])]
+    expected = [(None, "alone"), (1, "x"), (2, long[:5]), (4, long[:5])]
     assert kept == [(*row, "theirs") for row in expected]
