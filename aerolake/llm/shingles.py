@@ -47,7 +47,7 @@ def ordered_shingle_sets(
     size = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_BYTES_PER_ROW})").first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
     shards = math.ceil(blocks / _BLOCKS_PER_SHARD)
-    block = f"pmod(xxhash64(doc_id), {blocks}L) AS block"
+    block = f"pmod(xxhash64(doc_id, text), {blocks}L) AS block"
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", block).repartition("block")
 
     def count(block: pa.Table) -> pa.Table:
