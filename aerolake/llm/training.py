@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.sql import named
-from aerolake.llm.frames import bounded_sample, stack, uniform_draw
+from aerolake.llm.frames import bounded_sample, uniform_draw
+from aerolake.operators.stacking import stack
 from aerolake.sources.scratch import Workspace
 
 Parameters = dict[str, np.ndarray]
