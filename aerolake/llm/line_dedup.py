@@ -1,6 +1,6 @@
 """Removing lines that repeat anywhere in the corpus, exactly or nearly, in Spark SQL alone.
 
-A line is normalised to its lower-case words: runs of letters, marks and digits. Two lines are
+A line is normalised to its lower-case words: runs of Unicode word characters. Two lines are
 linked if their SimHash fingerprints differ in few bits and their words are close in edit
 distance. Of all occurrences of lines that links connect, the first one stays.
 """
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.sql import named
 from aerolake.llm.components import linked_groups, with_both_sides
-from aerolake.llm.frames import private_name, stack, summarise
+from aerolake.llm.frames import private_name, summarise
+from aerolake.operators.stacking import stack
+from aerolake.session import settings
 from aerolake.sources.scratch import Workspace, materialize
 
 BITS = 64
@@ -24,7 +26,8 @@ TABLES_PER_PASS = 10
 """Pigeonhole tables shuffled at once, which bounds the disk however many tables there are."""
 
 _KEYS_PER_LINE = 8
-_FULL_WEIGHT_BYTES = 8
+_LANE = 16
+_WORDS_PER_PIECE = 4096
 _DOCUMENT = "struct(doc_id, xxhash64(text) AS text_hash)"
 
 
@@ -48,40 +51,43 @@ def drop_repeated_lines(
         raise ValueError(f"similarity must be in (0, 1] and max_bits in [0, {BITS // 4})")
     with Workspace(docs.sparkSession, "line-dedup") as work:
         occurrences = work.store(fingerprint_lines(docs))
-        groups = _similar_lines(docs, occurrences, Fraction(str(similarity)), max_bits, work)
-        repeats = materialize(_later_occurrences(occurrences, groups), "repeated-lines")
+        traits = named(simhash="min(simhash)", n_words="min(n_words)")
+        measures = named(copies="count(*)", first="min(place)")
+        lines = work.store(occurrences.groupBy("node").agg(*traits, *measures))
+        groups = _similar_lines(docs, lines, Fraction(str(similarity)), max_bits, work)
+        repeats = materialize(_later_occurrences(occurrences, lines, groups, work), "repeats")
     return _without_lines(docs, repeats, count_as)
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """``document``, ``line_no``, ``node`` (the hash), ``n_words`` and ``simhash`` of each line.
+    """The ``place``, ``node`` (the hash), ``n_words`` and ``simhash`` of each line with words.
 
-    Each different word votes on every bit, with a weight that grows with its length, so that the
-    short words which all lines share say little. One sum holds the votes on two bits.
+    Each different word votes for or against every bit, and longer words count for more. One sum
+    holds the balance of four bits in 16-bit lanes; votes mostly cancel, so that is room enough.
     """
-    half = BITS // 2
     lines = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text").selectExpr(
         "doc_id", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)"
     )
     keys = ["doc_id", "text_hash", "line_no", "node", "n_words"]
+    weight = "bigint(least(2 + octet_length(word), 8))"
     votes = (
         lines.selectExpr("*", f"{_words('line')} AS words")
         .selectExpr("*", "xxhash64(words) AS node", "size(words) AS n_words")
         .selectExpr(*keys, "explode(array_distinct(words)) AS word")
-        .selectExpr(
-            *keys,
-            "xxhash64(word) AS bits",
-            f"bigint(least(octet_length(word), {_FULL_WEIGHT_BYTES})) AS weight",
-        )
-    )
-    sums = {f"v{n}": f"sum((bits >> {n} & {1 << half | 1}L) * weight)" for n in range(half)}
-    tallies = [f"v{n} & {(1 << half) - 1}L" for n in range(half)]
-    tallies += [f"v{n} >> {half}" for n in range(half)]
-    bits = (f"((tie - ({tally})) >>> {BITS - 1} << {n})" for n, tally in enumerate(tallies))
-    counted = votes.groupBy(*keys).agg(*named(tie="sum(weight) >> 1", **sums))
-    return counted.selectExpr(
-        "struct(doc_id, text_hash) AS document", *keys[2:], f"{' | '.join(bits)} AS simhash"
+        .selectExpr(*keys, "xxhash64(word) AS bits", f"{weight} AS weight")
     )
+    ones, top = f"{sum(1 << start for start in range(0, BITS, _LANE))}L", _LANE - 1
+
+    def majorities(bit: int) -> str:
+        balances = f"2 * sum((bits >> {bit} & {ones}) * weight) - sum(weight) * {ones}"
+        return f"((({balances} + {(1 << top) - 1} * {ones}) >> {top} & {ones}) << {bit})"
+
+    # The sums are meant to wrap around.
+    with settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        simhash = named(simhash=" | ".join(map(majorities, range(_LANE))))
+        counted = votes.groupBy(*keys).agg(*simhash)
+    place = "struct(struct(doc_id, text_hash) AS document, line_no) AS place"
+    return counted.selectExpr(place, "node", "n_words", "simhash")
 
 
 def pigeonhole_masks(lines: int, max_bits: int) -> list[int]:
@@ -99,19 +105,22 @@ def pigeonhole_masks(lines: int, max_bits: int) -> list[int]:
 
 
 def _similar_lines(
-    docs: DataFrame, occurrences: DataFrame, similarity: Fraction, max_bits: int, work: Workspace
+    docs: DataFrame, lines: DataFrame, similarity: Fraction, max_bits: int, work: Workspace
 ) -> DataFrame:
     """``node`` and ``component`` of the different lines that have a link."""
     can_differ = f"{_edits_allowed('n_words + 1', similarity)} > 0"
-    different = occurrences.where(can_differ).groupBy("node", "simhash", "n_words")
-    lines, seen = work.store_measured(different.agg(*named(copies="count(*)")), rows="count(*)")
-    passes = batched(pigeonhole_masks(seen["rows"], max_bits), TABLES_PER_PASS)
-    sharing = stack(work.store(_bucket_mates(lines, masks, max_bits)) for masks in passes)
+    lines = lines.where(can_differ)
+    prints, seen = work.store_measured(lines.groupBy("simhash").count(), rows="count(*)")
+    masks = pigeonhole_masks(seen["rows"], max_bits)
+    near = (_near_another(prints, some, max_bits) for some in batched(masks, TABLES_PER_PASS))
+    shared = prints.where("count > 1").selectExpr("simhash", "simhash AS bucket")
+    buckets = stack([*map(work.store, near), shared])
 
     # The most frequent line of a bucket is its hub: the others are likely variants of it.
     entry = "struct(-copies AS rarity, node, simhash, n_words) AS entry"
-    members = work.store(sharing.join(lines, "node").selectExpr("bucket", "node", entry))
-    spellings = work.store(_spellings(docs, occurrences.join(members, "node", "left_semi")))
+    placed = buckets.join(lines, "simhash")
+    members = work.store(placed.selectExpr("bucket", "node", entry, "first"))
+    spellings = work.store(_spellings(docs, members.select("node", "first").distinct()))
     allowed = _edits_allowed("greatest(a.n_words, b.n_words)", similarity)
     may_link = (
         f"bit_count(a.simhash ^ b.simhash) <= {max_bits} "
@@ -120,22 +129,23 @@ def _similar_lines(
     return linked_groups(members, may_link, partial(_verify, spellings, similarity), work)
 
 
-def _bucket_mates(lines: DataFrame, masks: tuple[int, ...], max_bits: int) -> DataFrame:
-    """``bucket`` and ``node`` where a link is possible; two lines that met by chance are out."""
+def _near_another(prints: DataFrame, masks: tuple[int, ...], max_bits: int) -> DataFrame:
+    """Each different ``simhash`` with every ``bucket`` in which a close one lies.
+
+    A semi-join emits no pairs and stops at the first match. Nearly all lines drop out here.
+    """
     signed = (mask - (mask >> BITS - 1 << BITS) for mask in masks)
     buckets = ", ".join(f"simhash & {mask}L" for mask in signed)
-    postings = lines.selectExpr("node", "simhash", f"explode(array({buckets})) AS bucket")
-    shared = summarise(postings, "bucket", n="count(*)", differing="bit_count(bit_xor(simhash))")
-    promising = shared.where(f"n > 2 OR n = 2 AND differing <= {max_bits}")
-    return postings.join(promising, "bucket", "left_semi").drop("simhash")
+    postings = prints.selectExpr("simhash", f"explode(array({buckets})) AS bucket")
+    is_close = F.expr(f"bucket = theirs AND bit_count(simhash ^ other) BETWEEN 1 AND {max_bits}")
+    return postings.join(postings.toDF("other", "theirs"), is_close, "left_semi")
 
 
-def _spellings(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _spellings(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Each line as one character per word, so that ``levenshtein`` counts edits of words.
 
     The character is a hash of the word among the million supplementary code points.
     """
-    firsts = occurrences.groupBy("node").agg(*named(first="min(struct(document, line_no))"))
     wanted = firsts.groupBy(*named(document="first.document")).agg(
         *named(wanted="collect_list(struct(node, first.line_no))")
     )
@@ -152,20 +162,34 @@ def _spellings(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
 
 
 def _verify(spellings: DataFrame, similarity: Fraction, pairs: DataFrame) -> DataFrame:
-    """Most candidates are very close, so a narrow band of the edit table is tried first."""
-    allowed = _edits_allowed("greatest(length(a_spelling), length(b_spelling))", similarity)
-    bands = (f"{allowed} div 4", allowed)
-    tests = (f"levenshtein(a_spelling, b_spelling, int({band})) >= 0" for band in bands)
-    return with_both_sides(pairs, spellings).where(" OR ".join(tests))
-
+    """Most candidates are very close, so an upper bound on their distance is tried first.
 
-def _later_occurrences(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
+    It adds up the edits of corresponding pieces, each found in a narrow band, and so takes linear
+    time on a huge line.
+    """
+    longest = "greatest(length(a_spelling), length(b_spelling))"
+    allowed = _edits_allowed(longest, similarity)
+    band = f"int(least({allowed}, {_WORDS_PER_PIECE // 4}) div 4)"
+    pieces = ", ".join(f"substring({side}_spelling, start, {_WORDS_PER_PIECE})" for side in "ab")
+    starts = f"sequence(1, {longest}, {_WORDS_PER_PIECE})"
+    edits = f"transform({starts}, start -> levenshtein({pieces}, {band}))"
+    bound = f"aggregate({edits}, 0L, (total, n) -> total + if(n < 0, {_WORDS_PER_PIECE}, n))"
+    exact = f"levenshtein(a_spelling, b_spelling, int({allowed}))"
+    return with_both_sides(pairs, spellings).where(f"{bound} <= {allowed} OR {exact} >= 0")
+
+
+def _later_occurrences(
+    occurrences: DataFrame, lines: DataFrame, groups: DataFrame, work: Workspace
+) -> DataFrame:
     """Each ``document`` that loses lines, with their ``line_nos``."""
-    grouped = occurrences.join(groups, "node", "left").selectExpr(
-        "coalesce(component, node) AS component", "struct(document, line_no) AS place"
+    linked = groups.union(groups.selectExpr("component AS node", "component").distinct())
+    repeated = work.store(
+        lines.join(linked, "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .selectExpr("node", "coalesce(component, node) AS component", "first")
     )
-    firsts = summarise(grouped, "component", first="min(place)", n="count(*)").where("n > 1")
-    later = grouped.join(firsts, "component").where("place != first").select("place.*")
+    keepers = repeated.join(summarise(repeated, "component", keeper="min(first)"), "component")
+    later = occurrences.join(keepers, "node").where("place != keeper").select("place.*")
     return later.groupBy("document").agg(*named(line_nos="collect_list(line_no)"))
 
 
@@ -189,7 +213,7 @@ def _without_lines(docs: DataFrame, repeats: DataFrame, count_as: str) -> DataFr
 
 
 def _words(line: str) -> str:
-    return rf"array_remove(split(lower({line}), r'[^\p{{L}}\p{{M}}\p{{N}}]+'), '')"
+    return rf"array_remove(split(lower({line}), r'(?U)\W'), '')"
 
 
 def _edits_allowed(words: str, similarity: Fraction) -> str:

@@ -35,7 +35,8 @@ def test_fingerprints_are_the_weighted_votes_of_the_different_words(spark):
     hashes = dict(rows_of(split, "word", "xxhash64(word)"))
 
     def simhash(line):
-        voters = [(hashes[word], min(len(word), 8)) for word in {*re.findall(r"\w+", line.lower())}]
+        different = set(re.findall(r"\w+", line.lower()))
+        voters = [(hashes[word], min(2 + len(word), 8)) for word in different]
         votes = (sum(w if bits >> bit & 1 else -w for bits, w in voters) for bit in range(64))
         return sum((vote > 0) << bit for bit, vote in enumerate(votes))
 
@@ -73,6 +74,12 @@ def test_the_first_occurrence_of_each_connected_group_stays(spark, monkeypatch,
     assert len(expected) < len(set(lines)) - 10
 
 
+def test_a_huge_line_and_its_near_copy_are_linked(spark):
+    line = prose(300_000, "huge")
+    cleaned = drop_repeated_lines(docs_of(spark, [line, edited(line, 20, 0)]))
+    assert rows_of(cleaned, "doc_id", "n_lines_removed") == [(0, 0), (1, 1)]
+
+
 def test_odd_rows_have_a_defined_fate(spark):
     long = "\n".join(prose(5, number) for number in range(3000))
     rows = [
