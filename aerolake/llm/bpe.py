@@ -113,7 +113,7 @@ class Vocabulary:
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a ``tokenizers`` JSON file of a plain byte-level BPE; any other kind is refused."""
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
-    if not _is_plain_byte_level(definition):
+    if not is_plain_byte_level(definition):
         raise ValueError(f"{path} is not a plain byte-level BPE")
     ids, alphabet = definition["model"]["vocab"], _byte_alphabet()
     added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
@@ -137,6 +137,22 @@ def load_vocabulary(path: str) -> Vocabulary:
     )
 
 
+def is_plain_byte_level(definition: dict) -> bool:
+    """Whether the content of a ``tokenizers`` JSON file is one that this module can follow."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    token_options = ("single_word", "lstrip", "rstrip")
+    return (
+        model.get("type", "BPE") == "BPE"
+        and not definition["normalizer"]
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not any(model.get(option) for option in model_options)
+        and not any(token[name] for token in definition["added_tokens"] for name in token_options)
+    )
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``: the tokens of the whole ``text``, with no special token put around them.
 
@@ -182,18 +198,3 @@ def _byte_alphabet() -> list[str]:
     """How vocabularies spell bytes: visible Latin-1 as itself, the others from U+0100 upwards."""
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
-
-
-def _is_plain_byte_level(definition: dict) -> bool:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    token_options = ("single_word", "lstrip", "rstrip")
-    return (
-        model.get("type", "BPE") == "BPE"
-        and not definition["normalizer"]
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(model.get(option) for option in model_options)
-        and not any(token[name] for token in definition["added_tokens"] for name in token_options)
-    )

@@ -1,8 +1,6 @@
 """DataFrame helpers that several operators share."""
 
 import uuid
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +16,6 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more tables with the same columns."""
-    return reduce(DataFrame.unionByName, tables)
-
-
 def summarise(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
     """Aggregate by ``key`` in a form that can be joined back to rows among which one key is hot.
 

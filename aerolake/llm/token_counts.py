@@ -13,12 +13,10 @@ A document with a seam that has no such place is cut again with wider overlaps.
 """
 
 import json
-import os
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,14 +27,15 @@ from tokenizers import Encoding, Tokenizer
 
 from aerolake.functions.sql import named
 from aerolake.llm.arrays import in_slices, slices
-from aerolake.llm.frames import private_name, stack
+from aerolake.llm.bpe import is_plain_byte_level, load_vocabulary
+from aerolake.llm.frames import private_name
+from aerolake.operators.stacking import stack
 from aerolake.sources.scratch import Workspace, materialize
 
 WIDENING = 8
 """How many times wider the overlaps get after a failed alignment."""
 
 _LOOK_AHEAD = 4
-_TEXTS_PER_CALL = 32
 _TEXT_FIELDS = {"digest": pa.string(), "chunks": pa.int32()}
 _CHUNKS = pa.schema(_TEXT_FIELDS | {"number": pa.int32(), "piece": pa.string()})
 _BOUNDARIES = pa.schema(
@@ -93,7 +92,7 @@ def count_tokens(
 
     key, total = private_name(), private_name()
     spliced = huge.withColumn(key, digest).join(totals.toDF(key, total), key)
-    counted = in_slices(partial(_count_whole, tokenizer), "long", text)
+    counted = in_slices(_whole_text_counter(tokenizer, tokenizer_path), "long", text)
     ordinary = docs.where(~is_huge).withColumn("n_tokens", counted)
     return ordinary.union(spliced.withColumn("n_tokens", F.col(total)).drop(key, total))
 
@@ -126,14 +125,17 @@ def _splice(boundaries: DataFrame) -> DataFrame:
     return seams.groupBy("digest", "chunks").agg(*totals).drop("chunks")
 
 
-def _count_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    counts = [
-        len(encoding)
-        for some in batched(texts.to_pylist(), _TEXTS_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-    ]
-    return pa.array(counts, pa.int64())
+def _whole_text_counter(tokenizer: Tokenizer, path: str) -> Callable[[pa.Array], pa.Array]:
+    """Texts of one chunk need no offsets, so a byte-level BPE takes the faster array encoder."""
+    if is_plain_byte_level(json.loads(tokenizer.to_str())):
+        vocabulary = load_vocabulary(path)
+        return lambda texts: vocabulary.encode(texts).value_lengths().cast(pa.int64())
+
+    def count(texts: pa.Array) -> pa.Array:
+        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array(map(len, encodings), pa.int64())
+
+    return count
 
 
 def _cut(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
