@@ -3,7 +3,7 @@
 import pytest
 
 from aerolake.errors import DataQualityError
-from aerolake.quality import files, tables
+from aerolake.quality import consistency, files, tables
 from aerolake.quality.records import FAULTS, with_faults
 from aerolake.schemas import AIRLINES
 from aerolake.sources.csv_files import find_deliveries
@@ -26,6 +26,7 @@ FAULTY_DELIVERIES = {
     "name_twice": ("airlines", "IATA_CODE,AIRLINE, airline\nAA,,\n", "repeated_column", 0),
     "no_city": ("airports", "IATA_CODE,AIRPORT\nLAX,\n", "missing_column", 0),
     "null_keys": ("flights", f"{FLIGHT_HEADER}\nx,1,1,NA,A,B\n15,1\nx,1,1,A,A,B\n", "null_key", 2),
+    "blank_lines": ("airlines", "IATA_CODE,AIRLINE\n \nAA,One\n\n\t \r\n", "null_key", 2),
     "bad_year": ("flights", f"{FLIGHT_HEADER}\nx,1,1,AA,A,B\n1.5,1,1,AA,A,B\n", "bad_type", 1),
     "numeric_codes": ("airlines", "IATA_CODE,AIRLINE\n1,One\n2e0,Two\n", "bad_type", 2),
 }
@@ -149,3 +150,23 @@ def test_a_missing_cell_breaks_only_the_key_rule(spark, lists):
     flagged = with_faults(raw, lists).orderBy("record_id").collect()
     broken = [[fault for fault in FAULTS if row[fault] is not False] for row in flagged]
     assert broken == [[], ["null_key"], ["bad_type"], ["unknown_code"], ["too_long"]]
+
+
+def test_each_contradiction_is_counted_under_its_rule(spark):
+    changes = [
+        {"month": 2, "day": 29},
+        {"scheduled_departure": "2400"},
+        {"cancelled": 2},
+        {"cancelled": 1},
+        {"cancellation_reason": "A"},
+        {"cancelled": 1, "cancellation_reason": "b"},
+        {"cancelled": 1, "cancellation_reason": "B", "arrival_delay": 0},
+        {"arrival_delay": 15, "weather_delay": 15},
+        {"year": 2016, "month": 2, "day": 29, "arrival_delay": 14},
+    ]
+    flights = flights_of(spark, *({"scheduled_departure": "5"} | change for change in changes))
+    report = consistency.check_consistency(flights)
+    expected = [(number, rule, 9, 1) for number, rule in enumerate(consistency.RULES, 1)]
+    assert rows_of(report, "first_record_id", "rule", "total_flights", "violations") == expected
+    with pytest.raises(DataQualityError, match="contradict"):
+        consistency.check_consistency(flights, enforce=True)
