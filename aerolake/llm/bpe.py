@@ -33,6 +33,7 @@ class Vocabulary:
         pair_keys: ``left << 32 | right`` of every merge, sorted, then a key above all others.
         pair_ranks: the rank of each of those.
         merged_ids: the id that the merge of each rank gives.
+        joinable: for every two bytes, whether any token has them side by side.
         added: the strings that are one token wherever they stand, with their ids.
         classes: the character classes by which texts are split into words.
     """
@@ -42,6 +43,7 @@ class Vocabulary:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    joinable: np.ndarray
     added: dict[bytes, int]
     classes: np.ndarray
 
@@ -65,7 +67,10 @@ class Vocabulary:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = to_bytes(words)
-        ids = self._merge(self.byte_ids.take(data), offsets)
+        # Cutting words where no merge can cross spares a huge one thousands of rounds.
+        is_last = ~self.joinable[data, np.roll(data, -1)]
+        is_last[offsets[1:] - 1] = True
+        ids = self._merge(self.byte_ids.take(data), is_last)
         for string, token in self.added.items():
             if (word := words.index(string).as_py()) >= 0:
                 ids[offsets[word]] = token
@@ -73,12 +78,10 @@ class Vocabulary:
         remains = ids != _MERGED_AWAY
         return to_lists(ids[remains], offsets_of(remains)[offsets])
 
-    def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _merge(self, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
         """Run all rounds; each final token ends up at the place of its first byte."""
         result = np.full(len(symbols), _MERGED_AWAY, np.int32)
         places = np.arange(len(symbols), dtype=np.int32)
-        is_last = np.zeros(len(symbols), bool)
-        is_last[offsets[1:] - 1] = True
         ranks = np.full(len(symbols), _NO_MERGE, np.int32)
         stale = ~is_last
         while len(symbols):
@@ -126,12 +129,16 @@ def load_vocabulary(path: str) -> Vocabulary:
     merges = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
     keys = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
     order = np.argsort(keys)
+    joinable = np.zeros((256, 256), bool)
+    for left, right in merges:
+        joinable[byte_of[left[-1]], byte_of[right[0]]] = True
     return Vocabulary(
         tokens=pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)]),
         byte_ids=np.array([ids[character] for character in alphabet], np.int32),
         pair_keys=np.append(keys[order], np.iinfo(np.int64).max),
         pair_ranks=np.append(order, _NO_MERGE).astype(np.int32),
         merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+        joinable=joinable,
         added=added,
         classes=character_classes(),
     )
