@@ -194,22 +194,21 @@ def _later_occurrences(
 
 
 def _without_lines(docs: DataFrame, repeats: DataFrame, count_as: str) -> DataFrame:
-    document, line_nos, lines = private_name(), private_name(), private_name()
+    document, line_nos = private_name(), private_name()
     keyed = docs.withColumn(document, F.expr(_DOCUMENT))
     joined = keyed.join(repeats.toDF(document, line_nos), document, "left")
-    loses_lines = F.col(line_nos).isNotNull()
 
-    def line(number: Column) -> Column:
-        return F.col(lines)[number]
+    def shorten(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), line_nos)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), line_nos)
-    shortened = F.array_join(F.transform(staying, line), "\n")
+    # As the argument of a function the text is split once, however the optimiser inlines this.
+    shortened = F.transform(F.array(F.split("text", "\n")), shorten)[0]
     results = {
-        "text": F.when(loses_lines, shortened).otherwise(F.col("text")),
+        "text": F.when(F.isnull(line_nos), F.col("text")).otherwise(shortened),
         count_as: F.coalesce(F.array_size(line_nos), F.lit(0)).cast("long"),
     }
-    split = joined.withColumn(lines, F.when(loses_lines, F.split("text", "\n")))
-    return split.withColumns(results).drop(document, line_nos, lines)
+    return joined.withColumns(results).drop(document, line_nos)
 
 
 def _words(line: str) -> str:
