@@ -30,6 +30,9 @@ _LANE = 16
 _WORDS_PER_PIECE = 4096
 _DOCUMENT = "struct(doc_id, xxhash64(text) AS text_hash)"
 
+# Adaptive execution hashes a side whose partitions all prove this small, and sorts any other.
+_HASH_SMALL_SIDES = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 def drop_repeated_lines(
     docs: DataFrame, similarity: float = 0.8, max_bits: int = 3, count_as: str = "n_lines_removed"
@@ -49,7 +52,8 @@ def drop_repeated_lines(
     """
     if not (0 < similarity <= 1 and 0 <= max_bits < BITS // 4):
         raise ValueError(f"similarity must be in (0, 1] and max_bits in [0, {BITS // 4})")
-    with Workspace(docs.sparkSession, "line-dedup") as work:
+    spark = docs.sparkSession
+    with settings(spark, _HASH_SMALL_SIDES), Workspace(spark, "line-dedup") as work:
         occurrences = work.store(fingerprint_lines(docs))
         traits = named(simhash="min(simhash)", n_words="min(n_words)")
         measures = named(copies="count(*)", first="min(place)")
@@ -137,8 +141,8 @@ def _near_another(prints: DataFrame, masks: tuple[int, ...], max_bits: int) -> D
     signed = (mask - (mask >> BITS - 1 << BITS) for mask in masks)
     buckets = ", ".join(f"simhash & {mask}L" for mask in signed)
     postings = prints.selectExpr("simhash", f"explode(array({buckets})) AS bucket")
-    is_close = F.expr(f"bucket = theirs AND bit_count(simhash ^ other) BETWEEN 1 AND {max_bits}")
-    return postings.join(postings.toDF("other", "theirs"), is_close, "left_semi")
+    is_close = f"a.bucket = b.bucket AND bit_count(a.simhash ^ b.simhash) BETWEEN 1 AND {max_bits}"
+    return postings.alias("a").join(postings.alias("b"), F.expr(is_close), "left_semi")
 
 
 def _spellings(docs: DataFrame, firsts: DataFrame) -> DataFrame:
