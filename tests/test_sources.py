@@ -221,7 +221,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
         lake.gold("theirs").attach(lake.gold("ours").folder)
     with pytest.raises(FileExistsError):
         lake.gold("theirs").overwrite(pairs(spark, (3, 30)))
-    assert rows_of(lake.gold("theirs").read()) == [(2, 20)]
+    assert rows_of(spark.table(lake.gold("theirs").name)) == [(2, 20)]
 
 
 def test_working_files_go_to_the_shared_folder(spark):
