@@ -36,13 +36,12 @@ BUCKET_BITS = 22
 NEUTRAL_WORDS = 100
 """Words of zero vector added to every mean, so that one odd word can't condemn a short text."""
 
-MIN_EVIDENCE = 10.8
-"""The likelihood-ratio statistic that earns a subword a vector: chance passes 1 in 1,000."""
+MIN_EVIDENCE = 15.1
+"""The likelihood-ratio statistic that earns a subword a vector: chance passes 1 in 10,000."""
 
 # What is trimmed from the ends of a word.
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”„…"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTING_SLICE = 1 << 19
 _ASSUMED_CLASS_SIZES = np.array([0.9, 0.1])
 _STEPS, _RATE, _DECAY = 400, 0.3, 3e-6
 
@@ -66,7 +65,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        bags = _known_bags(self.buckets, texts)
+        bags = _bags(self.buckets, texts)
         means = _product(bags.texts, bags.subwords, bags.shares, self.embeddings, len(texts))
         return pa.array(_softmax(means @ self.weights + self.bias)[:, 1])
 
@@ -135,51 +134,55 @@ def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield owners[inside], (hashes[inside] >> shift).view(np.int64)
 
 
-def _bags(texts: pa.Array, wanted: np.ndarray) -> _Bags:
-    """The texts' bags over the buckets that ``wanted`` flags; each different word is cut once."""
-    words = split_words(texts)
+def _bags(known: np.ndarray, texts: pa.Array) -> _Bags:
+    """The texts' bags, in which a subword is its place among the sorted ``known`` buckets.
+
+    Each different word is cut into subwords only once.
+    """
+    words, wanted = split_words(texts), np.zeros(1 << BUCKET_BITS, bool)
+    wanted[known] = True
     found = [(word << 32 | bucket)[wanted[bucket]] for word, bucket in _subwords(words.distinct)]
     found = np.sort(np.concatenate(found))
     per_word = np.bincount(found >> 32, minlength=len(words.distinct))
-    buckets = to_lists(found & 0xFFFFFFFF, offsets_of(per_word)).take(words.codes).flatten()
+    places = to_lists(np.searchsorted(known, found & 0xFFFFFFFF), offsets_of(per_word))
+    subwords = places.take(words.codes).flatten().to_numpy()
     owners = np.repeat(words.owners, per_word[words.codes])
-    cells, counts = np.unique(owners << 32 | buckets.to_numpy(), return_counts=True)
+    cells, counts = np.unique(owners << 32 | subwords, return_counts=True)
     rows = cells >> 32
     return _Bags(rows, cells & 0xFFFFFFFF, counts / (words.counts[rows] + NEUTRAL_WORDS))
 
 
-def _known_bags(buckets: np.ndarray, texts: pa.Array) -> _Bags:
-    """Bags in which a subword is its place in the sorted ``buckets``."""
-    wanted = np.zeros(1 << BUCKET_BITS, bool)
-    wanted[buckets] = True
-    bags = _bags(texts, wanted)
-    return bags._replace(subwords=np.searchsorted(buckets, bags.subwords))
-
-
 def _bag_lists(buckets: np.ndarray, texts: pa.Array) -> pa.Array:
-    bags = _known_bags(buckets, texts)
+    bags = _bags(buckets, texts)
     offsets = offsets_of(np.bincount(bags.texts, minlength=len(texts)))
     lists = [to_lists(bags.subwords, offsets), to_lists(bags.shares, offsets)]
     return pa.StructArray.from_arrays(lists, ["subwords", "shares"])
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's harmless and toxic documents each bucket occurs."""
-    everything = np.ones(1 << BUCKET_BITS, bool)
-    counts = np.zeros(2 << BUCKET_BITS, np.int32)
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each bucket is used in a task's harmless and toxic documents.
+
+    A word counts once per document. Repeating one proves nothing, while a stem that many different
+    words share stands out even in a language with only two toxic documents.
+    """
+    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
-        for part in slices(batch["text"], _COUNTING_SLICE):
-            bags = _bags(batch["text"][part], everything)
-            labels = batch["label"][part].to_numpy()[bags.texts]
-            np.add.at(counts, labels << BUCKET_BITS | bags.subwords, np.int32(1))
-    harmless, toxic = counts.reshape(2, -1)
-    seen = np.flatnonzero(harmless | toxic)
-    yield pa.record_batch({"bucket": seen, "harmless": harmless[seen], "toxic": toxic[seen]})
+        for part in slices(batch["text"]):
+            words = split_words(batch["text"][part])
+            uses, _ = np.unique(words.owners << 32 | words.codes, return_counts=True)
+            labels, size = batch["label"][part].to_numpy()[uses >> 32], len(words.distinct)
+            per_word = np.bincount(labels * size + (uses & 0xFFFFFFFF), minlength=2 * size)
+            per_word = per_word.astype(np.int32).reshape(2, size)
+            for word, bucket in _subwords(words.distinct):
+                for label in (0, 1):
+                    np.add.at(counts[label], bucket, per_word[label, word])
+    seen = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch({"bucket": seen, "harmless": counts[0, seen], "toxic": counts[1, seen]})
 
 
 def _telling_subwords(sample: DataFrame, most: int, work: Workspace) -> np.ndarray:
     """The buckets that lean most clearly to the toxic documents, by Dunning's statistic."""
-    counted = sample.mapInArrow(_count_documents, "bucket long, harmless int, toxic int")
+    counted = sample.mapInArrow(_count_uses, "bucket long, harmless int, toxic int")
     counts, seen = work.store_measured(
         counted.groupBy("bucket").agg(*named(harmless="sum(harmless)", toxic="sum(toxic)")),
         share="coalesce(sum(toxic) / sum(harmless + toxic), 0)",

@@ -78,6 +78,13 @@ def test_misspellings_that_were_never_seen_are_caught(spark):
     assert max(model.scores(pa.array(map(rude, range(600, 700)))).to_pylist()) < 0.1
 
 
+def test_a_few_hundred_labels_are_enough_for_the_small_languages(spark, data_dir):
+    labels = queries.read_corpus_table(spark, data_dir, "labels")
+    tested = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
+    flagged = dict(rows_of(tested.groupBy("toxic").avg("predicted")))
+    assert flagged[1] > 0.9 and flagged[0] < 0.04
+
+
 def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
     texts = [with_junk_passage(n, n % 8 if n % 3 == 0 else None) for n in range(300)]
     model = fit_quality(docs_of(spark, texts), labels_of(spark, [0, 1, 1] * 100))
