@@ -1,8 +1,11 @@
 """Removing lines that repeat anywhere in the corpus, exactly or nearly, in Spark SQL alone.
 
 A line is normalised to its lower-case words: runs of Unicode word characters. Two lines are
-linked if their SimHash fingerprints differ in few bits and their words are close in edit
-distance. Of all occurrences of lines that links connect, the first one stays.
+linked if their words are close in edit distance. Of all occurrences of lines that links connect,
+the first one stays.
+
+No link is missed. An edit spoils only the few word shingles that span it, so with all shingles in
+one order, linked lines share one of their first few (prefix filtering, Xiao et al. 2008).
 """
 
 import math
@@ -25,17 +28,28 @@ BITS = 64
 TABLES_PER_PASS = 10
 """Pigeonhole tables shuffled at once, which bounds the disk however many tables there are."""
 
+PREFIX_PASSES = 4
+"""Parts in which the prefix shingles are shuffled, one after the other, to need less disk."""
+
+# One salt for each word of the widest shingle, so that the order of its words counts.
+_SALTS = (0, 0x9E3779B97F, 0xC2B2AE3D27)
+_WORD_CLASSES = [f"classes_{part}" for part in range(4)]
 _KEYS_PER_LINE = 8
 _LANE = 16
 _WORDS_PER_PIECE = 4096
 _DOCUMENT = "struct(doc_id, xxhash64(text) AS text_hash)"
+_OCCURRENCE = ["doc_id", "text_hash", "line_no", "node", "n_words"]
+_PLACE = "struct(struct(doc_id, text_hash) AS document, line_no) AS place"
 
 # Adaptive execution hashes a side whose partitions all prove this small, and sorts any other.
 _HASH_SMALL_SIDES = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def drop_repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, max_bits: int = 3, count_as: str = "n_lines_removed"
+    docs: DataFrame,
+    similarity: float = 0.8,
+    max_bits: int | None = None,
+    count_as: str = "n_lines_removed",
 ) -> DataFrame:
     """Remove repeated lines from ``text``, and add their number as the column ``count_as``.
 
@@ -47,15 +61,16 @@ def drop_repeated_lines(
 
     Args:
         similarity: the least of 1 - (word edits / words of the longer line) for a link.
-        max_bits: the most bits in which linked fingerprints differ. One changed word moves those
-            of short lines further than those of long ones, so short lines link less readily.
+        max_bits: if given, only lines whose SimHash fingerprints differ in at most so many bits
+            are compared. That misses many similar lines, above all short ones.
     """
-    if not (0 < similarity <= 1 and 0 <= max_bits < BITS // 4):
+    if not (0 < similarity <= 1 and 0 <= (max_bits or 0) < BITS // 4):
         raise ValueError(f"similarity must be in (0, 1] and max_bits in [0, {BITS // 4})")
     spark = docs.sparkSession
     with settings(spark, _HASH_SMALL_SIDES), Workspace(spark, "line-dedup") as work:
-        occurrences = work.store(fingerprint_lines(docs))
-        traits = named(simhash="min(simhash)", n_words="min(n_words)")
+        describe = _classify_words if max_bits is None else fingerprint_lines
+        occurrences = work.store(describe(docs))
+        traits = (F.min(name).alias(name) for name in occurrences.drop("place", "node").columns)
         measures = named(copies="count(*)", first="min(place)")
         lines = work.store(occurrences.groupBy("node").agg(*traits, *measures))
         groups = _similar_lines(docs, lines, Fraction(str(similarity)), max_bits, work)
@@ -69,16 +84,11 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     Each different word votes for or against every bit, and longer words count for more. One sum
     holds the balance of four bits in 16-bit lanes; votes mostly cancel, so that is room enough.
     """
-    lines = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text").selectExpr(
-        "doc_id", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)"
-    )
-    keys = ["doc_id", "text_hash", "line_no", "node", "n_words"]
     weight = "bigint(least(2 + octet_length(word), 8))"
     votes = (
-        lines.selectExpr("*", f"{_words('line')} AS words")
-        .selectExpr("*", "xxhash64(words) AS node", "size(words) AS n_words")
-        .selectExpr(*keys, "explode(array_distinct(words)) AS word")
-        .selectExpr(*keys, "xxhash64(word) AS bits", f"{weight} AS weight")
+        _split_lines(docs)
+        .selectExpr(*_OCCURRENCE, "explode(array_distinct(words)) AS word")
+        .selectExpr(*_OCCURRENCE, "xxhash64(word) AS bits", f"{weight} AS weight")
     )
     ones, top = f"{sum(1 << start for start in range(0, BITS, _LANE))}L", _LANE - 1
 
@@ -89,9 +99,8 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     # The sums are meant to wrap around.
     with settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
         simhash = named(simhash=" | ".join(map(majorities, range(_LANE))))
-        counted = votes.groupBy(*keys).agg(*simhash)
-    place = "struct(struct(doc_id, text_hash) AS document, line_no) AS place"
-    return counted.selectExpr(place, "node", "n_words", "simhash")
+        counted = votes.groupBy(*_OCCURRENCE).agg(*simhash)
+    return counted.selectExpr(_PLACE, "node", "n_words", "simhash")
 
 
 def pigeonhole_masks(lines: int, max_bits: int) -> list[int]:
@@ -108,29 +117,118 @@ def pigeonhole_masks(lines: int, max_bits: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, agreeing)]
 
 
+def _split_lines(docs: DataFrame) -> DataFrame:
+    """Each line with its ``words``, their hash ``node`` and their number ``n_words``."""
+    lines = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text").selectExpr(
+        "doc_id", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)"
+    )
+    # A generator keeps filters from being pushed below it and splitting the line again.
+    split = lines.selectExpr("*", f"explode(array({_words('line')})) AS words")
+    return split.selectExpr("*", "xxhash64(words) AS node", "size(words) AS n_words")
+
+
+def _classify_words(docs: DataFrame) -> DataFrame:
+    """``place``, ``node`` and ``n_words`` of each line with words, and a bit per class of them.
+
+    Words are sorted into classes by hash. Each class that only one of two lines has takes an edit.
+    """
+    words = _split_lines(docs).selectExpr(*_OCCURRENCE, "explode(words) AS word")
+    count = BITS * len(_WORD_CLASSES)
+    classed = words.selectExpr(*_OCCURRENCE, f"int(pmod(xxhash64(word), {count})) AS class")
+    present = {
+        name: f"bit_or(if(class div {BITS} = {part}, shiftleft(1L, class % {BITS}), 0L))"
+        for part, name in enumerate(_WORD_CLASSES)
+    }
+    lines = classed.groupBy(*_OCCURRENCE).agg(*named(**present))
+    return lines.selectExpr(_PLACE, "node", "n_words", *_WORD_CLASSES)
+
+
 def _similar_lines(
-    docs: DataFrame, lines: DataFrame, similarity: Fraction, max_bits: int, work: Workspace
+    docs: DataFrame, lines: DataFrame, similarity: Fraction, max_bits: int | None, work: Workspace
 ) -> DataFrame:
     """``node`` and ``component`` of the different lines that have a link."""
-    can_differ = f"{_edits_allowed('n_words + 1', similarity)} > 0"
-    lines = lines.where(can_differ)
+    lines = lines.where(_can_differ(similarity))
+    allowed = _edits_allowed("greatest(a.n_words, b.n_words)", similarity)
+    may_link = f"abs(a.n_words - b.n_words) <= {allowed}"
+    if max_bits is None:
+        for one, other in ("ab", "ba"):
+            own = " + ".join(f"bit_count({one}.{name} & ~{other}.{name})" for name in _WORD_CLASSES)
+            may_link += f" AND {own} <= {allowed}"
+        parts = _in_passes(_prefix_buckets(docs, similarity, work))
+        members = stack([_with_a_partner(_members(part, lines), may_link, work) for part in parts])
+    else:
+        may_link += f" AND bit_count(a.simhash ^ b.simhash) <= {max_bits}"
+        members = work.store(_members(_fingerprint_buckets(lines, max_bits, work), lines))
+    firsts = lines.join(members, "node", "left_semi").select("node", "first")
+    spellings = work.store(_spellings(docs, firsts))
+    return linked_groups(members, may_link, partial(_verify, spellings, similarity), work)
+
+
+def _members(buckets: DataFrame, lines: DataFrame) -> DataFrame:
+    """The most frequent line of a bucket is its hub: the others are likely variants of it."""
+    traits = ", ".join(lines.drop("copies", "first").columns)
+    placed = buckets.join(lines, buckets.drop("bucket").columns)
+    return placed.selectExpr("bucket", "node", f"struct(-copies AS rarity, {traits}) AS entry")
+
+
+def _with_a_partner(members: DataFrame, may_link: str, work: Workspace) -> DataFrame:
+    """Store the members that pass ``may_link`` with another one of their bucket."""
+    flat = members.select("bucket", "entry.*")
+    is_partner = f"a.bucket = b.bucket AND a.node != b.node AND {may_link}"
+    kept = flat.alias("a").join(flat.alias("b"), F.expr(is_partner), "left_semi")
+    entry = F.struct(*flat.drop("bucket").columns).alias("entry")
+    return work.store(kept.select("bucket", "node", entry))
+
+
+def _prefix_buckets(docs: DataFrame, similarity: Fraction, work: Workspace) -> DataFrame:
+    """Each ``node`` with the shingles, as ``bucket``, that its prefix shares with another.
+
+    Near copies share many shingles. Buckets of the very same nodes give the same pairs: one stays.
+    """
+    prefixes = work.store(_prefixes(docs, similarity))
+    parts = _in_passes(prefixes.selectExpr("node", "explode(prefix) AS bucket"))
+    is_shared = F.expr("a.bucket = b.bucket AND a.node != b.node")
+    shared = [work.store(p.alias("a").join(p.alias("b"), is_shared, "left_semi")) for p in parts]
+    work.release(prefixes)
+    contents = stack(shared).groupBy("bucket").agg(*named(nodes="bit_xor(node)"))
+    different = contents.groupBy("nodes").agg(*named(bucket="min(bucket)"))
+    buckets = work.store(stack(shared).join(different, "bucket", "left_semi"))
+    for part in shared:
+        work.release(part)
+    return buckets
+
+
+def _in_passes(postings: DataFrame) -> list[DataFrame]:
+    return [postings.where(f"pmod(bucket, {PREFIX_PASSES}) = {n}") for n in range(PREFIX_PASSES)]
+
+
+def _prefixes(docs: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each different line's ``node`` and ``prefix``: one shingle more than a linked line can lack.
+
+    An edit spoils at most ``width`` shingles. A longer partner is allowed more edits, but brings
+    more shingles than those spoil as long as ``width * (1 - similarity) < 1``. Any fixed order
+    finds all links; shingles of long words go first because they are rare.
+    """
+    width = max(n for n in range(1, len(_SALTS) + 1) if n * (1 - similarity) < 1)
+    # A word's code has its shortness above its hash, so sums of codes sort by shortness.
+    code = "(bigint(greatest(10 - octet_length(word), 0)) << 42) | (xxhash64(word) >>> 24)"
+    codes, margin = f"transform(words, word -> {code})", f"array_repeat({10 << 42}L, {width - 1})"
+    shingle = " + ".join(f"(padded[start + {n}] ^ {_SALTS[n]}L)" for n in range(width))
+    shingles = f"transform(sequence(0, size(padded) - {width}), start -> {shingle})"
+    count = f"int({_edits_allowed(f'n_words * {width}L', similarity)}) + 1"
+    prefix = f"array_distinct(slice(sort_array({shingles}), 1, {count}))"
+    lines = _split_lines(docs).where(_can_differ(similarity))
+    padded = lines.selectExpr("node", "n_words", f"concat({margin}, {codes}, {margin}) AS padded")
+    return padded.selectExpr("node", f"{prefix} AS prefix").dropDuplicates(["node"])
+
+
+def _fingerprint_buckets(lines: DataFrame, max_bits: int, work: Workspace) -> DataFrame:
+    """Each ``simhash`` with every ``bucket`` that holds another line's equal or close one."""
     prints, seen = work.store_measured(lines.groupBy("simhash").count(), rows="count(*)")
     masks = pigeonhole_masks(seen["rows"], max_bits)
     near = (_near_another(prints, some, max_bits) for some in batched(masks, TABLES_PER_PASS))
     shared = prints.where("count > 1").selectExpr("simhash", "simhash AS bucket")
-    buckets = stack([*map(work.store, near), shared])
-
-    # The most frequent line of a bucket is its hub: the others are likely variants of it.
-    entry = "struct(-copies AS rarity, node, simhash, n_words) AS entry"
-    placed = buckets.join(lines, "simhash")
-    members = work.store(placed.selectExpr("bucket", "node", entry, "first"))
-    spellings = work.store(_spellings(docs, members.select("node", "first").distinct()))
-    allowed = _edits_allowed("greatest(a.n_words, b.n_words)", similarity)
-    may_link = (
-        f"bit_count(a.simhash ^ b.simhash) <= {max_bits} "
-        f"AND abs(a.n_words - b.n_words) <= {allowed}"
-    )
-    return linked_groups(members, may_link, partial(_verify, spellings, similarity), work)
+    return stack([*map(work.store, near), shared])
 
 
 def _near_another(prints: DataFrame, masks: tuple[int, ...], max_bits: int) -> DataFrame:
@@ -219,6 +317,10 @@ def _words(line: str) -> str:
     return rf"array_remove(split(lower({line}), r'(?U)\W'), '')"
 
 
+def _can_differ(similarity: Fraction) -> str:
+    return f"{_edits_allowed('n_words + 1', similarity)} > 0"
+
+
 def _edits_allowed(words: str, similarity: Fraction) -> str:
     slack = 1 - similarity
     return f"(({words}) * {slack.numerator}L div {slack.denominator})"

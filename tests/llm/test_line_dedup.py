@@ -1,6 +1,8 @@
 """Fuzzy line removal, against comparing every pair of lines."""
 
+import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -28,6 +30,20 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def firsts_by_edit_similarity(lines, similarity="0.8"):
+    def is_linked(a, b):
+        one, other = lines[a].split(), lines[b].split()
+        return edit_distance(one, other) <= (1 - Fraction(similarity)) * max(len(one), len(other))
+
+    numbers = range(len(lines))
+    roots = components(numbers, (pair for pair in combinations(numbers, 2) if is_linked(*pair)))
+    return [lines[number] for number in numbers if roots[number] == number]
+
+
+def lines_of(docs):
+    return [line for _, text in rows_of(docs, "doc_id", "text") for line in text.splitlines()]
+
+
 def test_fingerprints_are_the_weighted_votes_of_the_different_words(spark):
     lines = ["a", "The cat, the HAT!", prose(60, 1), prose(30_000, 2)]
     docs = docs_of(spark, lines)
@@ -68,12 +84,26 @@ def test_the_first_occurrence_of_each_connected_group_stays(spark, monkeypatch,
     numbers = range(len(lines))
     roots = components(numbers, (pair for pair in combinations(numbers, 2) if is_linked(*pair)))
     expected = [lines[number] for number in numbers if roots[number] == number]
-    found = rows_of(drop_repeated_lines(docs), "doc_id", "text")
-    assert [line for _, text in found for line in text.splitlines()] == expected
+    assert lines_of(drop_repeated_lines(docs)) == firsts_by_edit_similarity(lines)
+    assert lines_of(drop_repeated_lines(docs, max_bits=3)) == expected
     assert lines[90] in expected and bits[90] == bits[1]
     assert len(expected) < len(set(lines)) - 10
 
 
+@pytest.mark.parametrize("similarity", ["0.8", "0.6", "0.5"])
+def test_edit_similarity_alone_decides_which_lines_go(spark, similarity):
+    chance, lines = random.Random(0), []
+    for size in (1, 3, 4, 5, 8, 9, 10, 15, 20, 57):
+        line = words(size, size)
+        replaced = ["substitute" if n % 5 == 2 else word for n, word in enumerate(line)]
+        longer = [f"{word} interjection" if n % 4 == 1 else word for n, word in enumerate(line)]
+        lines += map(" ".join, (line, replaced, longer))
+        lines += [edited(prose(size, size), size // share, share) for share in (2, 3, 4, 5)]
+    lines += [" ".join(chance.choices(["a", "bo", "cid"], k=n % 9 + 4)) for n in range(40)]
+    cleaned = drop_repeated_lines(docs_of(spark, lines), float(similarity))
+    assert lines_of(cleaned) == firsts_by_edit_similarity(lines, similarity)
+
+
 def test_a_huge_line_and_its_near_copy_are_linked(spark):
     line = prose(300_000, "huge")
     cleaned = drop_repeated_lines(docs_of(spark, [line, edited(line, 20, 0)]))
