@@ -54,6 +54,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
     assert rows_of(shortened, "text", "n_chars") == [(prose(50, 4), len(prose(50, 4)))]
 
 
+def test_a_near_copy_with_a_word_changed_in_several_lines_leaves_no_remnant(spark, data_dir):
+    # The text and its altered copy are made up for the test.
+    lines = [words(20, f"line {number}") for number in range(12)]
+    altered = [[*line[:9], "altered", *line[10:]] for line in lines[:4]] + lines[4:]
+    texts = ("\n".join(map(" ".join, text)) for text in (lines, altered))
+    docs, stages = documents(spark, enumerate(texts)), dict(corpus_pipeline.STAGES)
+    original = rows_of(docs.where("doc_id = 0"), "doc_id", "text")
+    for name in ("line_dedup", "near_duplicates"):
+        docs = materialize(stages[name](spark, docs, data_dir), name)
+    assert rows_of(docs, "doc_id", "text") == original
+
+
 def test_an_empty_corpus_passes_through(spark):
     assert stage_results(spark, documents(spark, []), data_folder("sf0.001"))["bpe"].isEmpty()
 
