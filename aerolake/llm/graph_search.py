@@ -31,6 +31,7 @@ MAX_BEAM = 4096
 _ENTRY_POINTS = 8
 _EXPANSIONS_PER_ROUND = 128
 _COMPONENTS_PER_SLICE = 1 << 19
+_VECTORS_PER_BLOCK = 1024
 _ROUNDING = 1e-12
 
 _log = logging.getLogger(__name__)
@@ -54,7 +55,8 @@ def nearest_neighbours(
         queries: ``vec_id`` and ``embedding``.
         beam: how many nodes a query keeps at first.
         min_recall: the beam is doubled until :func:`measure_recall` reaches this. If
-            :data:`MAX_BEAM` is not enough, a warning says so; the graph then needs a higher degree.
+            :data:`MAX_BEAM` is not enough, every query is compared with all rows instead. That is
+            exact but slow, so a warning says so; a graph of a higher degree may avoid it.
         recall_queries: the bound on the sample of queries that is measured.
     """
     with Workspace(queries.sparkSession, "graph-search") as work:
@@ -74,8 +76,12 @@ def nearest_neighbours(
             recall = measure_recall(graph, queries, found, k, recall_queries)
             level = logging.INFO if recall >= min_recall else logging.WARNING
             _log.log(level, "recall at %d is %.3f with a beam of %d", k, recall, beam)
-            if recall >= min_recall or beam >= MAX_BEAM:
+            if recall >= min_recall:
                 return materialize(found, "neighbours")
+            if beam >= MAX_BEAM:
+                _log.warning("the widest beam is not enough; comparing every query with all rows")
+                scanned = _scan_in_blocks(graph, asked, k)
+                return materialize(_ranked_exactly(graph, asked, scanned, k), "neighbours")
             beam, entries = min(2 * beam, MAX_BEAM), beam
 
 
@@ -173,6 +179,40 @@ def _ranked_exactly(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame, k
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _scan_in_blocks(graph: NeighbourGraph, asked: DataFrame, k: int) -> DataFrame:
+    """Each ``query_id`` with the best ``nodes`` of every block of different vectors.
+
+    Each block of queries meets each block of vectors in some task, so memory stays bounded.
+    """
+    queries = asked.selectExpr("query_id AS id", "vector", "norm")
+    nodes = graph.members.where("vec_id = node").selectExpr("node AS id", "vector", "norm")
+    down, across = (side.count() // _VECTORS_PER_BLOCK + 1 for side in (queries, nodes))
+    own, every = "pmod(xxhash64(id), {}L)".format, "explode(sequence(0L, {}L - 1))".format
+    rows = queries.selectExpr("*", f"{own(down)} AS tile_row", f"{every(across)} AS tile_column")
+    columns = nodes.selectExpr("*", f"{every(down)} AS tile_row", f"{own(across)} AS tile_column")
+
+    def best_nodes(some: pa.Table, others: pa.Table) -> pa.Table:
+        ids, best = [], []
+        if len(some) and len(others):
+            scores = _units(some) @ _units(others).T
+            # One more than k, as the query's own node may be among them; and all that tie.
+            count = min(k + 1, len(others))
+            bars = np.partition(scores, -count, axis=1)[:, [-count]] - _ROUNDING
+            ids, candidates = some["id"].to_numpy(), others["id"].to_numpy()
+            best = [candidates[is_kept] for is_kept in scores >= bars]
+        lists = pa.array(best, pa.list_(pa.int64()))
+        return pa.table({"query_id": pa.array(ids, pa.int64()), "nodes": lists})
+
+    tile = ["tile_row", "tile_column"]
+    tiles = rows.groupBy(*tile).cogroup(columns.groupBy(*tile))
+    return tiles.applyInArrow(best_nodes, "query_id long, nodes array<long>")
+
+
+def _units(rows: pa.Table) -> np.ndarray:
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return vectors / rows["norm"].to_numpy()[:, None]
+
+
 def _scan(
     ids: np.ndarray, units: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

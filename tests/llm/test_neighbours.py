@@ -1,9 +1,11 @@
 """The neighbour graph and its search, against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from aerolake.llm import queries
+from aerolake.llm import graph_search, queries
 from aerolake.llm.graph_search import measure_recall, nearest_neighbours
 from aerolake.llm.neighbour_graph import build_graph
 from aerolake.sources.tables import local_table
@@ -65,6 +67,18 @@ def test_a_narrow_beam_is_widened_until_the_measured_recall_is_enough(spark, gra
     assert measure_recall(graph, asked, found.where("rank > 2"), 5) == pytest.approx(0.6)
 
 
+def test_an_exact_scan_takes_over_if_the_widest_beam_falls_short(spark, graph, points, monkeypatch):
+    monkeypatch.setattr(graph_search, "MAX_BEAM", 6)
+    edgeless = graph.nodes.selectExpr("node", "code", "array()::array<long> AS neighbours")
+    asked = vectors_of(spark, enumerate(points))
+    found = nearest_neighbours(replace(graph, nodes=edgeless), asked, beam=6)
+    scores = cosines(points, points)
+    np.fill_diagonal(scores, -np.inf)
+    truths = np.argsort(-scores, axis=1)[:, :5]
+    expected = [(query, place + 1, row) for (query, place), row in np.ndenumerate(truths)]
+    assert rows_of(found, "query_id", "rank", "vec_id") == expected
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [np.nan, 1], [np.inf, 1], [1, 2, 3]]
     rows = [*enumerate(unusable), (None, [1, 0]), (10, [0, 2]), (10, [0, 2]), (11, [3, 4])]
