@@ -96,6 +96,16 @@ def candidate_pairs(members: DataFrame, may_link: str) -> DataFrame:
     return _pairs_across(apart, may_link)
 
 
+def in_different_buckets(postings: DataFrame) -> DataFrame:
+    """Drop the buckets that add no pair: those of one node, and all but one of the same nodes.
+
+    Nodes must be hashes, and lie in a bucket once.
+    """
+    contents = postings.groupBy("bucket").agg(*named(nodes="bit_xor(node)", size="count(*)"))
+    different = contents.where("size > 1").groupBy("nodes").agg(*named(bucket="min(bucket)"))
+    return postings.join(different, "bucket", "left_semi")
+
+
 def with_both_sides(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Add to pairs the columns of their nodes' rows, as ``a_<column>`` and ``b_<column>``."""
     for side in "ab":

@@ -10,11 +10,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from aerolake.functions.sql import named
+from aerolake.llm.components import in_different_buckets
 from aerolake.llm.frames import summarise
 from aerolake.sources.scratch import Workspace
 
-# Tokens are sorted into classes by hash, 64 to a mask. Longer lines get more masks.
-_MIN_MASKS, _MAX_MASKS = 4, 128
+MIN_MASKS = 4
+"""Tokens are sorted into classes by hash, 64 to a mask. Longer lines get more masks than this."""
+
+ENTRY = "struct(-copies AS rarity, oddity, node, n_words, own, masks, previous) AS entry"
+"""A bucket's hub is its most frequent and most ordinary line: the others are likely variants."""
+
+_MAX_MASKS = 128
 _WORDS_PER_MASK = 16
 
 
@@ -28,25 +34,20 @@ def rare_word_members(lines: DataFrame, similarity: Fraction, work: Workspace) -
     """Members for ``linked_groups``, such that any two linked lines share a bucket.
 
     Args:
-        lines: ``node``, its number of ``copies`` and its ``spelling``, a character per word.
+        lines: ``node``, its number of ``copies`` and its ``words`` as integers.
     """
-    described = work.store(_described(_tokens(lines), similarity))
-    postings = described.selectExpr("node", "inline(prefix)").where("frequency > 1")
-    # Near copies share many tokens. Buckets of the very same nodes give the same pairs: one stays.
-    contents = postings.groupBy("bucket").agg(*named(nodes="bit_xor(node)", size="count(*)"))
-    different = contents.where("size > 1").groupBy("nodes").agg(*named(bucket="min(bucket)"))
-    # A bucket's hub is its most frequent and most ordinary line: the others are likely variants.
-    entries = described.join(lines, "node").selectExpr(
-        "node", "struct(-copies AS rarity, oddity, node, n_words, own, masks) AS entry"
-    )
-    placed = postings.join(different, "bucket", "left_semi").join(entries, "node")
-    members = work.store(placed.select("bucket", "node", "entry"))
-    work.release(described)
+    tokens = _tokens(lines, work)
+    postings = work.store(_prefixes(tokens, similarity))
+    previous = "lag(bucket) OVER (PARTITION BY node ORDER BY place) AS previous"
+    placed = in_different_buckets(postings).selectExpr("bucket", "node", previous)
+    described = placed.join(_described(tokens).join(lines, "node"), "node")
+    members = work.store(described.selectExpr("bucket", "node", ENTRY))
+    work.release(tokens)
     return members
 
 
 def share_enough_words(similarity: Fraction) -> str:
-    """SQL over the entries ``a`` and ``b`` that holds for any two linked lines.
+    """SQL over the entries ``a`` and ``b`` that holds in the first bucket of two linked lines.
 
     The longer line needs an edit for each token that no other line has, and for each of its classes
     that the shorter one lacks. Its classes divide those of the shorter one evenly. The first few
@@ -55,7 +56,7 @@ def share_enough_words(similarity: Fraction) -> str:
 
     def within_reach(long: str, short: str) -> str:
         allowed = edits_allowed(f"{long}.n_words", similarity)
-        first = (f"bit_count({long}.masks[{n}] & ~{short}.masks[{n}])" for n in range(_MIN_MASKS))
+        first = (f"bit_count({long}.masks[{n}] & ~{short}.masks[{n}])" for n in range(MIN_MASKS))
         lacking = f"(mask, n) -> bit_count(mask & ~{short}.masks[n % size({short}.masks)])"
         bounds = (
             f"{long}.n_words - {short}.n_words + {short}.own",
@@ -64,50 +65,53 @@ def share_enough_words(similarity: Fraction) -> str:
         )
         return " AND ".join(f"{bound} <= {allowed}" for bound in bounds)
 
-    return f"if(a.n_words >= b.n_words, {within_reach('a', 'b')}, {within_reach('b', 'a')})"
+    is_close = f"if(a.n_words >= b.n_words, {within_reach('a', 'b')}, {within_reach('b', 'a')})"
+    return f"(a.previous = b.previous) IS NOT TRUE AND {is_close}"
 
 
-def _tokens(lines: DataFrame) -> DataFrame:
-    """Each ``token`` of each ``node``, with the ``frequency`` of the lines that have it."""
-    words = lines.repartition("node").selectExpr(
-        "node", "length(spelling) AS n_words", "explode(split(spelling, '')) AS word"
-    )
-    tokens = (
-        words.groupBy("node", "n_words", *named(word="bigint(ascii(word))"))
+def _tokens(lines: DataFrame, work: Workspace) -> DataFrame:
+    """Store each ``token`` of each ``node``, with the ``frequency`` of the lines that have it."""
+    tokens = work.store(
+        lines.selectExpr("node", "size(words) AS n_words", "explode(words) AS word")
+        .groupBy("node", "n_words", "word")
         .count()
         .selectExpr("node", "n_words", "word", "explode(sequence(1, count)) AS repetition")
-        .selectExpr("node", "n_words", "(word << 32) + repetition AS token")
+        .selectExpr("node", "n_words", "xxhash64(word, repetition) AS token")
     )
-    return tokens.join(summarise(tokens, "token", frequency="count(*)"), "token")
+    counted = work.store(tokens.join(summarise(tokens, "token", frequency="count(*)"), "token"))
+    work.release(tokens)
+    return counted
 
 
-def _described(tokens: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each line's ``prefix``, how many tokens are its ``own``, and the ``masks`` of the others.
+def _prefixes(tokens: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each ``node`` with its rarest tokens as ``bucket``: one more than a linked line can lack.
 
-    The prefix has one token more than a linked line can lack. A longer partner is allowed more
-    edits, but spends more than those on its length.
+    A longer partner is allowed more edits, but spends more than those on its length.
     """
+    place = "row_number() OVER (PARTITION BY node ORDER BY frequency, token) AS place"
+    is_wanted = f"place <= {edits_allowed('n_words', similarity)} + 1 AND frequency > 1"
+    prefixes = tokens.selectExpr("*", place).where(is_wanted)
+    return prefixes.selectExpr("token AS bucket", "node", "place")
+
+
+def _described(tokens: DataFrame) -> DataFrame:
+    """How many of a line's tokens are its ``own``, the others' ``masks``, and its ``oddity``."""
     wanted = f"shiftleft(1, int(ceil(log2(ceil(n_words / {_WORDS_PER_MASK})))))"
-    n_masks = f"least(greatest({wanted}, {_MIN_MASKS}), {_MAX_MASKS})"
-    classed = tokens.repartition("node").selectExpr(
-        "*", f"int(pmod(xxhash64(token), 64 * {n_masks})) AS class"
-    )
+    n_masks = f"least(greatest({wanted}, {MIN_MASKS}), {_MAX_MASKS})"
+    classed = tokens.selectExpr("*", f"int(pmod(token, 64 * {n_masks})) AS class")
     parts = classed.groupBy("node", "n_words", *named(part="class >> 6")).agg(
         *named(
             mask="bit_or(if(frequency > 1, shiftleft(1L, class % 64), 0L))",
             own="count_if(frequency = 1)",
             oddity="sum(1000000 div frequency)",
-            tokens="collect_list(struct(frequency, token AS bucket))",
         )
     )
-    count = f"int({edits_allowed('n_words', similarity)}) + 1"
     lines = parts.groupBy("node", "n_words").agg(
         *named(
             own="sum(own)",
             oddity="sum(oddity) div n_words",
-            prefix=f"slice(sort_array(flatten(collect_list(tokens))), 1, {count})",
             parts="map_from_entries(collect_list(struct(part, mask)))",
         )
     )
     masks = f"transform(sequence(0, {n_masks} - 1), part -> coalesce(parts[part], 0L)) AS masks"
-    return lines.selectExpr("node", "n_words", "own", "oddity", "prefix", masks)
+    return lines.selectExpr("node", "n_words", "own", "oddity", masks)

@@ -7,8 +7,9 @@ from itertools import combinations
 
 import pytest
 
-from aerolake.llm import line_dedup
+from aerolake.llm import line_dedup, line_screening
 from aerolake.llm.line_dedup import drop_repeated_lines, fingerprint_lines, pigeonhole_masks
+from aerolake.sources.scratch import Workspace
 from tests.llm.support import (
     components,
     docs_of,
@@ -125,6 +126,33 @@ def test_lines_that_only_look_alike_are_not_compared_pair_by_pair(spark, monkeyp
     assert sum(compared) < len(lines)
 
 
+def test_no_link_is_lost_in_buckets_too_large_to_search(spark, monkeypatch):
+    monkeypatch.setattr(line_screening, "HUGE_BUCKET", 3)
+    # The repeated passage and the altered lines are made up for the test.
+    lines = [f"{prose(number % 12 + 2, number)} {prose(30, 'passage')}" for number in range(36)]
+    for size in (60, 125, 260):
+        line = words(size, f"size {size}")
+        replaced = ["substitute" if n % 5 == 2 else word for n, word in enumerate(line)]
+        longer = [f"{word} interjection" if n % 4 == 1 else word for n, word in enumerate(line)]
+        too_far = ["other" if n % 5 == 4 or n == 0 else word for n, word in enumerate(line)]
+        lines += map(" ".join, (line, replaced, longer, too_far))
+    assert lines_of(drop_repeated_lines(docs_of(spark, lines))) == firsts_by_edit_similarity(lines)
+
+
+def test_the_corpus_is_split_into_words_once(spark, monkeypatch, capsys):
+    plans, store = [], Workspace.store
+
+    def explaining(work, rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", explaining)
+    line = prose(20, "once")
+    assert lines_of(drop_repeated_lines(docs_of(spark, [line, edited(line, 2, 0)]))) == [line]
+    assert sum("lower(" in plan for plan in plans) == 1
+
+
 def test_a_huge_line_and_its_near_copy_are_linked(spark):
     line = prose(300_000, "huge")
     cleaned = drop_repeated_lines(docs_of(spark, [line, edited(line, 20, 0)]))
