@@ -67,13 +67,12 @@ def suspects(coded: DataFrame, similarity: Fraction, work: Workspace) -> DataFra
     for number in range(PREFIX_PASSES):
         shared = work.store(_shared(postings.where(f"pmod(bucket, {PREFIX_PASSES}) = {number}")))
         matched = _with_a_partner(shared.join(traits, "node"), similarity)
-        parts.append(work.store(matched.select("bucket", "node", "count")))
+        parts.append(work.store(matched.selectExpr("bucket", "node", "abs(count) AS count")))
         work.release(shared)
     needed = _surplus(f"n_words - {edits_allowed('n_words', similarity)}", similarity)
     totals = stack(parts).groupBy("node").agg(*named(total="sum(count)"))
     lines = work.store(traits.join(totals, "node").where(f"total >= {needed}").drop("total"))
-    kept = stack(parts).join(lines, "node", "left_semi").drop("count")
-    members = work.store(in_different_buckets(kept).join(lines, "node"))
+    members = work.store(in_different_buckets(stack(parts).drop("count")).join(lines, "node"))
     for table in (traits, lines, *parts):
         work.release(table)
     return members
@@ -99,10 +98,10 @@ def _prefix_shingles(coded: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    """The ``count`` of each ``node`` in each ``bucket`` that repeats, and if that ``is_huge``."""
+    """The ``count`` of each ``node`` in each ``bucket`` that repeats, negated if that is huge."""
     sized = postings.selectExpr("*", "count(*) OVER (PARTITION BY bucket) AS size")
-    is_huge = named(is_huge=f"size > {HUGE_BUCKET}")
-    return sized.where("size > 1").groupBy("bucket", "node", *is_huge).count()
+    count = named(count=f"sum(if(size > {HUGE_BUCKET}, -1, 1))")
+    return sized.where("size > 1").groupBy("bucket", "node").agg(*count)
 
 
 def _with_a_partner(postings: DataFrame, similarity: Fraction) -> DataFrame:
@@ -111,13 +110,15 @@ def _with_a_partner(postings: DataFrame, similarity: Fraction) -> DataFrame:
     Each class of words that only one of two lines has takes an edit. A semi-join emits no pairs
     and stops at the first match.
     """
+    # With the same columns in the same order, both sides read one shuffle.
+    postings = postings.select("bucket", "node", "count", "n_words", *WORD_CLASSES)
     allowed = edits_allowed("greatest(a.n_words, b.n_words)", similarity)
     lacking = (
         " + ".join(f"bit_count({one}.{name} & ~{other}.{name})" for name in WORD_CLASSES)
         for one, other in ("ab", "ba")
     )
     is_close = (f"{edits} <= {allowed}" for edits in ("abs(a.n_words - b.n_words)", *lacking))
-    may_link = f"a.is_huge AND b.is_huge OR {' AND '.join(is_close)}"
+    may_link = f"greatest(a.count, b.count) < 0 OR {' AND '.join(is_close)}"
     is_partner = f"a.bucket = b.bucket AND a.node != b.node AND ({may_link})"
     return postings.alias("a").join(postings.alias("b"), F.expr(is_partner), "left_semi")
 

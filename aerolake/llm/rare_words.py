@@ -72,7 +72,8 @@ def share_enough_words(similarity: Fraction) -> str:
 def _tokens(lines: DataFrame, work: Workspace) -> DataFrame:
     """Store each ``token`` of each ``node``, with the ``frequency`` of the lines that have it."""
     tokens = work.store(
-        lines.selectExpr("node", "size(words) AS n_words", "explode(words) AS word")
+        lines.repartition("node")
+        .selectExpr("node", "size(words) AS n_words", "explode(words) AS word")
         .groupBy("node", "n_words", "word")
         .count()
         .selectExpr("node", "n_words", "word", "explode(sequence(1, count)) AS repetition")
@@ -98,7 +99,8 @@ def _described(tokens: DataFrame) -> DataFrame:
     """How many of a line's tokens are its ``own``, the others' ``masks``, and its ``oddity``."""
     wanted = f"shiftleft(1, int(ceil(log2(ceil(n_words / {_WORDS_PER_MASK})))))"
     n_masks = f"least(greatest({wanted}, {MIN_MASKS}), {_MAX_MASKS})"
-    classed = tokens.selectExpr("*", f"int(pmod(token, 64 * {n_masks})) AS class")
+    by_line = tokens.repartition("node")
+    classed = by_line.selectExpr("*", f"int(pmod(token, 64 * {n_masks})) AS class")
     parts = classed.groupBy("node", "n_words", *named(part="class >> 6")).agg(
         *named(
             mask="bit_or(if(frequency > 1, shiftleft(1L, class % 64), 0L))",

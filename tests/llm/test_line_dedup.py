@@ -5,6 +5,7 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from aerolake.llm import line_dedup, line_screening
@@ -153,6 +154,44 @@ def test_the_corpus_is_split_into_words_once(spark, monkeypatch, capsys):
     assert sum("lower(" in plan for plan in plans) == 1
 
 
+def test_the_search_for_partners_shuffles_its_postings_once(
+    spark, monkeypatch, capsys, without_broadcasts
+):
+    plans, search = [], line_screening._with_a_partner
+
+    def explaining(postings, similarity):
+        matched = search(postings, similarity)
+        if matched.collect():
+            matched.explain()
+            plans.append(capsys.readouterr().out.split("== Initial Plan ==")[0])
+        return matched
+
+    monkeypatch.setattr(line_screening, "_with_a_partner", explaining)
+    line = prose(40, "partner")
+    assert lines_of(drop_repeated_lines(docs_of(spark, [line, edited(line, 2, 0)]))) == [line]
+    assert {plan.count("- Exchange hashpartitioning(bucket") for plan in plans} == {1}
+
+
+def test_working_tables_are_made_without_dictionaries_or_python(spark, monkeypatch, capsys):
+    encodings, store = set(), Workspace.store
+
+    def inspecting(work, rows):
+        rows.explain()
+        stored = store(work, rows)
+        for file in map(pq.read_metadata, stored.inputFiles()):
+            for group in file.to_dict()["row_groups"]:
+                encodings.update(*(column["encodings"] for column in group["columns"]))
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", inspecting)
+    line = prose(20, "plain")
+    docs = docs_of(spark, [line, edited(line, 2, 0)] * 100)
+    assert lines_of(drop_repeated_lines(docs)) == [line]
+    assert "PLAIN" in encodings and not any("DICTIONARY" in name for name in encodings)
+    assert not re.search("EvalPython|InArrow|InPandas", capsys.readouterr().out)
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
 def test_a_huge_line_and_its_near_copy_are_linked(spark):
     line = prose(300_000, "huge")
     cleaned = drop_repeated_lines(docs_of(spark, [line, edited(line, 20, 0)]))
