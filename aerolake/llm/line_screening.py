@@ -1,7 +1,8 @@
 """Clearing the lines that are close to no other line, without forming pairs.
 
 An edit spoils only the few word shingles that span it, so with all shingles in one order, linked
-lines share some of their first few (prefix filtering, Xiao et al. 2008).
+lines share some of their first few (prefix filtering, Xiao et al. 2008). Once those are counted,
+the same argument lets each line leave out the commonest of them.
 """
 
 from fractions import Fraction
@@ -25,7 +26,7 @@ WORD_CLASSES = [f"classes_{part}" for part in range(MIN_MASKS)]
 """Columns with a bit for each of the classes into which a hash sorts a line's words."""
 
 _WIDEST_SHINGLE = 3
-_SURPLUS_FROM_WORDS = 100
+_MORE_SURPLUS_FROM_WORDS = 100
 
 
 def code_words(lines: DataFrame, similarity: Fraction) -> DataFrame:
@@ -45,7 +46,7 @@ def code_words(lines: DataFrame, similarity: Fraction) -> DataFrame:
         *others, f"concat({margin}, transform(words, word -> {code}), {margin}) AS codes"
     )
     # Spark sorts an array faster if it knows that there are no nulls.
-    rank = f"coalesce({' + '.join(['code', *_shingle(width)[1:]])}, 0)"
+    rank = f"coalesce({' + '.join(_shingle(width))}, 0)"
     ranks = f"transform(slice(codes, 1, n_words + {width - 1}), (code, start) -> {rank})"
     spoilt = edits_allowed(f"n_words * {width}L", similarity)
     count = f"least(int({spoilt}) + {_surplus('n_words', similarity)}, n_words + {width - 1})"
@@ -60,20 +61,16 @@ def word_codes(similarity: Fraction) -> str:
 def suspects(coded: DataFrame, similarity: Fraction, work: Workspace) -> DataFrame:
     """``bucket``, ``node``, ``n_words`` and the word classes of the lines that may have a link.
 
-    Any two linked lines share a bucket, which is a shingle of their prefixes.
+    Any two linked lines share a bucket, which stands for some shingles of their prefixes.
     """
-    traits = work.store(_classify_words(coded, similarity))
-    postings, parts = _prefix_shingles(coded, similarity), []
-    for number in range(PREFIX_PASSES):
-        shared = work.store(_shared(postings.where(f"pmod(bucket, {PREFIX_PASSES}) = {number}")))
-        matched = _with_a_partner(shared.join(traits, "node"), similarity)
-        parts.append(work.store(matched.selectExpr("bucket", "node", "abs(count) AS count")))
-        work.release(shared)
-    needed = _surplus(f"n_words - {edits_allowed('n_words', similarity)}", similarity)
-    totals = stack(parts).groupBy("node").agg(*named(total="sum(count)"))
-    lines = work.store(traits.join(totals, "node").where(f"total >= {needed}").drop("total"))
-    members = work.store(in_different_buckets(stack(parts).drop("count")).join(lines, "node"))
-    for table in (traits, lines, *parts):
+    passes = (_prefix_shingles(coded, similarity, number) for number in range(PREFIX_PASSES))
+    parts = [work.store(_shared(postings)) for postings in passes]
+    rarest = work.store(_rarest(stack(parts), _classify_words(coded, similarity), similarity))
+    for part in parts:
+        work.release(part)
+    matched = work.store(_with_a_partner(rarest, similarity).drop("size"))
+    members = work.store(in_different_buckets(matched))
+    for table in (rarest, matched):
         work.release(table)
     return members
 
@@ -82,26 +79,45 @@ def _classify_words(coded: DataFrame, similarity: Fraction) -> DataFrame:
     words = coded.selectExpr("node", "n_words", f"explode({word_codes(similarity)}) AS code")
     part = f"(code >> 6) % {len(WORD_CLASSES)}"
     present = {
-        name: f"bit_or(if({part} = {number}, shiftleft(1L, code & 63), 0L))"
+        name: f"bit_or(shiftleft(bigint({part} = {number}), code & 63))"
         for number, name in enumerate(WORD_CLASSES)
     }
-    return words.groupBy("node", "n_words").agg(*named(**present))
+    return words.groupBy("node").agg(*named(n_words="max(n_words)", **present))
 
 
-def _prefix_shingles(coded: DataFrame, similarity: Fraction) -> DataFrame:
-    width = _width(similarity)
+def _prefix_shingles(coded: DataFrame, similarity: Fraction, part: int) -> DataFrame:
+    """One ``part`` of the prefixes. A shingle's first word decides, which is cheap to test."""
+    shingle = _shingle(_width(similarity))
     return (
-        coded.selectExpr("*", f"explode(sequence(0, size(codes) - {width})) AS start")
-        .where(f"{' + '.join(_shingle(width))} >= cut")
-        .selectExpr(f"xxhash64({', '.join(_shingle(width))}) AS bucket", "node")
+        coded.selectExpr("*", "posexplode(codes) AS (start, code)")
+        .where(f"code % {PREFIX_PASSES} = {part} AND coalesce({' + '.join(shingle)}, -1) >= cut")
+        .selectExpr(f"xxhash64({', '.join(shingle)}) AS shingle", "node")
     )
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    """The ``count`` of each ``node`` in each ``bucket`` that repeats, negated if that is huge."""
-    sized = postings.selectExpr("*", "count(*) OVER (PARTITION BY bucket) AS size")
-    count = named(count=f"sum(if(size > {HUGE_BUCKET}, -1, 1))")
-    return sized.where("size > 1").groupBy("bucket", "node").agg(*count)
+    """The postings of shingles that several lines have, with their ``bucket`` and its ``size``.
+
+    A bucket is named after its lines, so the many shingles of a few near copies make a single one.
+    Should other lines give the same name, they only become candidates as well.
+    """
+    over = "OVER (PARTITION BY shingle)"
+    repeated = postings.selectExpr("*", f"count(*) {over} AS size").where("size > 1")
+    lines = named(low=f"min(node) {over}", high=f"max(node) {over}", mix=f"bit_xor(node) {over}")
+    shared = repeated.select("*", *lines).where("low != high")
+    return shared.selectExpr("xxhash64(low, high, mix, size) AS bucket", "node", "size")
+
+
+def _rarest(postings: DataFrame, traits: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each line once in each bucket that may be the smallest it shares with a linked line.
+
+    They share a surplus of shingles, so that many lie in this bucket and the larger ones.
+    """
+    counted = postings.repartition("node").groupBy("node", "bucket", "size").count()
+    largest_first = "PARTITION BY node ORDER BY size DESC, bucket ROWS UNBOUNDED PRECEDING"
+    summed = counted.selectExpr("*", f"sum(count) OVER ({largest_first}) AS total")
+    needed = _surplus(f"n_words - {edits_allowed('n_words', similarity)}", similarity)
+    return summed.join(traits, "node").where(f"total >= {needed}").drop("count", "total")
 
 
 def _with_a_partner(postings: DataFrame, similarity: Fraction) -> DataFrame:
@@ -111,14 +127,14 @@ def _with_a_partner(postings: DataFrame, similarity: Fraction) -> DataFrame:
     and stops at the first match.
     """
     # With the same columns in the same order, both sides read one shuffle.
-    postings = postings.select("bucket", "node", "count", "n_words", *WORD_CLASSES)
+    postings = postings.select("bucket", "node", "size", "n_words", *WORD_CLASSES)
     allowed = edits_allowed("greatest(a.n_words, b.n_words)", similarity)
     lacking = (
         " + ".join(f"bit_count({one}.{name} & ~{other}.{name})" for name in WORD_CLASSES)
         for one, other in ("ab", "ba")
     )
     is_close = (f"{edits} <= {allowed}" for edits in ("abs(a.n_words - b.n_words)", *lacking))
-    may_link = f"greatest(a.count, b.count) < 0 OR {' AND '.join(is_close)}"
+    may_link = f"least(a.size, b.size) > {HUGE_BUCKET} OR {' AND '.join(is_close)}"
     is_partner = f"a.bucket = b.bucket AND a.node != b.node AND ({may_link})"
     return postings.alias("a").join(postings.alias("b"), F.expr(is_partner), "left_semi")
 
@@ -129,7 +145,8 @@ def _surplus(words: str, similarity: Fraction) -> str:
     Two linked lines share the lesser surplus. Long lines get more, as they share a few by chance.
     """
     spare = 1 - _width(similarity) * (1 - similarity)
-    return f"(1 + int(greatest({words} - {_SURPLUS_FROM_WORDS}, 0) * {float(spare) / 3}D))"
+    weight = f"{words} + greatest({words} - {_MORE_SURPLUS_FROM_WORDS}, 0)"
+    return f"(1 + int(({weight}) * {float(spare) / 6}D))"
 
 
 def _width(similarity: Fraction) -> int:
@@ -137,4 +154,4 @@ def _width(similarity: Fraction) -> int:
 
 
 def _shingle(width: int) -> list[str]:
-    return ["codes[start]", *(f"codes[start + {n}]" for n in range(1, width))]
+    return ["code", *(f"get(codes, start + {n})" for n in range(1, width))]

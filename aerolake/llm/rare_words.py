@@ -22,6 +22,8 @@ ENTRY = "struct(-copies AS rarity, oddity, node, n_words, own, masks, previous)
 
 _MAX_MASKS = 128
 _WORDS_PER_MASK = 16
+_TOKEN_BITS = 40
+_FREQUENCY = f"(token >> {_TOKEN_BITS})"
 
 
 def edits_allowed(words: str, similarity: Fraction) -> str:
@@ -37,9 +39,9 @@ def rare_word_members(lines: DataFrame, similarity: Fraction, work: Workspace) -
         lines: ``node``, its number of ``copies`` and its ``words`` as integers.
     """
     tokens = _tokens(lines, work)
-    postings = work.store(_prefixes(tokens, similarity))
-    previous = "lag(bucket) OVER (PARTITION BY node ORDER BY place) AS previous"
-    placed = in_different_buckets(postings).selectExpr("bucket", "node", previous)
+    postings = in_different_buckets(_prefixes(tokens, similarity))
+    previous = "lag(bucket) OVER (PARTITION BY node ORDER BY bucket) AS previous"
+    placed = postings.selectExpr("bucket", "node", previous)
     described = placed.join(_described(tokens).join(lines, "node"), "node")
     members = work.store(described.selectExpr("bucket", "node", ENTRY))
     work.release(tokens)
@@ -70,18 +72,29 @@ def share_enough_words(similarity: Fraction) -> str:
 
 
 def _tokens(lines: DataFrame, work: Workspace) -> DataFrame:
-    """Store each ``token`` of each ``node``, with the ``frequency`` of the lines that have it."""
+    """Store each ``node`` with its ``n_words`` ``tokens``, the rarest first.
+
+    A token has its frequency among the lines above its hash. Tokens that share a hash count as
+    one, which can only make lines look closer.
+    """
     tokens = work.store(
         lines.repartition("node")
-        .selectExpr("node", "size(words) AS n_words", "explode(words) AS word")
-        .groupBy("node", "n_words", "word")
+        .selectExpr("node", "explode(words) AS word")
+        .groupBy("node", "word")
         .count()
-        .selectExpr("node", "n_words", "word", "explode(sequence(1, count)) AS repetition")
-        .selectExpr("node", "n_words", "xxhash64(word, repetition) AS token")
+        .selectExpr("node", "word", "explode(sequence(1, count)) AS repetition")
+        .selectExpr("node", f"xxhash64(word, repetition) >>> {64 - _TOKEN_BITS} AS token")
+    )
+    frequency = f"least(count(*), {(1 << 63 - _TOKEN_BITS) - 1})"
+    ordered = work.store(
+        tokens.join(summarise(tokens, "token", frequency=frequency), "token")
+        .selectExpr("node", f"(frequency << {_TOKEN_BITS}) | token AS token")
+        .repartition("node")
+        .groupBy("node")
+        .agg(*named(n_words="int(count(*))", tokens="sort_array(collect_list(token))"))
     )
-    counted = work.store(tokens.join(summarise(tokens, "token", frequency="count(*)"), "token"))
     work.release(tokens)
-    return counted
+    return ordered
 
 
 def _prefixes(tokens: DataFrame, similarity: Fraction) -> DataFrame:
@@ -89,18 +102,20 @@ def _prefixes(tokens: DataFrame, similarity: Fraction) -> DataFrame:
 
     A longer partner is allowed more edits, but spends more than those on its length.
     """
-    place = "row_number() OVER (PARTITION BY node ORDER BY frequency, token) AS place"
-    is_wanted = f"place <= {edits_allowed('n_words', similarity)} + 1 AND frequency > 1"
-    prefixes = tokens.selectExpr("*", place).where(is_wanted)
-    return prefixes.selectExpr("token AS bucket", "node", "place")
+    prefix = f"slice(tokens, 1, int({edits_allowed('n_words', similarity)}) + 1)"
+    prefixes = tokens.selectExpr("node", f"explode(array_distinct({prefix})) AS token")
+    return prefixes.where(f"{_FREQUENCY} > 1").selectExpr("token AS bucket", "node")
 
 
 def _described(tokens: DataFrame) -> DataFrame:
     """How many of a line's tokens are its ``own``, the others' ``masks``, and its ``oddity``."""
     wanted = f"shiftleft(1, int(ceil(log2(ceil(n_words / {_WORDS_PER_MASK})))))"
     n_masks = f"least(greatest({wanted}, {MIN_MASKS}), {_MAX_MASKS})"
-    by_line = tokens.repartition("node")
-    classed = by_line.selectExpr("*", f"int(pmod(token, 64 * {n_masks})) AS class")
+    classed = (
+        tokens.selectExpr("*", f"64 * {n_masks} AS n_classes")
+        .selectExpr("node", "n_words", "n_classes", "explode(tokens) AS token")
+        .selectExpr("*", "int(token % n_classes) AS class", f"{_FREQUENCY} AS frequency")
+    )
     parts = classed.groupBy("node", "n_words", *named(part="class >> 6")).agg(
         *named(
             mask="bit_or(if(frequency > 1, shiftleft(1L, class % 64), 0L))",

@@ -140,6 +140,35 @@ def test_no_link_is_lost_in_buckets_too_large_to_search(spark, monkeypatch):
     assert lines_of(drop_repeated_lines(docs_of(spark, lines))) == firsts_by_edit_similarity(lines)
 
 
+def test_the_search_for_partners_gets_near_copies_once_and_no_common_phrase(spark, monkeypatch):
+    # The common phrase and the near copies are made up for the test.
+    lines = [f"{prose(90, number)} notwithstanding aforementioned clauses" for number in range(40)]
+    near_copies = [edited(line, 3, 0) for line in lines[:5]]
+    searched, search = [], line_screening._with_a_partner
+
+    def counting(postings, similarity):
+        searched.append(postings.count())
+        return search(postings, similarity)
+
+    monkeypatch.setattr(line_screening, "_with_a_partner", counting)
+    assert lines_of(drop_repeated_lines(docs_of(spark, lines + near_copies))) == lines
+    assert sum(searched) == 2 * len(near_copies)
+
+
+def test_lines_that_share_only_common_shingles_stay_linked(spark):
+    # The lines are made up for the test: each variant is edited up to the limit, evenly spread.
+    lines = []
+    for size in (20, 45, 100, 215):
+        line = words(size, f"common {size}")
+        lines.append(" ".join(line))
+        for copy in range(10):
+            new = (f"replacement{size}x{copy}x{n}" for n in range(size))
+            replaced = (next(new) if n % 5 == 2 else word for n, word in enumerate(line))
+            longer = (f"{word} {next(new)}" if n % 4 == 3 else word for n, word in enumerate(line))
+            lines.append(" ".join(replaced if copy % 2 else longer))
+    assert lines_of(drop_repeated_lines(docs_of(spark, lines))) == lines[::11]
+
+
 def test_the_corpus_is_split_into_words_once(spark, monkeypatch, capsys):
     plans, store = [], Workspace.store
 
