nearest_embeddings (op7): keep graph edges in lists

Symptom: Building and searching the neighbour graph of 51,282 vectors took 339 JVM CPU seconds, far more than comparing the vectors needs.
Evidence: Every edge was a row of its own, so 153.6 million rows were shuffled, hashed and sorted; in each round an aggregate and a window shuffled the same edges one after the other.
Fix: Edges stay in lists. The descent stores one row per node, sends one per block of nodes, and merges and ranks after a single shuffle, still trimming popular nodes first; the search merges a query's lists before it explodes them.
Effect: at 0.6 GB of input CPU 956 -> 685 s, shuffle 6.84 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.20 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 11664 -> 7468 s, shuffle 172.96 -> 149.82 GB, spill 57.57 -> 54.59 GB, read 32.38 -> 33.53 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 1025 -> 973 MB; with hot keys, at 0.6 GB of input CPU 822 -> 504 s, shuffle 5.74 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 201 -> 145 MB.

@@ -91,6 +91,18 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts) if end > start)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by an integer ``key``, cut anew so that no key spans two."""
+    unfinished = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*unfinished, batch]).combine_chunks().to_batches()
+        keys = rows[key].to_numpy()
+        if cut := np.searchsorted(keys, keys[-1]):
+            yield rows[:cut]
+        unfinished = [rows[cut:]]
+    yield from unfinished
+
+
 def in_slices(function: Callable[[pa.Array], pa.Array], returns: str, column: Column) -> Column:
     """Apply a function from arrays to arrays to a column, in :func:`slices`."""
 

@@ -123,9 +123,9 @@ def _walk(
     graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: int, work: Workspace
 ) -> DataFrame:
     """Offer the ``reached`` nodes to the beams, and go on until none changes."""
-    previous = None
+    previous, reached = None, reached.distinct()
     while True:
-        coded = reached.distinct().join(graph.nodes.select("node", "code"), "node")
+        coded = reached.join(graph.nodes.select("node", "code"), "node")
         by_query = coded.repartition("query_id").groupBy("query_id")
         offers = by_query.agg(*named(offers="collect_list(struct(node, code))"))
         offered = beams.join(offers, "query_id", "left")
@@ -138,7 +138,9 @@ def _walk(
         previous = beams
         frontier = beams.selectExpr("query_id", "explode(frontier) AS node")
         expanded = frontier.join(graph.nodes.select("node", "neighbours"), "node")
-        reached = expanded.selectExpr("query_id", "explode(neighbours) AS node")
+        different = named(nodes="array_distinct(flatten(collect_list(neighbours)))")
+        around = expanded.groupBy("query_id").agg(*different)
+        reached = around.selectExpr("query_id", "explode(nodes) AS node")
 
 
 def _advance(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

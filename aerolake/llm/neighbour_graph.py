@@ -1,28 +1,51 @@
 """A nearest-neighbour graph under cosine similarity, by NN-descent (Dong et al. 2011).
 
 A neighbour of a neighbour is likely a neighbour. Starting from random edges, each round joins the
-graph with the vectors so that every node's neighbourhood meets in one row, compares its members
+graph with the vectors so that every node's neighbourhood meets in one task, compares its members
 with each other, and keeps for each node the best edges seen so far. Neighbourhoods are bounded by
 twice the degree, however popular a node is, and equal vectors are one node.
+
+Spark's cost is per row, and a round proposes several times the degree for every node. Edges are
+therefore kept in lists: one row per node when stored, and per block of nodes when sent.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.sql import named
-from aerolake.llm.arrays import in_slices, owners_of, places_in, slices, to_binaries, to_bytes
+from aerolake.llm.arrays import (
+    in_slices,
+    owners_of,
+    places_in,
+    slices,
+    to_binaries,
+    to_bytes,
+    whole_groups,
+)
 from aerolake.sources.scratch import Workspace, materialize
 
 _RANDOM_GROUPINGS = 4
 _PROPOSALS_PER_MEMBER = 3
 _MEMBERS_PER_SLICE = 8192
-_EDGE_SCHEMA = "node long, neighbour long, similarity float"
+_EDGES_PER_SLICE = 8192
+_SLICES_PER_TRIM = 64
+_NODES_PER_BLOCK = 512
+_EDGE_COLUMNS = ["node", "neighbour", "similarity", "fresh"]
+_LIST_COLUMNS = ["nodes", "neighbours", "similarities", "fresh"]
+_LIST_SCHEMA = (
+    "block long, nodes array<long>, neighbours array<long>, "
+    "similarities array<float>, fresh array<boolean>"
+)
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -59,7 +82,7 @@ def build_graph(vectors: DataFrame, degree: int = 48, settled: float = 0.15) ->
         codes = nodes.select("node", "code")
 
         edges = _descend(codes, seen["rows"], degree, settled, work)
-        lists = _both_ways(edges, degree).groupBy("node")
+        lists = _both_ways(edges, degree, _blocks_for(seen["rows"])).groupBy("node")
         linked = lists.agg(*named(neighbours="collect_set(neighbour)"))
         return NeighbourGraph(
             materialize(members, "graph-members"),
@@ -107,31 +130,27 @@ def best_per(rows: DataFrame, key: str, order: str, count: int) -> DataFrame:
 def _descend(
     codes: DataFrame, count: int, degree: int, settled: float, work: Workspace
 ) -> DataFrame:
-    """Edges from each ``node`` to its best ``neighbour`` found; the last round's are ``fresh``."""
-
-    def improved(edges: DataFrame) -> DataFrame:
-        measures = named(similarity="max(similarity)", fresh="min(fresh)")
-        distinct = edges.groupBy("node", "neighbour").agg(*measures)
-        return best_per(distinct, "node", "similarity DESC, neighbour", degree)
-
-    groups = max(count // (2 * degree), 1)
+    """A row of lists for each node: its best edges found. The last round's are ``fresh``."""
+    groups, blocks = max(count // (2 * degree), 1), _blocks_for(count)
     dealt = codes.selectExpr("*", f"explode(sequence(1, {_RANDOM_GROUPINGS})) AS deal").selectExpr(
         f"deal * {groups}L + pmod(xxhash64(node, deal), {groups}L) AS centre",
-        "struct(node, code, float('-inf') AS bar, true AS fresh) AS member",
+        "node",
+        "code",
+        "float('-inf') AS bar",
+        "true AS fresh",
     )
     per_grouping = -(-degree // min(groups, _RANDOM_GROUPINGS))
-    edges = work.store(improved(_proposals(dealt, per_grouping)))
+    edges = work.store(_best_edges(_proposals(dealt, per_grouping, degree, blocks), degree, blocks))
     while True:
-        bars = edges.where(f"rank = {degree}").selectExpr("node", "similarity AS bar")
+        full = edges.where(F.array_size("similarities") == degree)
+        bars = full.selectExpr("nodes[0] AS node", "array_min(similarities) AS bar")
         barred = work.store(codes.join(bars, "node", "left").fillna({"bar": float("-inf")}))
-        around = _both_ways(edges, degree).toDF("centre", "node", "fresh")
-        around = around.groupBy("centre", "node").agg(*named(fresh="min(fresh)"))
-        member = "struct(node, code, bar, fresh) AS member"
-        found = _proposals(
-            around.join(barred, "node").selectExpr("centre", member), _PROPOSALS_PER_MEMBER
-        )
-        known = edges.selectExpr("node", "neighbour", "similarity", "false AS fresh")
-        better, seen = work.store_measured(improved(known.union(found)), fresh="avg(int(fresh))")
+        around = _both_ways(edges, degree, blocks).toDF("centre", "node", "fresh")
+        found = _proposals(around.join(barred, "node"), _PROPOSALS_PER_MEMBER, degree, blocks)
+        known = edges.withColumn("fresh", F.expr("array_repeat(false, size(neighbours))"))
+        improved = _best_edges(known.union(found), degree, blocks)
+        fresh = "sum(size(array_remove(fresh, false))) / sum(size(fresh))"
+        better, seen = work.store_measured(improved, fresh=fresh)
         work.release(edges)
         work.release(barred)
         edges = better
@@ -139,43 +158,122 @@ def _descend(
             return edges
 
 
-def _both_ways(edges: DataFrame, degree: int) -> DataFrame:
-    """Each node's edges, and the best of those that point at it."""
-    incoming = best_per(edges.drop("rank"), "neighbour", "similarity DESC, node", degree)
-    turned = incoming.select("neighbour", "node", "fresh")
-    return edges.select("node", "neighbour", "fresh").union(turned)
+def _blocks_for(count: int) -> int:
+    return count // _NODES_PER_BLOCK + 1
+
+
+def _best_edges(lists: DataFrame, degree: int, blocks: int) -> DataFrame:
+    """A row for each node, with its best different edges."""
+
+    def merge(batches: _Batches) -> _Batches:
+        for some in whole_groups(_sliced(batches), "block"):
+            best = _best(_distinct(_as_edges(some)), degree)
+            yield from _as_lists(best, blocks, "node").to_batches()
+
+    return _together(lists, "block").mapInArrow(merge, _LIST_SCHEMA)
+
+
+def _both_ways(lists: DataFrame, degree: int, blocks: int) -> DataFrame:
+    """Each node's edges, and the best of those that point at it. A mutual edge comes once."""
+
+    def turn(batches: _Batches) -> _Batches:
+        swapped = ["neighbour", "node", "similarity", "fresh"]
+        turned = (_as_edges(some).rename_columns(swapped) for some in _sliced(batches))
+        return _trimmed_lists(turned, degree, blocks)
+
+    def unite(batches: _Batches) -> _Batches:
+        for some in whole_groups(_sliced(batches), "block"):
+            own = _as_edges(some.filter(some["own"]))
+            others = _best(_as_edges(some.filter(pc.invert(some["own"]))), degree)
+            united = _distinct(pa.concat_tables([own, others]))
+            yield from united.drop_columns("similarity").to_batches()
+
+    incoming = lists.mapInArrow(turn, _LIST_SCHEMA)
+    both = lists.selectExpr("*", "true AS own").union(incoming.selectExpr("*", "false AS own"))
+    return _together(both, "block").mapInArrow(unite, "node long, neighbour long, fresh boolean")
+
+
+def _proposals(members: DataFrame, per_member: int, degree: int, blocks: int) -> DataFrame:
+    def propose(batches: _Batches) -> _Batches:
+        return _trimmed_lists(_local_join(per_member, batches), degree, blocks)
+
+    return _together(members, "centre").mapInArrow(propose, _LIST_SCHEMA)
 
 
-def _proposals(members: DataFrame, per_member: int) -> DataFrame:
-    neighbourhoods = members.repartition("centre").groupBy("centre")
-    gathered = neighbourhoods.agg(*named(members="collect_list(member)"))
-    found = gathered.mapInArrow(partial(_local_join, per_member), _EDGE_SCHEMA)
-    return found.withColumn("fresh", F.lit(True))
+def _together(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of each key in one task, and next to each other."""
+    return rows.repartition(key).sortWithinPartitions(key)
 
 
-def _local_join(per_member: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_join(per_member: int, batches: _Batches) -> Iterator[pa.Table]:
     """Each member's closest others in its neighbourhood, if they beat its worst edge.
 
     Two members of which neither is fresh have met here before.
     """
-    for batch in batches:
-        for part in slices(batch["members"], _MEMBERS_PER_SLICE):
-            sizes = batch["members"][part].value_lengths().to_numpy()
-            node, code, bar, fresh = batch["members"][part].flatten().flatten()
-            nodes, bars = _padded(node, sizes, 0), _padded(bar, sizes, np.inf)
-            units, is_old = _padded(directions(code), sizes, 0), ~_padded(fresh, sizes, False)
-
-            similarities = units @ units.transpose(0, 2, 1)
-            barred = is_old[:, :, None] & is_old[:, None, :] | np.isposinf(bars)[:, None, :]
-            similarities[barred | np.eye(sizes.max(), dtype=bool)] = -np.inf
-            for _ in range(per_member):
-                closest = similarities.argmax(axis=2, keepdims=True)
-                best = np.take_along_axis(similarities, closest, 2)[:, :, 0]
-                np.put_along_axis(similarities, closest, -np.inf, 2)
-                others, wins = np.take_along_axis(nodes, closest[:, :, 0], 1), best > bars
-                yield pa.record_batch(
-                    {"node": nodes[wins], "neighbour": others[wins], "similarity": best[wins]}
-                )
+    parts = (part for batch in batches for part in pa.table(batch).to_batches(_MEMBERS_PER_SLICE))
+    for members in whole_groups(parts, "centre"):
+        sizes = _group_sizes(members["centre"])
+        node, code, bar, fresh = members.select(["node", "code", "bar", "fresh"]).columns
+        nodes, bars = _padded(node, sizes, 0), _padded(bar, sizes, np.inf)
+        units, is_old = _padded(directions(code), sizes, 0), ~_padded(fresh, sizes, False)
+
+        similarities = units @ units.transpose(0, 2, 1)
+        barred = is_old[:, :, None] & is_old[:, None, :] | np.isposinf(bars)[:, None, :]
+        similarities[barred | np.eye(sizes.max(), dtype=bool)] = -np.inf
+        for _ in range(per_member):
+            closest = similarities.argmax(axis=2, keepdims=True)
+            best = np.take_along_axis(similarities, closest, 2)[:, :, 0]
+            np.put_along_axis(similarities, closest, -np.inf, 2)
+            others, wins = np.take_along_axis(nodes, closest[:, :, 0], 1), best > bars
+            found = {"node": nodes[wins], "neighbour": others[wins], "similarity": best[wins]}
+            yield pa.table(found | {"fresh": np.ones(wins.sum(), bool)})
+
+
+def _trimmed_lists(tables: Iterator[pa.Table], degree: int, blocks: int) -> _Batches:
+    """Edges as lists, many slices at a time. Of a popular node's, only the best are sent on."""
+    for some in batched(tables, _SLICES_PER_TRIM):
+        edges = pa.concat_tables(some).select(_EDGE_COLUMNS)
+        nodes, counts = np.unique_counts(edges["node"].to_numpy())
+        is_popular = pc.is_in(edges["node"], pa.array(nodes[counts > degree]))
+        best = _best(_distinct(edges.filter(is_popular)), degree)
+        trimmed = pa.concat_tables([best, edges.filter(pc.invert(is_popular))])
+        yield from _as_lists(trimmed, blocks).to_batches()
+
+
+def _distinct(edges: pa.Table) -> pa.Table:
+    """Each edge once. It is ``fresh`` only if all its copies are."""
+    copies = edges.group_by(["node", "neighbour"], use_threads=False)
+    merged = copies.aggregate([("similarity", "max"), ("fresh", "all")])
+    return merged.rename_columns(_EDGE_COLUMNS)
+
+
+def _best(edges: pa.Table, degree: int) -> pa.Table:
+    """Each node's edges to its most similar neighbours. Ties go to the smaller id."""
+    order = [("node", "ascending"), ("similarity", "descending"), ("neighbour", "ascending")]
+    ranked = edges.combine_chunks().sort_by(order)
+    return ranked.filter(places_in(_group_sizes(ranked["node"])) < degree)
+
+
+def _as_lists(edges: pa.Table, blocks: int, *apart: str) -> pa.Table:
+    """A row of lists for each block of nodes, and each value of the columns to keep ``apart``."""
+    block = pa.array(hash_array(edges["node"].to_numpy()) % blocks, pa.int64())
+    groups = edges.append_column("block", block).group_by(["block", *apart], use_threads=False)
+    lists = groups.aggregate([(name, "list") for name in _EDGE_COLUMNS])
+    return lists.drop_columns(apart).rename_columns(["block", *_LIST_COLUMNS])
+
+
+def _as_edges(lists: pa.RecordBatch) -> pa.Table:
+    return pa.table([lists[name].flatten() for name in _LIST_COLUMNS], _EDGE_COLUMNS)
+
+
+def _sliced(lists: _Batches) -> _Batches:
+    for batch in lists:
+        for part in slices(batch["neighbours"], _EDGES_PER_SLICE):
+            yield batch[part]
+
+
+def _group_sizes(sorted_keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.unique_counts(sorted_keys.to_numpy()).counts
 
 
 def _padded(values: np.ndarray | pa.Array, sizes: np.ndarray, filler: float) -> np.ndarray:

@@ -3,11 +3,15 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from aerolake.llm import graph_search, queries
+from aerolake.functions.sql import named
+from aerolake.llm import graph_search, neighbour_graph, queries
+from aerolake.llm.arrays import whole_groups
 from aerolake.llm.graph_search import measure_recall, nearest_neighbours
-from aerolake.llm.neighbour_graph import build_graph
+from aerolake.llm.neighbour_graph import best_per, build_graph
+from aerolake.session import settings
 from aerolake.sources.tables import local_table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -94,3 +98,55 @@ def test_with_too_few_candidates_all_are_returned(spark, count):
     vectors = vectors_of(spark, [(n, [1, n]) for n in range(count)])
     found = rows_of(nearest_neighbours(build_graph(vectors), vectors), "query_id", "vec_id")
     assert found == [(a, b) for a in range(count) for b in range(count) if a != b]
+
+
+def edges_of(count):
+    """Edges with many copies and ties, of which a fifth start at node 0."""
+    random = np.random.default_rng(2)
+    nodes, neighbours = random.integers(-100, 100, (2, count)) * 1000
+    nodes[::5] = 0
+    similarities, fresh = np.float32(random.integers(-4, 5, count) / 4), random.random(count) < 0.7
+    return pa.table([nodes, neighbours, similarities, fresh], neighbour_graph._EDGE_COLUMNS)
+
+
+def test_one_shuffle_of_lists_keeps_the_edges_that_sql_would(spark, capsys):
+    degree, blocks, edges = 4, 7, edges_of(3000)
+    lists = [neighbour_graph._as_lists(pa.table(some), blocks) for some in edges.to_batches(500)]
+    sent = spark.createDataFrame(pa.concat_tables(lists))
+    merged = neighbour_graph._best_edges(sent, degree, blocks)
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+    measures = named(similarity="max(similarity)", fresh="min(fresh)")
+    distinct = spark.createDataFrame(edges).groupBy("node", "neighbour").agg(*measures)
+    own = best_per(distinct, "node", "similarity DESC, neighbour", degree).drop("rank")
+    incoming = best_per(own, "neighbour", "similarity DESC, node", degree)
+    both = own.union(incoming.select("neighbour", "node", "similarity", "fresh"))
+    around = both.groupBy("node", "neighbour").agg(*measures).drop("similarity")
+    each_edge = "inline(arrays_zip(nodes, neighbours, similarities, fresh))"
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert rows_of(merged, each_edge) == rows_of(own)
+        assert rows_of(neighbour_graph._both_ways(merged, degree, blocks)) == rows_of(around)
+
+
+def test_only_the_best_edges_of_a_popular_node_are_shuffled():
+    (lists,) = neighbour_graph._trimmed_lists(iter([edges_of(3000)]), 20, 7)
+    assert len(lists) == 7
+    assert lists["nodes"].flatten().to_pylist().count(0) == 20
+
+
+@pytest.mark.parametrize(
+    ("keys", "expected"),
+    [([], []), ([[]], []), ([[-1, 2], [], [2], [2, 3, 4], [4]], [[-1], [2, 2, 2, 3], [4, 4]])],
+)
+def test_no_key_spans_two_batches(keys, expected):
+    batches = (pa.record_batch({"key": pa.array(some, pa.int64())}) for some in keys)
+    assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == expected
+
+
+def test_nulls_and_repeated_rows_add_no_edges(spark):
+    rows = [(-1, [1, 0]), (2, [0, 1]), (3, [1, 1]), (3, [2, 1]), (4, [1, 0])]
+    odd = [(None, [1, 2]), (5, None), (6, [])]
+    nodes = build_graph(vectors_of(spark, 2 * rows + odd)).nodes
+    expected = [(-1, [2, 3]), (2, [-1, 3]), (3, [-1, 2])]
+    assert rows_of(nodes, "node", "sort_array(neighbours)") == expected
