@@ -2,6 +2,9 @@
 
 import logging
 
+from pyspark.sql import Observation
+
+from aerolake.functions.sql import named
 from aerolake.operators.enrich import denormalise
 from aerolake.quality.enforcement import require_columns, require_rows
 from aerolake.schemas import SOURCE_TABLES
@@ -24,16 +27,21 @@ def build(lake: Lake) -> int:
         bronze[source.name] = table.read()
         require_columns(bronze[source.name], source.required, table.name)
     require_rows(bronze["flights"], lake.bronze("flights").name)
-    lake.gold(GOLD_TABLE).overwrite(denormalise(**bronze), batches=lake.bronze("flights").batches())
-    return verify(lake)
+    written = Observation()
+    rows = denormalise(**bronze).observe(written, *named(rows="count(*)"))
+    lake.gold(GOLD_TABLE).overwrite(rows, batches=lake.bronze("flights").batches())
+    return verify(lake, written.get["rows"])
+
 
+def verify(lake: Lake, rows_written: int | None = None) -> int:
+    """Raise unless the stored Gold table has rows and the name columns; return its row count.
 
-def verify(lake: Lake) -> int:
-    """Raise unless the stored Gold table has rows and the name columns; return its row count."""
+    A caller that has just written the table passes ``rows_written``, which saves counting again.
+    """
     table = lake.gold(GOLD_TABLE)
     stored = table.read()
     require_columns(stored, NAME_COLUMNS, table.name)
     require_rows(stored, table.name)
-    rows = stored.count()
+    rows = stored.count() if rows_written is None else rows_written
     log.info("%s: %d rows", table.name, rows)
     return rows

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from aerolake.errors import DataQualityError
 from aerolake.functions.sql import all_present, named, text_literal
@@ -31,18 +31,18 @@ def build(lake: Lake, summaries: Sequence[Summary] = SUMMARIES) -> dict[str, int
     require_columns(flights.drop(*source.undelivered), INPUT_COLUMNS, source.name)
     flights = flights.selectExpr("*", f"NOT {all_present(SILVER_KEYS)} AS _lacks_key")
     totals = totals_together(flights, summaries, _keyless="count_if(_lacks_key)")
-    totals = materialize(totals, "silver-totals")
+    found, counts = Observation(), {summary.name: _counts_of(summary) for summary in summaries}
+    totals = materialize(totals.observe(found, *named(**counts)), "silver-totals")
 
-    found = totals.groupBy("table_name").agg(*named(rows="count(*)", keyless="sum(_keyless)"))
     row_counts = {}
-    for name, rows, keyless in found.collect():
+    for name, (rows, keyless) in found.get.items():
         if keyless:
             raise DataQualityError(f"{keyless} rows of {source.name} lack one of {SILVER_KEYS}")
         row_counts[name] = rows
 
     outputs = {}
     for summary in summaries:
-        if summary.name not in row_counts:
+        if not row_counts[summary.name]:
             raise DataQualityError(f"{source.name} has no rows for {summary.name}")
         output = summary.with_ratios(totals.where(f"table_name = {text_literal(summary.name)}"))
         require_columns(output, summary.columns, summary.name)
@@ -64,3 +64,9 @@ def publish(lake: Lake, summary: Summary, rows: DataFrame) -> None:
         table.replace_partitions(rows.repartition(column), column)
     else:
         table.overwrite(rows)
+
+
+def _counts_of(summary: Summary) -> str:
+    """SQL for a summary's rows among the joint totals, and for its flights that lack a key."""
+    is_own = f"table_name = {text_literal(summary.name)}"
+    return f"array(count_if({is_own}), sum(if({is_own}, _keyless, 0)))"

@@ -129,6 +129,24 @@ def test_gold_survives_a_rebuild_from_bad_input(spark, bronze_lake):
     assert gold.verify(bronze_lake) == 9
 
 
+def test_silver_and_gold_count_their_rows_while_writing(spark, bronze_lake, monkeypatch):
+    for action in ("count", "collect"):
+        monkeypatch.setattr(type(spark.range(0)), action, lambda _: pytest.fail("a further scan"))
+    counts = {"flights_daily": 4, "flights_monthly": 5, "flights_by_airport": 4}
+    assert silver.build(bronze_lake) == counts
+    assert gold.build(bronze_lake) == 9
+
+
+def test_counts_include_repeated_rows_and_null_keys(spark, bronze_lake):
+    flights = flights_of(spark, {}, {"airline": None}, {"destination_airport": None})
+    bronze_lake.bronze("flights").overwrite(stack([flights, flights]))
+    bronze_lake.bronze("airlines").overwrite(airlines_of(spark, "AA", "AA", None))
+    assert gold.build(bronze_lake) == gold.verify(bronze_lake) == 10
+    with pytest.raises(DataQualityError, match="^2 rows of .* lack one of"):
+        silver.build(bronze_lake)
+    assert not bronze_lake.silver(DAILY.name).exists()
+
+
 def test_every_raw_record_lands_in_exactly_one_table(spark, bronze_lake):
     bronze.quarantine(bronze_lake, raw_flights_of(spark, {}, {"year": "FY15"}, {"year": " 2015"}))
     stored = {
